@@ -18,9 +18,11 @@ class Fault(NamedTuple):
     setting: str
     problem: str
     hint: str = ""
+    line: int | None = None
 
     def __str__(self) -> str:
-        text = f"stage {self.stage_index} ({self.stage_name}): {self.setting} is {self.problem}"
+        place = f" at line {self.line}" if self.line else ""
+        text = f"stage {self.stage_index} ({self.stage_name}){place}: {self.setting} is {self.problem}"
         return f"{text} ({self.hint})" if self.hint else text
 
 

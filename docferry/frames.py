@@ -60,6 +60,15 @@ def input_file_count(frame: DataFrame) -> int:
     return len(frame._jdf.inputFiles())
 
 
+def scanned_paths(frame: DataFrame) -> list[str]:
+    """The files and folders that a frame was asked to read. ``inputFiles()`` does not see past a cache."""
+    as_list = frame.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    leaves = as_list(frame._jdf.queryExecution().analyzed().collectLeaves())
+    relations = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    scans = [relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation"]
+    return [path.toString() for scan in scans for path in as_list(scan.location().rootPaths())]
+
+
 def partition_count(frame: DataFrame) -> int:
     """The number of partitions that a frame is planned to have.
 

@@ -12,10 +12,10 @@ from pyspark.sql import types as T
 from docferry.frames import column, quoted
 from docferry.functions.instants import utc_clock
 
-JSON_IN_UTC = {"timeZone": "UTC"}
+_JSON_IN_UTC = {"timeZone": "UTC"}
 
 _JSON_WITH_MICROSECONDS = {
-    **JSON_IN_UTC,
+    **_JSON_IN_UTC,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -36,7 +36,7 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
 def row_json(fields: Iterable[T.StructField]) -> Column:
     """The given columns as one compact JSON object: nulls left out, timestamps in UTC to the millisecond."""
     fields = list(fields)
-    text = F.to_json(_struct_of(field.name for field in fields), JSON_IN_UTC)
+    text = F.to_json(_struct_of(field.name for field in fields), _JSON_IN_UTC)
     for field in fields:
         if isinstance(field.dataType, T.DoubleType):
             value, key = column(field.name), F.lit(json.dumps(field.name, ensure_ascii=False) + ":")
@@ -58,7 +58,7 @@ def row_digest(names: Iterable[str], microseconds: bool = False) -> Column:
     equals NaN, and 0.0 differs from -0.0. Timestamps count to the millisecond unless asked otherwise,
     as document stores keep no more.
     """
-    text = F.to_json(_struct_of(sorted(names)), _JSON_WITH_MICROSECONDS if microseconds else JSON_IN_UTC)
+    text = F.to_json(_struct_of(sorted(names)), _JSON_WITH_MICROSECONDS if microseconds else _JSON_IN_UTC)
     return F.unhex(F.sha2(text, 256))
 
 

@@ -16,7 +16,9 @@ _HEADROOM = 14
 
 def split_for_sum(value: Column, decimal_type: DecimalType) -> tuple[Column, Column]:
     """Two terms that add up to the value and are each safe to sum. Only large values pay for the split."""
-    is_large = F.abs(value) >= F.expr(f"1E{decimal_type.precision - decimal_type.scale - _HEADROOM}BD")
+    limit = 10 ** min(max(decimal_type.precision - decimal_type.scale - _HEADROOM, 0), 18)
+    # Spark's abs() would round a negative value to 34 digits.
+    is_large = ~value.between(-limit, limit)
     return F.when(is_large, F.floor(value)), F.when(is_large, F.pmod(value, F.lit(1))).otherwise(value)
 
 

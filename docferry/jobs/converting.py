@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docferry.definition import define_fields
 from docferry.frames import union_by_name
-from docferry.functions.rendering import JSON_IN_UTC, row_json
+from docferry.functions.rendering import row_json
 from docferry.jobs.shared import extracted
 from docferry.operators.conversion import FAILED, RAW, clean_rows, convert_columns, failed_rows, stringify_columns
 from docferry.operators.views import Derive
@@ -51,7 +51,7 @@ def export_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
     target = Database.scratch(spark)
     stages = [
         extract_stage(Database(spark, data_dir).options("customer_docs"), "customers"),
-        load_stage("customers", target.options("customers", format="json", **JSON_IN_UTC)),
+        load_stage("customers", target.options("customers", format="json")),
         extract_stage(target.options("customers", format="text"), "exported_lines"),
     ]
     return run_job(spark, stages).frame.selectExpr(
@@ -67,7 +67,7 @@ RECORDS_TO_THE_MILLISECOND_SQL = """
 def store_as_json_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records as JSON documents and decode them to their types again. Only microseconds are lost."""
     records = extracted(Database(spark, data_dir), "typed_rows", "records")
-    documents = Database.scratch(spark).options("records", format="json", **JSON_IN_UTC)
+    documents = Database.scratch(spark).options("records", format="json")
     stages = [
         load_stage("records", documents),
         extract_stage({**documents, "schema": records.schema.toDDL()}, "restored_records"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.jobs.shared import BODY_CHARS, working_copy
+from docferry.operators.compare import distinct_rows
 from docferry.operators.views import Derive
 from docferry.plans.job import run_job
 from docferry.plans.settings import extract_stage, load_stage
@@ -39,7 +40,7 @@ def compact_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     options = work.options("typed_rows")
     stages = [
         extract_stage(options, "records"),
-        Derive("distinct_records", lambda records: records.distinct(), ("records",)),
+        Derive("distinct_records", distinct_rows, ("records",)),
         load_stage("distinct_records", options, saveMode="Overwrite", numPartitions=8),
         extract_stage(options, "records"),
     ]

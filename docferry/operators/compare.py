@@ -29,6 +29,17 @@ def with_digest(frame: DataFrame, ignoring: Sequence[str] = (), microseconds: bo
     return frame.withColumn(DIGEST, row_digest(set(frame.columns) - set(ignoring), microseconds))
 
 
+def distinct_rows(frame: DataFrame) -> DataFrame:
+    """One copy of each row. Unlike ``distinct()``, it keeps the sign of -0.0, and takes maps and variants."""
+    floats = [field.name for field in frame.schema if isinstance(field.dataType, T.FloatType | T.DoubleType)]
+    if not all(field.name in floats or _groups_exactly(field.dataType) for field in frame.schema):
+        return with_digest(frame, microseconds=True).dropDuplicates([DIGEST]).drop(DIGEST)
+    signs = {name: f"_sign{number}" for number, name in enumerate(floats)}
+    marks = [f"if({quoted(n)} = 0 AND string({quoted(n)}) = '-0.0', -1F, 1F) AS {sign}" for n, sign in signs.items()]
+    restored = [f"{quoted(n)} * {signs[n]} AS {quoted(n)}" if n in signs else quoted(n) for n in frame.columns]
+    return frame.selectExpr("*", *marks).distinct().selectExpr(*restored)
+
+
 def tally(expected: DataFrame, actual: DataFrame, by: Sequence[str] = (), microseconds: bool = False) -> DataFrame:
     """One row per distinct row: its ``by`` columns, ``DIGEST``, ``expected_copies`` and ``actual_copies``."""
     keys = [*map(quoted, by), DIGEST]
@@ -127,6 +138,16 @@ def _stacked(expected: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
+def _groups_exactly(data_type: T.DataType) -> bool:
+    match data_type:
+        case T.StructType():
+            return all(_groups_exactly(field.dataType) for field in data_type)
+        case T.ArrayType():
+            return _groups_exactly(data_type.elementType)
+        case _:
+            return not isinstance(data_type, T.FloatType | T.DoubleType | T.MapType | T.VariantType)
+
+
 def _clash(left: T.DataType, right: T.DataType) -> bool:
     both_numbers = isinstance(left, T.NumericType) and isinstance(right, T.NumericType)
     return type(left) is not type(right) and not both_numbers and T.NullType() not in (left, right)

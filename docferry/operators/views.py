@@ -23,7 +23,7 @@ def publish(frame: DataFrame, view: str, context: RunContext) -> None:
     try:
         frame.createTempView(quoted(view))
     except AnalysisException as error:
-        if error.getCondition() != "TEMP_TABLE_OR_VIEW_ALREADY_EXISTS":
+        if not frame.sparkSession.catalog.tableExists(quoted(view)):
             raise
         raise ViewTaken(f"View {view} already exists, and views are immutable in this run.") from error
 

@@ -21,7 +21,7 @@ from docferry.plans.context import RunContext
 from docferry.plans.secrets import without_secrets
 from docferry.sources.collection import SaveMode
 from docferry.sources.partitioning import Partitioning
-from docferry.strict_json import decode_or_none
+from docferry.strict_json import decode_or_none, placing_decoder
 
 Stage = Extract | Load | Derive
 JobSettings = str | Mapping[str, Any] | Sequence[Mapping[str, Any] | Stage]
@@ -64,29 +64,21 @@ def run_job(spark: SparkSession, settings: JobSettings, context: RunContext = Ru
 
 def prepare_job(spark: SparkSession, settings: JobSettings, context: RunContext = RunContext()) -> list[Stage]:
     """Check a job and fetch its schema files. Returns the stages that are meant for this run."""
-    if isinstance(settings, str | Mapping):
-        settings = rules.listed_stages(decode_or_none(settings) if isinstance(settings, str) else settings)
-        if settings is None:
-            raise InvalidJob([rules.NO_STAGES])
+    if isinstance(settings, str):
+        settings = rules.listed_stages(decode_or_none(settings, placing_decoder()))
+    elif isinstance(settings, Mapping):
+        settings = rules.listed_stages(settings)
+    if settings is None:
+        raise InvalidJob([rules.NO_STAGES])
     stages, faults = [], []
     for index, entry in enumerate(settings):
-        if isinstance(entry, Stage):
-            stages.append(entry)
-            continue
-        given = rules.given(entry)
-        deployment = rules.deployment_faults(index, entry)
-        faults += rules.stage_faults(index, entry) + deployment
-        if deployment or not context.admits(given.get("environments")):
-            continue
         try:
-            definition = _fetch_definition(spark, given, context)
-        except InvalidDefinition as error:
-            faults.append(Fault(index, rules.name_of(given), "schemaURI", "invalid", str(error)))
-        if not faults:
-            stages.append(_build_stage(given, definition))
+            stages.append(entry if isinstance(entry, Stage) else _prepare_stage(spark, index, entry, context))
+        except InvalidJob as invalid:
+            faults += [fault._replace(line=getattr(entry, "line", None)) for fault in invalid.faults]
     if faults:
         raise InvalidJob(faults)
-    return stages
+    return [stage for stage in stages if stage is not None]
 
 
 def run_stages(
@@ -106,11 +98,25 @@ def run_stages(
         yield StageReport(stage.name, detail, frame)
 
 
-def _fetch_definition(spark: SparkSession, given: Mapping[str, Any], context: RunContext) -> Definition:
-    if given.get("type") != "Extract" or "schemaURI" not in given:
-        return ()
+def _prepare_stage(spark: SparkSession, index: int, entry: Any, context: RunContext) -> Stage | None:
+    """The stage that some settings describe, or None if it is not meant for this run."""
+    given, definition = rules.given(entry), ()
+    deployment_faults = rules.deployment_faults(index, entry)
+    faults = rules.stage_faults(index, entry) + deployment_faults
+    will_run = not deployment_faults and context.admits(given.get("environments"))
+    if will_run and given.get("type") == "Extract" and "schemaURI" in given:
+        try:
+            definition = _fetch_definition(spark, given["schemaURI"], context)
+        except InvalidDefinition as error:
+            faults.append(Fault(index, rules.name_of(given), "schemaURI", "invalid", str(error)))
+    if faults:
+        raise InvalidJob(faults)
+    return _build_stage(given, definition) if will_run else None
+
+
+def _fetch_definition(spark: SparkSession, uri: str, context: RunContext) -> Definition:
     try:
-        text = context.schema_files(spark, given["schemaURI"])
+        text = context.schema_files(spark, uri)
     except (OSError, UnicodeError, Py4JError, PySparkException) as error:
         raise InvalidDefinition(f"the schema file cannot be read: {type(error).__name__}") from error
     if text is None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.errors import CollectionExists, DocferryError
-from docferry.frames import local_frame
+from docferry.frames import local_frame, scanned_paths
 from docferry.session import CASE_SENSITIVE, session_settings
 from docferry.sources.collection import RowCounter, SaveMode
 from docferry.sources.partitioning import Partitioning
@@ -41,17 +41,18 @@ class FolderCollection:
     """A collection at ``path``. The options go to Spark's reader and writer of the format.
 
     The option ``schema``, a column list like ``"id bigint, at timestamp"``, has the documents decoded
-    straight to those columns, which saves the pass that would find them.
+    straight to those columns, which saves the pass that would find them. Timestamps in text and in
+    folder names are in UTC, unless the option ``timeZone`` says otherwise.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", options: Mapping[str, str] = {}
+        self, spark: SparkSession, path: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
     ):
         self.spark = spark
         self.storage = Storage(spark, path)
         self.file_format = file_format
-        self._options = {key: value for key, value in options.items() if key != "schema"}
-        self._decode_as = options.get("schema")
+        self._options = {"timeZone": "UTC", **(options or {})}
+        self._decode_as = self._options.pop("schema", None)
         self.path = self.storage.qualify(path)
         self.name = self.path.rpartition("/")[2]
         if not self.storage.exists(self.path) and self.storage.exists(f"{self.path}.{file_format}"):
@@ -88,14 +89,16 @@ class FolderCollection:
 
     def backs(self, frame: DataFrame) -> bool:
         """Whether a frame reads files of this collection."""
-        inside = _without_scheme(self.path) + "/"
-        files = frame.inputFiles() if self.exists() else []
-        return any((_without_scheme(unquote(file)) + "/").startswith(inside) for file in files)
+        return any(f"{path}/".startswith(f"{self.path}/") for path in scanned_paths(frame))
 
     def write(
         self, rows: DataFrame, mode: SaveMode = SaveMode.OVERWRITE, partitioning: Partitioning = Partitioning()
     ) -> int | None:
-        """Store rows and return their number. A write that fails leaves the collection as it was."""
+        """Store rows and return their number. A write that fails leaves the collection as it was.
+
+        Cached views of the collection are emptied, so none serves old rows. Like any view, they keep
+        the columns and layout that they were extracted with: extract again after changing those.
+        """
         exists = self.exists()
         if exists and mode is SaveMode.ERROR_IF_EXISTS:
             raise CollectionExists(f"Collection {self.name} already exists.")
@@ -148,7 +151,7 @@ class FolderCollection:
         """The shape after adding rows. Schemaless documents need agree only on their layout columns."""
         if self.file_format in SCHEMALESS_FORMATS:
             shape = Shape(StructType([field for field in shape.schema if field.name in shape.layout]), shape.layout)
-        return shape.widened(rows.schema)
+        return shape.widened(rows.schema, case_sensitive=self.spark.conf.get(CASE_SENSITIVE).lower() == "true")
 
     def _recorded_shape(self) -> Shape | None:
         text = self.storage.read_text(f"{self.path}/{SHAPE_FILE}")
@@ -212,7 +215,3 @@ def _no_columns(spark: SparkSession) -> DataFrame:
 def _literal(path: str) -> str:
     """Escape the characters that Spark's reader would take for a file name pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
-
-
-def _without_scheme(uri: str) -> str:
-    return uri.partition(":")[2].lstrip("/")

@@ -43,9 +43,12 @@ class Shape:
     def to_json(self) -> str:
         return json.dumps({"schema": self.schema.jsonValue(), "layout": self.layout})
 
-    def widened(self, incoming: T.StructType) -> Shape:
-        """The shape that also holds rows of the incoming schema."""
-        return Shape(_merge(self.schema, incoming, ""), self.layout)
+    def widened(self, incoming: T.StructType, case_sensitive: bool) -> Shape:
+        """The shape that also holds rows of the incoming schema, if the session could still read that."""
+        schema = _merge(self.schema, incoming, "")
+        if not case_sensitive and len({name.lower() for name in schema.names}) < len(schema):
+            raise ShapeConflict("Some columns differ only by case, which needs spark.sql.caseSensitive.")
+        return Shape(schema, self.layout)
 
     @property
     def file_schema(self) -> T.StructType:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -66,7 +67,11 @@ class Storage:
         if self._system.exists(destination):
             raise FileExistsError(target)
         self._system.mkdirs(destination.getParent())
-        if not self._system.rename(self._path(source), destination):
+        try:
+            moved = self._system.rename(self._path(source), destination)
+        except Py4JJavaError as error:
+            raise OSError(error.java_exception.toString()) from error
+        if not moved:
             raise OSError(f"Could not move {source} to {target}")
 
     def remove(self, path: str) -> None:

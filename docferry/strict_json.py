@@ -15,6 +15,28 @@ def strict_decoder() -> json.JSONDecoder:
     return json.JSONDecoder(parse_constant=_refuse)
 
 
+class PlacedObject(dict):
+    """A JSON object that knows on which ``line`` of its text it starts."""
+
+    line: int
+
+
+def placing_decoder() -> json.JSONDecoder:
+    """A strict decoder that gives ``PlacedObject``s, for texts whose faults are reported to people."""
+
+    def parse_object(text_and_start: tuple[str, int], *state: Any) -> tuple[PlacedObject, int]:
+        text, start = text_and_start
+        entries, end = json.decoder.JSONObject(text_and_start, *state)
+        placed = PlacedObject(entries)
+        placed.line = text.count("\n", 0, start) + 1
+        return placed, end
+
+    decoder = strict_decoder()
+    decoder.parse_object = parse_object
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    return decoder
+
+
 def decode_or_none(text: str | None, decoder: json.JSONDecoder | None = None) -> Any:
     """The value of a JSON text, or None if there is no text or it is not exactly one JSON value."""
     if text is None:
