@@ -1,4 +1,4 @@
-"""Small helpers for building and inspecting DataFrames."""
+"""Small helpers for building DataFrames whose column names come from data."""
 
 from __future__ import annotations
 
@@ -23,6 +23,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def struct_of(names: Iterable[str]) -> Column:
+    """The named top-level columns as one struct, which sorts by them in turn, nulls first."""
+    return F.expr(f"struct({', '.join(map(quoted, names))})")
+
+
 def is_among(value: Column, values: Sequence[Any]) -> Column:
     """Like ``isin``, but null is a value too, and the answer is never null."""
     known = value.isin([one for one in values if one is not None])
@@ -34,6 +39,20 @@ def select_names(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     return frame.selectExpr(*map(quoted, names))
 
 
+def differ_only_by_case(names: Sequence[str]) -> bool:
+    """Whether some of the names would be one name to a session that ignores case."""
+    return len({name.lower() for name in names}) < len(names)
+
+
+def numbered(frame: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The frame with its columns named by position, and the new name of each old one.
+
+    Documents may have fields that differ only by case, and most sessions can tell those apart in no other way.
+    """
+    positions = {name: f"_{number}" for number, name in enumerate(frame.columns)}
+    return frame.toDF(*positions.values()), positions
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -53,36 +72,3 @@ def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     each document once per mention. It never does that with the output of a generator.
     """
     return frame.select("*", F.explode_outer(F.array(value)).alias(name))
-
-
-def input_file_count(frame: DataFrame) -> int:
-    """The number of files behind a frame. ``len(frame.inputFiles())`` would fetch their names one by one."""
-    return len(frame._jdf.inputFiles())
-
-
-def scanned_paths(frame: DataFrame) -> list[str]:
-    """The files and folders that a frame was asked to read. ``inputFiles()`` does not see past a cache."""
-    as_list = frame.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
-    leaves = as_list(frame._jdf.queryExecution().analyzed().collectLeaves())
-    relations = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
-    scans = [relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation"]
-    return [path.toString() for scan in scans for path in as_list(scan.location().rootPaths())]
-
-
-def partition_count(frame: DataFrame) -> int:
-    """The number of partitions that a frame is planned to have.
-
-    ``frame.rdd.getNumPartitions()`` would run every shuffle beneath the frame, so the plan is asked
-    first. Adaptive execution may still merge partitions whose number nobody fixed.
-    """
-    execution = frame._jdf.queryExecution()
-    return execution.sparkPlan().outputPartitioning().numPartitions() or execution.toRdd().getNumPartitions()
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of very few splits over the cores, ahead of costly per-row work.
-
-    A large input has splits enough, and is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * partition_count(scan) < cores else scan

@@ -65,6 +65,13 @@ def text_of(value: Column) -> Column:
     return value.try_cast("string")
 
 
+def written_text_of(value: Column) -> Column:
+    """Like ``text_of``, but a number that was written with a point keeps one: 2.0 does not become 2."""
+    text = text_of(value)
+    lost_its_point = F.schema_of_variant(value).startswith("DECIMAL") & ~text.contains(".")
+    return F.when(lost_its_point, F.concat(text, F.lit(".0"))).otherwise(text)
+
+
 def string_of(value: Column) -> Column:
     """The value if it is a string, and otherwise null."""
     return _only(value, "STRING")

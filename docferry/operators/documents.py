@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StringType, StructField, StructType
 
 from docferry.errors import DocferryError
-from docferry.frames import column, computed_once, quoted, use_all_cores
+from docferry.frames import column, computed_once, differ_only_by_case, numbered, quoted
 from docferry.functions.rendering import row_json
-from docferry.functions.variants import WHITE_SPACE, field_of, kind_of, parse_document, why_unreadable
+from docferry.functions.variants import WHITE_SPACE, field_of, kind_of, parse_document, why_unreadable, written_text_of
+from docferry.plan_facts import use_all_cores
 from docferry.scratch import materialize
 from docferry.session import CASE_SENSITIVE, session_settings
 from docferry.sources.definitions import MAX_FIELDS
@@ -83,8 +84,8 @@ def as_variants(view: DataFrame, keep: Sequence[str], names: Sequence[str]) -> D
     A query written on top of this works whichever types the fields turned out to have, when no document
     has one of them, and when other fields are named like them but for case.
     """
-    position = {name: f"_{number}" for number, name in enumerate(view.columns)}
-    return view.toDF(*position.values()).selectExpr(
+    rows, position = numbered(view)
+    return rows.selectExpr(
         *(f"{position[name]} AS {quoted(name)}" for name in keep),
         *(f"CAST({position.get(name, 'NULL')} AS variant) AS {quoted(name)}" for name in names),
     )
@@ -96,13 +97,14 @@ def texts_at(view: DataFrame, paths: Mapping[str, Sequence[str]]) -> DataFrame:
     That reader leaves a field that is an object in only some documents as JSON text, and leaves out one
     that no document has. Both are followed here, so the query does not depend on what the documents held.
     """
-    fields = {field.name: (f"_{number}", field.dataType) for number, field in enumerate(view.schema)}
-    columns = []
-    for top, *below in paths.values():
-        position, data_type = fields.get(top, ("NULL", NullType()))
-        columns.append(_text_below(F.expr(position), data_type, below))
-    texts = view.toDF(*(position for position, _ in fields.values())).select(columns).toDF(*paths)
-    if len({name.lower() for name in fields}) == len(fields):
+    rows, position = numbered(view)
+    types = {field.name: field.dataType for field in view.schema}
+    columns = [
+        _text_below(F.expr(position.get(top, "NULL")), types.get(top, NullType()), below)
+        for top, *below in paths.values()
+    ]
+    texts = rows.select(columns).toDF(*paths)
+    if not differ_only_by_case(view.columns):
         return texts
     # Spark can scan columns that differ only by case only while the session tells them apart.
     with session_settings(view.sparkSession, {CASE_SENSITIVE: "true"}):
@@ -129,7 +131,7 @@ def _text_below(value: Column, data_type: DataType, path: Sequence[str]) -> Colu
     if not path:
         return value.cast("string")
     if isinstance(data_type, StringType):
-        return field_of(F.try_parse_json(value), *path, as_type="string")
+        return written_text_of(field_of(F.try_parse_json(value), *path))
     if not isinstance(data_type, StructType) or path[0] not in data_type.names:
         return F.lit(None).cast("string")
     by_position = StructType([StructField(f"_{number}", field.dataType) for number, field in enumerate(data_type)])

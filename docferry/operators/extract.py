@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docferry.definition import Definition, as_struct
 from docferry.errors import NoColumns, StreamingRefused
-from docferry.frames import input_file_count, local_frame, partition_count, quoted
+from docferry.frames import differ_only_by_case, local_frame, quoted
 from docferry.operators.documents import document_fields, expand_documents
 from docferry.operators.metadata import label_columns
 from docferry.operators.views import publish, read_view
+from docferry.plan_facts import input_file_count, partition_count
 from docferry.plans.context import RunContext
+from docferry.session import CASE_SENSITIVE, session_settings
 from docferry.sources.database import open_collection
 from docferry.sources.definitions import definition_from_view
 from docferry.sources.partitioning import Partitioning
@@ -64,11 +66,15 @@ class Extract:
                 raise NoColumns()
             detail["usedFallback"] = True
             rows = local_frame(spark, [], as_struct(declared))
-        rows = self.partitioning.for_view(label_columns(rows, declared))
+        # Spark can plan a scan of columns that differ only by case only while the session tells them apart.
+        with session_settings(spark, {CASE_SENSITIVE: "true"} if differ_only_by_case(rows.columns) else {}):
+            return self._publish(self.partitioning.for_view(label_columns(rows, declared)), context, detail)
+
+    def _publish(self, rows: DataFrame, context: RunContext, detail: dict[str, Any]) -> DataFrame:
+        spark = rows.sparkSession
         detail.update(
             inputFiles=input_file_count(rows), outputColumns=len(rows.columns), numPartitions=partition_count(rows)
         )
-
         publish(rows, self.output_view, context)
         if self.persist:
             spark.catalog.cacheTable(quoted(self.output_view), context.storage_level)

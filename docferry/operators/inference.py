@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.frames import column, quoted, use_all_cores
+from docferry.frames import column, quoted
 from docferry.operators.documents import field_kinds
+from docferry.plan_facts import use_all_cores
 from docferry.scratch import materialize
 from docferry.strict_json import decode_or_none, strict_decoder
 from docferry.workers import send_library_with_tasks

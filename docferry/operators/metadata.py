@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from docferry.definition import Definition
-from docferry.frames import column, local_frame, quoted
+from docferry.frames import column, local_frame, numbered, quoted
 
 ENTRY_COLUMNS = (
     "column_name string, meta_key string, element_no int, "
@@ -24,8 +24,9 @@ def label_columns(frame: DataFrame, definition: Definition) -> DataFrame:
     labels = {field.name: dict(field.metadata) for field in definition}
     if labels.keys().isdisjoint(frame.columns):
         return frame
-    return frame.select(
-        [column(name).alias(name, metadata=labels[name]) if name in labels else column(name) for name in frame.columns]
+    rows, position = numbered(frame)
+    return rows.select(
+        [F.col(position[f.name]).alias(f.name, metadata=labels.get(f.name, f.metadata)) for f in frame.schema]
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.errors import CollectionExists, DocferryError
-from docferry.frames import local_frame, scanned_paths
+from docferry.frames import local_frame
+from docferry.plan_facts import scanned_paths
 from docferry.session import CASE_SENSITIVE, session_settings
 from docferry.sources.collection import RowCounter, SaveMode
 from docferry.sources.partitioning import Partitioning

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.errors import ShapeConflict
-from docferry.frames import column, select_names
+from docferry.frames import column, differ_only_by_case, select_names
 
 SHAPE_FILE = "_shape.json"
 
@@ -46,7 +46,7 @@ class Shape:
     def widened(self, incoming: T.StructType, case_sensitive: bool) -> Shape:
         """The shape that also holds rows of the incoming schema, if the session could still read that."""
         schema = _merge(self.schema, incoming, "")
-        if not case_sensitive and len({name.lower() for name in schema.names}) < len(schema):
+        if not case_sensitive and differ_only_by_case(schema.names):
             raise ShapeConflict("Some columns differ only by case, which needs spark.sql.caseSensitive.")
         return Shape(schema, self.layout)
 

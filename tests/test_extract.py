@@ -116,6 +116,11 @@ def test_a_declared_schema_labels_and_never_reshapes(spark, items, schema_uri):
     ]
 
 
+def test_fields_that_differ_only_by_case_keep_their_own_labels(spark, database, schema_uri):
+    frame = extract(spark, json_collection(database, "twins", '{"ID":1,"id":2}'), schemaURI=schema_uri).frame
+    assert {field.name: field.metadata for field in frame.schema} == {"ID": {}, "id": {"securityLevel": 3}}
+
+
 def test_a_schema_view_may_come_from_an_earlier_stage(spark, database, items, schema_uri):
     fields = spark.sql("""SELECT 'shelf.no' AS field_name, 'long' AS field_type, '{"a": [1, 2]}' AS metadata_json""")
     database.collection("fields").write(fields)
@@ -180,7 +185,7 @@ def test_replacing_a_view_frees_its_cache(spark, items):
 
 
 def test_an_immutable_view_stands(spark, items):
-    spark.range(1).createOrReplaceTempView("taken name")
+    spark.range(1).createOrReplaceTempView("`taken name`")
     with pytest.raises(StageFailure) as failure:
         extract(spark, items, RunContext(immutable_views=True), view="taken name")
     assert failure.value.reason is ViewTaken and spark.table("`taken name`").count() == 1
