@@ -9,17 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.frames import column, quoted
+from docferry.frames import column, struct_of
 from docferry.functions.instants import utc_clock
 
-_JSON_IN_UTC = {"timeZone": "UTC"}
-
-_JSON_WITH_MICROSECONDS = {
-    **_JSON_IN_UTC,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 def as_text(value: Column, data_type: T.DataType) -> Column:
     """Text that reads back to exactly the value, and that no session setting changes."""
@@ -36,7 +28,7 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
 def row_json(fields: Iterable[T.StructField]) -> Column:
     """The given columns as one compact JSON object: nulls left out, timestamps in UTC to the millisecond."""
     fields = list(fields)
-    text = F.to_json(_struct_of(field.name for field in fields), _JSON_IN_UTC)
+    text = F.to_json(struct_of(field.name for field in fields), {"timeZone": "UTC"})
     for field in fields:
         if isinstance(field.dataType, T.DoubleType):
             value, key = column(field.name), F.lit(json.dumps(field.name, ensure_ascii=False) + ":")
@@ -51,21 +43,6 @@ def row_fingerprint(schema: T.StructType) -> Column:
     return F.sha2(row_json(sorted(schema, key=lambda field: field.name)), 512)
 
 
-def row_digest(names: Iterable[str], microseconds: bool = False) -> Column:
-    """32 bytes that stand for a row in comparisons, so that the row itself need not be shuffled.
-
-    Columns are matched by name and a missing one is a null one. Integer width does not matter, NaN
-    equals NaN, and 0.0 differs from -0.0. Timestamps count to the millisecond unless asked otherwise,
-    as document stores keep no more.
-    """
-    text = F.to_json(_struct_of(sorted(names)), _JSON_WITH_MICROSECONDS if microseconds else _JSON_IN_UTC)
-    return F.unhex(F.sha2(text, 256))
-
-
-def _struct_of(names: Iterable[str]) -> Column:
-    return F.expr(f"struct({', '.join(map(quoted, names))})")
-
-
 def _may_print_long(value: Column) -> Column:
     """Before version 19, Java prints some very large and very small doubles with needless digits."""
     return ~F.abs(value).between(1e-7, 1e15) & (value != 0)

@@ -1,53 +1,57 @@
-"""Reconciling two datasets. ``row_digest`` says when two rows are equal.
+"""Reconciling two datasets. ``docferry.functions.digests`` says when two rows are equal.
 
-The sides are never joined to each other. Each row is reduced to a digest, and the digests of both sides
-are counted in one aggregation: little is shuffled, and any number of copies of a row is added up before that.
+The sides are never joined to each other. They are stacked, and their digests are counted in one aggregation,
+so any number of copies of a row is added up inside each task before anything is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.frames import column, quoted, union_by_name
+from docferry.frames import column, quoted, select_names, union_by_name
+from docferry.functions.digests import RowDigests
 from docferry.functions.instants import cut_to_milliseconds
-from docferry.functions.rendering import row_digest
 from docferry.scratch import materialize
 
 DIGEST = "_digest"
 
 ONE_SIDED = "expected_copies = 0 OR actual_copies = 0"
 
-_COPIES = ("count_if(_expected) AS expected_copies", "count_if(NOT _expected) AS actual_copies")
+_COPIES = {"expected_copies": "count_if(_expected)", "actual_copies": "count_if(NOT _expected)"}
 
 
-def with_digest(frame: DataFrame, ignoring: Sequence[str] = (), microseconds: bool = False) -> DataFrame:
-    """Add each row's ``DIGEST``."""
-    return frame.withColumn(DIGEST, row_digest(set(frame.columns) - set(ignoring), microseconds))
+def with_digests(*frames: DataFrame, ignoring: Sequence[str] = (), microseconds: bool = False) -> list[DataFrame]:
+    """Give the rows of all frames a ``DIGEST`` by which they can be compared with each other."""
+    compared = [[field for field in frame.schema if field.name not in ignoring] for frame in frames]
+    digests = RowDigests.across(compared, microseconds)
+    return [frame.withColumn(DIGEST, digests.of_row(frame.schema)) for frame in frames]
+
+
+def one_per_digest(rows: DataFrame, **measures: str) -> DataFrame:
+    """One of the rows of each ``DIGEST``, followed by the named SQL aggregates over all of them."""
+    # As keys, texts keep this a hash aggregation. Other values do not need that, and as keys some would change.
+    keys = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType | T.BinaryType)]
+    picks = {name: f"first({quoted(name)})" for name in rows.columns if name not in keys} | measures
+    if not picks:
+        return rows.distinct()
+    grouped = rows.groupBy(*map(quoted, keys)).agg(*_named(picks))
+    return select_names(grouped, [*rows.columns, *measures])
 
 
 def distinct_rows(frame: DataFrame) -> DataFrame:
     """One copy of each row. Unlike ``distinct()``, it keeps the sign of -0.0, and takes maps and variants."""
-    floats = [field.name for field in frame.schema if isinstance(field.dataType, T.FloatType | T.DoubleType)]
-    if not all(field.name in floats or _groups_exactly(field.dataType) for field in frame.schema):
-        return with_digest(frame, microseconds=True).dropDuplicates([DIGEST]).drop(DIGEST)
-    signs = {name: f"_sign{number}" for number, name in enumerate(floats)}
-    marks = [f"if({quoted(n)} = 0 AND string({quoted(n)}) = '-0.0', -1F, 1F) AS {sign}" for n, sign in signs.items()]
-    restored = [f"{quoted(n)} * {signs[n]} AS {quoted(n)}" if n in signs else quoted(n) for n in frame.columns]
-    return frame.selectExpr("*", *marks).distinct().selectExpr(*restored)
+    (rows,) = with_digests(frame, microseconds=True)
+    return one_per_digest(rows).drop(DIGEST)
 
 
 def tally(expected: DataFrame, actual: DataFrame, by: Sequence[str] = (), microseconds: bool = False) -> DataFrame:
     """One row per distinct row: its ``by`` columns, ``DIGEST``, ``expected_copies`` and ``actual_copies``."""
-    keys = [*map(quoted, by), DIGEST]
-    sides = [
-        with_digest(side, microseconds=microseconds).selectExpr(*keys, f"{is_expected} AS _expected")
-        for side, is_expected in ((expected, True), (actual, False))
-    ]
-    return union_by_name(sides).groupBy(*keys).agg(*map(F.expr, _COPIES))
+    sides = [select_names(side, [*by, DIGEST]) for side in with_digests(expected, actual, microseconds=microseconds)]
+    return _stacked(*sides).groupBy(*map(quoted, by), DIGEST).agg(*_named(_COPIES))
 
 
 def compare(expected: DataFrame, actual: DataFrame, multiset: bool = False, microseconds: bool = False) -> DataFrame:
@@ -57,18 +61,18 @@ def compare(expected: DataFrame, actual: DataFrame, multiset: bool = False, micr
     they also count surplus copies, so that a row must be there equally often.
     """
 
-    def surplus(side: str, other: str) -> str:
-        rows = f"greatest({side}_copies - {other}_copies, 0)" if multiset else f"if({other}_copies = 0, {side}_copies, 0)"
-        return f"coalesce(sum({rows}), 0) AS {side}_only"
+    def surplus(own: str, other: str) -> str:
+        return f"greatest({own} - {other}, 0)" if multiset else f"if({other} = 0, {own}, 0)"
 
+    totals = {
+        "expected_only": surplus("expected_copies", "actual_copies"),
+        "actual_only": surplus("actual_copies", "expected_copies"),
+        "expected_records": "expected_copies",
+        "actual_records": "actual_copies",
+    }
     return (
         tally(expected, actual, microseconds=microseconds)
-        .selectExpr(
-            surplus("expected", "actual"),
-            surplus("actual", "expected"),
-            "coalesce(sum(expected_copies), 0) AS expected_records",
-            "coalesce(sum(actual_copies), 0) AS actual_records",
-        )
+        .selectExpr(*(f"coalesce(sum({rows}), 0) AS {name}" for name, rows in totals.items()))
         .selectExpr("expected_only = 0 AND actual_only = 0 AS is_equal", "*")
     )
 
@@ -79,16 +83,20 @@ def datasets_equal(expected: DataFrame, actual: DataFrame, multiset: bool = Fals
 
 
 def diff_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """Every copy of every row that has no equal on the other side, with its ``side`` and its own values."""
+    """Every copy of every row that has no equal on the other side, with its ``side`` and its own values.
+
+    While the differences are few enough to be broadcast, no whole row is shuffled. Beyond that the rows are
+    joined to them by digest, and adaptive execution splits the partition of a row with very many copies.
+    """
     unmatched = materialize(tally(expected, actual).where(ONE_SIDED).select(DIGEST))
-    rows = _stacked(expected, actual).join(unmatched, DIGEST, "left_semi")
+    rows = _stacked(*with_digests(expected, actual)).join(unmatched, DIGEST, "left_semi")
     return rows.selectExpr("if(_expected, 'expected', 'actual') AS side", f"* EXCEPT (_expected, {DIGEST})")
 
 
 def diff_counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Each distinct row that the sides hold unequally often, cut to milliseconds, with both counts."""
-    uneven = materialize(tally(expected, actual).where("expected_copies != actual_copies"))
-    rows = _stacked(expected, actual).drop("_expected").join(uneven, DIGEST).dropDuplicates([DIGEST]).drop(DIGEST)
+    counted = one_per_digest(_stacked(*with_digests(expected, actual)), **_COPIES)
+    rows = counted.where("expected_copies != actual_copies").drop("_expected", DIGEST)
     instants = [field.name for field in rows.schema if isinstance(field.dataType, T.TimestampType)]
     return rows.withColumns({name: cut_to_milliseconds(column(name)) for name in instants})
 
@@ -100,16 +108,18 @@ def diff_keys(expected: DataFrame, actual: DataFrame, key: str) -> DataFrame:
     is not the same in all rows of the key, which the least and greatest hash of its values tell. So the
     rows of a key are never paired up, however many they are.
     """
-    rows = _stacked(expected, actual)
-    compared = sorted((f for f in rows.schema if f.name not in (key, DIGEST, "_expected")), key=lambda f: f.name)
-    hashes = [f"_hash{number}" for number in range(len(compared))]
-    versions = rows.groupBy(column(key), DIGEST).agg(
-        *map(F.expr, _COPIES),
-        *(F.expr(f"first({_value_hash(field)}) AS {name}") for field, name in zip(compared, hashes)),
-    )
-    changed = [F.when(F.expr(f"min({name}) != max({name})"), field.name) for field, name in zip(compared, hashes)]
+    digests = RowDigests.across([expected.schema, actual.schema])
+    hashes = {name: f"_hash{number}" for number, name in enumerate(digests.names) if name != key}
+    sides = [
+        side.select(column(key), *(digests.of_column(side.schema, name).alias(hashes[name]) for name in hashes))
+        for side in (expected, actual)
+    ]
+    changed = [F.when(F.expr(f"min({hashed}) != max({hashed})"), name) for name, hashed in hashes.items()]
     return (
-        versions.groupBy(column(key))
+        _stacked(*sides)
+        .groupBy(column(key), *hashes.values())
+        .agg(*_named(_COPIES))
+        .groupBy(column(key))
         .agg(
             F.expr(f"bool_or({ONE_SIDED}) AS _differs"),
             F.expr("bool_or(expected_copies > 0) AS _was_there"),
@@ -126,41 +136,21 @@ def diff_keys(expected: DataFrame, actual: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _named(expressions: dict[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
 def _stacked(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """The whole rows of both sides with their digests. Columns of unrelated types are shown as text."""
+    """The rows of both sides, told apart by ``_expected``. Columns of unrelated types are shown as text."""
     shared = set(expected.columns) & set(actual.columns)
     clashing = [name for name in shared if _clash(expected.schema[name].dataType, actual.schema[name].dataType)]
+    as_text = {name: column(name).cast("string") for name in clashing}
     return union_by_name(
-        with_digest(side).withColumns(
-            {**{name: column(name).cast("string") for name in clashing}, "_expected": F.lit(is_expected)}
-        )
+        side.withColumns({**as_text, "_expected": F.lit(is_expected)})
         for side, is_expected in ((expected, True), (actual, False))
     )
 
 
-def _groups_exactly(data_type: T.DataType) -> bool:
-    match data_type:
-        case T.StructType():
-            return all(_groups_exactly(field.dataType) for field in data_type)
-        case T.ArrayType():
-            return _groups_exactly(data_type.elementType)
-        case _:
-            return not isinstance(data_type, T.FloatType | T.DoubleType | T.MapType | T.VariantType)
-
-
 def _clash(left: T.DataType, right: T.DataType) -> bool:
     both_numbers = isinstance(left, T.NumericType) and isinstance(right, T.NumericType)
     return type(left) is not type(right) and not both_numbers and T.NullType() not in (left, right)
-
-
-def _value_hash(field: T.StructField) -> str:
-    """SQL for a hash that tells two values of a column apart when ``row_digest`` does."""
-    name = quoted(field.name)
-    match field.dataType:
-        case T.TimestampType():
-            return f"xxhash64(unix_millis({name}))"
-        case T.IntegralType() | T.DecimalType() | T.StringType() | T.BooleanType() | T.DateType():
-            return f"xxhash64({name})"
-        case _:
-            # Spark's hash takes -0.0 for 0.0, and overlooks where the nulls inside a nested value stand.
-            return f"xxhash64(to_json(struct({name})))"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docferry.errors import DocferryError
 from docferry.frames import column, is_among, union_by_name
-from docferry.operators.compare import DIGEST, ONE_SIDED, tally, with_digest
+from docferry.operators.compare import DIGEST, ONE_SIDED, one_per_digest, tally, with_digests
 from docferry.scratch import materialize
 from docferry.sources.folder import FILE, FolderCollection, files_in
 
@@ -21,16 +21,14 @@ def sync_rows(collection: FolderCollection, source: DataFrame, key: str) -> Data
     located = collection.read_located()
     counts = materialize(tally(source, located.drop(FILE), by=[key]))
     # Usually a small part of the rows. As a table of its own it is broadcast whenever it is small enough.
-    faulty = materialize(counts.where("expected_copies = 0 OR actual_copies != 1").drop(key))
+    faulty = materialize(counts.where("expected_copies = 0 OR actual_copies != 1").select(DIGEST))
 
-    def having(rows: DataFrame, condition: str) -> DataFrame:
-        return rows.join(faulty.where(condition), DIGEST, "left_semi")
-
-    files = files_in(having(with_digest(located, ignoring=[FILE]), "actual_copies > 0"))
-    stored = with_digest(collection.read_located(files).drop(FILE))
-    right = stored.join(faulty, DIGEST, "left_anti")
-    repeated_or_lost = [having(stored, "expected_copies > 0"), having(with_digest(source), "actual_copies = 0")]
-    restored = union_by_name(repeated_or_lost).dropDuplicates([DIGEST])
+    # Copies are dropped ahead of each semi-join, so a row that fills a third of a side meets it only once.
+    truth, stored = with_digests(source, located, ignoring=[FILE])
+    files = files_in(stored.select(DIGEST, FILE).distinct().join(faulty, DIGEST, "left_semi"))
+    restored = one_per_digest(truth).join(faulty, DIGEST, "left_semi")
+    _, rewritten = with_digests(source, collection.read_located(files).drop(FILE))
+    right = rewritten.join(faulty, DIGEST, "left_anti")
     collection.add(union_by_name([right, restored]).drop(DIGEST), replacing=files)
 
     kept = "count_if(expected_copies > 0 AND actual_copies > 0)"

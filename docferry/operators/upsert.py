@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.frames import column, quoted, select_names, union_by_name
-from docferry.operators.compare import DIGEST, with_digest
+from docferry.operators.compare import DIGEST, one_per_digest, with_digests
 from docferry.scratch import materialize
 from docferry.sources.collection import SaveMode
 from docferry.sources.folder import FILE, FolderCollection, files_in
@@ -30,10 +30,8 @@ class Upserted:
 
 def set_aside_keyless(updates: DataFrame, key: str, rejects: FolderCollection) -> int | None:
     """Keep the rows that have no id, which every load here leaves out. Each distinct row is kept once."""
-    keyless = with_digest(updates.where(column(key).isNull()), microseconds=True).dropDuplicates([DIGEST])
-    if (known := rejects.read()).columns:
-        keyless = keyless.join(with_digest(known, microseconds=True), DIGEST, "left_anti")
-    return rejects.write(keyless.drop(DIGEST), SaveMode.APPEND)
+    keyless, known = with_digests(updates.where(column(key).isNull()), rejects.read(), microseconds=True)
+    return rejects.write(one_per_digest(keyless).join(known, DIGEST, "left_anti").drop(DIGEST), SaveMode.APPEND)
 
 
 def unseen_rows(stored: DataFrame, rows: DataFrame, key: str, order_by: Sequence[str] = ()) -> DataFrame:

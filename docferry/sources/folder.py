@@ -210,7 +210,7 @@ def files_in(located: DataFrame) -> list[str]:
 
 
 def _no_columns(spark: SparkSession) -> DataFrame:
-    return spark.range(0).select()
+    return spark.range(0).select().limit(0)
 
 
 def _literal(path: str) -> str:

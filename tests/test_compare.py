@@ -42,7 +42,16 @@ def test_against_counting_in_python(spark, expected, actual):
         ("explode(array(1, 1, 1)) AS a", "explode(array(1, 1, 1, 1)) AS a", True, False),
         ("TIMESTAMP '2024-01-01 00:00:00.0019' AS a", "TIMESTAMP '2024-01-01 00:00:00.001' AS a", True, False),
         ("1 AS a WHERE false", "'x' AS b WHERE false", True, True),
+        ("TIMESTAMP_NTZ '2024-01-01 00:00:00.0019' AS a", "TIMESTAMP_NTZ '2024-01-01 00:00:00.001' AS a", True, False),
+        ("array(TIMESTAMP '2024-01-01 00:00:00.0019') a", "array(TIMESTAMP '2024-01-01 00:00:00.001') a", True, False),
+        ("DATE '2024-01-01' AS a, array(1) AS b", "'2024-01-01' AS a, array(1L) AS b", True, True),
+        ("map(1, 2) AS a, parse_json('[1]') AS b", "map(1, 2) AS a, parse_json('[1]') AS b", True, True),
+        ("map(1, 2) AS a", "map(1, 3) AS a", False, False),
         ("1 AS a, NULL AS b", "NULL AS a, 1 AS b", False, False),
+        ("1 AS a, int(NULL) AS b", "int(NULL) AS a, 1 AS b", False, False),
+        ("'ab' AS a, '' AS b", "'a' AS a, 'b' AS b", False, False),
+        ("array(array(1), array(2)) AS element", "array(array(1, 2), array()) AS element", False, False),
+        ("array(struct(0D AS x)) AS a", "array(struct(double('-0.0') AS x)) AS a", False, False),
         ("1 AS a", "'1' AS a", False, False),
         ("array(1, NULL) AS a", "array(NULL, 1) AS a", False, False),
         ("named_struct('x', int(NULL)) AS a", "NULL AS a", False, False),
