@@ -1,58 +1,117 @@
-"""The command line: ``python -m docferry check JOB`` and ``python -m docferry run JOB``."""
+"""The command line, ``python -m docferry``. Results are lines of JSON, for people and schedulers alike."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 from collections.abc import Sequence
 from pathlib import Path
 
 from docferry.errors import InvalidJob, StageFailure
+from docferry.jobs.catalogue import JOBS, purpose_of
+from docferry.operators.compare import compare
 from docferry.plans.context import RunContext
-from docferry.plans.job import prepare_job, run_stages
-from docferry.plans.settings import text_faults
+from docferry.plans.job import check_job, prepare_job, run_stages
 from docferry.session import build_session
+from docferry.sources.folder import FolderCollection
 
-STAGE_FAILED, SETTINGS_INVALID = 1, 2
+SUCCEEDED, STAGE_FAILED, SETTINGS_INVALID, DATASETS_DIFFER = range(4)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status. Each finished stage prints its detail as a line of JSON."""
-    parser = _parser()
-    given = parser.parse_args(arguments)
+    """Run a command and return its exit status."""
+    given = _parser().parse_args(arguments)
     try:
-        text = given.job.read_text(encoding="utf-8")
-    except (OSError, UnicodeError) as error:
-        parser.error(f"cannot read the job: {error}")
-    try:
-        if given.command == "run":
-            _run(text, RunContext(given.environment, given.ignore_environments, immutable_views=given.immutable_views))
-        elif faults := text_faults(text):
-            raise InvalidJob(faults)
+        return given.command(given)
     except InvalidJob as invalid:
         print(invalid, file=sys.stderr)
         return SETTINGS_INVALID
     except StageFailure as failure:
         print(json.dumps({"stage": failure.stage_name, "error": failure.message, **failure.detail}), file=sys.stderr)
         return STAGE_FAILED
-    return 0
 
 
-def _run(text: str, context: RunContext) -> None:
+def _check(given: argparse.Namespace) -> int:
+    check_job(given.settings)
+    return SUCCEEDED
+
+
+def _run(given: argparse.Namespace) -> int:
     spark = build_session()
-    for report in run_stages(spark, prepare_job(spark, text, context), context):
-        print(json.dumps({"stage": report.name, **report.detail}), flush=True)
+    context = RunContext(given.environment, given.ignore_environments, immutable_views=given.immutable_views)
+    for report in run_stages(spark, prepare_job(spark, given.settings, context), context):
+        print(json.dumps({"stage": report.name, "seconds": round(report.seconds, 3), **report.detail}), flush=True)
+    return SUCCEEDED
+
+
+def _compare(given: argparse.Namespace) -> int:
+    spark = build_session()
+    sides = [FolderCollection(spark, path, given.format) for path in (given.expected, given.actual)]
+    if missing := [side.path for side in sides if not side.exists()]:
+        print(f"There is no collection at {' or '.join(missing)}.", file=sys.stderr)
+        return SETTINGS_INVALID
+    verdict = compare(*(side.read() for side in sides), multiset=given.exact, microseconds=given.exact).first()
+    print(json.dumps(verdict.asDict()))
+    return SUCCEEDED if verdict.is_equal else DATASETS_DIFFER
+
+
+def _list_jobs(_: argparse.Namespace) -> int:
+    width = max(map(len, JOBS))
+    for name, job in JOBS.items():
+        print(f"{name:{width}}  {purpose_of(job)}")
+    return SUCCEEDED
+
+
+def _run_ready_made(given: argparse.Namespace) -> int:
+    job, where = JOBS[given.name], {"target_dir": given.target} if given.target else {}
+    if not where.keys() <= inspect.signature(job).parameters.keys():
+        print(f"The job {given.name} has no target database.", file=sys.stderr)
+        return SETTINGS_INVALID
+    spark = build_session(given.name)
+    result = job(spark, given.database, **where)
+    if given.output:
+        print(json.dumps({"job": given.name, "records": FolderCollection(spark, given.output).write(result)}))
+    else:
+        result.show()
+    return SUCCEEDED
+
+
+def _text_of(path: str) -> str:
+    try:
+        return Path(path).read_text(encoding="utf-8")
+    except (OSError, UnicodeError) as error:
+        raise argparse.ArgumentTypeError(f"cannot be read: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="docferry", description="Move document collections in and out of Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(required=True)
+
     check = commands.add_parser("check", help="report every faulty setting of a job, without starting Spark")
-    run = commands.add_parser("run", help="check a job, then run its stages in order")
+    check.set_defaults(command=_check)
+    run = commands.add_parser("run", help="check a job, then run its stages in order and print the detail of each")
+    run.set_defaults(command=_run)
     for command in (check, run):
-        command.add_argument("job", type=Path, help='a JSON file of the form {"stages": [...]}')
+        command.add_argument("settings", type=_text_of, help='a JSON file of the form {"stages": [...]}')
     run.add_argument("--environment", help="run only the stages that list this environment, or list none")
     run.add_argument("--ignore-environments", action="store_true", help="run every stage")
     run.add_argument("--immutable-views", action="store_true", help="fail rather than replace a view")
+
+    gate = commands.add_parser("compare", help="succeed only if two collections hold the same rows")
+    gate.set_defaults(command=_compare)
+    gate.add_argument("expected", help="the folder of the original")
+    gate.add_argument("actual", help="the folder of the copy")
+    gate.add_argument("--format", default="parquet", choices=("parquet", "orc", "json"))
+    gate.add_argument("--exact", action="store_true", help="also compare microseconds, and how often a row repeats")
+
+    commands.add_parser("jobs", help="list the ready-made jobs and what each is for").set_defaults(command=_list_jobs)
+
+    ready_made = commands.add_parser("job", help="run a ready-made job and show the first rows of its result")
+    ready_made.set_defaults(command=_run_ready_made)
+    ready_made.add_argument("name", choices=JOBS, metavar="name", help="as the command 'jobs' lists it")
+    ready_made.add_argument("database", help="the folder of the collections that the job reads")
+    ready_made.add_argument("--target", help="the database that the job loads into; by default a new scratch one")
+    ready_made.add_argument("--output", help="write the whole result to this collection instead of showing it")
     return parser

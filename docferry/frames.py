@@ -65,6 +65,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def no_columns(spark: SparkSession) -> DataFrame:
+    """A frame without columns or rows, which is what a missing collection holds."""
+    return spark.range(0).select().limit(0)
+
+
 def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters will use.
 

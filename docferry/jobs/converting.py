@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.definition import define_fields
+from docferry.definition import define_fields, entries_for
 from docferry.frames import union_by_name
+from docferry.functions.instants import utc_clock
 from docferry.functions.rendering import row_json
-from docferry.jobs.shared import extracted
-from docferry.operators.conversion import FAILED, RAW, clean_rows, convert_columns, failed_rows, stringify_columns
+from docferry.jobs.shared import extracted, source_and_target
+from docferry.operators.conversion import FAILED, RAW, convert_columns, mark_failed, stringify_columns
+from docferry.operators.extract import Extract
+from docferry.operators.quarantine import LoadWithQuarantine
 from docferry.operators.views import Derive
 from docferry.plans.job import run_job
 from docferry.plans.settings import extract_stage, load_stage
-from docferry.scratch import materialize
 from docferry.sources.database import Database
 
 _LENIENT = {"trim": True, "nullable": True, "nullableValues": ["", "null"]}
@@ -46,11 +48,11 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("record_id", row_json(records.schema).alias("json_text"))
 
 
-def export_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_nested_json(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Export the nested customers as a folder of JSON lines, and return the lines as written."""
-    target = Database.scratch(spark)
+    source, target = source_and_target(spark, data_dir, target_dir)
     stages = [
-        extract_stage(Database(spark, data_dir).options("customer_docs"), "customers"),
+        extract_stage(source.options("customer_docs"), "customers"),
         load_stage("customers", target.options("customers", format="json")),
         extract_stage(target.options("customers", format="text"), "exported_lines"),
     ]
@@ -64,10 +66,10 @@ RECORDS_TO_THE_MILLISECOND_SQL = """
 """
 
 
-def store_as_json_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_as_json_and_restore(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store the records as JSON documents and decode them to their types again. Only microseconds are lost."""
-    records = extracted(Database(spark, data_dir), "typed_rows", "records")
-    documents = Database.scratch(spark).options("records", format="json")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    records, documents = extracted(source, "typed_rows", "records"), target.options("records", format="json")
     stages = [
         load_stage("records", documents),
         extract_stage({**documents, "schema": records.schema.toDDL()}, "restored_records"),
@@ -75,6 +77,18 @@ def store_as_json_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(spark, stages).frame
 
 
+def store_with_type_tags(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store the records as JSON whose values name their types, and extract them typed without giving the types."""
+    source, target = source_and_target(spark, data_dir, target_dir)
+    records = extracted(source, "typed_rows", "records")
+    documents = target.options("tagged_records", format="json", typeTags="true", ignoreNullFields="false")
+    if_empty = define_fields(entries_for(records.schema))
+    stages = [load_stage("records", documents), Extract("extract tagged", documents, "tagged", definition=if_empty)]
+    # There is no tag for a date, so it comes back as the instant at which it starts in UTC.
+    as_date = utc_clock(F.col("date_datum").cast("timestamp")).cast("date")
+    return run_job(spark, stages).frame.withColumn("date_datum", as_date).select(records.columns)
+
+
 _CONVERTED_LINES_SQL = r"""
     texts AS (
         SELECT line_id, source_file, boolean_datum,
@@ -87,7 +101,8 @@ _CONVERTED_LINES_SQL = r"""
                if(date_datum SIMILAR TO '\d{4}-\d\d-\d\d', try_cast(date_datum AS DATE), NULL) AS date_datum,
                if(decimal_datum SIMILAR TO '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?',
                   try_cast(decimal_datum AS DECIMAL(38, 18)), NULL) AS decimal_datum,
-               if(double_datum SIMILAR TO '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?' AND isfinite(try_cast(double_datum AS DOUBLE)),
+               if(double_datum SIMILAR TO '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?'
+                  AND isfinite(try_cast(double_datum AS DOUBLE)),
                   try_cast(double_datum AS DOUBLE), NULL) AS double_datum,
                if(integer_datum SIMILAR TO '[+-]?\d+', try_cast(integer_datum AS INT), NULL) AS integer_datum,
                if(long_datum SIMILAR TO '[+-]?\d+', try_cast(long_datum AS BIGINT), NULL) AS long_datum,
@@ -132,20 +147,17 @@ INGESTED_PER_FILE_SQL = f"""
 """
 
 
-def ingest_text_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_text_feed(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the feed's clean lines typed, quarantine the others raw, and account for each source file."""
-    target = Database.scratch(spark)
+    source, target = source_and_target(spark, data_dir, target_dir)
     stages = [
-        extract_stage(Database(spark, data_dir).options("text_rows"), "lines"),
-        Derive("converted", lambda lines: materialize(convert_columns(lines.distinct(), FEED_DEFINITION)), ("lines",)),
-        Derive("clean_lines", clean_rows, ("converted",)),
-        Derive("failed_lines", failed_rows, ("converted",)),
-        load_stage("clean_lines", target.options("lines")),
-        load_stage("failed_lines", target.options("quarantine")),
+        extract_stage(source.options("text_rows"), "lines"),
+        Derive("converted", lambda lines: mark_failed(convert_columns(lines.distinct(), FEED_DEFINITION)), ("lines",)),
+        LoadWithQuarantine("converted", target.options("lines"), "quarantined_lines"),
     ]
     run_job(spark, stages)
     loaded = target.read("lines").select("source_file", "integer_datum")
-    quarantined = target.read("quarantine").select("source_file", F.array_size(FAILED).alias("errors"))
+    quarantined = target.read("quarantined_lines").select("source_file", F.array_size(FAILED).alias("errors"))
     return (
         union_by_name([loaded, quarantined])
         .groupBy("source_file")

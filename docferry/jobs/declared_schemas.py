@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docferry.errors import InvalidDefinition, InvalidJob, StageFailure
 from docferry.frames import local_frame
+from docferry.jobs.shared import source_and_target
 from docferry.operators.metadata import (
     CATALOGUE_COLUMNS,
     ENTRY_COLUMNS,
@@ -58,16 +59,18 @@ def label_from_schema_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_column_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for a data catalogue, the metadata that the columns of the extracted customers carry."""
     source = Database(spark, data_dir)
-    settings = {"schemaURI": "schemas/customer_docs.json", "numPartitions": 32}
-    customers = _run_if_declared_validly(source, [extract_stage(source.options("customer_docs"), "customers", **settings)])
+    options, schema_uri = source.options("customer_docs"), "schemas/customer_docs.json"
+    stage = extract_stage(options, "customers", schemaURI=schema_uri, numPartitions=32)
+    customers = _run_if_declared_validly(source, [stage])
     return local_frame(spark, [], ENTRY_COLUMNS) if customers is None else metadata_entries(customers)
 
 
-def load_masked_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_masked_copy(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish a copy of the customers without the columns that their metadata puts above the clearance."""
-    source, masked = Database(spark, data_dir), Database.scratch(spark).options("masked_customers")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    schema_view, masked = _publish_schema(source, "customer_docs"), target.options("masked_customers")
     stages = [
-        extract_stage(source.options("customer_docs"), "customers", schemaView=_publish_schema(source, "customer_docs")),
+        extract_stage(source.options("customer_docs"), "customers", schemaView=schema_view),
         Derive("masked_customers", lambda rows: mask_columns(rows, CLEARANCE, keep=["customer_id"]), ("customers",)),
         load_stage("masked_customers", masked),
         extract_stage(masked, "published_customers"),

@@ -7,21 +7,43 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.definition import define_fields
+from docferry.definition import define_fields, entries_for
 from docferry.errors import StageFailure, ViewTaken
 from docferry.frames import local_frame
 from docferry.functions.instants import utc_month
 from docferry.functions.variants import elements_of, field_of, text_of
-from docferry.jobs.shared import BODY_CHARS, READABLE_REPORTS_SQL, extracted, working_copy
+from docferry.jobs.shared import BODY_CHARS, READABLE_REPORTS_SQL, extracted, seed, source_and_target
 from docferry.operators.documents import as_variants
 from docferry.operators.extract import Extract
 from docferry.plans.context import RunContext
 from docferry.plans.job import run_job
-from docferry.plans.settings import extract_stage
+from docferry.plans.settings import extract_stage, load_stage
 from docferry.sources.database import Database
 
 _VIEW_COLUMNS = ("record_id", "boolean_datum", "integer_datum", "string_datum")
 
+ALL_ORDER_LINES_SQL = "SELECT * FROM lineitem"
+
+
+def extract_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the largest typed collection, the order lines, as it is. The view is a scan and nothing more."""
+    return extracted(Database(spark, data_dir), "lineitem", "order_lines")
+
+
+CUSTOMERS_AS_INFERRED_SQL = """
+    SELECT c_acctbal, c_custkey, c_mktsegment, c_name, c_nationkey::BIGINT AS c_nationkey FROM customer
+"""
+
+
+def extract_inferred(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Show what a reader without a schema makes of a table stored as JSON: sorted columns, and 64-bit integers."""
+    source, target = source_and_target(spark, data_dir, target_dir)
+    documents = target.options("accounts", format="json", ignoreNullFields="false")
+    if_empty = define_fields(entries_for(extracted(source, "customer", "accounts").schema))
+    stages = [load_stage("accounts", documents), Extract("infer", documents, "inferred_accounts", definition=if_empty)]
+    return run_job(spark, stages).frame
+
+
 REPORT_FIELDS_SQL = f"""
     WITH {READABLE_REPORTS_SQL}
     SELECT doc_id, customer_id, body ->> '/hostname' AS hostname, body ->> '/pid' AS pid,
@@ -57,11 +79,12 @@ TRUE_RECORDS_OF_MARCH_SQL = """
 """
 
 
-def extract_selected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_selected_fields(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Query one month of a collection laid out by date. Only its folders and five columns are read."""
-    by_date = working_copy(Database(spark, data_dir), "typed_rows", partition_by=("date_datum",))
+    source, target = source_and_target(spark, data_dir, target_dir)
+    seed(source, target, "typed_rows", partition_by=("date_datum",))
     return (
-        extracted(by_date, "typed_rows", "records")
+        extracted(target, "typed_rows", "records")
         .where("date_datum BETWEEN DATE '2024-03-01' AND DATE '2024-03-31' AND boolean_datum")
         .select("record_id", "customer_id", "date_datum", "decimal_datum")
     )

@@ -7,26 +7,26 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.jobs.shared import BODY_CHARS, working_copy
+from docferry.jobs.shared import BODY_CHARS, seed, source_and_target
 from docferry.operators.compare import distinct_rows
 from docferry.operators.views import Derive
 from docferry.plans.job import run_job
 from docferry.plans.settings import extract_stage, load_stage
-from docferry.sources.database import Database
 from docferry.sources.folder import FILE, FolderCollection
 
 ALL_CUSTOMERS_SQL = "SELECT * FROM customer_docs"
 
 
-def load_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_view(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load a view of the nested customer documents into a new collection, and return what it holds."""
-    return _loaded(spark, data_dir, "customer_docs").read()
+    return _loaded(spark, data_dir, target_dir, "customer_docs").read()
 
 
-def load_then_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_then_extract(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """In one job, load a view with every supported type and extract it again. Nothing changes on the way."""
-    Database(spark, data_dir).read("typed_rows").createOrReplaceTempView("records")
-    options = Database.scratch(spark).options("records")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    source.read("typed_rows").createOrReplaceTempView("records")
+    options = target.options("records")
     stages = [load_stage("records", options, name="records"), extract_stage(options, "stored_records", name="records")]
     return run_job(spark, {"stages": stages}).frame
 
@@ -34,10 +34,9 @@ def load_then_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM typed_rows"
 
 
-def compact_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_in_place(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Drop the rows that retries repeated, and load the rest over the very collection that they come from."""
-    work = working_copy(Database(spark, data_dir), "typed_rows")
-    options = work.options("typed_rows")
+    options = seed(*source_and_target(spark, data_dir, target_dir), "typed_rows")
     stages = [
         extract_stage(options, "records"),
         Derive("distinct_records", distinct_rows, ("records",)),
@@ -55,12 +54,13 @@ COPIES_AFTER_APPENDS_SQL = """
 """
 
 
-def append_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_twice(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Append the first half-year and then the whole year, and count the copies: appends never match rows."""
-    options = Database.scratch(spark).options("records")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    options = target.options("records")
     before_july = "timestamp_datum < TIMESTAMP '2024-07-01 00:00:00Z'"
     stages = [
-        extract_stage(Database(spark, data_dir).options("typed_rows"), "records"),
+        extract_stage(source.options("typed_rows"), "records"),
         Derive("early_records", lambda records: records.where(before_july), ("records",)),
         load_stage("early_records", options, saveMode="Append"),
         load_stage("records", options, saveMode="Append"),
@@ -79,10 +79,10 @@ CUSTOMERS_AND_UPDATES_SQL = """
 """
 
 
-def append_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_fields(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Append updates, which have other fields, to the customers, and extract both shapes as one view."""
-    source = Database(spark, data_dir)
-    options = working_copy(source, "customer_docs").options("customer_docs")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    options = seed(source, target, "customer_docs")
     stages = [
         extract_stage(source.options("customer_updates"), "updates"),
         load_stage("updates", options, saveMode="Append"),
@@ -93,32 +93,32 @@ def append_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_evenly(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_evenly(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the reports with 32 equally busy writers, and show which file holds each row."""
-    stored = _loaded(spark, data_dir, "startup_docs", numPartitions=32).read_located()
+    stored = _loaded(spark, data_dir, target_dir, "startup_docs", numPartitions=32).read_located()
     return stored.selectExpr("doc_id", "customer_id", "length(body) AS body_length", f"{FILE} AS file_name")
 
 
-def load_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_by_customer(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the reports with 32 writers so that each customer's rows share a file, and size them there."""
     return (
-        _loaded(spark, data_dir, "startup_docs", numPartitions=32, partitionBy=["customer_id"])
+        _loaded(spark, data_dir, target_dir, "startup_docs", numPartitions=32, partitionBy=["customer_id"])
         .read_located()
         .groupBy("customer_id", F.col(FILE).alias("file_name"))
         .agg(F.count("*").alias("records"), F.expr(BODY_CHARS))
     )
 
 
-def load_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_by_date(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the records into one folder per date, and return each stored row with its folder."""
-    stored = _loaded(spark, data_dir, "typed_rows", partitionBy=["date_datum"]).read_located()
+    stored = _loaded(spark, data_dir, target_dir, "typed_rows", partitionBy=["date_datum"]).read_located()
     return stored.withColumn("folder_name", F.substring_index(FILE, "/", 1)).drop(FILE)
 
 
-def load_as_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_as_side_output(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Append the records to an archive that has them already. The job's result is the view, not the archive."""
-    source = Database(spark, data_dir)
-    archive = working_copy(source, "typed_rows", partition_by=("boolean_datum",)).options("typed_rows")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    archive = seed(source, target, "typed_rows", partition_by=("boolean_datum",))
     stages = [
         extract_stage(source.options("typed_rows"), "records"),
         load_stage("records", archive, saveMode="Append", partitionBy=["boolean_datum"]),
@@ -126,9 +126,11 @@ def load_as_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(spark, stages).frame
 
 
-def _loaded(spark: SparkSession, data_dir: str, table: str, **settings: Any) -> FolderCollection:
+def _loaded(
+    spark: SparkSession, data_dir: str, target_dir: str | None, table: str, **settings: Any
+) -> FolderCollection:
     """Run one load stage from a view of a table into a new collection."""
-    target = Database.scratch(spark)
-    Database(spark, data_dir).read(table).createOrReplaceTempView("outgoing")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    source.read(table).createOrReplaceTempView("outgoing")
     run_job(spark, [load_stage("outgoing", target.options(table), **settings)])
     return target.collection(table)

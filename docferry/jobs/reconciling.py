@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.frames import union_by_name
 from docferry.functions.rendering import row_fingerprint
-from docferry.jobs.shared import working_copy
+from docferry.jobs.shared import seed, source_and_target
 from docferry.operators.compare import diff_counts, diff_keys, diff_rows
 from docferry.operators.repair import reload_folders, sync_rows
 from docferry.sources.database import Database
@@ -102,16 +102,16 @@ REPAIRS_PER_RECORD_SQL = f"""
 """
 
 
-def repair_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_copy(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Repair the drifted copy so that it holds each record exactly once, and account for every record."""
-    source = Database(spark, data_dir)
-    copy = working_copy(source, "altered_rows").collection("altered_rows")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    seed(source, target, "altered_rows")
+    copy = target.collection("altered_rows")
     repairs = sync_rows(copy, source.read("typed_rows"), "record_id")
-    counts = ("kept", "inserted", "removed", "stored_after")
     return (
         union_by_name([repairs, copy.read().selectExpr("record_id", "1L AS stored_after")])
         .groupBy("record_id")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
+        .agg(*_totals("kept", "inserted", "removed", "stored_after"))
     )
 
 
@@ -125,19 +125,23 @@ RELOADED_DATES_SQL = f"""
 """
 
 
-def reload_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_changed_days(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Refresh a copy that is laid out by date, rewriting only the dates on which it has drifted."""
-    source = Database(spark, data_dir)
-    copy = working_copy(source, "altered_rows", partition_by=("date_datum",)).collection("altered_rows")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    seed(source, target, "altered_rows", partition_by=("date_datum",))
+    copy = target.collection("altered_rows")
     days = reload_folders(copy, source.read("typed_rows"))
-    counts = ("source_records", "stored_before", "stored_after")
     return (
         union_by_name([days, copy.read().selectExpr("date_datum", "1L AS stored_after")])
         .groupBy("date_datum")
-        .agg(F.bool_or("reloaded").alias("reloaded"), *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
+        .agg(F.bool_or("reloaded").alias("reloaded"), *_totals("source_records", "stored_before", "stored_after"))
     )
 
 
+def _totals(*names: str) -> list[Column]:
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+
+
 def _records_and_copy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     source = Database(spark, data_dir)
     return source.read("typed_rows"), source.read("altered_rows")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.sums import join_sums, split_for_sum
 from docferry.functions.variants import field_of, string_of
-from docferry.jobs.shared import READABLE_REPORTS_SQL
-from docferry.operators.documents import document_fields
+from docferry.jobs.shared import READABLE_REPORTS_SQL, source_and_target
 from docferry.operators.key_profile import profile_keys
 from docferry.operators.views import Derive
 from docferry.plans.job import run_job
@@ -24,9 +23,10 @@ SEGMENT_MONTH_TOTALS_SQL = """
 """
 
 
-def extract_transform_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_transform_load(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Extract records and customers, total them per segment and month, load that and extract it again."""
-    source, summary = Database(spark, data_dir), Database.scratch(spark).options("segment_months")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    summary = target.options("segment_months")
     stages = [
         extract_stage(source.options("typed_rows"), "records"),
         extract_stage(source.options("customer_docs"), "customers"),
@@ -95,8 +95,9 @@ def _count_per_segment_and_build(reports: DataFrame, customers: DataFrame) -> Da
         string_of(F.col("hostname")).alias("host"),
     ).agg(F.count("*").alias("documents"), F.max("stored_at").alias("stored_at"))
     link = "CASE WHEN customer_id IS NULL THEN 'none' WHEN owner_id IS NULL THEN 'dangling' ELSE 'matched' END AS link"
+    owners = customers.selectExpr("customer_id AS owner_id", "segment")
     return (
-        per_server.join(customers.selectExpr("customer_id AS owner_id", "segment"), F.expr("customer_id = owner_id"), "left")
+        per_server.join(owners, F.expr("customer_id = owner_id"), "left")
         .groupBy(F.expr(link), "segment", "build_version")
         .agg(
             F.sum("documents").alias("documents"),

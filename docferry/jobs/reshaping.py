@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docferry.jobs.shared import source_and_target
 from docferry.operators.nesting import embed_children, embed_in_buckets, flatten
 from docferry.operators.views import Derive
 from docferry.plans.job import run_job
@@ -25,14 +26,15 @@ FLAT_CONTACTS_SQL = """
 """
 
 
-def flatten_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_contacts(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load the customers as a flat table for relational tools, with one row per contact."""
 
     def one_row_per_contact(customers: DataFrame) -> DataFrame:
         flat = flatten(customers.select("customer_id", "full_name", "address", "contacts"), "contacts", "contact_no")
         return flat.selectExpr("customer_id", "contact_no", "* EXCEPT (customer_id, contact_no)")
 
-    return _reshaped(spark, data_dir, one_row_per_contact, "customer_docs")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    return _reshaped(source, ["customer_docs"], one_row_per_contact, target.options("customer_contacts"))
 
 
 ORDERS_WITH_LINES_SQL = """
@@ -49,7 +51,7 @@ ORDERS_WITH_LINES_SQL = """
 """
 
 
-def embed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_order_lines(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Move orders into a document collection, each with the sorted list of its lines."""
 
     def with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def embed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         fields = ["l_linenumber", "l_partkey", "l_quantity", "l_extendedprice"]
         return embed_children(heads, "o_orderkey", lines, "l_orderkey", fields, into="order_lines")
 
-    return _reshaped(spark, data_dir, with_lines, "orders", "lineitem")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    return _reshaped(source, ["orders", "lineitem"], with_lines, target.options("order_documents"))
 
 
 RECORD_BUCKETS_SQL = f"""
@@ -72,13 +75,14 @@ RECORD_BUCKETS_SQL = f"""
 """
 
 
-def bucket_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_records(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load each customer's records as documents of bounded size, and describe each stored document."""
 
     def in_buckets(records: DataFrame) -> DataFrame:
         return embed_in_buckets(records, "customer_id", "record_id", RECORDS_PER_BUCKET, into="embedded")
 
-    return _reshaped(spark, data_dir, in_buckets, "typed_rows").selectExpr(
+    source, target = source_and_target(spark, data_dir, target_dir)
+    return _reshaped(source, ["typed_rows"], in_buckets, target.options("record_buckets")).selectExpr(
         "customer_id",
         "bucket_no",
         "array_size(embedded.record_id) AS records",
@@ -88,9 +92,10 @@ def bucket_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _reshaped(spark: SparkSession, data_dir: str, reshape: Callable[..., DataFrame], *tables: str) -> DataFrame:
-    """Extract some tables, load what ``reshape`` makes of them as a new collection, and extract that."""
-    source, target = Database(spark, data_dir), Database.scratch(spark).options("reshaped")
+def _reshaped(
+    source: Database, tables: list[str], reshape: Callable[..., DataFrame], target: dict[str, str]
+) -> DataFrame:
+    """Extract some tables, load what ``reshape`` makes of them into the addressed collection, and extract that."""
     views = tuple(f"source_{table}" for table in tables)
     stages = [
         *(extract_stage(source.options(table), view) for table, view in zip(tables, views)),
@@ -98,4 +103,4 @@ def _reshaped(spark: SparkSession, data_dir: str, reshape: Callable[..., DataFra
         load_stage("reshaped", target),
         extract_stage(target, "stored_reshaped"),
     ]
-    return run_job(spark, stages).frame
+    return run_job(source.spark, stages).frame

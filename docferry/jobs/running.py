@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docferry.errors import StageFailure, StreamingRefused
 from docferry.frames import local_frame, union_by_name
+from docferry.jobs.shared import source_and_target
 from docferry.operators.compare import compare
 from docferry.operators.validation import job_faults
 from docferry.plans.context import RunContext
@@ -34,9 +35,9 @@ VERIFIED_COPIES_SQL = """
 """
 
 
-def copy_database(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_database(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Copy four collections to another database in one job, and verify each copy row by row."""
-    source, target = Database(spark, data_dir), Database.scratch(spark)
+    source, target = source_and_target(spark, data_dir, target_dir)
     names = ("startup_docs", "customer_docs", "customer_updates", "typed_rows")
     extracts = [extract_stage(source.options(name), f"source_{name}") for name in names]
     run_job(spark, extracts + [load_stage(f"source_{name}", target.options(name)) for name in names])

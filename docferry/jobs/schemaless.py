@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from docferry.functions.coercion import to_boolean, to_instant, to_integer, to_strings
 from docferry.functions.instants import utc_month
-from docferry.jobs.shared import READABLE_REPORTS_SQL
-from docferry.operators.documents import document_fields, readable_rows, unreadable_rows
+from docferry.jobs.shared import READABLE_REPORTS_SQL, source_and_target
+from docferry.operators.documents import document_fields, mark_unreadable
 from docferry.operators.inference import conformance, drift, merged_schema, sampled_fields
+from docferry.operators.quarantine import LoadWithQuarantine
 from docferry.operators.views import Derive
 from docferry.plans.job import run_job
 from docferry.plans.settings import extract_stage, load_stage
@@ -158,11 +159,12 @@ NORMALIZED_REPORTS_SQL = rf"""
 """
 
 
-def normalize_conflicting_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_conflicting_fields(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Migrate the report fields that changed their kind over time into a collection with one type for each."""
-    normalized = Database.scratch(spark).options("normalized_reports")
+    source, target = source_and_target(spark, data_dir, target_dir)
+    normalized = target.options("normalized_reports")
     stages = [
-        extract_stage(Database(spark, data_dir).options("startup_docs"), "report_export"),
+        extract_stage(source.options("startup_docs"), "report_export"),
         Derive("normalized_reports", _with_one_type_per_field, ("report_export",)),
         load_stage("normalized_reports", normalized),
         extract_stage(normalized, "stored_reports"),
@@ -189,18 +191,16 @@ QUARANTINED_REPORTS_SQL = r"""
 """
 
 
-def quarantine_malformed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_malformed_documents(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Import the raw export: readable reports into one collection, all others into a quarantine.
 
-    Returns the quarantine. Each load stage reports, and logs, how many records it wrote.
+    Returns the quarantine. The load reports, and logs, how many records it wrote to each collection.
     """
-    target = Database.scratch(spark)
+    source, target = source_and_target(spark, data_dir, target_dir)
     stages = [
-        extract_stage(Database(spark, data_dir).options("startup_docs"), "report_export"),
-        Derive("readable_reports", lambda export: readable_rows(export, "body"), ("report_export",)),
-        Derive("unreadable_reports", lambda export: unreadable_rows(export, "body"), ("report_export",)),
-        load_stage("readable_reports", target.options("reports")),
-        load_stage("unreadable_reports", target.options("quarantine")),
-        extract_stage(target.options("quarantine"), "quarantine"),
+        extract_stage(source.options("startup_docs"), "report_export"),
+        Derive("checked_reports", lambda export: mark_unreadable(export, "body"), ("report_export",)),
+        LoadWithQuarantine("checked_reports", target.options("reports"), "quarantined_reports"),
+        extract_stage(target.options("quarantined_reports"), "quarantined_reports"),
     ]
     return run_job(spark, stages).frame.select("doc_id", "customer_id", "body", "reason")

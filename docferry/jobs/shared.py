@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from docferry.plans.job import run_job
 from docferry.plans.settings import extract_stage, load_stage
@@ -19,19 +19,22 @@ READABLE_REPORTS_SQL = """
 """
 
 
+def source_and_target(spark: SparkSession, source_dir: str, target_dir: str | None) -> tuple[Database, Database]:
+    """The database that a job reads, and the one that it loads into."""
+    return Database(spark, source_dir), Database(spark, target_dir) if target_dir else Database.scratch(spark)
+
+
 def extracted(database: Database, collection: str, view: str, **options: str) -> DataFrame:
     """Run a job of one plain extract stage, and return its view."""
     return run_job(database.spark, [extract_stage(database.options(collection, **options), view)]).frame
 
 
-def working_copy(source: Database, collection: str, partition_by: tuple[str, ...] = ()) -> Database:
-    """A new database with an exact copy of one collection, for a job that changes it or its layout."""
-    work = Database.scratch(source.spark)
-    run_job(
-        source.spark,
-        [
-            extract_stage(source.options(collection), "original"),
-            load_stage("original", work.options(collection), partitionBy=partition_by),
-        ],
-    )
-    return work
+def seed(source: Database, target: Database, collection: str, partition_by: tuple[str, ...] = ()) -> dict[str, str]:
+    """Give the target an exact copy of a collection that a job is to change, and return the options of that copy.
+
+    A target that has the collection keeps it, so a second run goes on from what the first one left.
+    """
+    copy = target.options(collection)
+    original = extract_stage(source.options(collection), "original")
+    run_job(source.spark, [original, load_stage("original", copy, saveMode="Ignore", partitionBy=partition_by)])
+    return copy

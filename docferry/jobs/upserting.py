@@ -1,18 +1,20 @@
-"""Jobs that load the feed of customer updates into the customers, by customer id."""
+"""Jobs that change stored documents by customer id: replacing, merging, inserting and removing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docferry.jobs.shared import working_copy
-from docferry.operators.upsert import Upserted, insert_new, merge_documents, replace_documents, set_aside_keyless
+from docferry.jobs.shared import seed, source_and_target
+from docferry.operators.views import Derive
+from docferry.plans.job import run_job
+from docferry.plans.settings import extract_stage, load_stage
 from docferry.sources.database import Database
-from docferry.sources.folder import FolderCollection
 
 # Edits apply by their time, and edits of the same time by their place in the feed.
 EDIT_ORDER = ("updated_at", "update_id")
 
-_EDITABLE_FIELDS = ("full_name", "email", "segment", "balance", "address", "tier", "updated_at")
+# The collection that keeps the updates which name no customer.
+KEYLESS_UPDATES = "updates_without_customer"
 
 REPLACED_CUSTOMERS_SQL = """
     SELECT customer_id, full_name, email, segment, balance, address.city AS city, tier,
@@ -28,10 +30,9 @@ REPLACED_CUSTOMERS_SQL = """
 """
 
 
-def replace_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_customers(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Replace each updated customer whole by its last update, or insert it if it is new."""
-    customers, updates = _customers_and_updates(spark, data_dir)
-    return _with_outcomes(customers, replace_documents(customers, updates, "customer_id", EDIT_ORDER), "replaced")
+    return _upserted(*source_and_target(spark, data_dir, target_dir), "replaced", onMatch="replace")
 
 
 MERGED_CUSTOMERS_SQL = """
@@ -52,11 +53,10 @@ MERGED_CUSTOMERS_SQL = """
 """
 
 
-def merge_into_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_into_customers(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Set only the fields that a customer's updates carry, and keep the rest of its document."""
-    customers, updates = _customers_and_updates(spark, data_dir)
-    merged = merge_documents(customers, updates, "customer_id", EDIT_ORDER, _EDITABLE_FIELDS)
-    return _with_outcomes(customers, merged, "merged")
+    editable = "full_name, email, segment, balance, address, tier, updated_at"
+    return _upserted(*source_and_target(spark, data_dir, target_dir), "merged", onMatch="merge", mergeFields=editable)
 
 
 CUSTOMERS_WITH_NEWCOMERS_SQL = """
@@ -67,27 +67,57 @@ CUSTOMERS_WITH_NEWCOMERS_SQL = """
 """
 
 
-def insert_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_new_customers(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Append the first update of each unknown customer. The load runs twice, as after a retry, without harm."""
-    customers, updates = _customers_and_updates(spark, data_dir)
+    source, target = source_and_target(spark, data_dir, target_dir)
+    customers = seed(source, target, "customer_docs")
+    newcomers = {**customers, "idField": "customer_id", "onMatch": "keep", "orderBy": "update_id"}
+    job = [
+        extract_stage(source.options("customer_updates"), "updates"),
+        load_stage("updates", {**newcomers, "rejectCollection": KEYLESS_UPDATES}, saveMode="Append"),
+    ]
     for _ in range(2):
-        insert_new(customers, updates, "customer_id", order_by=["update_id"])
+        run_job(spark, job)
     columns = ("customer_id", "full_name", "email", "segment", "balance", "tier", "updated_at", "update_id")
-    return customers.read().select(*columns)
+    return target.read("customer_docs").select(*columns)
 
 
-def _customers_and_updates(spark: SparkSession, data_dir: str) -> tuple[FolderCollection, DataFrame]:
-    """The collection to load into, and the feed, whose updates without a customer are set aside first."""
-    source = Database(spark, data_dir)
-    work, updates = working_copy(source, "customer_docs"), source.read("customer_updates")
-    set_aside_keyless(updates, "customer_id", work.collection("updates_without_customer"))
-    return work.collection("customer_docs"), updates
+RECORDS_WITHOUT_ORPHANS_SQL = """
+    SELECT * FROM typed_rows WHERE customer_id IS NULL OR customer_id IN (SELECT customer_id FROM customer_docs)
+"""
 
 
-def _with_outcomes(customers: FolderCollection, upserted: Upserted, if_matched: str) -> DataFrame:
+def remove_orphaned_records(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Take the records of customers who no longer exist out of their collection, and return those that stay."""
+
+    def unknown_owners(records: DataFrame, customers: DataFrame) -> DataFrame:
+        return records.select("customer_id").distinct().join(customers, "customer_id", "left_anti")
+
+    source, target = source_and_target(spark, data_dir, target_dir)
+    records = seed(source, target, "typed_rows")
+    stages = [
+        extract_stage(records, "records"),
+        extract_stage(source.options("customer_docs"), "customers"),
+        Derive("unknown_owners", unknown_owners, ("records", "customers")),
+        load_stage("unknown_owners", {**records, "idField": "customer_id", "onMatch": "remove"}, saveMode="Append"),
+        extract_stage(records, "records"),
+    ]
+    return run_job(spark, stages).frame
+
+
+def _upserted(source: Database, target: Database, if_matched: str, **matching: str) -> DataFrame:
+    """Load the updates into the customers by id, and return each customer afterwards with its ``outcome``."""
+    spark, customers = source.spark, seed(source, target, "customer_docs")
+    by_id = {"idField": "customer_id", "orderBy": ",".join(EDIT_ORDER), **matching}
+    reporting = {"rejectCollection": KEYLESS_UPDATES, "outcomeView": "outcomes"}
+    stages = [
+        extract_stage(source.options("customer_updates"), "updates"),
+        load_stage("updates", {**customers, **by_id, **reporting}, saveMode="Append"),
+        extract_stage(customers, "customers"),
+    ]
     return (
-        customers.read()
-        .join(upserted.outcomes, "customer_id", "left")
+        run_job(spark, stages)
+        .frame.join(spark.table("outcomes"), "customer_id", "left")
         .selectExpr(
             *("customer_id", "full_name", "email", "segment", "balance", "address.city", "tier"),
             "array_size(tags) AS tag_count",

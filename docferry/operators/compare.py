@@ -24,10 +24,9 @@ ONE_SIDED = "expected_copies = 0 OR actual_copies = 0"
 _COPIES = {"expected_copies": "count_if(_expected)", "actual_copies": "count_if(NOT _expected)"}
 
 
-def with_digests(*frames: DataFrame, ignoring: Sequence[str] = (), microseconds: bool = False) -> list[DataFrame]:
+def with_digests(*frames: DataFrame, microseconds: bool = False) -> list[DataFrame]:
     """Give the rows of all frames a ``DIGEST`` by which they can be compared with each other."""
-    compared = [[field for field in frame.schema if field.name not in ignoring] for frame in frames]
-    digests = RowDigests.across(compared, microseconds)
+    digests = RowDigests.across([frame.schema for frame in frames], microseconds)
     return [frame.withColumn(DIGEST, digests.of_row(frame.schema)) for frame in frames]
 
 

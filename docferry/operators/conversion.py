@@ -11,6 +11,7 @@ from docferry.frames import column, quoted
 from docferry.functions import parsing
 from docferry.functions.rendering import as_text
 from docferry.functions.variants import WHITE_SPACE
+from docferry.operators.quarantine import accepted, mark_rejections, rejected
 
 # The extra columns of ``convert_columns``.
 FAILED = "bad_columns"
@@ -40,24 +41,30 @@ def convert_columns(frame: DataFrame, definition: Definition) -> DataFrame:
     typed = cleaned.withColumns(
         {f.name: _value(F.col(texts[f.name]), f).alias(f.name, metadata=dict(f.metadata)) for f in fields}
     )
-    failures = [
-        F.when(F.expr(f"{quoted(f.name)} IS NULL AND NOT ({f.nullable} AND {texts[f.name]} IS NULL)"), f.name)
-        for f in fields
-    ]
-    checked = typed.withColumn(FAILED, F.array_compact(F.array(failures).cast("array<string>")))
+    fails = {f.name: f"{quoted(f.name)} IS NULL AND NOT ({f.nullable} AND {texts[f.name]} IS NULL)" for f in fields}
+    # Filtering one list of all names would take the projection out of generated code.
+    no_names = F.expr("CAST(array() AS array<string>)")
+    failures = [F.when(F.expr(failed), F.lit([name])).otherwise(no_names) for name, failed in fails.items()]
+    checked = typed.withColumn(FAILED, F.concat(no_names, *failures))
     return checked.selectExpr(*map(quoted, frame.columns), FAILED, f"if(size({FAILED}) > 0, {RAW}, NULL) AS {RAW}")
 
 
+def mark_failed(converted: DataFrame) -> DataFrame:
+    """Mark for the quarantine the rows of ``convert_columns`` that have a failed value."""
+    raw = set(converted.schema[RAW].dataType.names)
+    names = [name for name in converted.columns if name != RAW]
+    as_they_came = [F.col(RAW).getField(name).alias(name) if name in raw else column(name) for name in names]
+    return mark_rejections(converted, F.expr(f"size({FAILED}) > 0"), *as_they_came).drop(FAILED, RAW)
+
+
 def clean_rows(converted: DataFrame) -> DataFrame:
     """The rows of ``convert_columns`` in which nothing failed, typed."""
-    return converted.where(f"size({FAILED}) = 0").drop(FAILED, RAW)
+    return accepted(mark_failed(converted))
 
 
 def failed_rows(converted: DataFrame) -> DataFrame:
     """The other rows, with their texts as they came and the names of the failed columns."""
-    raw = set(converted.schema[RAW].dataType.names)
-    kept = [f"{RAW}.{quoted(name)}" if name in raw else quoted(name) for name in converted.columns if name != RAW]
-    return converted.where(f"size({FAILED}) > 0").selectExpr(*kept)
+    return rejected(mark_failed(converted))
 
 
 def _cleaned(field: Field) -> Column:

@@ -12,6 +12,7 @@ from docferry.errors import DocferryError
 from docferry.frames import column, computed_once, differ_only_by_case, numbered, quoted
 from docferry.functions.rendering import row_json
 from docferry.functions.variants import WHITE_SPACE, field_of, kind_of, parse_document, why_unreadable, written_text_of
+from docferry.operators.quarantine import mark_rejections
 from docferry.plan_facts import use_all_cores
 from docferry.scratch import materialize
 from docferry.session import CASE_SENSITIVE, session_settings
@@ -28,10 +29,10 @@ def readable_rows(export: DataFrame, text_column: str) -> DataFrame:
     return _parsed(export, text_column).where(f"{_DOCUMENT} IS NOT NULL").drop(_DOCUMENT)
 
 
-def unreadable_rows(export: DataFrame, text_column: str) -> DataFrame:
-    """All other rows, unchanged, each with the ``reason`` why it holds no document."""
-    rejected = _parsed(export, text_column).where(f"{_DOCUMENT} IS NULL").drop(_DOCUMENT)
-    return rejected.withColumn("reason", why_unreadable(column(text_column)))
+def mark_unreadable(export: DataFrame, text_column: str) -> DataFrame:
+    """Mark all other rows for the quarantine, unchanged, each with the ``reason`` why it holds no document."""
+    quarantined = [*map(column, export.columns), why_unreadable(column(text_column)).alias("reason")]
+    return mark_rejections(_parsed(export, text_column), F.isnull(_DOCUMENT), *quarantined).drop(_DOCUMENT)
 
 
 def document_fields(export: DataFrame, text_column: str, names: Sequence[str]) -> DataFrame:
@@ -147,9 +148,9 @@ def _with_fields(export: DataFrame, text_column: str, types: dict[str, str]) ->
     others = [name for name in export.columns if name != text_column]
     if clashes := sorted(types.keys() & set(others)):
         raise DocferryError(f"Both the export and its documents have a field named {', '.join(clashes)}.")
-    document, fields = F.col(_DOCUMENT), []
+    fields = []
     for name, column_type in types.items():
-        value = field_of(document, name, as_type=column_type)
-        fields.append(F.when(~F.is_variant_null(value), value) if column_type == "variant" else value)
+        value = f"try_cast({_DOCUMENT} AS struct<{quoted(name)}: {column_type}>).{quoted(name)}"
+        fields.append(f"if(is_variant_null({value}), NULL, {value})" if column_type == "variant" else value)
     readable = _parsed(export, text_column).where(f"{_DOCUMENT} IS NOT NULL")
-    return readable.select(*map(column, others), *fields).toDF(*others, *types)
+    return readable.selectExpr(*map(quoted, others), *fields).toDF(*others, *types)

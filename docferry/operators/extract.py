@@ -13,9 +13,11 @@ from docferry.errors import NoColumns, StreamingRefused
 from docferry.frames import differ_only_by_case, local_frame, quoted
 from docferry.operators.documents import document_fields, expand_documents
 from docferry.operators.metadata import label_columns
+from docferry.operators.type_tags import remove_type_tags
 from docferry.operators.views import publish, read_view
 from docferry.plan_facts import input_file_count, partition_count
 from docferry.plans.context import RunContext
+from docferry.plans.options import ExtractOptions
 from docferry.session import CASE_SENSITIVE, session_settings
 from docferry.sources.database import open_collection
 from docferry.sources.definitions import definition_from_view
@@ -30,14 +32,7 @@ class Extract:
     from the collection. A declared schema, from ``schema_view`` or else ``definition``, never reshapes
     them: it labels them with metadata, and stands in for them if the collection has none.
 
-    The stage itself reads three options, and hands all others to the collection:
-
-    * ``sourceFilter``: a SQL condition on the stored rows. Spark pushes it down, so a database or a
-      Parquet reader evaluates as much of it as it can before any row is sent.
-    * ``documentColumn``: a column that holds the documents as JSON text, as in a raw export. Their
-      fields take its place, and rows without a document are left out.
-    * ``documentFields``: the wanted ones of those fields, joined by commas. It saves the pass over all
-      documents that would find them.
+    The stage itself reads the options of ``ExtractOptions``, and hands all others to the collection.
     """
 
     name: str
@@ -82,16 +77,16 @@ class Extract:
         return read_view(spark, self.output_view)
 
     def _read(self, spark: SparkSession, detail: dict[str, Any]) -> DataFrame:
-        options = dict(self.options)
-        document_column = options.pop("documentColumn", None)
-        wanted = options.pop("documentFields", None)
-        source_filter = options.pop("sourceFilter", None)
-        rows = open_collection(spark, options).read()
-        if source_filter and rows.columns:
-            rows = rows.where(source_filter)
-        if not document_column or not rows.columns:
+        options = ExtractOptions.split(self.options)
+        rows = open_collection(spark, options.for_collection).read()
+        if not rows.columns:
             return rows
-        if wanted:
-            return document_fields(rows, document_column, wanted.split(","))
-        rows, detail["unreadable"] = expand_documents(rows, document_column)
+        if options.type_tags:
+            rows = remove_type_tags(rows)
+        if options.source_filter:
+            rows = rows.where(options.source_filter)
+        if options.document_column and options.document_fields:
+            rows = document_fields(rows, options.document_column, options.document_fields)
+        elif options.document_column:
+            rows, detail["unreadable"] = expand_documents(rows, options.document_column)
         return rows

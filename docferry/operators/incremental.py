@@ -14,6 +14,9 @@ from docferry.sources.partitioning import Partitioning
 
 RUN_NO = "run_no"
 
+_FOLDER_PER_RUN = Partitioning(columns=(RUN_NO,), shuffle=False)
+_LOG_COLUMNS = f"{RUN_NO} int, copied_until bigint"
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -43,7 +46,7 @@ class IncrementalCopy:
         start = self._latest_in(run_no, otherwise=last.copied_until)
         cursor = column(self.cursor)
         fresh = source.where(cursor.isNotNull() if start is None else cursor > F.timestamp_micros(F.lit(start)))
-        copied = self.target.write(fresh.withColumn(RUN_NO, F.lit(run_no)), SaveMode.APPEND, Partitioning(columns=(RUN_NO,), shuffle=False))
+        copied = self.target.write(fresh.withColumn(RUN_NO, F.lit(run_no)), SaveMode.APPEND, _FOLDER_PER_RUN)
         reached = Progress(run_no, start if copied == 0 else self._latest_in(run_no, otherwise=start))
         self.note(reached)
         return reached
@@ -55,7 +58,8 @@ class IncrementalCopy:
         return Progress(*last) if last else Progress()
 
     def note(self, reached: Progress) -> None:
-        line = local_frame(self.log.spark, [(reached.run_no, reached.copied_until)], f"{RUN_NO} int, copied_until bigint")
+        """Record a run as finished."""
+        line = local_frame(self.log.spark, [(reached.run_no, reached.copied_until)], _LOG_COLUMNS)
         self.log.write(line, SaveMode.APPEND)
 
     def _latest_in(self, run_no: int, otherwise: int | None) -> int | None:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.frames import column, quoted
+from docferry.frames import column
 from docferry.operators.documents import field_kinds
 from docferry.plan_facts import use_all_cores
 from docferry.scratch import materialize
@@ -108,30 +108,25 @@ def drift(export: DataFrame, text_column: str, period: str) -> DataFrame:
     ``period`` names a column of a few ordered values, such as months. Rows where it is null are ignored.
     """
     counts = materialize(field_kinds(export, text_column, by=[period]).withColumnRenamed(period, "period"))
-    kinds = (
-        counts.where("kind IS NOT NULL")
-        .groupBy("period", "field_name")
-        .agg(F.expr("array_join(sort_array(collect_set(kind)), ',') AS kinds"), F.sum("documents").alias("documents"))
-    )
-    steps = (
-        counts.where("first_fields > 0")
-        .agg(F.sort_array(F.collect_set("period")).alias("periods"))
-        .selectExpr("inline(transform(periods, (p, i) -> struct(get(periods, i - 1) AS earlier, p AS later)))")
-        .where("earlier IS NOT NULL")
-    )
-    old = kinds.join(steps, F.expr("period = earlier")).selectExpr("later", "field_name", "kinds AS old_kinds")
-    new = kinds.join(steps, F.expr("period = later")).selectExpr("later", "field_name", "kinds AS new_kinds", "documents")
+    periods = counts.where("first_fields > 0").select(F.sort_array(F.collect_set("period"))).scalar()
+    kinds = "nullif(array_join(sort_array(collect_set(if({}, kind, NULL))), ','), '')"
+    change = "CASE WHEN old_kinds IS NULL THEN 'added' WHEN new_kinds IS NULL THEN 'removed' ELSE 'retyped' END"
+    # Each count speaks twice: as the new state of its own period, and as the old state of the next.
     return (
-        old.join(new, ["later", "field_name"], "full")
-        .where("old_kinds IS DISTINCT FROM new_kinds")
-        .selectExpr(
-            f"later AS {quoted(period)}",
-            "field_name",
-            "old_kinds",
-            "new_kinds",
-            "CASE WHEN old_kinds IS NULL THEN 'added' WHEN new_kinds IS NULL THEN 'removed' ELSE 'retyped' END AS drift",
-            "coalesce(documents, 0) AS documents",
+        counts.where("kind IS NOT NULL")
+        .withColumn("periods", periods)
+        .selectExpr("*", "explode(array(false, true)) AS is_old")
+        .withColumn("place", F.expr("int(array_position(periods, period)) + int(is_old)"))
+        .where("place BETWEEN 2 AND size(periods)")
+        .groupBy(F.expr("element_at(periods, place) AS period"), "field_name")
+        .agg(
+            F.expr(kinds.format("is_old")).alias("old_kinds"),
+            F.expr(kinds.format("NOT is_old")).alias("new_kinds"),
+            F.expr("sum(if(is_old, 0, documents)) AS documents"),
         )
+        .where("old_kinds IS DISTINCT FROM new_kinds")
+        .selectExpr("period", "field_name", "old_kinds", "new_kinds", f"{change} AS drift", "documents")
+        .withColumnRenamed("period", period)
     )
 
 

@@ -22,9 +22,8 @@ def profile_keys(frame: DataFrame, candidates: Sequence[str]) -> DataFrame:
     ``top_records`` is the number of rows of the most frequent value, so the least that the largest
     partition would hold. All columns share one scan, and each task sends only sketches of a fixed size.
     """
-    hashed = frame.selectExpr(
-        *(f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL) AS v{number}" for number, name in enumerate(candidates))
-    )
+    names = map(quoted, candidates)
+    hashed = frame.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS v{n}" for n, name in enumerate(names)))
     measures = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -35,13 +34,10 @@ def profile_keys(frame: DataFrame, candidates: Sequence[str]) -> DataFrame:
         for number, name in enumerate(candidates)
     ]
     # Null may be one of the two most frequent. If no value stands out, all are as rare as the mean.
-    top_records = """
-        coalesce(array_max(filter(frequent, v -> v.item IS NOT NULL).count), ceil(try_divide(filled, distinct_values)), 0)
-    """
+    most = "array_max(filter(frequent, v -> v.item IS NOT NULL).count)"
+    top_records = f"coalesce({most}, ceil(try_divide(filled, distinct_values)), 0) AS top_records"
     return (
         hashed.agg(F.count("*").alias("records"), F.array(measures).alias("measures"))
         .select("records", F.inline("measures"))
-        .selectExpr(
-            "column_name", "records", "records - filled AS null_records", "distinct_values", f"{top_records} AS top_records"
-        )
+        .selectExpr("column_name", "records", "records - filled AS null_records", "distinct_values", top_records)
     )

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docferry.errors import StreamingRefused
 from docferry.frames import quoted
-from docferry.operators.views import read_view
+from docferry.operators import upsert
+from docferry.operators.type_tags import add_type_tags, remove_type_tags
+from docferry.operators.views import publish, read_view
+from docferry.plan_facts import reads_from
 from docferry.plans.context import RunContext
+from docferry.plans.options import ById, LoadOptions, OnMatch
 from docferry.sources.collection import SaveMode
-from docferry.sources.database import open_collection
+from docferry.sources.database import open_collection, open_folder
 from docferry.sources.folder import FolderCollection
 from docferry.sources.partitioning import Partitioning
 
@@ -24,6 +28,8 @@ class Load:
 
     The view may read the very collection that it overwrites. Its files are gone afterwards, so the
     view is then pointed at the new ones, which hold the same rows.
+
+    The stage itself reads the options of ``LoadOptions``, and hands all others to the collection.
     """
 
     name: str
@@ -44,12 +50,43 @@ class Load:
     def run(self, spark: SparkSession, context: RunContext, detail: dict[str, Any]) -> DataFrame:
         if context.is_streaming or (rows := read_view(spark, self.input_view)).isStreaming:
             raise StreamingRefused("Load")
-        target = open_collection(spark, self.options)
-        replaces_own_source = (
-            self.save_mode is SaveMode.OVERWRITE and isinstance(target, FolderCollection) and target.backs(rows)
-        )
-        detail["records"] = target.write(rows, self.save_mode, self.partitioning)
+        options = LoadOptions.split(self.options)
+        if options.by_id:
+            _load_by_id(rows, options.by_id, options.for_collection, context, detail)
+            return rows
+
+        target = open_collection(spark, options.for_collection)
+        overwrites_folder = self.save_mode is SaveMode.OVERWRITE and isinstance(target, FolderCollection)
+        replaces_own_source = overwrites_folder and target.exists() and reads_from(rows, target.path)
+        documents = add_type_tags(rows, but=self.partitioning.columns) if options.type_tags else rows
+        detail["records"] = target.write(documents, self.save_mode, self.partitioning)
         if replaces_own_source:
-            rows = target.read()
+            rows = remove_type_tags(target.read()) if options.type_tags else target.read()
             rows.createOrReplaceTempView(quoted(self.input_view))
         return rows
+
+
+def _load_by_id(
+    rows: DataFrame, by_id: ById, address: Mapping[str, str], context: RunContext, detail: dict[str, Any]
+) -> None:
+    spark = rows.sparkSession
+    if by_id.reject_collection:
+        rejects = open_collection(spark, {**address, "collection": by_id.reject_collection})
+        detail["rejected"] = upsert.set_aside_keyless(rows, by_id.key, rejects)
+    if by_id.on_match is OnMatch.KEEP:
+        detail["records"] = upsert.insert_new(open_collection(spark, address), rows, by_id.key, by_id.order_by)
+        return
+
+    target = open_folder(spark, address)
+    match by_id.on_match:
+        case OnMatch.MERGE:
+            done = upsert.merge_documents(target, rows, by_id.key, by_id.order_by, by_id.merge_fields)
+        case OnMatch.REMOVE:
+            done = upsert.remove_documents(target, rows, by_id.key)
+        case replace:
+            done = upsert.replace_documents(target, rows, by_id.key, by_id.order_by, replace is OnMatch.REPLACE_OLDER)
+    detail.update(records=done.records, rewrittenFiles=done.rewritten_files)
+    if by_id.outcome_view:
+        publish(done.outcomes, by_id.outcome_view, context)
+    else:
+        done.workspace.remove()

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docferry.frames import column, is_among, quoted, union_by_name
+from docferry.frames import column, is_among, quoted, struct_of, union_by_name
+from docferry.scratch import materialize
 from docferry.session import shuffle_partitions
 
 # An owner with more rows than this is numbered by many tasks.
 BUSY_OWNER_ROWS = 100_000
 
+# So many small children take half a gigabyte, and Spark holds no value of more than two.
+MAX_CHILDREN = 10_000_000
+
 
 def flatten(documents: DataFrame, list_column: str, position: str) -> DataFrame:
     """One row per element of a list, with the fields of all structs as top-level columns.
@@ -33,20 +37,36 @@ def flatten(documents: DataFrame, list_column: str, position: str) -> DataFrame:
 
 
 def embed_children(
-    parents: DataFrame, parent_key: str, children: DataFrame, child_key: str, fields: Sequence[str], into: str
+    parents: DataFrame,
+    parent_key: str,
+    children: DataFrame,
+    child_key: str,
+    fields: Sequence[str],
+    into: str,
+    max_children: int = MAX_CHILDREN,
 ) -> DataFrame:
     """Give each parent the list of its children, sorted by ``fields``; an empty list if it has none.
 
-    ``parent_key`` must be unique. Children without a parent are dropped by the join, before any list is
-    built. A list is one value of one document, so where a parent can have more children than a document
-    should hold, use ``embed_in_buckets``.
+    ``parent_key`` must be unique. Children without a parent are dropped before any list is built.
+
+    A list is one value, which one task must hold. So a parent with more than ``max_children`` becomes several
+    documents, each with the children from one input split, and none is lost. For documents of an even size
+    in one overall order, use ``embed_in_buckets``.
     """
-    members = children.select(column(child_key).alias("_parent"), F.struct(*map(column, fields)).alias("_child"))
-    return (
-        parents.join(members, column(parent_key) == F.col("_parent"), "left")
-        .groupBy(*map(column, parents.columns))
-        .agg(F.sort_array(F.collect_list("_child")).alias(into))
-    )
+    heads = parents.select(column(parent_key).alias("parent"), struct_of(parents.columns).alias("head"))
+    members = children.select(column(child_key).alias("parent"), struct_of(fields).alias("child"))
+    groups = []
+    if members.count() > max_children:
+        # At most one key per `max_children` rows. As a table of known size, it is broadcast while it is small.
+        crowded = materialize(members.groupBy("parent").count().where(f"count > {max_children}").select("parent"))
+        crowded_heads = materialize(heads.join(crowded, "parent", "left_semi"))
+        in_splits = members.withColumn("split", F.spark_partition_id())
+        groups.append(in_splits.join(crowded_heads, "parent").groupBy("parent", "split"))
+        heads, members = (rows.join(crowded, "parent", "left_anti") for rows in (heads, members))
+    groups.append(heads.join(members, "parent", "left").groupBy("parent"))
+
+    document = [F.first("head").alias("head"), F.sort_array(F.collect_list("child")).alias("children")]
+    return union_by_name(group.agg(*document) for group in groups).selectExpr("head.*", f"children AS {quoted(into)}")
 
 
 def embed_in_buckets(
@@ -59,21 +79,19 @@ def embed_in_buckets(
     The rows of a busy owner are numbered in slices of the id range, so no task ever holds them all.
     """
     tasks = shuffle_partitions(rows.sparkSession)
+    records = rows.select(column(owner).alias("owner"), column(row_id).alias("id"), F.struct("*").alias("record"))
     # An owner that is not among the `tasks` largest has less than one task's share of the rows.
-    sizes = rows.groupBy(column(owner)).agg(F.count("*").alias("_rows")).where(f"_rows > {busy_owner_rows}")
-    busy = [row[0] for row in sizes.orderBy(F.desc("_rows")).take(tasks)]
+    sizes = records.groupBy("owner").count().where(f"count > {busy_owner_rows}")
+    busy = [row.owner for row in sizes.orderBy(F.desc("count")).take(tasks)]
 
-    records = rows.select(column(owner).alias("owner"), column(row_id).alias("id"), F.struct("*").alias("record"))
     is_busy = is_among(F.col("owner"), busy)
     numbered = [_number_whole(records.where(~is_busy))]
     if busy:
         numbered.append(_number_in_slices(records.where(is_busy), tasks))
 
-    by_position = F.array_sort(F.collect_list(F.struct("position", "record")), lambda a, b: (a.position - b.position).cast("int"))
-    documents = union_by_name(
-        part.groupBy("owner", F.expr(f"position DIV {size} AS bucket_no")).agg(by_position["record"].alias("records"))
-        for part in numbered
-    )
+    bucket_no = F.expr(f"position DIV {size} AS bucket_no")
+    in_order = F.expr("array_sort(collect_list(struct(position, record)), (a, b) -> int(a.position - b.position))")
+    documents = union_by_name(part.groupBy("owner", bucket_no).agg(in_order.record.alias("list")) for part in numbered)
     return documents.toDF(owner, "bucket_no", into)
 
 
@@ -96,10 +114,14 @@ def _number_in_slices(records: DataFrame, slices: int) -> DataFrame:
     sliced = Bucketizer(splits=splits, inputCol="place", outputCol="slice_no").transform(distinct)
     # Structs compare null as equal to null, so the null owner joins like any other.
     sliced = sliced.withColumn("slice", F.struct("owner", F.col("slice_no").cast("int").alias("slice_no")))
-    earlier = Window.partitionBy("slice.owner").orderBy("slice.slice_no")
-    starts = sliced.groupBy("slice").count().select("slice", (F.sum("count").over(earlier) - F.col("count")).alias("start"))
-    within = F.row_number().over(Window.partitionBy("slice").orderBy("id"))
-    return sliced.withColumn("within", within).join(starts, "slice").withColumn("position", F.expr("start + within - 1"))
+
+    so_far = F.sum("count").over(Window.partitionBy("slice.owner").orderBy("slice.slice_no"))
+    starts = sliced.groupBy("slice").count().select("slice", (so_far - F.col("count")).alias("start"))
+    return (
+        sliced.withColumn("within", F.row_number().over(Window.partitionBy("slice").orderBy("id")))
+        .join(starts, "slice")
+        .withColumn("position", F.expr("start + within - 1"))
+    )
 
 
 def _leaf_paths(struct: StructType, above: tuple[str, ...]) -> Iterator[tuple[str, ...]]:

@@ -8,28 +8,31 @@ from pyspark.sql import functions as F
 from docferry.errors import DocferryError
 from docferry.frames import column, is_among, union_by_name
 from docferry.operators.compare import DIGEST, ONE_SIDED, one_per_digest, tally, with_digests
-from docferry.scratch import materialize
+from docferry.scratch import Workspace, materialize
 from docferry.sources.folder import FILE, FolderCollection, files_in
 
 
 def sync_rows(collection: FolderCollection, source: DataFrame, key: str) -> DataFrame:
     """Make an existing collection hold each distinct row of the source exactly once.
 
-    Only files with a wrong or repeated row are rewritten, in one all-or-nothing change.
+    Only files that hold the ``key`` of a wrong or repeated row are rewritten, in one all-or-nothing change.
     Returns, per ``key``, how many rows were ``kept``, ``inserted`` and ``removed``.
     """
     located = collection.read_located()
     counts = materialize(tally(source, located.drop(FILE), by=[key]))
+    work = Workspace(collection.spark)
     # Usually a small part of the rows. As a table of its own it is broadcast whenever it is small enough.
-    faulty = materialize(counts.where("expected_copies = 0 OR actual_copies != 1").select(DIGEST))
+    faulty = work.table(counts.where("expected_copies = 0 OR actual_copies != 1").withColumnRenamed(key, "_key"))
 
     # Copies are dropped ahead of each semi-join, so a row that fills a third of a side meets it only once.
-    truth, stored = with_digests(source, located, ignoring=[FILE])
-    files = files_in(stored.select(DIGEST, FILE).distinct().join(faulty, DIGEST, "left_semi"))
+    places = located.select(column(key), FILE).distinct()
+    wrongly_stored = faulty.where("actual_copies > 0").select("_key")
+    files = files_in(places.join(wrongly_stored, column(key).eqNullSafe(F.col("_key")), "left_semi"))
+    truth, rewritten = with_digests(source, collection.read_located(files).drop(FILE))
     restored = one_per_digest(truth).join(faulty, DIGEST, "left_semi")
-    _, rewritten = with_digests(source, collection.read_located(files).drop(FILE))
     right = rewritten.join(faulty, DIGEST, "left_anti")
     collection.add(union_by_name([right, restored]).drop(DIGEST), replacing=files)
+    work.remove()
 
     kept = "count_if(expected_copies > 0 AND actual_copies > 0)"
     return counts.groupBy(column(key)).agg(

@@ -13,78 +13,100 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.frames import column, quoted, select_names, union_by_name
+from docferry.frames import column, quoted, select_names, struct_of, union_by_name
 from docferry.operators.compare import DIGEST, one_per_digest, with_digests
-from docferry.scratch import materialize
-from docferry.sources.collection import SaveMode
+from docferry.scratch import Workspace
+from docferry.sources.collection import Collection, SaveMode
 from docferry.sources.folder import FILE, FolderCollection, files_in
 
 
 @dataclass(frozen=True)
 class Upserted:
-    """What an upsert did. ``outcomes`` has each id of the feed, and whether it ``matched`` a stored one."""
+    """What a load by id did.
+
+    Attributes:
+        outcomes: Each id of the feed, and whether it ``matched`` a stored one.
+        records: The rows written, with those that were only carried over from a rewritten file.
+        rewritten_files: How many stored files were replaced.
+        workspace: The working tables behind ``outcomes``, for the caller to remove when it is done with them.
+    """
 
     outcomes: DataFrame
+    records: int | None
     rewritten_files: int
+    workspace: Workspace
 
 
-def set_aside_keyless(updates: DataFrame, key: str, rejects: FolderCollection) -> int | None:
+def set_aside_keyless(updates: DataFrame, key: str, rejects: Collection) -> int | None:
     """Keep the rows that have no id, which every load here leaves out. Each distinct row is kept once."""
     keyless, known = with_digests(updates.where(column(key).isNull()), rejects.read(), microseconds=True)
     return rejects.write(one_per_digest(keyless).join(known, DIGEST, "left_anti").drop(DIGEST), SaveMode.APPEND)
 
 
-def unseen_rows(stored: DataFrame, rows: DataFrame, key: str, order_by: Sequence[str] = ()) -> DataFrame:
-    """For each id that ``stored`` lacks, its first row by ``order_by``, or any row of it without an order."""
-    firsts = _one_per_key(rows, key, "min_by", order_by or [key])
-    if key not in stored.columns:
-        return firsts
-    # Where ids grow with time, this range lets the scan skip nearly all stored files by their statistics.
-    lowest, highest = rows.select(F.min(column(key)), F.max(column(key))).first()
-    near = stored.select(column(key)).where(column(key).between(lowest, highest))
-    return select_names(firsts.join(near, key, "left_anti"), rows.columns)
-
-
-def insert_new(collection: FolderCollection, rows: DataFrame, key: str, order_by: Sequence[str] = ()) -> int | None:
-    """Append one document per id that the collection lacks, and return how many. Nothing is rewritten."""
-    return collection.write(unseen_rows(collection.read(), rows, key, order_by), SaveMode.APPEND)
+def insert_new(collection: Collection, rows: DataFrame, key: str, order_by: Sequence[str] = ()) -> int | None:
+    """Append the first row, by ``order_by``, of each id that the collection lacks. Nothing is rewritten."""
+    firsts, stored = _one_per_key(rows, key, "min_by", order_by), collection.read()
+    if key in stored.columns:
+        # Where ids grow with time, this range lets the scan skip nearly all stored files by their statistics.
+        lowest, highest = rows.select(F.min(column(key)), F.max(column(key))).first()
+        near = stored.select(column(key)).where(column(key).between(lowest, highest))
+        firsts = select_names(firsts.join(near, key, "left_anti"), rows.columns)
+    return collection.write(firsts, SaveMode.APPEND)
 
 
 def replace_documents(
-    collection: FolderCollection, updates: DataFrame, key: str, order_by: Sequence[str], only_newer: bool = False
+    collection: FolderCollection, updates: DataFrame, key: str, order_by: Sequence[str] = (), only_newer: bool = False
 ) -> Upserted:
     """Store each id's last update, by ``order_by`` with nulls first, in the place of its whole document.
 
     With ``only_newer``, a stored document stays unless that update comes after it in the same order.
     """
-    winners = materialize(_one_per_key(updates, key, "max_by", order_by))
-    matches = _find_matches(collection, winners, key, order_by if only_newer else ())
+    work = Workspace(collection.spark)
+    winners = work.table(_one_per_key(updates, key, "max_by", order_by))
+    matches = work.table(_matches(collection, winners, key, order_by if only_newer else ()))
     beaten = matches.where("_beaten")
     files = files_in(beaten)
-    carried = collection.read_located(files).drop(FILE).join(beaten, key, "left_anti")
+    carried = _rows_in(collection, files, like=winners).join(beaten, key, "left_anti")
     arriving = winners.join(matches.where("NOT _beaten"), key, "left_anti") if only_newer else winners
-    collection.add(union_by_name([carried, arriving]), replacing=files)
-    return Upserted(_outcomes(winners, matches, key), len(files))
+    records = collection.add(union_by_name([carried, arriving]), replacing=files)
+    return Upserted(_outcomes(winners, matches, key), records, len(files), work)
 
 
 def merge_documents(
-    collection: FolderCollection, updates: DataFrame, key: str, order_by: Sequence[str], fields: Sequence[str]
+    collection: FolderCollection, updates: DataFrame, key: str, order_by: Sequence[str] = (), fields: Sequence[str] = ()
 ) -> Upserted:
-    """Set each of ``fields`` to its last non-null value among an id's updates, and keep everything else."""
-    latest = [
-        F.expr(f"max_by({name}, if({name} IS NULL, NULL, {_rank(order_by)})) AS {name}") for name in map(quoted, fields)
-    ]
-    patches = materialize(updates.where(column(key).isNotNull()).groupBy(column(key)).agg(*latest))
-    matches = _find_matches(collection, patches, key)
+    """Set each of ``fields``, by default all, to its last non-null value among an id's updates. The rest stays."""
+    fields = fields or [name for name in updates.columns if name != key]
+    rank = _rank(order_by or [key])
+    latest = [F.expr(f"max_by({name}, if({name} IS NULL, NULL, {rank})) AS {name}") for name in map(quoted, fields)]
+    work = Workspace(collection.spark)
+    patches = work.table(_with_id(updates, key).groupBy(column(key)).agg(*latest))
+    matches = work.table(_matches(collection, patches, key))
     files = files_in(matches)
-    stored = union_by_name([collection.read_located(files).drop(FILE), patches.limit(0)])
     patched = (
-        stored.join(patches.select(column(key), F.struct([quoted(name) for name in fields]).alias("_patch")), key, "left")
-        .withColumns({name: F.coalesce(f"_patch.{quoted(name)}", quoted(name)) for name in fields})
+        _rows_in(collection, files, like=patches)
+        .join(patches.select(column(key), struct_of(fields).alias("_patch")), key, "left")
+        .withColumns({name: F.expr(f"coalesce(_patch.{quoted(name)}, {quoted(name)})") for name in fields})
         .drop("_patch")
     )
-    collection.add(union_by_name([patched, patches.join(matches, key, "left_anti")]), replacing=files)
-    return Upserted(_outcomes(patches, matches, key), len(files))
+    records = collection.add(union_by_name([patched, patches.join(matches, key, "left_anti")]), replacing=files)
+    return Upserted(_outcomes(patches, matches, key), records, len(files), work)
+
+
+def remove_documents(collection: FolderCollection, unwanted: DataFrame, key: str) -> Upserted:
+    """Take out every document whose ``key`` is among those of ``unwanted``. The key need not be unique."""
+    work = Workspace(collection.spark)
+    ids = work.table(_with_id(unwanted, key).select(column(key)).distinct())
+    # However many documents share an id, it meets the join once per file.
+    places = _located(collection, like=ids).select(column(key), FILE).distinct()
+    matches = work.table(places.join(ids, key, "left_semi"))
+    files = files_in(matches)
+    records = collection.add(_rows_in(collection, files, like=ids).join(ids, key, "left_anti"), replacing=files)
+    return Upserted(_outcomes(ids, matches, key), records, len(files), work)
+
+
+def _with_id(rows: DataFrame, key: str) -> DataFrame:
+    return rows.where(f"{quoted(key)} IS NOT NULL")
 
 
 def _rank(order_by: Sequence[str]) -> str:
@@ -92,22 +114,28 @@ def _rank(order_by: Sequence[str]) -> str:
 
 
 def _one_per_key(rows: DataFrame, key: str, pick: str, order_by: Sequence[str]) -> DataFrame:
-    chosen = F.expr(f"{pick}({_rank(rows.columns)}, {_rank(order_by)}) AS _row")
-    return rows.where(column(key).isNotNull()).groupBy(column(key)).agg(chosen).selectExpr(
-        *(quoted(name) if name == key else f"_row.{quoted(name)}" for name in rows.columns)
-    )
+    """The row of each id that the aggregate ``pick`` chooses by ``order_by``, or any row without an order."""
+    chosen = F.expr(f"{pick}({_rank(rows.columns)}, {_rank(order_by or [key])}) AS _row")
+    columns = [quoted(name) if name == key else f"_row.{quoted(name)}" for name in rows.columns]
+    return _with_id(rows, key).groupBy(column(key)).agg(chosen).selectExpr(*columns)
 
 
-def _find_matches(
-    collection: FolderCollection, changes: DataFrame, key: str, newer_by: Sequence[str] = ()
-) -> DataFrame:
-    """The stored ids that the changes meet, each with its file and whether the change has ``_beaten`` it."""
+def _located(collection: FolderCollection, like: DataFrame) -> DataFrame:
+    """The stored documents with their files, and null for the columns of ``like`` that they lack."""
     if not collection.exists():
-        collection.write(changes.limit(0))
-    stored = union_by_name([collection.read_located(), changes.limit(0)])
-    old = stored.selectExpr(quoted(key), FILE, f"{_rank(newer_by)} AS _old")
+        collection.write(like.limit(0))
+    return union_by_name([collection.read_located(), like.limit(0)])
+
+
+def _rows_in(collection: FolderCollection, files: Sequence[str], like: DataFrame) -> DataFrame:
+    return union_by_name([collection.read_located(files).drop(FILE), like.limit(0)])
+
+
+def _matches(collection: FolderCollection, changes: DataFrame, key: str, newer_by: Sequence[str] = ()) -> DataFrame:
+    """The stored ids that the changes meet, each with its file and whether the change has ``_beaten`` it."""
+    old = _located(collection, like=changes).selectExpr(quoted(key), FILE, f"{_rank(newer_by)} AS _old")
     new = changes.selectExpr(quoted(key), f"{_rank(newer_by)} AS _new")
-    return materialize(old.join(new, key).selectExpr(quoted(key), FILE, f"{'_new > _old' if newer_by else 'true'} AS _beaten"))
+    return old.join(new, key).selectExpr(quoted(key), FILE, f"{'_new > _old' if newer_by else 'true'} AS _beaten")
 
 
 def _outcomes(changes: DataFrame, matches: DataFrame, key: str) -> DataFrame:

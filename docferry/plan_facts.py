@@ -1,11 +1,14 @@
-"""What Spark knows about a frame before running it. None of these questions starts a job.
+"""What Spark knows about a frame without reading its rows. None of these questions starts a job.
 
-PySpark has no public call for them, so this module asks the frame's JVM side, and no other module does.
+PySpark has no public call for them, so they are put to the JVM side of a frame, and all in this one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation
 
 
 def input_file_count(frame: DataFrame) -> int:
@@ -13,13 +16,14 @@ def input_file_count(frame: DataFrame) -> int:
     return len(frame._jdf.inputFiles())
 
 
-def scanned_paths(frame: DataFrame) -> list[str]:
-    """The files and folders that a frame was asked to read. ``inputFiles()`` does not see past a cache."""
-    as_list = frame.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+def reads_from(frame: DataFrame, folder: str) -> bool:
+    """Whether a frame reads files below a folder. ``inputFiles()`` does not see past a cache."""
+    as_list = getattr(frame.sparkSession._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
     leaves = as_list(frame._jdf.queryExecution().analyzed().collectLeaves())
     relations = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
     scans = [relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation"]
-    return [path.toString() for scan in scans for path in as_list(scan.location().rootPaths())]
+    paths = (path.toString() for scan in scans for path in as_list(scan.location().rootPaths()))
+    return any(f"{path}/".startswith(f"{folder}/") for path in paths)
 
 
 def partition_count(frame: DataFrame) -> int:
@@ -32,18 +36,6 @@ def partition_count(frame: DataFrame) -> int:
     return execution.sparkPlan().outputPartitioning().numPartitions() or execution.toRdd().getNumPartitions()
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's estimate of a frame's size, from the size of its files. It is huge where Spark cannot tell."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def advisory_partition_bytes(frame: DataFrame) -> int:
-    """The size at which adaptive execution aims the frame's shuffle partitions."""
-    spark = frame.sparkSession
-    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(setting)
-
-
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of very few splits over the cores, ahead of costly per-row work.
 
@@ -51,3 +43,14 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * partition_count(scan) < cores else scan
+
+
+def observed(observation: Observation, patience_seconds: float) -> dict[str, Any]:
+    """What a finished action has observed, or nothing if it does not say so in time. ``get`` would wait forever."""
+    arrival = observation._jo.future()
+    deadline = time.monotonic() + patience_seconds
+    while not arrival.isCompleted():
+        if time.monotonic() > deadline:
+            return {}
+        time.sleep(0.005)
+    return observation.get if observation._jo.getRow().length() else {}

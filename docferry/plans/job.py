@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Protocol, runtime_checkable
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -15,7 +16,6 @@ from docferry.definition import Definition, parse_definition
 from docferry.errors import Fault, InvalidDefinition, InvalidJob, StageFailure
 from docferry.operators.extract import Extract
 from docferry.operators.load import Load
-from docferry.operators.views import Derive
 from docferry.plans import settings as rules
 from docferry.plans.context import RunContext
 from docferry.plans.secrets import without_secrets
@@ -23,19 +23,33 @@ from docferry.sources.collection import SaveMode
 from docferry.sources.partitioning import Partitioning
 from docferry.strict_json import decode_or_none, placing_decoder
 
-Stage = Extract | Load | Derive
-JobSettings = str | Mapping[str, Any] | Sequence[Mapping[str, Any] | Stage]
-
 _log = logging.getLogger("docferry")
 
 
+@runtime_checkable
+class Stage(Protocol):
+    """One step of a job."""
+
+    name: str
+
+    def detail(self) -> dict[str, Any]:
+        """The facts that are known before the stage runs."""
+
+    def run(self, spark: SparkSession, context: RunContext, detail: dict[str, Any]) -> DataFrame:
+        """Do the work, add to ``detail`` whatever is learnt on the way, and return the stage's rows."""
+
+
+JobSettings = str | Mapping[str, Any] | Sequence[Mapping[str, Any] | Stage]
+
+
 @dataclass(frozen=True)
 class StageReport:
-    """What one stage did: the facts of its run, which never include its options, and its rows."""
+    """What one stage did: the facts of its run, which never include its options, its rows and its duration."""
 
     name: str
     detail: Mapping[str, Any]
     frame: DataFrame
+    seconds: float
 
 
 @dataclass(frozen=True)
@@ -62,20 +76,20 @@ def run_job(spark: SparkSession, settings: JobSettings, context: RunContext = Ru
     return JobResult(tuple(run_stages(spark, prepare_job(spark, settings, context), context)))
 
 
+def check_job(settings: JobSettings) -> None:
+    """Raise ``InvalidJob`` with all faults that show without Spark, which are all but those of schema files."""
+    if faults := [fault for index, entry in enumerate(_entries(settings)) for fault in _faults(index, entry)]:
+        raise InvalidJob(faults)
+
+
 def prepare_job(spark: SparkSession, settings: JobSettings, context: RunContext = RunContext()) -> list[Stage]:
     """Check a job and fetch its schema files. Returns the stages that are meant for this run."""
-    if isinstance(settings, str):
-        settings = rules.listed_stages(decode_or_none(settings, placing_decoder()))
-    elif isinstance(settings, Mapping):
-        settings = rules.listed_stages(settings)
-    if settings is None:
-        raise InvalidJob([rules.NO_STAGES])
     stages, faults = [], []
-    for index, entry in enumerate(settings):
+    for index, entry in enumerate(_entries(settings)):
         try:
             stages.append(entry if isinstance(entry, Stage) else _prepare_stage(spark, index, entry, context))
         except InvalidJob as invalid:
-            faults += [fault._replace(line=getattr(entry, "line", None)) for fault in invalid.faults]
+            faults += invalid.faults
     if faults:
         raise InvalidJob(faults)
     return [stage for stage in stages if stage is not None]
@@ -86,7 +100,7 @@ def run_stages(
 ) -> Iterator[StageReport]:
     """Run prepared stages one by one, for callers that want to act after each."""
     for stage in stages:
-        detail = stage.detail()
+        detail, started = stage.detail(), time.monotonic()
         try:
             frame = stage.run(spark, context, detail)
         except Exception as error:
@@ -94,29 +108,46 @@ def run_stages(
             # A cause that spells out a password would bring it back in the traceback.
             cause = error if message == str(error) else None
             raise StageFailure(message, stage.name, detail, type(error)) from cause
-        _log.info("Stage %r finished: %s", stage.name, detail)
-        yield StageReport(stage.name, detail, frame)
+        report = StageReport(stage.name, detail, frame, time.monotonic() - started)
+        _log.info("Stage %r finished in %.1f s: %s", report.name, report.seconds, detail)
+        yield report
+
+
+def _entries(settings: JobSettings) -> Sequence[Any]:
+    if isinstance(settings, str):
+        settings = rules.listed_stages(decode_or_none(settings, placing_decoder()))
+    elif isinstance(settings, Mapping):
+        settings = rules.listed_stages(settings)
+    if settings is None:
+        raise InvalidJob([rules.NO_STAGES])
+    return settings
+
+
+def _faults(index: int, entry: Any, *more: Fault) -> list[Fault]:
+    """The faults of one stage's settings, each with the line on which these start if they came as text."""
+    if isinstance(entry, Stage):
+        return []
+    faults = [*rules.stage_faults(index, entry), *rules.deployment_faults(index, entry), *more]
+    return [fault._replace(line=getattr(entry, "line", None)) for fault in faults]
 
 
 def _prepare_stage(spark: SparkSession, index: int, entry: Any, context: RunContext) -> Stage | None:
     """The stage that some settings describe, or None if it is not meant for this run."""
-    given, definition = rules.given(entry), ()
-    deployment_faults = rules.deployment_faults(index, entry)
-    faults = rules.stage_faults(index, entry) + deployment_faults
-    will_run = not deployment_faults and context.admits(given.get("environments"))
+    given, definition, schema_faults = rules.given(entry), (), []
+    will_run = not rules.deployment_faults(index, entry) and context.admits(given.get("environments"))
     if will_run and given.get("type") == "Extract" and "schemaURI" in given:
         try:
-            definition = _fetch_definition(spark, given["schemaURI"], context)
+            definition = _fetch_definition(spark, given, context)
         except InvalidDefinition as error:
-            faults.append(Fault(index, rules.name_of(given), "schemaURI", "invalid", str(error)))
-    if faults:
+            schema_faults.append(Fault(index, rules.name_of(given), "schemaURI", "invalid", str(error)))
+    if faults := _faults(index, entry, *schema_faults):
         raise InvalidJob(faults)
     return _build_stage(given, definition) if will_run else None
 
 
-def _fetch_definition(spark: SparkSession, uri: str, context: RunContext) -> Definition:
+def _fetch_definition(spark: SparkSession, given: Mapping[str, Any], context: RunContext) -> Definition:
     try:
-        text = context.schema_files(spark, uri)
+        text = context.schema_files(spark, given["schemaURI"], _authentication(given))
     except (OSError, UnicodeError, Py4JError, PySparkException) as error:
         raise InvalidDefinition(f"the schema file cannot be read: {type(error).__name__}") from error
     if text is None:
@@ -124,10 +155,15 @@ def _fetch_definition(spark: SparkSession, uri: str, context: RunContext) -> Def
     return parse_definition(text)
 
 
+def _authentication(given: Mapping[str, Any]) -> dict[str, str]:
+    """The file system settings of one stage. They travel with its reads, and never change the session."""
+    return rules.as_texts({**given.get("authentication", {}), "method": None})
+
+
 def _build_stage(given: Mapping[str, Any], definition: Definition) -> Stage:
     shared = {
         "name": given["name"],
-        "options": rules.as_texts(given.get("options", {})),
+        "options": {**_authentication(given), **rules.as_texts(given.get("options", {}))},
         "params": rules.as_texts(given.get("params", {})),
         "partitioning": Partitioning(given.get("numPartitions"), tuple(given.get("partitionBy", ()))),
     }

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-_SECRET_WORDS = "password|passwd|pwd|secret|token|credential|access[._-]?key|api[._-]?key"
+_SECRET_WORDS = "password|passwd|pwd|secret|token|credential|(?:access|account|api|private)[._-]?key"
 _SECRET_OPTION = re.compile(_SECRET_WORDS, re.IGNORECASE)
 _SECRET_IN_URI = re.compile(rf"://[^/@\s:]*:([^/\s]+)@|(?:{_SECRET_WORDS})=([^&;\s]+)", re.IGNORECASE)
 

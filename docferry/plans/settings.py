@@ -7,13 +7,16 @@ from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 from docferry.errors import Fault
+from docferry.plans.options import OnMatch
 from docferry.sources.collection import SaveMode
+from docferry.sources.storage import FILE_SYSTEM_PREFIX
 from docferry.strict_json import decode_or_none
 
 UNNAMED = "unnamed stage"
 NO_STAGES = Fault(-1, UNNAMED, "stages", "invalid", "expected a JSON object with an array of stages")
 
 _SAVE_MODES = tuple(mode.value for mode in SaveMode)
+_ON_MATCH = tuple(action.value for action in OnMatch)
 
 # The settings that each type of stage accepts, and those that it cannot do without.
 _SHARED = ("type", "id", "name", "description", "environments", "options", "params", "numPartitions", "partitionBy")
@@ -44,13 +47,27 @@ _KINDS: Kinds = {
 
 # Settings that tie a job to a place. Deployment tools fill these in, so they are checked only for a run.
 _DEPLOYMENT_KINDS: Kinds = {
+    "authentication": (
+        f"file system settings, whose names start with {FILE_SYSTEM_PREFIX}",
+        lambda value: value == {"method": "none"}
+        or (isinstance(value, Mapping) and all(key.startswith(FILE_SYSTEM_PREFIX) for key in value)),
+    ),
     "environments": _STRINGS,
+    "numPartitions": ("at least 1", lambda value: type(value) is not int or value >= 1),
     "options": _OBJECT,
     "params": _OBJECT,
     "schemaURI": _STRING,
     "schemaView": _STRING,
 }
 
+# What a load by id asks of its options, and of the stage's other settings.
+_BY_ID_KINDS: Kinds = {
+    "onMatch": (f"one of {', '.join(_ON_MATCH)}", lambda value: value in _ON_MATCH),
+    **dict.fromkeys(("idField", "orderBy", "mergeFields", "rejectCollection", "outcomeView"), _STRING),
+    "saveMode": ("Append for a load by id", lambda value: value == "Append"),
+    **dict.fromkeys(("numPartitions", "partitionBy", "typeTags"), ("none for a load by id", lambda value: not value)),
+}
+
 
 def extract_stage(options: Mapping[str, str], view: str, **settings: Any) -> dict[str, Any]:
     """The settings of a stage that reads a collection into a view."""
@@ -94,8 +111,11 @@ def deployment_faults(index: int, stage: Any) -> list[Fault]:
     """The faults of a stage that matter only once it is to run somewhere."""
     settings = given(stage)
     faults = list(_kind_faults(index, settings, _DEPLOYMENT_KINDS))
-    if type(count := settings.get("numPartitions")) is int and count < 1:
-        faults.append(Fault(index, name_of(settings), "numPartitions", "invalid", "expected at least 1"))
+    options = given(settings.get("options"))
+    if settings.get("type") == "Load" and "idField" in options:
+        faults += _kind_faults(index, {**options, "saveMode": None, **settings}, _BY_ID_KINDS)
+        if options.get("onMatch") == OnMatch.REPLACE_OLDER.value and not options.get("orderBy"):
+            faults.append(Fault(index, name_of(settings), "orderBy", "missing", "it tells which document is older"))
     return faults
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docferry.errors import DocferryError
+from docferry.sources.files import literal_path
+from docferry.sources.storage import Storage
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -21,16 +24,32 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/docferry-{uuid.uuid4().hex}"
 
 
+class Workspace:
+    """The working tables of one operation, in a scratch folder of their own."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+        self._numbers = itertools.count()
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once, as a table, and return a scan of that table.
+
+        The table survives the loss of executors. Spark also knows its true size, so a later join
+        broadcasts it only if it is below the broadcast threshold, and shuffles it otherwise.
+        """
+        path = f"{self._folder}/{next(self._numbers)}"
+        frame.write.parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(literal_path(path))
+
+    def remove(self) -> None:
+        """Delete the tables that were made here. Frames that scan them stop working."""
+        Storage(self._spark, self._folder).remove(self._folder)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, as a table in the scratch folder, and return a scan of that table.
-
-    The table survives the loss of executors. Spark also knows its true size, so a later join
-    broadcasts it only if it is below the broadcast threshold, and shuffles it otherwise.
-    """
-    spark = frame.sparkSession
-    path = scratch_folder(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    """A working table that stays, because a frame that is handed to the caller scans it."""
+    return Workspace(frame.sparkSession).table(frame)
 
 
 @functools.cache

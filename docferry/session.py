@@ -16,6 +16,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Documents may have fields whose names differ only by case.
     CASE_SENSITIVE: "true",
+    # Noting the Python call site of every column expression is most of the cost of planning a wide collection.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -30,17 +32,22 @@ def build_session(
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    before = {key: old for key, new in settings.items() if (old := spark.conf.get(key, None)) != new}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in before:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        for key, old in before.items():
+            if old is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, old)
+
+
+def is_case_sensitive(spark: SparkSession) -> bool:
+    """Whether the session tells names apart that differ only by case."""
+    return spark.conf.get(CASE_SENSITIVE).lower() == "true"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import enum
-import time
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from docferry.plan_facts import observed
 from docferry.sources.partitioning import Partitioning
 
 
@@ -48,10 +48,4 @@ class RowCounter:
 
     def total(self, patience_seconds: float) -> int | None:
         """The count, or None if it does not arrive. A sink that bypasses the plan never reports one."""
-        arrival = self._observation._jo.future()
-        deadline = time.monotonic() + patience_seconds
-        while not arrival.isCompleted():
-            if time.monotonic() > deadline:
-                return None
-            time.sleep(0.005)
-        return self._observation.get["records"] if self._observation._jo.getRow().length() else None
+        return observed(self._observation, patience_seconds).get("records")

@@ -10,7 +10,8 @@ from docferry.errors import DocferryError
 from docferry.scratch import scratch_folder
 from docferry.sources.collection import Collection
 from docferry.sources.connector import ConnectorCollection
-from docferry.sources.folder import SCHEMALESS_FORMATS, TYPED_FORMATS, FolderCollection
+from docferry.sources.files import SCHEMALESS_FORMATS, TYPED_FORMATS
+from docferry.sources.folder import FolderCollection
 from docferry.sources.storage import Storage
 
 _ADDRESS = ("uri", "database", "collection")
@@ -37,6 +38,14 @@ def open_collection(spark: SparkSession, options: Mapping[str, str]) -> Collecti
     return FolderCollection(spark, f"{uri.rstrip('/')}/{database}/{collection}", source.lower(), rest)
 
 
+def open_folder(spark: SparkSession, options: Mapping[str, str]) -> FolderCollection:
+    """The same, for a load that works on the collection's files."""
+    collection = open_collection(spark, options)
+    if not isinstance(collection, FolderCollection):
+        raise DocferryError("This load needs a collection of files. A connector has write options of its own.")
+    return collection
+
+
 def configured_connection(spark: SparkSession) -> dict[str, str]:
     """The options that the session holds under ``spark.docferry.connection.``, such as ``format``."""
     settings = spark.conf.getAll.items()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +15,18 @@ from docferry.strict_json import decode_or_none
 # Spark cannot plan for more columns than this, so a longer list of fields is refused before it is fetched.
 MAX_FIELDS = 20_000
 
-SchemaFileReader = Callable[[SparkSession, str], str | None]
+SchemaFileReader = Callable[[SparkSession, str, Mapping[str, str]], str | None]
 
 
-def read_schema_file(spark: SparkSession, uri: str) -> str | None:
+def read_schema_file(spark: SparkSession, uri: str, authentication: Mapping[str, str]) -> str | None:
     """The text at a URI of any file system that Spark can reach, or None if nothing is there."""
-    return Storage(spark, uri).read_text(uri)
+    return Storage(spark, uri, authentication).read_text(uri)
 
 
 def schema_files_in(registry: DataFrame) -> SchemaFileReader:
     """Look schema files up in a table of ``uri`` and ``file_text``, instead of on a file system."""
 
-    def read(_: SparkSession, uri: str) -> str | None:
+    def read(_spark: SparkSession, uri: str, _authentication: Mapping[str, str]) -> str | None:
         found = registry.where(F.col("uri") == uri).select("file_text").first()
         return found.file_text if found else None
 

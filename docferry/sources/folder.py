@@ -1,59 +1,37 @@
-"""Collections kept as folders of data files, read and written by Spark's built-in sources."""
+"""Collections kept as folders of data files."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.errors import CollectionExists, DocferryError
-from docferry.frames import local_frame
-from docferry.plan_facts import scanned_paths
-from docferry.session import CASE_SENSITIVE, session_settings
-from docferry.sources.collection import RowCounter, SaveMode
+from docferry.frames import local_frame, no_columns
+from docferry.session import is_case_sensitive
+from docferry.sources.collection import SaveMode
+from docferry.sources.files import DataFiles
 from docferry.sources.partitioning import Partitioning
 from docferry.sources.shape import SHAPE_FILE, Shape
 from docferry.sources.staging import Journal, StagedWrite
 from docferry.sources.storage import Storage
 
-TYPED_FORMATS = ("parquet", "orc")
-SCHEMALESS_FORMATS = ("json", "csv", "text")
-
-# The extra column of ``FolderCollection.read_located``.
+# The extra column of ``FolderCollection.read_located``: a file's path below the collection, as in a URI.
 FILE = "_file"
 
-_WRITE_SETTINGS = {
-    # Unlike Spark's default encoding, this one has statistics, so filters on time skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Replacing a collection is the work of ``StagedWrite``; Spark only ever fills an empty folder.
-    "spark.sql.sources.partitionOverwriteMode": "static",
-}
-
-# Writing a layout costs per folder as well as per byte, so even a small one is shared out among tasks.
-_LAYOUT_WRITE_SETTINGS = {**_WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
-
 
 class FolderCollection:
-    """A collection at ``path``. The options go to Spark's reader and writer of the format.
-
-    The option ``schema``, a column list like ``"id bigint, at timestamp"``, has the documents decoded
-    straight to those columns, which saves the pass that would find them. Timestamps in text and in
-    folder names are in UTC, unless the option ``timeZone`` says otherwise.
-    """
+    """A collection at ``path``, or at ``path`` plus the format's extension. The options go to ``DataFiles``."""
 
     def __init__(
         self, spark: SparkSession, path: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
     ):
         self.spark = spark
-        self.storage = Storage(spark, path)
-        self.file_format = file_format
-        self._options = {"timeZone": "UTC", **(options or {})}
-        self._decode_as = self._options.pop("schema", None)
+        self.storage = Storage(spark, path, options)
+        self.files = DataFiles(spark, file_format, options or {})
         self.path = self.storage.qualify(path)
         self.name = self.path.rpartition("/")[2]
         if not self.storage.exists(self.path) and self.storage.exists(f"{self.path}.{file_format}"):
@@ -67,30 +45,31 @@ class FolderCollection:
     def read(self) -> DataFrame:
         """All documents. A collection that is missing or has no fields gives a frame without columns."""
         if not self.exists():
-            return _no_columns(self.spark)
+            return no_columns(self.spark)
         recorded = self._recorded_shape()
-        if recorded is None or (not recorded.layout and self.file_format in SCHEMALESS_FORMATS):
-            return self._discover()
+        if recorded is None or (self.files.is_schemaless and not recorded.layout):
+            return self.files.discover(self.path)
         shape = self._current(recorded)
-        return shape.from_files(self._scan([self.path], shape.file_schema))
+        return shape.from_files(self.files.scan(self.path, shape.file_schema))
 
     def read_located(self, files: Sequence[str] | None = None) -> DataFrame:
         """The documents of all files, or of the given ones, each with its file's name in ``FILE``."""
         shape = self.shape()
         if files is not None and not files:
             return local_frame(self.spark, [], shape.schema).withColumn(FILE, F.lit(None).cast("string"))
-        paths = [self.path] if files is None else [f"{self.path}/{unquote(name)}" for name in files]
-        name = f"substring_index(_metadata.file_path, '/', {-1 - len(shape.layout)}) AS {FILE}"
-        return shape.from_files(self._scan(paths, shape.file_schema).selectExpr("*", name))
+        scan = self.files.scan(self.path, shape.file_schema, files and [unquote(name) for name in files])
+        return shape.from_files(scan.selectExpr("*", _file_name(shape)))
+
+    def file_sizes(self) -> DataFrame:
+        """Each data ``FILE`` of a collection that exists, and its size in ``bytes``. No file is opened."""
+        listing = self.files.listing(self.path).where("NOT startswith(_metadata.file_name, '_')")
+        return listing.selectExpr(_file_name(self.shape()), "length AS bytes")
 
     def shape(self) -> Shape:
         """The columns and layout of a collection that exists, even if another tool wrote it."""
-        recorded = self._recorded_shape()
-        return self._current(recorded) if recorded else Shape(self._discover().schema, self._found_layout())
-
-    def backs(self, frame: DataFrame) -> bool:
-        """Whether a frame reads files of this collection."""
-        return any(f"{path}/".startswith(f"{self.path}/") for path in scanned_paths(frame))
+        if recorded := self._recorded_shape():
+            return self._current(recorded)
+        return Shape(self.files.discover(self.path).schema, self._found_layout())
 
     def write(
         self, rows: DataFrame, mode: SaveMode = SaveMode.OVERWRITE, partitioning: Partitioning = Partitioning()
@@ -107,15 +86,10 @@ class FolderCollection:
             return 0
         if exists and mode is SaveMode.APPEND:
             return self.add(rows, partitioning=partitioning)
-        with StagedWrite(self.storage, self.path) as staged:
-            shape = self._holding(Shape(StructType(), partitioning.layout), rows)
-            records = self._write_files(rows, staged.folder, shape, partitioning)
-            self.storage.write_text(f"{staged.folder}/{SHAPE_FILE}", shape.to_json())
-            if exists:
-                staged.replace_all()
-            else:
-                staged.create()
-        self.spark.catalog.refreshByPath(self.path)
+        shape = self._holding(Shape(StructType(), partitioning.layout), rows)
+        with self.staged_write() as staged:
+            records = self.files.write(shape.to_files(rows), staged.folder, shape.layout, partitioning)
+            self.install(staged, staged.folder, shape, replace=exists)
         return records
 
     def add(
@@ -131,28 +105,31 @@ class FolderCollection:
         recorded = self._recorded_shape()
         shape = self._holding(recorded or self._adopted_shape(partitioning.layout), rows)
         leaving = [unquote(name) for name in replacing]
-        with StagedWrite(self.storage, self.path) as staged:
-            records = self._write_files(rows, staged.folder, shape, partitioning)
+        with self.staged_write() as staged:
+            records = self.files.write(shape.to_files(rows), staged.folder, shape.layout, partitioning)
             if shape != recorded:
                 self.storage.write_text(f"{staged.folder}/{SHAPE_FILE}", shape.to_json())
-                staged.add([*leaving, SHAPE_FILE] if recorded else leaving)
-            elif records != 0 or leaving:
-                staged.add(leaving)
-        self.spark.catalog.refreshByPath(self.path)
+                leaving += [SHAPE_FILE] if recorded else []
+            if shape != recorded or records != 0 or leaving:
+                staged.add(len(shape.layout), leaving)
+                self.spark.catalog.refreshByPath(self.path)
         return records
 
-    def _write_files(self, rows: DataFrame, folder: str, shape: Shape, spread: Partitioning) -> int | None:
-        counter = RowCounter(spread.for_write(shape.to_files(rows), shape.layout))
-        writer = counter.rows.write.format(self.file_format).options(**self._options)
-        with session_settings(rows.sparkSession, _LAYOUT_WRITE_SETTINGS if shape.layout else _WRITE_SETTINGS):
-            writer.save(folder, partitionBy=list(shape.layout))
-        return counter.total(patience_seconds=120)
+    def staged_write(self) -> StagedWrite:
+        """A place to write files that are to join the collection."""
+        return StagedWrite(self.storage, self.path)
+
+    def install(self, staged: StagedWrite, folder: str, shape: Shape, replace: bool) -> None:
+        """Make a finished folder of a staged write the whole collection."""
+        self.storage.write_text(f"{folder}/{SHAPE_FILE}", shape.to_json())
+        staged.install(folder, replace)
+        self.spark.catalog.refreshByPath(self.path)
 
     def _holding(self, shape: Shape, rows: DataFrame) -> Shape:
         """The shape after adding rows. Schemaless documents need agree only on their layout columns."""
-        if self.file_format in SCHEMALESS_FORMATS:
+        if self.files.is_schemaless:
             shape = Shape(StructType([field for field in shape.schema if field.name in shape.layout]), shape.layout)
-        return shape.widened(rows.schema, case_sensitive=self.spark.conf.get(CASE_SENSITIVE).lower() == "true")
+        return shape.widened(rows.schema, is_case_sensitive(self.spark))
 
     def _recorded_shape(self) -> Shape | None:
         text = self.storage.read_text(f"{self.path}/{SHAPE_FILE}")
@@ -164,55 +141,26 @@ class FolderCollection:
 
     def _current(self, recorded: Shape) -> Shape:
         """The recorded shape, with the columns that the documents have where only they can tell."""
-        if self.file_format in TYPED_FORMATS and not self._decode_as and "mergeSchema" not in self._options:
+        if self.files.reads_as_written:
             return recorded
-        found = self._discover().schema
+        found = self.files.discover(self.path).schema
         fields = [recorded.schema[field.name] if field.name in recorded.layout else field for field in found]
         return Shape(StructType(fields), recorded.layout)
 
     def _found_layout(self) -> tuple[str, ...]:
         layout, folder = [], self.path
-        while keyed := [e.name for e in self.storage.entries(folder) if e.is_folder and "=" in e.name]:
-            layout.append(unquote(keyed[0].partition("=")[0]))
+        while keyed := [name for name in self.storage.names(folder) if "=" in name]:
             folder = f"{folder}/{keyed[0]}"
+            if not self.storage.exists(folder) or self.storage.is_file(folder):
+                break
+            layout.append(unquote(keyed[0].partition("=")[0]))
         return tuple(layout)
 
-    def _discover(self) -> DataFrame:
-        """Scan with the columns that Spark finds in all files."""
-        if self._decode_as:
-            return self._scan([self.path], self._decode_as)
-        try:
-            # Otherwise Spark takes fields that differ only by case for one, and silently loses the other.
-            with session_settings(self.spark, {CASE_SENSITIVE: "true"} if self.file_format == "json" else {}):
-                scan = self._scan([self.path])
-                if not scan.columns and "samplingRatio" in self._options:
-                    scan = self._scan([self.path], samplingRatio="1.0")
-            return scan
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return _no_columns(self.spark)
-
-    def _scan(self, paths: Sequence[str], schema: StructType | str | None = None, **extra: str) -> DataFrame:
-        reader = self.spark.read.format(self.file_format)
-        reader = reader.option("mergeSchema", "true") if schema is None else reader.schema(schema)
-        if list(paths) != [self.path]:
-            reader = reader.option("basePath", self.path)
-        # By default Spark lists each of up to 10,000 folders in a task of its own.
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            return reader.options(**{**self._options, **extra}).load([_literal(path) for path in paths])
-
 
 def files_in(located: DataFrame) -> list[str]:
     """The distinct files of located rows. They are never more than Spark has listed to read them."""
     return [row[FILE] for row in located.select(FILE).distinct().collect()]
 
 
-def _no_columns(spark: SparkSession) -> DataFrame:
-    return spark.range(0).select().limit(0)
-
-
-def _literal(path: str) -> str:
-    """Escape the characters that Spark's reader would take for a file name pattern."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+def _file_name(shape: Shape) -> str:
+    return f"substring_index(_metadata.file_path, '/', {-1 - len(shape.layout)}) AS {FILE}"

@@ -12,20 +12,37 @@ next to the journal that says where it came from.
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
+from typing import NamedTuple
 
-from docferry.sources.storage import Storage
+from docferry.sources.storage import Move, Storage
 
-# A journal younger than this belongs to a writer that is presumably still at work.
+# A writer that has given no sign of life for this long is taken for dead.
 ABANDONED_AFTER_SECONDS = 60.0
 
-Move = tuple[str, str]
+
+class Swap(NamedTuple):
+    """The moves of one write, whose files are named after ``stem``. Stored entries go out, then staged ones come in."""
+
+    stem: str
+    outgoing: list[Move]
+    incoming: list[Move]
+
+    def rebased(self, old: str, new: str) -> Swap:
+        """The same moves, with another beginning to each path."""
+
+        def each(moves: list[Move]) -> list[Move]:
+            return [(new + source.removeprefix(old), new + target.removeprefix(old)) for source, target in moves]
+
+        return Swap(new + self.stem.removeprefix(old), each(self.outgoing), each(self.incoming))
 
 
 class StagedWrite:
-    """One change to a collection: write to ``folder``, then call ``replace_all`` or ``add``.
+    """One change to a collection: write to ``folder``, then call ``install`` or ``add``.
 
     Use it as a context manager. On leaving, whatever was staged and not moved is removed.
     """
@@ -35,59 +52,38 @@ class StagedWrite:
         self._journal = Journal(storage, collection_path)
         self._target = collection_path
         self._stem = self._journal.new_stem()
-        self._journal_left_open = False
         self.folder = f"{self._stem}.staged"
 
     def __enter__(self) -> StagedWrite:
         return self
 
     def __exit__(self, *_: object) -> None:
-        if not self._journal_left_open:
+        if not self._journal.is_left_open:
             self._storage.remove(self.folder)
 
-    def create(self) -> None:
-        """Make the staged files a new collection."""
-        self._storage.move(self.folder, self._target)
-
-    def replace_all(self) -> None:
-        """Make the staged files the whole of an existing collection."""
-        self._commit([(self._target, f"{self._stem}.replaced"), (self.folder, self._target)])
+    def install(self, folder: str, replace: bool) -> None:
+        """Make the staged folder, or one inside it, the whole collection: a new one unless ``replace``."""
+        if replace:
+            outgoing = [(self._target, f"{self._stem}.replaced")]
+            self._journal.carry_out(Swap(self._stem, outgoing, [(folder, self._target)]))
+        else:
+            self._storage.move(folder, self._target)
 
-    def add(self, replacing: Iterable[str] = ()) -> None:
-        """Add the staged files in the place of some stored ones, named relative to the collection."""
+    def add(self, depth: int, replacing: Iterable[str] = ()) -> None:
+        """Add the staged files, which lie ``depth`` folders deep, in the place of some stored files or folders."""
         leaving = set(replacing)
-        moves = [(f"{self._target}/{name}", f"{self._stem}.replaced/{name}") for name in sorted(leaving)]
-        moves += [(f"{self.folder}/{name}", f"{self._target}/{name}") for name in self._arriving("", leaving)]
-        self._commit(moves)
+        outgoing = [(f"{self._target}/{name}", f"{self._stem}.replaced/{name}") for name in sorted(leaving)]
+        incoming = [(f"{self.folder}/{name}", f"{self._target}/{name}") for name in self._arriving("", depth, leaving)]
+        self._journal.carry_out(Swap(self._stem, outgoing, incoming))
 
-    def _arriving(self, prefix: str, leaving: set[str]) -> Iterator[str]:
+    def _arriving(self, prefix: str, depth: int, leaving: set[str]) -> Iterator[str]:
         """The staged entries to move: whole folders where the name is free, else what is inside them."""
-        for entry in self._storage.entries(f"{self.folder}/{prefix}"):
-            name = prefix + entry.name
-            if entry.is_folder and name not in leaving and self._storage.exists(f"{self._target}/{name}"):
-                yield from self._arriving(f"{name}/", leaving)
-            elif entry.name != "_SUCCESS":
+        for name in (prefix + name for name in self._storage.names(f"{self.folder}/{prefix}") if name != "_SUCCESS"):
+            if depth and name not in leaving and self._storage.exists(f"{self._target}/{name}"):
+                yield from self._arriving(f"{name}/", depth - 1, leaving)
+            else:
                 yield name
 
-    def _commit(self, moves: Sequence[Move]) -> None:
-        self._journal.open(moves, draft=f"{self._stem}.json")
-        self._journal_left_open = True
-        done: list[Move] = []
-        try:
-            for move in moves:
-                self._storage.move(*move)
-                done.append(move)
-        except Exception:
-            for source, target in reversed(done):
-                self._storage.move(target, source)
-            self._close_journal("undone")
-            raise
-        self._close_journal("done")
-
-    def _close_journal(self, outcome: str) -> None:
-        self._journal.close(f"{self._stem}.{outcome}.json")
-        self._journal_left_open = False
-
 
 class Journal:
     """The list of moves that a writer is making in a collection. There is at most one at a time."""
@@ -97,28 +93,84 @@ class Journal:
         self._storage = storage
         self._base = f"{database}/"
         self._folder = f"{database}/_writes/{name}"
-        self.path = f"{self._folder}/pending.json"
+        self._path = f"{self._folder}/pending.json"
+        self.is_left_open = False
 
     def new_stem(self) -> str:
         """A fresh path, ordered by time, after which the files of one write are named."""
         return f"{self._folder}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
-    def open(self, moves: Sequence[Move], draft: str) -> None:
-        relative = [[path.removeprefix(self._base) for path in move] for move in moves]
-        self.settle()
-        self._storage.write_text(draft, json.dumps(relative))
-        self._storage.move(draft, self.path)
-
-    def close(self, record: str) -> None:
-        self._storage.move(self.path, record)
+    def carry_out(self, swap: Swap) -> None:
+        """Make all of the moves or none, once no other writer is making any."""
+        draft = f"{swap.stem}.json"
+        self._storage.write_text(draft, json.dumps(swap.rebased(self._base, "")._asdict()))
+        while not self.is_left_open:
+            self.settle()
+            with suppress(FileExistsError):
+                self._storage.move(draft, self._path)
+                self.is_left_open = True
+        self._finish(swap, swap)
 
     def settle(self) -> None:
         """Wait for a writer that is moving files, or complete the moves of one that has died."""
-        while self._storage.exists(self.path):
-            if time.time() - self._storage.modified_at(self.path) < ABANDONED_AFTER_SECONDS:
+        while (text := self._storage.read_text(self._path)) is not None:
+            swap = Swap(**json.loads(text)).rebased("", self._base)
+            if not self._take_over(swap):
                 time.sleep(0.2)
                 continue
-            for source, target in json.loads(self._storage.read_text(self.path)):
-                if not self._storage.exists(self._base + target):
-                    self._storage.move(self._base + source, self._base + target)
-            self.close(f"{self.new_stem()}.resumed.json")
+            outgoing = [move for move in swap.outgoing if not self._storage.exists(move[1])]
+            incoming = [move for move in swap.incoming if self._storage.exists(move[0])]
+            self._finish(swap, Swap(swap.stem, outgoing, incoming))
+
+    def _finish(self, swap: Swap, remaining: Swap) -> None:
+        with self._giving_signs(swap):
+            try:
+                self._storage.move_all(remaining.outgoing)
+                self._storage.move_all(remaining.incoming)
+            except Exception:
+                self._undo(swap)
+                self._close(f"{swap.stem}.undone.json")
+                raise
+            self._close(f"{swap.stem}.done.json")
+
+    def _undo(self, swap: Swap) -> None:
+        exists = self._storage.exists
+        self._storage.move_all([(target, source) for source, target in swap.incoming if not exists(source)])
+        self._storage.move_all([(target, source) for source, target in swap.outgoing if exists(target)])
+
+    def _close(self, record: str) -> None:
+        self._storage.move(self._path, record)
+        self.is_left_open = False
+
+    def _take_over(self, swap: Swap) -> bool:
+        """Whether the writer has fallen silent, and this caller is the one that gave the next sign in its place."""
+        signs = self._signs(swap)
+        last = self._storage.modified_at(f"{swap.stem}.alive/{signs}" if signs else self._path)
+        return last is not None and time.time() - last > ABANDONED_AFTER_SECONDS and self._give_sign(swap, signs + 1)
+
+    def _signs(self, swap: Swap) -> int:
+        return len(self._storage.names(f"{swap.stem}.alive"))
+
+    def _give_sign(self, swap: Swap, number: int) -> bool:
+        """A sign of life is a numbered, empty file, which only one caller can create."""
+        with suppress(FileExistsError):
+            self._storage.write_text(f"{swap.stem}.alive/{number}", "")
+            return True
+        return False
+
+    @contextmanager
+    def _giving_signs(self, swap: Swap) -> Iterator[None]:
+        """Moving very many files can take longer than others would wait for a silent writer."""
+        finished = threading.Event()
+
+        def give_signs() -> None:
+            while not finished.wait(ABANDONED_AFTER_SECONDS / 4):
+                self._give_sign(swap, self._signs(swap) + 1)
+
+        signalling = threading.Thread(target=give_signs, daemon=True)
+        signalling.start()
+        try:
+            yield
+        finally:
+            finished.set()
+            signalling.join()

@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Options that start so configure a file system, such as ``fs.s3a.endpoint``.
+FILE_SYSTEM_PREFIX = "fs."
 
-class Entry(NamedTuple):
-    """A file or folder inside a folder."""
+# A rename waits on the file system and not on a processor, so many are made at once.
+_RENAMES_AT_ONCE = 32
 
-    name: str
-    is_folder: bool
+_PYTHON_ERRORS = {"FileNotFoundException": FileNotFoundError, "FileAlreadyExistsException": FileExistsError}
+
+Move = tuple[str, str]
 
 
 class Storage:
-    """The file system of one URI. It handles names and small texts; Spark reads and writes the rows."""
+    """The file system of one URI. It handles names and small texts; Spark reads and writes the rows.
+
+    Those of ``options`` that configure a file system apply on top of the session's settings.
+    """
 
-    def __init__(self, spark: SparkSession, uri: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(uri).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    def __init__(self, spark: SparkSession, uri: str, options: Mapping[str, str] | None = None):
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        for key, value in (options or {}).items():
+            if key.startswith(FILE_SYSTEM_PREFIX):
+                configuration.set(key, value)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        with _as_os_errors():
+            self._system = self._path(uri).getFileSystem(configuration)
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -32,48 +46,72 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def modified_at(self, path: str) -> float:
-        """The time of the last change, in seconds since 1970."""
-        return self._system.getFileStatus(self._path(path)).getModificationTime() / 1000
+    def modified_at(self, path: str) -> float | None:
+        """The time of the last change, in seconds since 1970, or None if nothing is there."""
+        with suppress(FileNotFoundError), _as_os_errors():
+            return self._system.getFileStatus(self._path(path)).getModificationTime() / 1000
+        return None
 
-    def entries(self, folder: str) -> list[Entry]:
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder. They are fetched as one text, since there may be very many."""
+        if not self.exists(folder):
+            return []
         listed = self._system.listStatus(self._path(folder))
-        return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in listed)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        joined = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
     def read_text(self, path: str) -> str | None:
         """The text of a small file, or None if there is no such file."""
-        if not self.is_file(path):
-            return None
-        stream = self._system.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
+        if self.is_file(path):
+            with suppress(FileNotFoundError), _as_os_errors():
+                stream = self._system.open(self._path(path))
+                try:
+                    return bytes(stream.readAllBytes()).decode("utf-8")
+                finally:
+                    stream.close()
+        return None
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a small file. An existing one is never overwritten."""
-        stream = self._system.create(self._path(path), False)
-        try:
-            stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
+        """Create a small file. An existing one is never overwritten: that raises ``FileExistsError``."""
+        with _as_os_errors():
+            stream = self._system.create(self._path(path), False)
+            try:
+                stream.write(text.encode("utf-8"))
+            finally:
+                stream.close()
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
         destination = self._path(target)
         if self._system.exists(destination):
             raise FileExistsError(target)
-        self._system.mkdirs(destination.getParent())
-        try:
-            moved = self._system.rename(self._path(source), destination)
-        except Py4JJavaError as error:
-            raise OSError(error.java_exception.toString()) from error
-        if not moved:
-            raise OSError(f"Could not move {source} to {target}")
+        with _as_os_errors():
+            self._system.mkdirs(destination.getParent())
+            if not self._system.rename(self._path(source), destination):
+                raise OSError(f"Could not move {source} to {target}")
+
+    def move_all(self, moves: Sequence[Move]) -> None:
+        """Make renames that do not depend on each other. Once it returns or raises, none is under way."""
+        if len(moves) <= _RENAMES_AT_ONCE:
+            for move in moves:
+                self.move(*move)
+            return
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(lambda move: self.move(*move), moves))
 
     def remove(self, path: str) -> None:
         """Delete a file or folder. Only for what the caller has just made itself."""
         self._system.delete(self._path(path), True)
+
+
+@contextmanager
+def _as_os_errors() -> Iterator[None]:
+    try:
+        yield
+    except Py4JJavaError as error:
+        kind = _PYTHON_ERRORS.get(error.java_exception.getClass().getSimpleName(), OSError)
+        raise kind(error.java_exception.toString()) from error

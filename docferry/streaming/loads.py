@@ -2,7 +2,7 @@
 
 The load stage refuses streams, so each micro-batch is handed to a batch load. The collection is the only
 state: there is no state store to outgrow, and no watermark that would drop a late row. Spark replays the
-last batch after a stop, which is harmless because each of these loads changes nothing the second time.
+last batch after a stop, which is harmless because a load by id changes nothing the second time.
 """
 
 from __future__ import annotations
@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from docferry.operators.upsert import replace_documents, set_aside_keyless, unseen_rows
 from docferry.plans.job import run_job
 from docferry.plans.settings import load_stage
-from docferry.sources.database import open_collection
 from docferry.sources.folder import FolderCollection
 
 BatchLoad = Callable[[DataFrame, int], None]
@@ -24,34 +22,36 @@ BatchLoad = Callable[[DataFrame, int], None]
 
 def read_as_stream(inbox: FolderCollection, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
     """The files of a collection, and those that arrive in it later, as a stream with a declared schema."""
-    reader = inbox.spark.readStream.format(inbox.file_format).schema(schema)
+    reader = inbox.spark.readStream.format(inbox.files.format).options(**inbox.files.options).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if inbox.storage.is_file(inbox.path):
+        # Spark streams folders only, or what a pattern matches in one.
         folder, _, name = inbox.path.rpartition("/")
         return reader.load(f"{folder}/{{{name}}}")
     return reader.load(inbox.path)
 
 
-def append_once(options: Mapping[str, str], message_id: str) -> BatchLoad:
-    """A batch load that appends the messages whose id the addressed collection does not hold yet."""
+def append_batches(options: Mapping[str, str]) -> BatchLoad:
+    """A batch load that runs an appending load stage with these options."""
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        spark = batch.sparkSession
-        unseen_rows(open_collection(spark, options).read(), batch, message_id).createOrReplaceTempView("unseen")
-        run_job(spark, [load_stage("unseen", options, name=f"append batch {batch_no}", saveMode="Append")])
+        # Each stream has a session of its own, so this name is nobody else's.
+        batch.createOrReplaceTempView("batch")
+        run_job(batch.sparkSession, [load_stage("batch", options, name=f"load batch {batch_no}", saveMode="Append")])
 
     return load
 
 
-def keep_newest(collection: FolderCollection, key: str, order_by: Sequence[str], rejects: FolderCollection) -> BatchLoad:
-    """A batch load after which each id has its last document by ``order_by``, whenever that arrived."""
+def append_once(options: Mapping[str, str], message_id: str) -> BatchLoad:
+    """A batch load that appends the messages whose id the addressed collection does not hold yet."""
+    return append_batches({**options, "idField": message_id, "onMatch": "keep"})
 
-    def load(batch: DataFrame, _: int) -> None:
-        set_aside_keyless(batch, key, rejects)
-        replace_documents(collection, batch, key, order_by, only_newer=True)
 
-    return load
+def keep_newest(options: Mapping[str, str], key: str, order_by: Sequence[str], reject_collection: str) -> BatchLoad:
+    """A batch load after which each id has its last document by ``order_by``, whenever that arrived."""
+    by_id = {"idField": key, "onMatch": "replaceOlder", "orderBy": ",".join(order_by)}
+    return append_batches({**options, **by_id, "rejectCollection": reject_collection})
 
 
 def start_loading(stream: DataFrame, load: BatchLoad, progress_folder: str, every: str | None = None) -> StreamingQuery:

@@ -35,11 +35,13 @@ BODIES = [
     *('{"pid": 1}] tail', '{"pid": 1},5]', '1,"b":2', "[1]]", "{'pid': 1}", "['a']", '{"pid": NaN}', "NaN", "[1,]"),
     *('{"pid": 01}', '{"pid": 1,}', '\ufeff{"pid": 1}', '{"note": "raw\ttab"}', "{pid: 1}", '{"pid": 1} // remark'),
     *("{}", " { \n } ", '\r\n {\n  "hostname" : "padded" ,\r\n  "pid" : 7\n}\t'),
-    '{"hostname": "a", "Hostname": "other", "PID": 5, "Doc_id": 1, "cmdLine": {"Net": {"port": 1}, "net": {"Port": 2}}}',
+    '{"hostname": "a", "Hostname": "other", "PID": 5, "Doc_id": 1,'
+    ' "cmdLine": {"Net": {"port": 1}, "net": {"Port": 2}}}',
     '{"hostname": "A", "pid": 9007199254740993, "uptimeSec": 12345678.5, "cleanStop": 1, "tags": "one", "spare": null}',
     '{"hostname": "a ", "pid": "0042", "uptimeSec": 2.0, "cleanStop": 0, "tags": ["x", null, 3, "x", ["y"], ""]}',
     '{"hostname": 17, "pid": "1234567890123456789", "uptimeSec": 2, "cleanStop": 2, "tags": [], "agent.rev": "r1"}',
-    '{"host\\u006eame": "escaped \\u00e9\\n", "pid": -5, "cleanStop": "true", "tags": {"a": 1}, "agent": {"rev": "no"}}',
+    '{"host\\u006eame": "escaped \\u00e9\\n", "pid": -5, "cleanStop": "true", "tags": {"a": 1},'
+    ' "agent": {"rev": "no"}}',
     '{"pid": "12\\n", "cleanStop": 1.0, "uptimeSec": 0.0001, "tags": "", "startTime": "2024-02-30T00:00:00.000Z"}',
     '{"pid": "４２", "cleanStop": false, "startTime": "2024-03-10T02:30:00.120Z", "warnings": []}',
     '{"startTime": "2024-03-10t02:30:00.120z", "warnings": "[1, 2]", "buildinfo": {"version": 11}}',
@@ -48,7 +50,8 @@ BODIES = [
     '{"startTime": {"$date": 5}, "cmdLine": {"net": {"port": "7400", "tls": true}, "storage": {"cacheGb": 2.0}}}',
     '{"startTime": 0, "cmdLine": {"net": {"port": 7400, "tls": "no"}, "storage": "none"}}',
     '{"startTime": 253402300799999, "cmdLine": {"net": null, "storage": {"engine": "btree", "cacheGb": 2}}}',
-    '{"startTime": 253402300800000, "labels": {"a.b": "x", "a`b": "y", "q\\"uote": "z", "": "e", "Team": "1", "team": "2"}}',
+    '{"startTime": 253402300800000,'
+    ' "labels": {"a.b": "x", "a`b": "y", "q\\"uote": "z", "": "e", "Team": "1", "team": "2"}}',
     '{"startTime": -1, "deep": [[[{"a": [{"b": [1, 2.5]}, {"b": null}]}]]], "": 1, "a`b": 1e3, "a/b": true}',
     '{"startTime": 1.7e12, "mixed": {"inner": 1}, "a": "text", "onlyNulls": [null]}',
     '{"mixed": [1], "rackLoad": 1, "_document": "taken", "field_name": "taken"}',
@@ -62,7 +65,10 @@ FEED_VALUES = {
         *("0.0000000000000000005", "-0.0000000000000000005", "0.00000000000000000049", "0" * 50 + "1"),
         *("99999999999999999999.9999999999999999994", "99999999999999999999.9999999999999999995"),
     ],
-    "double_datum": ["2.5E-3", "-0", "1e-999", "1e999", "NaN", "Infinity", "4.5d", "0x1p3", "1e", "1.7976931348623157e308"],
+    "double_datum": [
+        *("2.5E-3", "-0", "1e-999", "1e999", "NaN", "Infinity"),
+        *("4.5d", "0x1p3", "1e", "1.7976931348623157e308"),
+    ],
     "integer_datum": ["+8", "-2147483648", "2147483648", "007", "12.0", "1 000", "４２", "5\u0085", "-"],
     "long_datum": ["9223372036854775807", "-9223372036854775808", "9223372036854775808", "4e9", "0x1F", "1L"],
     "string_datum": ["NULL", " kept inside ", "\u00a0", "line\nbreak", "n/a", "\x0bvertical"],
@@ -87,7 +93,8 @@ JOB_TEXTS = [
     '{"stages": [{"type": "Load", "name": "a", "name": 1, "inputView": 2, "inputView": "v", "saveMode": ["Append"]}]}',
     '{"stages": [{"type": "Load", "name": "b", "inputView": "v", "persist": 3, "outputView": "w", "Name": "c"}]}',
     '{"stages": [{"type": "Extract", "name": "c", "outputView": "v", "numPartitions": true, "persist": 1}]}',
-    '{"stages": [{"type": "Extract", "name": "d", "outputView": "v", "numPartitions": 8.0, "partitionBy": ["a", null]}]}',
+    '{"stages": [{"type": "Extract", "name": "d", "outputView": "v", "numPartitions": 8.0,'
+    ' "partitionBy": ["a", null]}]}',
     '{"stages": [{"type": "Extract", "name": "e", "outputView": "v", "numPartitions": -1, "environments": 4, "id": 5,'
     ' "inputURI": "x", "options": {"password": "made-up"}}]}',
 ]
@@ -108,6 +115,7 @@ def write_awkward_database(folder):
         "job_configs": pa.table({"job_id": range(len(JOB_TEXTS)), "config_text": JOB_TEXTS}),
         "orders": _orders(draw),
         "lineitem": _order_lines(draw),
+        "customer": _accounts(draw),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -130,7 +138,8 @@ def _with_repeats(draw, table):
 def _reports(draw):
     bodies = BODIES * 3
     stored_at = [*INSTANTS[2:], datetime(2024, 5, 1, tzinfo=UTC), datetime(2024, 9, 1, tzinfo=UTC)]
-    heads = _drawn(draw, "doc_id", len(bodies), customer_id=(LONG, [None, 1, 1, 2, 999]), stored_at=(INSTANT, stored_at))
+    owners = [None, 1, 1, 2, 999]
+    heads = _drawn(draw, "doc_id", len(bodies), customer_id=(LONG, owners), stored_at=(INSTANT, stored_at))
     return heads.append_column("body", pa.array(bodies, TEXT))
 
 
@@ -173,13 +182,14 @@ def _updates(draw):
 
 
 def _records(draw):
+    dates = [None, date(1970, 1, 1), *(date(2024, 3, day) for day in (1, 2, 31)), date(2024, 4, 1)]
     records = _drawn(
         draw,
         "record_id",
         600,
         customer_id=(LONG, [*[None] * 20, *[1] * 30, *range(2, 30), 999]),
         boolean_datum=(pa.bool_(), [True, False]),
-        date_datum=(pa.date32(), [None, date(1970, 1, 1), *(date(2024, 3, day) for day in (1, 2, 31)), date(2024, 4, 1)]),
+        date_datum=(pa.date32(), dates),
         decimal_datum=(pa.decimal128(38, 18), DECIMALS),
         double_datum=(pa.float64(), DOUBLES),
         integer_datum=(pa.int32(), [None, 0, 2**31 - 1, -(2**31)]),
@@ -293,7 +303,8 @@ def _schema_fields():
     names = ("schema_name", "field_name", "field_type", "metadata_json")
     rows = [{"field_no": number, **dict(zip(names, field))} for number, field in enumerate(fields)]
     kinds = [("field_no", LONG), *((name, TEXT) for name in names), ("is_nullable", pa.bool_())]
-    return pa.Table.from_pylist(rows[::-1], pa.schema([*kinds, ("num_precision", pa.int32()), ("num_scale", pa.int32())]))
+    kinds += [("num_precision", pa.int32()), ("num_scale", pa.int32())]
+    return pa.Table.from_pylist(rows[::-1], pa.schema(kinds))
 
 
 def _orders(draw):
@@ -320,3 +331,15 @@ def _order_lines(draw):
         l_extendedprice=(pa.float64(), amounts),
     )
     return lines.drop_columns("line_no")
+
+
+def _accounts(draw):
+    return _drawn(
+        draw,
+        "c_custkey",
+        30,
+        c_name=(TEXT, TEXTS),
+        c_nationkey=(pa.int32(), [None, -(2**31)]),
+        c_acctbal=(pa.float64(), [None, -0.0, 2.0, 2e23]),
+        c_mktsegment=(TEXT, [None]),
+    )

@@ -29,7 +29,8 @@ def test_against_counting_in_python(spark, expected, actual):
     added = [("actual", *row) for row in actual if comparable(row) not in there]
     assert_rows(diff_rows(left, right), lost + added)
     assert_rows(compare(left, right), [(not lost + added, len(lost), len(added), len(expected), len(actual))])
-    assert_rows(diff_counts(left, right), [(*row, there[f], here[f]) for f, row in forms.items() if there[f] != here[f]])
+    uneven = [(*row, there[form], here[form]) for form, row in forms.items() if there[form] != here[form]]
+    assert_rows(diff_counts(left, right), uneven)
     assert datasets_equal(left, right, multiset=True) == (there == here)
     assert_rows(distinct_rows(left), [forms[form] for form in there])
 
@@ -70,8 +71,9 @@ def test_columns_of_unrelated_types_are_shown_as_text(spark):
 
 def test_changed_columns_of_nested_and_repeated_rows(spark):
     columns = "id int, tags array<int>, ratio double, note string"
-    expected = [(1, [1, None], 0.0, "a"), (2, [], 0.0, None), (2, [], 0.0, None), (3, None, 1.0, ""), (None, None, 1.0, "")]
-    actual = [(1, [None, 1], 0.0, "a"), (1, [1, None], -0.0, "a"), (2, [], 0.0, None), (4, [], 1.0, ""), (None, None, 1.0, None)]
+    same = (2, [], 0.0, None)
+    expected = [(1, [1, None], 0.0, "a"), same, same, (3, None, 1.0, ""), (None, None, 1.0, "")]
+    actual = [(1, [None, 1], 0.0, "a"), (1, [1, None], -0.0, "a"), same, (4, [], 1.0, ""), (None, None, 1.0, None)]
     assert_rows(
         diff_keys(local_frame(spark, expected, columns), local_frame(spark, actual, columns), "id"),
         [(1, "changed", 2, "ratio,tags"), (3, "lost", 0, None), (4, "added", 1, None), (None, "changed", 1, "note")],

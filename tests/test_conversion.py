@@ -92,7 +92,8 @@ def test_doubles_get_their_fewest_digits(spark, values):
 def test_a_decimal_sum_survives_an_overflow_on_the_way(spark, values, total):
     kind = DecimalType(38, 18)
     frame = local_frame(spark, [(value and Decimal(value),) for value in values], "x decimal(38, 18)").coalesce(1)
-    assert_rows(frame.select(join_sums(*map(F.sum, split_for_sum(F.col("x"), kind)), kind)), [(total and Decimal(total),)])
+    summed = frame.select(join_sums(*map(F.sum, split_for_sum(F.col("x"), kind)), kind))
+    assert_rows(summed, [(total and Decimal(total),)])
 
 
 def test_a_flat_schema_can_be_declared(spark, sample_dir):

@@ -59,7 +59,7 @@ def test_an_extract_without_persist_runs_no_spark_job(spark, items):
 def test_columns_are_merged_from_all_json_documents(spark, database):
     lines = ['{"_id":1,"a":1,"b":{"x":1}}', '{"_id":2,"a":"s","b":{"y":[1,2]}}', '{"_id":3,"a":1.5,"c":null}']
     frame = extract(spark, json_collection(database, "mixed", *lines)).frame
-    assert frame.dtypes == [("_id", "bigint"), ("a", "string"), ("b", "struct<x:bigint,y:array<bigint>>"), ("c", "string")]
+    assert frame.schema.simpleString() == "struct<_id:bigint,a:string,b:struct<x:bigint,y:array<bigint>>,c:string>"
 
 
 def test_options_reach_the_reader_as_text(spark, database):

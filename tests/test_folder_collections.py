@@ -1,4 +1,7 @@
 import os
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -6,6 +9,8 @@ import pytest
 
 from docferry import Database, DocferryError, Partitioning, SaveMode, open_collection
 from docferry.errors import ShapeConflict
+from docferry.operators.compaction import compact_files
+from docferry.plan_facts import reads_from
 from docferry.sources.folder import FILE, files_in
 from docferry.sources.storage import Storage
 from tests.support import assert_rows, data_files, folder_of, plan_of, rows_of
@@ -60,7 +65,8 @@ def test_appends_may_add_and_widen_fields(spark, database, file_format):
     items = database.collection("items", file_format)
     items.write(spark.sql("SELECT 1 AS n, 1.5 AS price, NULL AS later, array(named_struct('a', 1)) AS parts"))
     before = data_files(items)
-    wider = "SELECT 5000000000 AS n, 10.25 AS price, 'x' AS later, array(named_struct('b', 'y', 'a', 2L)) AS parts, 1 AS new"
+    parts = "array(named_struct('b', 'y', 'a', 2L)) AS parts"
+    wider = f"SELECT 5000000000 AS n, 10.25 AS price, 'x' AS later, {parts}, 1 AS new"
     items.write(spark.sql(wider), SaveMode.APPEND)
     assert before < data_files(items)
     assert_rows(
@@ -108,7 +114,7 @@ def test_special_characters_in_the_address(spark, tmp_path):
     items = Database(spark, str(tmp_path / "a b [1] 50%")).collection("odd {name}*")
     items.write(spark.range(0, 4, 1, 2))
     doomed = files_in(items.read_located().where("id = 0"))
-    assert items.backs(items.read())
+    assert reads_from(items.read(), items.path)
     items.add(items.read_located(doomed).drop(FILE).where("id != 0"), replacing=doomed)
     assert_rows(items.read(), [(1,), (2,), (3,)])
 
@@ -186,3 +192,69 @@ def test_a_rewrite_of_files_that_another_writer_replaced_is_refused(spark, datab
     with pytest.raises(OSError):
         items.add(spark.range(9), replacing=seen)
     assert_rows(items.read(), [(5,)])
+
+
+def test_the_moves_of_a_dead_writer_are_undone_if_they_cannot_be_completed(spark, database, monkeypatch):
+    items = database.collection("items")
+    items.write(spark.range(0, 2, 1, 1))
+    interrupt_move(monkeypatch, 3, Death())
+    with pytest.raises(Death):
+        items.add(spark.range(9), replacing=[*files_in(items.read_located()), "vanished"])
+    os.utime(folder_of(items).parent / "_writes" / "items" / "pending.json", (0, 0))
+    with pytest.raises(OSError, match="vanished"):
+        items.read()
+    assert_rows(items.read(), [(0,), (1,)])
+
+
+def test_a_reader_waits_for_a_slow_writer_and_does_not_take_it_for_dead(spark, database, monkeypatch):
+    items, move, under_way = database.collection("items"), Storage.move, threading.Event()
+    items.write(spark.range(2))
+
+    def slow_move(storage, source, target):
+        if target == items.path:
+            under_way.set()
+            time.sleep(4)
+        move(storage, source, target)
+
+    monkeypatch.setattr("docferry.sources.staging.ABANDONED_AFTER_SECONDS", 2.0)
+    monkeypatch.setattr(Storage, "move", slow_move)
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(items.write, spark.range(10, 12))
+        assert under_way.wait(60)
+        assert_rows(items.read(), [(10,), (11,)])
+        assert writing.result() == 2
+
+
+@pytest.mark.parametrize("failing_move", [None, 20, 60])
+def test_many_files_are_swapped_all_or_not_at_all(spark, database, monkeypatch, failing_move):
+    items = database.collection("items")
+    items.write(spark.range(0, 40, 1, 40))
+    interrupt_move(monkeypatch, failing_move, OSError("no space"))
+    if failing_move:
+        with pytest.raises(OSError, match="no space"):
+            rewrite_files(items, spark.range(100, 140, 1, 40))
+    else:
+        rewrite_files(items, spark.range(100, 140, 1, 40))
+    assert_rows(items.read(), [(number + (0 if failing_move else 100),) for number in range(40)])
+
+
+def test_compaction_merges_small_files_and_leaves_large_ones(spark, database):
+    items, rows = database.collection("items"), spark.range(3000).selectExpr("id", "sha2(string(id), 256) AS text")
+    items.write(rows.coalesce(1))
+    large = data_files(items)
+    items.write(rows.where("id < 6"), SaveMode.APPEND, Partitioning(3))
+    before = rows_of(items.read())
+    assert [compact_files(items, target_bytes=100_000) for _ in range(2)] == [3, 0]
+    assert large < data_files(items) and len(data_files(items)) == 2
+    assert_rows(items.read(), before)
+
+
+def test_compaction_works_folder_by_folder(spark, database):
+    items = database.collection("items")
+    items.write(spark.sql("SELECT explode(array('alone', 'a b/c%', '', NULL)) AS key, 1 AS n"), partitioning=BY_KEY)
+    first = data_files(items)
+    items.write(spark.sql("SELECT explode(array('a b/c%', '', NULL)) AS key, 2 AS n"), SaveMode.APPEND)
+    before = rows_of(items.read())
+    assert compact_files(items) == 6 and len(data_files(items)) == 4
+    assert [name.split("/")[0] for name in first & data_files(items)] == ["key=alone"]
+    assert_rows(items.read(), before)

@@ -5,10 +5,11 @@ import pytest
 
 from docferry import Derive, InvalidJob, RunContext, StageFailure, extract_stage, load_stage, run_job
 from docferry.cli import main
-from docferry.jobs import declared_schemas
+from docferry.jobs import declared_schemas, reconciling, upserting
+from docferry.jobs.catalogue import JOBS
 from docferry.plans.job import prepare_job
 from docferry.plans.secrets import without_secrets
-from tests.support import assert_rows
+from tests.support import assert_rows, data_files, rows_of
 
 
 @pytest.fixture
@@ -23,7 +24,7 @@ def faults_of(spark, settings, context=RunContext()):
     return [(fault.stage_index, fault.setting, fault.problem) for fault in invalid.value.faults]
 
 
-@pytest.mark.parametrize("form", [list, lambda stages: {"stages": stages}, lambda stages: json.dumps({"stages": stages})])
+@pytest.mark.parametrize("form", [list, lambda job: {"stages": job}, lambda job: json.dumps({"stages": job})])
 def test_a_job_may_be_a_list_an_object_or_json_text(spark, database, copy_job, form):
     result = run_job(spark, form(copy_job))
     assert [stage.name for stage in result.stages] == ["extract items", "load items"]
@@ -55,6 +56,40 @@ def test_all_faults_are_reported_together_and_nothing_runs(spark, database, copy
     assert not database.collection("copy").exists()
 
 
+@pytest.mark.parametrize(
+    ("options", "settings", "fault"),
+    [
+        ({"onMatch": "Replace"}, {}, ("onMatch", "invalid")),
+        ({"onMatch": "replaceOlder"}, {}, ("orderBy", "missing")),
+        ({"orderBy": ["version"]}, {}, ("orderBy", "invalid")),
+        ({}, {"saveMode": None}, ("saveMode", "invalid")),
+        ({}, {"numPartitions": 2}, ("numPartitions", "invalid")),
+    ],
+)
+def test_a_load_by_id_is_checked_before_anything_runs(spark, options, settings, fault):
+    stage = load_stage("v", {"idField": "id", **options}, **{"saveMode": "Append", **settings})
+    assert faults_of(spark, [stage]) == [(0, *fault)]
+
+
+def test_authentication_reaches_the_file_system_for_one_stage_only(spark, database, copy_job, tmp_path):
+    (tmp_path / "schema.json").write_text('[{"name": "id", "type": "long", "metadata": {"private": true}}]')
+    # Like a credential, this setting is the only way to the files behind the address.
+    access = {"fs.viewfs.mounttable.vault.link./data": tmp_path.as_uri()}
+    options = {**database.options("items"), "uri": "viewfs://vault/data"}
+    stage = extract_stage(options, "items", schemaURI="viewfs://vault/data/schema.json")
+    assert faults_of(spark, [stage]) == [(0, "schemaURI", "invalid")]
+
+    items = run_job(spark, [{**stage, "authentication": access}]).frame
+    assert items.count() == 3 and items.schema["id"].metadata == {"private": True}
+    assert access.keys().isdisjoint(spark.conf.getAll)
+
+
+def test_authentication_that_would_have_no_effect_is_a_fault(spark):
+    assert prepare_job(spark, [extract_stage({}, "v", authentication={"method": "none"})])
+    stage = extract_stage({}, "v", authentication={"method": "magic"})
+    assert faults_of(spark, [stage]) == [(0, "authentication", "invalid")]
+
+
 def test_a_fault_in_a_text_names_the_line_of_its_stage(spark):
     text = '{"stages": [\n{"type": "Load", "name": "a", "inputView": "v"},\n\n{"type": "Load", "name": "b"}]}'
     with pytest.raises(InvalidJob, match=r"stage 1 \(b\) at line 4: inputView is missing"):
@@ -68,7 +103,8 @@ def test_a_job_needs_an_array_of_stages(spark, settings):
 
 @pytest.mark.parametrize("uri", ["", "no-such-scheme://host/schema.json"])
 def test_a_schema_file_is_checked_although_a_view_wins(spark, uri):
-    assert faults_of(spark, [extract_stage({}, "v", schemaView="fields", schemaURI=uri)]) == [(0, "schemaURI", "invalid")]
+    stage = extract_stage({}, "v", schemaView="fields", schemaURI=uri)
+    assert faults_of(spark, [stage]) == [(0, "schemaURI", "invalid")]
 
 
 @pytest.mark.parametrize(
@@ -127,25 +163,48 @@ def test_without_a_valid_definition_there_are_no_rows(spark, database, sample_di
     for table in ("typed_rows", "text_rows", "customer_docs"):
         database.collection(table).write(spark.read.parquet(f"{sample_dir}/{table}.parquet"))
     files, fields = (spark.read.parquet(f"{sample_dir}/schema_{name}.parquet") for name in ("files", "fields"))
-    database.collection("schema_files").write(files.where("uri NOT LIKE '%typed%'").selectExpr("uri", "'[' AS file_text"))
+    # Made up for the test: one schema file is absent, and all others are cut off.
+    cut_off = files.where("uri NOT LIKE '%typed%'").selectExpr("uri", "'[' AS file_text")
+    database.collection("schema_files").write(cut_off)
     database.collection("schema_fields").write(fields.union(fields.where("schema_name = 'customer_docs'")))
     refused = job(spark, database.folder)
     assert refused.isEmpty() and refused.dtypes == job(spark, sample_dir).dtypes
 
 
+@pytest.mark.parametrize("job", [upserting.replace_customers, upserting.merge_into_customers])
+def test_loading_the_updates_again_changes_no_document(spark, awkward_dir, database, job):
+    job(spark, awkward_dir, database.folder)
+    after_first = rows_of(database.read("customer_docs"))
+    assert job(spark, awkward_dir, database.folder).where("outcome = 'inserted'").isEmpty()
+    assert_rows(database.read("customer_docs"), after_first)
+
+
+@pytest.mark.parametrize("job", [reconciling.repair_copy, reconciling.reload_changed_days])
+def test_a_second_repair_touches_no_file(spark, awkward_dir, database, job):
+    job(spark, awkward_dir, database.folder)
+    after_first = data_files(database.collection("altered_rows"))
+    job(spark, awkward_dir, database.folder)
+    assert data_files(database.collection("altered_rows")) == after_first
+
+
 @pytest.fixture
-def command(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr("docferry.cli.build_session", lambda: spark)
+def command_line(spark, capsys, monkeypatch):
+    monkeypatch.setattr("docferry.cli.build_session", lambda *_: spark)
+    return lambda *arguments: (main(list(arguments)), *capsys.readouterr())
 
+
+@pytest.fixture
+def command(command_line, tmp_path):
     def run(name, stages, *flags):
         (tmp_path / "job.json").write_text(json.dumps({"stages": stages}))
-        return main([name, str(tmp_path / "job.json"), *flags]), *capsys.readouterr()
+        return command_line(name, str(tmp_path / "job.json"), *flags)
 
     return run
 
 
 def test_the_command_line_prints_each_detail(command, copy_job):
-    status, printed, _ = command("run", [{**stage, "environments": ["test"]} for stage in copy_job], "--environment=test")
+    stages = [{**stage, "environments": ["test"]} for stage in copy_job]
+    status, printed, _ = command("run", stages, "--environment=test")
     assert (status, [json.loads(line).get("records") for line in printed.splitlines()]) == (0, [None, 3])
 
 
@@ -155,3 +214,27 @@ def test_the_command_line_tells_faults_from_failures(command, database, copy_job
     assert status == 2 and "inputView is missing" in complaint
     status, _, complaint = command("run", [extract_stage(database.options("absent"), "absent")])
     assert status == 1 and json.loads(complaint)["outputView"] == "absent"
+
+
+def test_the_command_line_checks_what_a_run_would_refuse(command):
+    status, _, complaint = command("check", [load_stage("v", {}, numPartitions=0)])
+    assert status == 2 and "at line 1: numPartitions is invalid" in complaint
+
+
+def test_the_command_line_gates_on_equal_collections(spark, command_line, database):
+    original, doubled = database.collection("original"), database.collection("doubled")
+    original.write(spark.range(2))
+    doubled.write(spark.range(2).union(spark.range(2)))
+    assert command_line("compare", original.path, doubled.path)[0] == 0
+    status, printed, _ = command_line("compare", original.path, doubled.path, "--exact")
+    assert (status, json.loads(printed)["actual_only"]) == (3, 2)
+    assert command_line("compare", *[database.collection("absent").path] * 2)[0] == 2
+
+
+def test_the_command_line_lists_and_runs_ready_made_jobs(command_line, awkward_dir, database):
+    listed = [line.split(maxsplit=1) for line in command_line("jobs")[1].splitlines()]
+    assert [name for name, _ in listed] == list(JOBS) and all(purpose.endswith(".") for _, purpose in listed)
+    where = ("--target", database.folder, "--output", f"{database.folder}/result")
+    assert command_line("job", "flatten_contacts", awkward_dir, *where)[0] == 0
+    assert_rows(database.read("result"), rows_of(database.read("customer_contacts")))
+    assert command_line("job", "stringify", awkward_dir, *where)[0] == 2

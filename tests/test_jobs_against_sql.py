@@ -22,7 +22,10 @@ ON_ANY_ROWS = [
     (connected.extract_through_connector, connected.ALL_REPORTS_SQL),
     (connected.load_through_connector, loading.ALL_CUSTOMERS_SQL),
     (converting.store_as_json_and_restore, converting.RECORDS_TO_THE_MILLISECOND_SQL),
+    (converting.store_with_type_tags, converting.RECORDS_TO_THE_MILLISECOND_SQL),
     (extracting.extract_and_cache, extracting.REPORTS_PER_MONTH_SQL),
+    (extracting.extract_collection, extracting.ALL_ORDER_LINES_SQL),
+    (extracting.extract_inferred, extracting.CUSTOMERS_AS_INFERRED_SQL),
     (extracting.extract_selected_fields, extracting.TRUE_RECORDS_OF_MARCH_SQL),
     (extracting.protect_view, extracting.PROTECTED_VIEW_SQL),
     (extracting.replace_view, extracting.REPLACED_VIEW_SQL),
@@ -45,6 +48,7 @@ ON_ANY_ROWS = [
     (running.run_by_environment, running.WRITTEN_PER_ENVIRONMENT_SQL),
     (upserting.insert_new_customers, upserting.CUSTOMERS_WITH_NEWCOMERS_SQL),
     (upserting.merge_into_customers, upserting.MERGED_CUSTOMERS_SQL),
+    (upserting.remove_orphaned_records, upserting.RECORDS_WITHOUT_ORPHANS_SQL),
     (upserting.replace_customers, upserting.REPLACED_CUSTOMERS_SQL),
 ]
 

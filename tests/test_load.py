@@ -31,9 +31,9 @@ def test_every_type_comes_back_unchanged(spark, database, file_format):
 
 
 def test_the_detail_has_the_facts_and_not_the_options(spark, database):
-    detail = load(spark.range(5), database.options("items"), numPartitions=2, partitionBy=["id"], params={"try": 2}).detail
+    report = load(spark.range(5), database.options("items"), numPartitions=2, partitionBy=["id"], params={"try": 2})
     facts = {"inputView": "outgoing", "saveMode": "overwrite", "partitionBy": ["id"], "params": {"try": "2"}}
-    assert detail == {**facts, "records": 5}
+    assert report.detail == {**facts, "records": 5}
 
 
 @pytest.mark.parametrize("mode", ["Append", "ErrorIfExists", "Ignore", "Overwrite"])
@@ -126,7 +126,8 @@ def test_files_and_folders(spark, database, settings, files, folders):
 
 
 def test_a_hot_layout_key_is_shared_among_writers(spark, database):
-    frame = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id % 40) AS day", "sha2(string(id), 256) AS text")
+    columns = ["if(id % 3 = 0, -1, id % 40) AS day", "sha2(string(id), 256) AS text"]
+    frame = spark.range(0, 60_000, 1, 8).selectExpr(*columns)
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}):
         load(frame, database.options("items"), partitionBy=["day"])
     assert sum(name.startswith("day=-1/") for name in data_files(database.collection("items"))) >= 4

@@ -23,6 +23,17 @@ def test_a_child_of_only_nulls_is_still_embedded(spark):
     assert_rows(documents, [(0, [{"n": None}, {"n": 1}]), (1, [])])
 
 
+def test_a_parent_with_too_many_children_becomes_several_documents(spark):
+    parents = local_frame(spark, [(1, -0.0), (2, None), (3, 1.0)], "id int, ratio double")
+    owner = "CASE WHEN id % 4 = 0 THEN 1 WHEN id IN (1, 39) THEN 2 WHEN id % 4 = 2 THEN 7 END AS owner"
+    children = spark.range(0, 40, 1, 2).selectExpr(owner, "-id AS n")
+    documents = embed_children(parents, "id", children, "owner", ["n"], into="list", max_children=5)
+    assert_rows(
+        documents.select("id", "ratio", "list.n"),
+        [(1, -0.0, [-16, -12, -8, -4, 0]), (1, -0.0, [-36, -32, -28, -24, -20]), (2, None, [-39, -1]), (3, 1.0, [])],
+    )
+
+
 @pytest.mark.parametrize("busy_owner_rows", [0, 50, 10_000], ids=["all busy", "some busy", "none busy"])
 def test_buckets_do_not_depend_on_who_counts_as_busy(spark, busy_owner_rows):
     draw = random.Random(3)

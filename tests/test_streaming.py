@@ -47,7 +47,8 @@ def test_each_message_lands_once(spark, database, stop_after):
 def test_a_late_document_never_wins(spark, database, stop_after):
     people, rejects = database.collection("people"), database.collection("rejects")
     people.write(local_frame(spark, [(10, 5), (11, 0), (12, None)], "person int, edited int"))
-    stream_with_a_stop(spark, database, keep_newest(people, "person", ["edited", "message_id"], rejects), stop_after)
+    load = keep_newest(database.options("people"), "person", ["edited", "message_id"], "rejects")
+    stream_with_a_stop(spark, database, load, stop_after)
     assert_rows(people.read(), [(10, 9, 3), (11, 0, None), (12, None, None)])
     assert_rows(rejects.read(), [(2, None, 1), (5, None, 1)])
 
