@@ -9,7 +9,7 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
-from docferry.errors import InvalidJob, StageFailure
+from docferry.errors import InvalidJob, NoSuchCollection, StageFailure
 from docferry.jobs.catalogue import JOBS, purpose_of
 from docferry.operators.compare import compare
 from docferry.plans.context import RunContext
@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     try:
         return given.command(given)
-    except InvalidJob as invalid:
+    except (InvalidJob, NoSuchCollection) as invalid:
         print(invalid, file=sys.stderr)
         return SETTINGS_INVALID
     except StageFailure as failure:
@@ -50,8 +50,7 @@ def _compare(given: argparse.Namespace) -> int:
     spark = build_session()
     sides = [FolderCollection(spark, path, given.format) for path in (given.expected, given.actual)]
     if missing := [side.path for side in sides if not side.exists()]:
-        print(f"There is no collection at {' or '.join(missing)}.", file=sys.stderr)
-        return SETTINGS_INVALID
+        raise NoSuchCollection(f"There is no collection at {' or '.join(missing)}.")
     verdict = compare(*(side.read() for side in sides), multiset=given.exact, microseconds=given.exact).first()
     print(json.dumps(verdict.asDict()))
     return SUCCEEDED if verdict.is_equal else DATASETS_DIFFER

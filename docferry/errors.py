@@ -77,5 +77,9 @@ class CollectionExists(DocferryError):
     """A load with save mode ``ErrorIfExists`` found its target."""
 
 
+class NoSuchCollection(DocferryError):
+    """A collection that has to be there is not."""
+
+
 class ShapeConflict(DocferryError):
     """New rows hold a field in a type that cannot be read together with the stored one."""

@@ -71,9 +71,9 @@ def no_columns(spark: SparkSession) -> DataFrame:
 
 
 def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters will use.
+    """Add a costly column that later filters or joins will use.
 
-    Spark copies an ordinary projection into every filter that it pushes past it, which would parse
-    each document once per mention. It never does that with the output of a generator.
+    Spark copies an ordinary projection into every condition that it pushes past it, which would compute
+    the column once per mention. It never does that with the output of a generator.
     """
     return frame.select("*", F.explode_outer(F.array(value)).alias(name))

@@ -52,9 +52,12 @@ class RowDigests:
 
         That holds for accidents. Against rows that were made to collide, use ``row_fingerprint``.
         """
+        return join_halves(*self.halves(schema))
+
+    def halves(self, schema: T.StructType) -> list[str]:
+        """SQL for the two bigints that make up ``of_row``. Spark groups by these faster than by bytes."""
         parts = [part for name in self.names for part in self._column_parts(schema, name)]
-        halves = [f"hex(xxhash64({', '.join([seed, *parts])}))" for seed in "12"]
-        return F.expr(f"unhex({' || '.join(halves)})")
+        return [f"xxhash64({', '.join([seed, *parts])})" for seed in "12"]
 
     def of_column(self, schema: T.StructType, name: str) -> Column:
         """A bigint that tells two values of one column apart when ``of_row`` does."""
@@ -90,3 +93,8 @@ class RowDigests:
     def _as_json(self, value: str) -> str:
         options = _TO_THE_MICROSECOND if self.microseconds else _TO_THE_MILLISECOND
         return f"if({value} IS NULL, NULL, to_json(array({value}), {options}))"
+
+
+def join_halves(first: str, second: str) -> Column:
+    """The digest of a row, from SQL for its ``RowDigests.halves``."""
+    return F.expr(f"unhex(hex({first}) || hex({second}))")

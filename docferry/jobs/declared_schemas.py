@@ -49,7 +49,7 @@ def label_from_schema_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_from_schema_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for the text feed, with a schema view as well as a file. The view wins."""
+    """Extract the text feed with a schema view, which wins over its schema file, and catalogue its columns."""
     source = Database(spark, data_dir)
     schemas = {"schemaView": _publish_schema(source, "text_rows"), "schemaURI": "schemas/text_rows.json"}
     lines = _run_if_declared_validly(source, [extract_stage(source.options("text_rows"), "lines", **schemas)])

@@ -39,7 +39,8 @@ def extract_inferred(spark: SparkSession, data_dir: str, target_dir: str | None
     """Show what a reader without a schema makes of a table stored as JSON: sorted columns, and 64-bit integers."""
     source, target = source_and_target(spark, data_dir, target_dir)
     documents = target.options("accounts", format="json", ignoreNullFields="false")
-    if_empty = define_fields(entries_for(extracted(source, "customer", "accounts").schema))
+    accounts = extracted(source, "customer", "accounts")
+    if_empty = define_fields(entries_for(accounts.select(sorted(accounts.columns)).schema))
     stages = [load_stage("accounts", documents), Extract("infer", documents, "inferred_accounts", definition=if_empty)]
     return run_job(spark, stages).frame
 

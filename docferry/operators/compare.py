@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.frames import column, quoted, select_names, union_by_name
-from docferry.functions.digests import RowDigests
+from docferry.frames import column, computed_once, quoted, select_names, union_by_name
+from docferry.functions.digests import RowDigests, join_halves
 from docferry.functions.instants import cut_to_milliseconds
-from docferry.scratch import materialize
+from docferry.operators.skew import KeyFilter
+from docferry.scratch import Workspace
 
 DIGEST = "_digest"
 
 ONE_SIDED = "expected_copies = 0 OR actual_copies = 0"
+ALL_COPIES = "expected_copies + actual_copies"
 
 _COPIES = {"expected_copies": "count_if(_expected)", "actual_copies": "count_if(NOT _expected)"}
 
@@ -27,7 +29,7 @@ _COPIES = {"expected_copies": "count_if(_expected)", "actual_copies": "count_if(
 def with_digests(*frames: DataFrame, microseconds: bool = False) -> list[DataFrame]:
     """Give the rows of all frames a ``DIGEST`` by which they can be compared with each other."""
     digests = RowDigests.across([frame.schema for frame in frames], microseconds)
-    return [frame.withColumn(DIGEST, digests.of_row(frame.schema)) for frame in frames]
+    return [computed_once(frame, DIGEST, digests.of_row(frame.schema)) for frame in frames]
 
 
 def one_per_digest(rows: DataFrame, **measures: str) -> DataFrame:
@@ -49,8 +51,13 @@ def distinct_rows(frame: DataFrame) -> DataFrame:
 
 def tally(expected: DataFrame, actual: DataFrame, by: Sequence[str] = (), microseconds: bool = False) -> DataFrame:
     """One row per distinct row: its ``by`` columns, ``DIGEST``, ``expected_copies`` and ``actual_copies``."""
-    sides = [select_names(side, [*by, DIGEST]) for side in with_digests(expected, actual, microseconds=microseconds)]
-    return _stacked(*sides).groupBy(*map(quoted, by), DIGEST).agg(*_named(_COPIES))
+    digests, keys = RowDigests.across([expected.schema, actual.schema], microseconds), list(map(quoted, by))
+    sides = [
+        side.selectExpr(*keys, *digests.halves(side.schema)).toDF(*by, "_first", "_second")
+        for side in (expected, actual)
+    ]
+    counted = _stacked(*sides).groupBy(*keys, "_first", "_second").agg(*_named(_COPIES))
+    return counted.select(*keys, join_halves("_first", "_second").alias(DIGEST), *_COPIES)
 
 
 def compare(expected: DataFrame, actual: DataFrame, multiset: bool = False, microseconds: bool = False) -> DataFrame:
@@ -85,10 +92,10 @@ def diff_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Every copy of every row that has no equal on the other side, with its ``side`` and its own values.
 
     While the differences are few enough to be broadcast, no whole row is shuffled. Beyond that the rows are
-    joined to them by digest, and adaptive execution splits the partition of a row with very many copies.
+    joined to them by digest, except for those with very many copies.
     """
-    unmatched = materialize(tally(expected, actual).where(ONE_SIDED).select(DIGEST))
-    rows = _stacked(*with_digests(expected, actual)).join(unmatched, DIGEST, "left_semi")
+    unmatched = KeyFilter(tally(expected, actual), DIGEST, ALL_COPIES, ONE_SIDED, Workspace(expected.sparkSession))
+    rows = unmatched.inside(_stacked(*with_digests(expected, actual)))
     return rows.selectExpr("if(_expected, 'expected', 'actual') AS side", f"* EXCEPT (_expected, {DIGEST})")
 
 

@@ -17,7 +17,7 @@ from docferry.plan_facts import reads_from
 from docferry.plans.context import RunContext
 from docferry.plans.options import ById, LoadOptions, OnMatch
 from docferry.sources.collection import SaveMode
-from docferry.sources.database import open_collection, open_folder
+from docferry.sources.database import open_collection, open_folder, open_sibling
 from docferry.sources.folder import FolderCollection
 from docferry.sources.partitioning import Partitioning
 
@@ -71,7 +71,7 @@ def _load_by_id(
 ) -> None:
     spark = rows.sparkSession
     if by_id.reject_collection:
-        rejects = open_collection(spark, {**address, "collection": by_id.reject_collection})
+        rejects = open_sibling(spark, address, by_id.reject_collection)
         detail["rejected"] = upsert.set_aside_keyless(rows, by_id.key, rejects)
     if by_id.on_match is OnMatch.KEEP:
         detail["records"] = upsert.insert_new(open_collection(spark, address), rows, by_id.key, by_id.order_by)

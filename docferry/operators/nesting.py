@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.frames import column, is_among, quoted, struct_of, union_by_name
+from docferry.operators.skew import BUSY_KEY_ROWS, busiest
 from docferry.scratch import materialize
 from docferry.session import shuffle_partitions
 
-# An owner with more rows than this is numbered by many tasks.
-BUSY_OWNER_ROWS = 100_000
-
 # So many small children take half a gigabyte, and Spark holds no value of more than two.
 MAX_CHILDREN = 10_000_000
 
@@ -70,7 +68,7 @@ def embed_children(
 
 
 def embed_in_buckets(
-    rows: DataFrame, owner: str, row_id: str, size: int, into: str, busy_owner_rows: int = BUSY_OWNER_ROWS
+    rows: DataFrame, owner: str, row_id: str, size: int, into: str, busy_owner_rows: int = BUSY_KEY_ROWS
 ) -> DataFrame:
     """Pack each owner's rows, in order of the numeric ``row_id``, into documents of ``size`` rows.
 
@@ -78,16 +76,12 @@ def embed_in_buckets(
     and the list ``into``; only an owner's last may be smaller. Ordinary owners take a single shuffle.
     The rows of a busy owner are numbered in slices of the id range, so no task ever holds them all.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
     records = rows.select(column(owner).alias("owner"), column(row_id).alias("id"), F.struct("*").alias("record"))
-    # An owner that is not among the `tasks` largest has less than one task's share of the rows.
-    sizes = records.groupBy("owner").count().where(f"count > {busy_owner_rows}")
-    busy = [row.owner for row in sizes.orderBy(F.desc("count")).take(tasks)]
-
+    busy = [row.owner for row in busiest(records.groupBy("owner").count(), "count", busy_owner_rows)]
     is_busy = is_among(F.col("owner"), busy)
     numbered = [_number_whole(records.where(~is_busy))]
     if busy:
-        numbered.append(_number_in_slices(records.where(is_busy), tasks))
+        numbered.append(_number_in_slices(records.where(is_busy), shuffle_partitions(rows.sparkSession)))
 
     bucket_no = F.expr(f"position DIV {size} AS bucket_no")
     in_order = F.expr("array_sort(collect_list(struct(position, record)), (a, b) -> int(a.position - b.position))")

@@ -20,7 +20,7 @@ from docferry.operators.views import read_view
 from docferry.plans.context import RunContext
 from docferry.session import is_case_sensitive
 from docferry.sources.collection import Collection
-from docferry.sources.database import open_collection, open_folder
+from docferry.sources.database import open_folder, open_sibling
 from docferry.sources.folder import FolderCollection
 from docferry.sources.partitioning import Partitioning
 from docferry.sources.shape import Shape
@@ -53,9 +53,8 @@ def write_sifted(marked: DataFrame, target: FolderCollection, quarantine: Collec
     """
     if target.files.is_schemaless:
         raise DocferryError("A load with a quarantine needs a target in a format that keeps types.")
-    shape = Shape(StructType(), (_IS_BAD,))
     routed = marked.withColumn(_IS_BAD, F.expr(f"{REJECTION} IS NOT NULL"))
-    shape = shape.widened(routed.schema, is_case_sensitive(target.spark))
+    shape = Shape(StructType(), (_IS_BAD,)).widened(routed.schema, is_case_sensitive(target.spark))
     with target.staged_write() as staged:
         total = target.files.write(shape.to_files(routed), staged.folder, shape.layout, Partitioning(shuffle=False))
         good, bad = f"{staged.folder}/{_IS_BAD}=false", f"{staged.folder}/{_IS_BAD}=true"
@@ -86,6 +85,6 @@ class LoadWithQuarantine:
         if context.is_streaming or (marked := read_view(spark, self.input_view)).isStreaming:
             raise StreamingRefused("Load")
         target = open_folder(spark, self.options)
-        quarantine = open_collection(spark, {**self.options, "collection": self.quarantine_collection})
+        quarantine = open_sibling(spark, self.options, self.quarantine_collection)
         detail["records"], detail["quarantined"] = write_sifted(marked, target, quarantine)
         return target.read()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from docferry.errors import DocferryError
 from docferry.frames import column, is_among, union_by_name
-from docferry.operators.compare import DIGEST, ONE_SIDED, one_per_digest, tally, with_digests
+from docferry.operators.compare import ALL_COPIES, DIGEST, ONE_SIDED, one_per_digest, tally, with_digests
+from docferry.operators.skew import KeyFilter
 from docferry.scratch import Workspace, materialize
 from docferry.sources.folder import FILE, FolderCollection, files_in
 
@@ -21,17 +22,16 @@ def sync_rows(collection: FolderCollection, source: DataFrame, key: str) -> Data
     located = collection.read_located()
     counts = materialize(tally(source, located.drop(FILE), by=[key]))
     work = Workspace(collection.spark)
-    # Usually a small part of the rows. As a table of its own it is broadcast whenever it is small enough.
-    faulty = work.table(counts.where("expected_copies = 0 OR actual_copies != 1").withColumnRenamed(key, "_key"))
+    faulty = KeyFilter(counts, DIGEST, ALL_COPIES, "expected_copies = 0 OR actual_copies != 1", work)
 
-    # Copies are dropped ahead of each semi-join, so a row that fills a third of a side meets it only once.
+    # However many rows share a key, it meets the join once per file.
     places = located.select(column(key), FILE).distinct()
-    wrongly_stored = faulty.where("actual_copies > 0").select("_key")
+    wrongly_stored = faulty.members.where("actual_copies > 0").select(column(key).alias("_key"))
     files = files_in(places.join(wrongly_stored, column(key).eqNullSafe(F.col("_key")), "left_semi"))
+
     truth, rewritten = with_digests(source, collection.read_located(files).drop(FILE))
-    restored = one_per_digest(truth).join(faulty, DIGEST, "left_semi")
-    right = rewritten.join(faulty, DIGEST, "left_anti")
-    collection.add(union_by_name([right, restored]).drop(DIGEST), replacing=files)
+    repaired = union_by_name([faulty.outside(rewritten), one_per_digest(faulty.inside(truth))])
+    collection.add(repaired.drop(DIGEST), replacing=files)
     work.remove()
 
     kept = "count_if(expected_copies > 0 AND actual_copies > 0)"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from docferry.frames import column, quoted, select_names, struct_of, union_by_name
 from docferry.operators.compare import DIGEST, one_per_digest, with_digests
+from docferry.operators.skew import KeyFilter
 from docferry.scratch import Workspace
 from docferry.sources.collection import Collection, SaveMode
 from docferry.sources.folder import FILE, FolderCollection, files_in
@@ -97,12 +98,13 @@ def remove_documents(collection: FolderCollection, unwanted: DataFrame, key: str
     """Take out every document whose ``key`` is among those of ``unwanted``. The key need not be unique."""
     work = Workspace(collection.spark)
     ids = work.table(_with_id(unwanted, key).select(column(key)).distinct())
-    # However many documents share an id, it meets the join once per file.
-    places = _located(collection, like=ids).select(column(key), FILE).distinct()
-    matches = work.table(places.join(ids, key, "left_semi"))
-    files = files_in(matches)
-    records = collection.add(_rows_in(collection, files, like=ids).join(ids, key, "left_anti"), replacing=files)
-    return Upserted(_outcomes(ids, matches, key), records, len(files), work)
+    places = _located(collection, like=ids).select(column(key), FILE)
+    sizes = places.groupBy(column(key)).agg(F.expr("count(*) AS _documents"))
+    counts = sizes.join(ids.withColumn("_unwanted", F.lit(True)), key, "left")
+    doomed = KeyFilter(counts, key, "_documents", "_unwanted IS NOT NULL", work)
+    files = files_in(doomed.inside(places))
+    records = collection.add(doomed.outside(_rows_in(collection, files, like=ids)), replacing=files)
+    return Upserted(_outcomes(ids, doomed.members, key), records, len(files), work)
 
 
 def _with_id(rows: DataFrame, key: str) -> DataFrame:

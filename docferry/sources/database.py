@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docferry.errors import DocferryError
+from docferry.errors import DocferryError, NoSuchCollection
 from docferry.scratch import scratch_folder
 from docferry.sources.collection import Collection
 from docferry.sources.connector import ConnectorCollection
@@ -23,13 +23,15 @@ CONNECTION_PREFIX = "spark.docferry.connection."
 def open_collection(spark: SparkSession, options: Mapping[str, str]) -> Collection:
     """Open the collection that a stage's options name.
 
-    With a file ``format`` (Parquet by default) it is the folder ``<uri>/<database>/<collection>``.
-    Any other format is the name of a connector, and so is a file format that is given a ``path``.
+    With a file ``format`` (Parquet by default) it is the folder ``<uri>/<database>/<collection>``, or the
+    one at ``path``. Any other format is the name of a connector.
     """
     source = options.get("format", "parquet")
     rest = {key: value for key, value in options.items() if key != "format"}
-    if source.lower() not in TYPED_FORMATS + SCHEMALESS_FORMATS or "path" in rest:
+    if source.lower() not in TYPED_FORMATS + SCHEMALESS_FORMATS:
         return ConnectorCollection(spark, source, rest)
+    if path := rest.pop("path", None):
+        return FolderCollection(spark, path, source.lower(), rest)
     if missing := [key for key in _ADDRESS if not rest.get(key)]:
         raise DocferryError(f"The options lack {', '.join(missing)}.")
     uri, database, collection = (rest.pop(key) for key in _ADDRESS)
@@ -46,6 +48,15 @@ def open_folder(spark: SparkSession, options: Mapping[str, str]) -> FolderCollec
     return collection
 
 
+def open_sibling(spark: SparkSession, options: Mapping[str, str], name: str) -> Collection:
+    """Open another collection of the database that some options name."""
+    setting = "path" if "path" in options else "collection"
+    folder, slash, own_name = options.get(setting, "").rstrip("/").rpartition("/")
+    if own_name in ("", name):
+        raise DocferryError("Rows that are set aside need a collection of their own, beside a named one.")
+    return open_collection(spark, {**options, setting: folder + slash + name})
+
+
 def configured_connection(spark: SparkSession) -> dict[str, str]:
     """The options that the session holds under ``spark.docferry.connection.``, such as ``format``."""
     settings = spark.conf.getAll.items()
@@ -70,7 +81,12 @@ class Database:
         return {"uri": f"{uri}/", "database": database, "collection": collection, **more}
 
     def collection(self, name: str, file_format: str = "parquet", **options: str) -> FolderCollection:
+        """One of its collections, which need not exist yet."""
         return FolderCollection(self.spark, f"{self.folder}/{name}", file_format, options)
 
     def read(self, name: str) -> DataFrame:
-        return self.collection(name).read()
+        """The rows of a Parquet collection that has to exist."""
+        collection = self.collection(name)
+        if not (rows := collection.read()).columns and not collection.exists():
+            raise NoSuchCollection(f"There is no collection {name} in {self.folder}.")
+        return rows

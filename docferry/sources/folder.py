@@ -46,7 +46,7 @@ class FolderCollection:
         """All documents. A collection that is missing or has no fields gives a frame without columns."""
         if not self.exists():
             return no_columns(self.spark)
-        recorded = self._recorded_shape()
+        recorded = self.recorded_shape()
         if recorded is None or (self.files.is_schemaless and not recorded.layout):
             return self.files.discover(self.path)
         shape = self._current(recorded)
@@ -67,10 +67,15 @@ class FolderCollection:
 
     def shape(self) -> Shape:
         """The columns and layout of a collection that exists, even if another tool wrote it."""
-        if recorded := self._recorded_shape():
+        if recorded := self.recorded_shape():
             return self._current(recorded)
         return Shape(self.files.discover(self.path).schema, self._found_layout())
 
+    def recorded_shape(self) -> Shape | None:
+        """The shape that the last load noted, or None if this library has not written the collection."""
+        text = self.storage.read_text(f"{self.path}/{SHAPE_FILE}")
+        return Shape.from_json(text) if text else None
+
     def write(
         self, rows: DataFrame, mode: SaveMode = SaveMode.OVERWRITE, partitioning: Partitioning = Partitioning()
     ) -> int | None:
@@ -102,7 +107,7 @@ class FolderCollection:
         """
         if self.storage.is_file(self.path):
             raise DocferryError(f"Collection {self.name} is a single file, so nothing can be added to it.")
-        recorded = self._recorded_shape()
+        recorded = self.recorded_shape()
         shape = self._holding(recorded or self._adopted_shape(partitioning.layout), rows)
         leaving = [unquote(name) for name in replacing]
         with self.staged_write() as staged:
@@ -131,10 +136,6 @@ class FolderCollection:
             shape = Shape(StructType([field for field in shape.schema if field.name in shape.layout]), shape.layout)
         return shape.widened(rows.schema, is_case_sensitive(self.spark))
 
-    def _recorded_shape(self) -> Shape | None:
-        text = self.storage.read_text(f"{self.path}/{SHAPE_FILE}")
-        return Shape.from_json(text) if text else None
-
     def _adopted_shape(self, wanted_layout: tuple[str, ...]) -> Shape:
         found = self.shape()
         return found if found.schema else Shape(found.schema, wanted_layout)

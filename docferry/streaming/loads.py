@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 
 from docferry.plans.job import run_job
 from docferry.plans.settings import load_stage
+from docferry.sources.files import literal_path
 from docferry.sources.folder import FolderCollection
+from docferry.sources.shape import Shape
 
 BatchLoad = Callable[[DataFrame, int], None]
 
@@ -27,9 +29,10 @@ def read_as_stream(inbox: FolderCollection, schema: StructType | str, files_per_
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if inbox.storage.is_file(inbox.path):
         # Spark streams folders only, or what a pattern matches in one.
-        folder, _, name = inbox.path.rpartition("/")
+        folder, _, name = literal_path(inbox.path).rpartition("/")
         return reader.load(f"{folder}/{{{name}}}")
-    return reader.load(inbox.path)
+    stream, recorded = reader.load(literal_path(inbox.path)), inbox.recorded_shape()
+    return Shape(stream.schema, recorded.layout).from_files(stream) if recorded else stream
 
 
 def append_batches(options: Mapping[str, str]) -> BatchLoad:

@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
     }
     session = build_session("docferry-tests", "local[*]", configuration)
     session.sparkContext.setLogLevel("OFF")

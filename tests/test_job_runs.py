@@ -238,3 +238,8 @@ def test_the_command_line_lists_and_runs_ready_made_jobs(command_line, awkward_d
     assert command_line("job", "flatten_contacts", awkward_dir, *where)[0] == 0
     assert_rows(database.read("result"), rows_of(database.read("customer_contacts")))
     assert command_line("job", "stringify", awkward_dir, *where)[0] == 2
+
+
+def test_a_ready_made_job_does_not_take_a_missing_input_for_an_empty_one(command_line, database):
+    status, _, complaint = command_line("job", "stringify", database.folder)
+    assert status == 2 and "no collection typed_rows" in complaint

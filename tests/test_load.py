@@ -90,6 +90,13 @@ def test_a_view_may_overwrite_its_own_source(spark, database, cache):
     assert_rows(spark.table("outgoing"), [(1,), (2,), (3,)])
 
 
+def test_a_folder_that_is_named_by_path_is_overwritten_as_safely(spark, database):
+    options = {"path": database.collection("items").path}
+    load(spark.range(3), options)
+    load(database.read("items").where("id > 0"), options)
+    assert ids(database) == [1, 2]
+
+
 def test_a_cached_view_shows_the_rows_of_an_overwrite(spark, database):
     options = database.options("items")
     load(spark.range(4), options)

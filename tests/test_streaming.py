@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from docferry import SaveMode
+from docferry import Database, Partitioning, SaveMode
 from docferry.frames import local_frame
 from docferry.streaming.loads import append_once, keep_newest, read_as_stream, start_loading
 from tests.support import assert_rows
@@ -54,7 +54,15 @@ def test_a_late_document_never_wins(spark, database, stop_after):
 
 
 def test_a_collection_of_one_file_can_be_streamed(spark, database, awkward_dir):
-    feed = type(database)(spark, awkward_dir).collection("customer_updates")
+    feed = Database(spark, awkward_dir).collection("customer_updates")
     load = append_once(database.options("landed"), "update_id")
     start_loading(read_as_stream(feed, feed.read().schema), load, f"{database.folder}/_progress").awaitTermination()
     assert database.read("landed").count() == feed.read().select("update_id").distinct().count()
+
+
+def test_the_keys_of_a_layout_are_streamed_unchanged(spark, database):
+    rows, inbox = [(1, ""), (2, None), (3, "~"), (4, "a/b")], database.collection("in box")
+    inbox.write(local_frame(spark, rows, "id int, key string"), partitioning=Partitioning(columns=("key",)))
+    load = append_once(database.options("landed"), "id")
+    start_loading(read_as_stream(inbox, "id int, key string"), load, f"{database.folder}/_progress").awaitTermination()
+    assert_rows(database.read("landed"), rows)
