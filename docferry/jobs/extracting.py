@@ -13,7 +13,7 @@ from docferry.frames import local_frame
 from docferry.functions.instants import utc_month
 from docferry.functions.variants import elements_of, field_of, text_of
 from docferry.jobs.shared import BODY_CHARS, READABLE_REPORTS_SQL, extracted, seed, source_and_target
-from docferry.operators.documents import as_variants
+from docferry.operators.documents import as_variants, texts_at
 from docferry.operators.extract import Extract
 from docferry.plans.context import RunContext
 from docferry.plans.job import run_job
@@ -73,6 +73,22 @@ def extract_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scalars_as_written(database: Database, collection: str) -> DataFrame:
+    """From reports stored as JSON lines, the fields whose types conflict, each as the text it was written as."""
+    options = database.options(collection, format="json", primitivesAsString="true")
+    if_empty = define_fields([{"name": "doc_id", "type": "string"}])
+    reports = run_job(database.spark, [Extract("extract reports", options, "report_texts", definition=if_empty)]).frame
+    paths = {
+        "doc_id": ["doc_id"],
+        "pid": ["pid"],
+        "uptime_sec": ["uptimeSec"],
+        "clean_stop": ["cleanStop"],
+        "tls": ["cmdLine", "net", "tls"],
+        "cache_gb": ["cmdLine", "storage", "cacheGb"],
+    }
+    return texts_at(reports, paths).selectExpr("bigint(doc_id) AS doc_id", "* EXCEPT (doc_id)")
+
+
 TRUE_RECORDS_OF_MARCH_SQL = """
     SELECT record_id, customer_id, date_datum, decimal_datum
     FROM typed_rows

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.frames import local_frame, union_by_name
 from docferry.functions.sums import join_sums, split_for_sum
 from docferry.functions.variants import field_of, string_of
 from docferry.jobs.shared import READABLE_REPORTS_SQL, source_and_target
 from docferry.operators.key_profile import profile_keys
-from docferry.operators.views import Derive
+from docferry.operators.views import Derive, stack_views
 from docferry.plans.job import run_job
 from docferry.plans.settings import extract_stage, load_stage
 from docferry.sources.database import Database
@@ -108,6 +111,26 @@ def _count_per_segment_and_build(reports: DataFrame, customers: DataFrame) -> Da
     )
 
 
+def records_per_collection(database: Database, names: Sequence[str], schema_uri: str) -> DataFrame:
+    """Report over several collections of records as one view, ``all_records``. A missing one counts as empty."""
+    spark, views = database.spark, {name: f"records_{name}" for name in names}
+    extracts = [extract_stage(database.options(name), views[name], name=name, schemaURI=schema_uri) for name in names]
+    *reports, combined = run_job(spark, [*extracts, stack_views(views, "collection_name", "all_records")]).stages
+    # One more row per collection, without a record, keeps the empty ones in the report.
+    listed = [(report.name, report.detail.get("usedFallback", False)) for report in reports]
+    return (
+        union_by_name([combined.frame, local_frame(spark, listed, "collection_name string, used_fallback boolean")])
+        .groupBy("collection_name")
+        .agg(
+            F.count("record_id").alias("records"),
+            F.countDistinct("customer_id").alias("customers"),
+            F.min("timestamp_datum").alias("first_at"),
+            F.max("timestamp_datum").alias("last_at"),
+            F.bool_or("used_fallback").alias("used_fallback"),
+        )
+    )
+
+
 def profile_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread and skew of the columns by which the records could be partitioned."""
     candidates = ["customer_id", "boolean_datum", "date_datum", "integer_datum", "string_datum", "record_id"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docferry.errors import StageFailure, StreamingRefused
 from docferry.frames import local_frame, union_by_name
 from docferry.jobs.shared import source_and_target
-from docferry.operators.compare import compare
+from docferry.operators.compare import verify_copy
 from docferry.operators.validation import job_faults
 from docferry.plans.context import RunContext
 from docferry.plans.job import run_job
@@ -36,7 +36,7 @@ VERIFIED_COPIES_SQL = """
 
 
 def copy_database(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Copy four collections to another database in one job, and verify each copy row by row."""
+    """Copy four collections to another database in one job, and verify every stored row of each copy."""
     source, target = source_and_target(spark, data_dir, target_dir)
     names = ("startup_docs", "customer_docs", "customer_updates", "typed_rows")
     extracts = [extract_stage(source.options(name), f"source_{name}") for name in names]
@@ -44,10 +44,10 @@ def copy_database(spark: SparkSession, data_dir: str, target_dir: str | None = N
 
     def verdict(name: str) -> DataFrame:
         copy = target.read(name)
-        return compare(spark.table(f"source_{name}"), copy, multiset=True, microseconds=True).selectExpr(
+        return verify_copy(spark.table(f"source_{name}"), copy).selectExpr(
             f"'{name}' AS collection_name",
-            "expected_records AS source_records",
-            "actual_records AS copied_records",
+            "original_records AS source_records",
+            "copied_records",
             f"{len(copy.columns)} AS column_count",
             "is_equal",
         )

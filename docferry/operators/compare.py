@@ -23,6 +23,7 @@ DIGEST = "_digest"
 ONE_SIDED = "expected_copies = 0 OR actual_copies = 0"
 ALL_COPIES = "expected_copies + actual_copies"
 
+_HALVES = ("_first", "_second")
 _COPIES = {"expected_copies": "count_if(_expected)", "actual_copies": "count_if(NOT _expected)"}
 
 
@@ -51,13 +52,9 @@ def distinct_rows(frame: DataFrame) -> DataFrame:
 
 def tally(expected: DataFrame, actual: DataFrame, by: Sequence[str] = (), microseconds: bool = False) -> DataFrame:
     """One row per distinct row: its ``by`` columns, ``DIGEST``, ``expected_copies`` and ``actual_copies``."""
-    digests, keys = RowDigests.across([expected.schema, actual.schema], microseconds), list(map(quoted, by))
-    sides = [
-        side.selectExpr(*keys, *digests.halves(side.schema)).toDF(*by, "_first", "_second")
-        for side in (expected, actual)
-    ]
-    counted = _stacked(*sides).groupBy(*keys, "_first", "_second").agg(*_named(_COPIES))
-    return counted.select(*keys, join_halves("_first", "_second").alias(DIGEST), *_COPIES)
+    keys = list(map(quoted, by))
+    counted = _stacked_digests(expected, actual, by, microseconds).groupBy(*keys, *_HALVES).agg(*_named(_COPIES))
+    return counted.select(*keys, join_halves(*_HALVES).alias(DIGEST), *_COPIES)
 
 
 def compare(expected: DataFrame, actual: DataFrame, multiset: bool = False, microseconds: bool = False) -> DataFrame:
@@ -88,6 +85,20 @@ def datasets_equal(expected: DataFrame, actual: DataFrame, multiset: bool = Fals
     return compare(expected, actual, multiset, microseconds).first().is_equal
 
 
+def verify_copy(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """One row: whether a copy ``is_equal`` in every row, repeat and microsecond, and how many records each has.
+
+    The digests of each side are added up, which ignores their order. So nothing is shuffled but one row per
+    task, and a wrong verdict is no likelier than two rows with one digest. ``compare`` tells how much differs.
+    """
+    balances = [f"sum(CAST({half} AS decimal(26, 0)) * if(_expected, 1Y, -1Y))" for half in _HALVES]
+    return _stacked_digests(original, copy, by=(), microseconds=True).selectExpr(
+        " AND ".join(f"coalesce({balance}, 0) = 0" for balance in balances) + " AS is_equal",
+        "count_if(_expected) AS original_records",
+        "count_if(NOT _expected) AS copied_records",
+    )
+
+
 def diff_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Every copy of every row that has no equal on the other side, with its ``side`` and its own values.
 
@@ -146,6 +157,13 @@ def _named(expressions: dict[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
+def _stacked_digests(expected: DataFrame, actual: DataFrame, by: Sequence[str], microseconds: bool) -> DataFrame:
+    """The ``by`` columns and the halves of the digest of each row of both sides."""
+    digests = RowDigests.across([expected.schema, actual.schema], microseconds)
+    sides = [side.selectExpr(*map(quoted, by), *digests.halves(side.schema)) for side in (expected, actual)]
+    return _stacked(*(side.toDF(*by, *_HALVES) for side in sides))
+
+
 def _stacked(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """The rows of both sides, told apart by ``_expected``. Columns of unrelated types are shown as text."""
     shared = set(expected.columns) & set(actual.columns)

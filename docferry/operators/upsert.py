@@ -12,10 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from docferry.frames import column, quoted, select_names, struct_of, union_by_name
 from docferry.operators.compare import DIGEST, one_per_digest, with_digests
 from docferry.operators.skew import KeyFilter
+from docferry.plan_facts import fits_broadcast
 from docferry.scratch import Workspace
 from docferry.sources.collection import Collection, SaveMode
 from docferry.sources.folder import FILE, FolderCollection, files_in
@@ -46,13 +48,11 @@ def set_aside_keyless(updates: DataFrame, key: str, rejects: Collection) -> int
 
 def insert_new(collection: Collection, rows: DataFrame, key: str, order_by: Sequence[str] = ()) -> int | None:
     """Append the first row, by ``order_by``, of each id that the collection lacks. Nothing is rewritten."""
-    firsts, stored = _one_per_key(rows, key, "min_by", order_by), collection.read()
-    if key in stored.columns:
-        # Where ids grow with time, this range lets the scan skip nearly all stored files by their statistics.
-        lowest, highest = rows.select(F.min(column(key)), F.max(column(key))).first()
-        near = stored.select(column(key)).where(column(key).between(lowest, highest))
-        firsts = select_names(firsts.join(near, key, "left_anti"), rows.columns)
-    return collection.write(firsts, SaveMode.APPEND)
+    work = Workspace(rows.sparkSession)
+    unseen = select_names(_unseen(rows, collection.read(), key, work), rows.columns)
+    records = collection.write(_one_per_key(unseen, key, "min_by", order_by), SaveMode.APPEND)
+    work.remove()
+    return records
 
 
 def replace_documents(
@@ -98,7 +98,7 @@ def remove_documents(collection: FolderCollection, unwanted: DataFrame, key: str
     """Take out every document whose ``key`` is among those of ``unwanted``. The key need not be unique."""
     work = Workspace(collection.spark)
     ids = work.table(_with_id(unwanted, key).select(column(key)).distinct())
-    places = _located(collection, like=ids).select(column(key), FILE)
+    places = _within_range(_located(collection, like=ids).select(column(key), FILE), ids, key)
     sizes = places.groupBy(column(key)).agg(F.expr("count(*) AS _documents"))
     counts = sizes.join(ids.withColumn("_unwanted", F.lit(True)), key, "left")
     doomed = KeyFilter(counts, key, "_documents", "_unwanted IS NOT NULL", work)
@@ -111,6 +111,27 @@ def _with_id(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(f"{quoted(key)} IS NOT NULL")
 
 
+def _unseen(rows: DataFrame, stored: DataFrame, key: str, work: Workspace) -> DataFrame:
+    """The rows whose id is not stored. If either side has few ids, the other one is not shuffled."""
+    if key not in stored.columns:
+        return rows
+    known = stored.select(column(key))
+    if fits_broadcast(known):
+        return rows.join(known, key, "left_anti")
+    # Spark can broadcast only the right side of an anti-join, so the feed's ids first pick the stored ones.
+    ids = work.table(_with_id(rows, key).groupBy(column(key)).agg(F.expr("count(*) AS _rows")))
+    met = _within_range(known, ids, key).join(ids, key, "left_semi").distinct().withColumn("_known", F.lit(True))
+    return KeyFilter(ids.join(met, key, "left"), key, "_rows", "_known IS NULL", work).inside(rows)
+
+
+def _within_range(stored: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Where ids grow with time, the range of a feed lets a large scan skip nearly all files by their statistics."""
+    if fits_broadcast(stored) or not isinstance(ids.schema[key].dataType, IntegralType | StringType):
+        return stored
+    lowest, highest = ids.select(F.min(column(key)), F.max(column(key))).first()
+    return stored.where(column(key).between(lowest, highest))
+
+
 def _rank(order_by: Sequence[str]) -> str:
     return f"struct({', '.join(map(quoted, order_by))})"
 
@@ -137,7 +158,8 @@ def _matches(collection: FolderCollection, changes: DataFrame, key: str, newer_b
     """The stored ids that the changes meet, each with its file and whether the change has ``_beaten`` it."""
     old = _located(collection, like=changes).selectExpr(quoted(key), FILE, f"{_rank(newer_by)} AS _old")
     new = changes.selectExpr(quoted(key), f"{_rank(newer_by)} AS _new")
-    return old.join(new, key).selectExpr(quoted(key), FILE, f"{'_new > _old' if newer_by else 'true'} AS _beaten")
+    beaten = "_new > _old" if newer_by else "true"
+    return _within_range(old, new, key).join(new, key).selectExpr(quoted(key), FILE, f"{beaten} AS _beaten")
 
 
 def _outcomes(changes: DataFrame, matches: DataFrame, key: str) -> DataFrame:

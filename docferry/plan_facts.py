@@ -36,6 +36,12 @@ def partition_count(frame: DataFrame) -> int:
     return execution.sparkPlan().outputPartitioning().numPartitions() or execution.toRdd().getNumPartitions()
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark would broadcast a frame in a join, going by the size of its files and the session's threshold."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of very few splits over the cores, ahead of costly per-row work.
 

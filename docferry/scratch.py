@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import itertools
 import tempfile
 import uuid
 
@@ -25,12 +24,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """The working tables of one operation, in a scratch folder of their own."""
+    """The working tables of one operation, each in a new scratch folder."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = scratch_folder(spark)
-        self._numbers = itertools.count()
+        self._tables: list[str] = []
 
     def table(self, frame: DataFrame) -> DataFrame:
         """Compute a frame once, as a table, and return a scan of that table.
@@ -38,13 +36,16 @@ class Workspace:
         The table survives the loss of executors. Spark also knows its true size, so a later join
         broadcasts it only if it is below the broadcast threshold, and shuffles it otherwise.
         """
-        path = f"{self._folder}/{next(self._numbers)}"
+        path = scratch_folder(self._spark)
         frame.write.parquet(path)
+        self._tables.append(path)
         return self._spark.read.schema(frame.schema).parquet(literal_path(path))
 
     def remove(self) -> None:
         """Delete the tables that were made here. Frames that scan them stop working."""
-        Storage(self._spark, self._folder).remove(self._folder)
+        while self._tables:
+            path = self._tables.pop()
+            Storage(self._spark, path).remove(path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -5,7 +5,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from docferry.frames import local_frame
-from docferry.operators.compare import compare, datasets_equal, diff_counts, diff_keys, diff_rows, distinct_rows
+from docferry.operators.compare import (
+    compare,
+    datasets_equal,
+    diff_counts,
+    diff_keys,
+    diff_rows,
+    distinct_rows,
+    verify_copy,
+)
 from tests.support import assert_rows, comparable, plan_of
 
 COLUMNS = "id bigint, ratio double, `the.text` string"
@@ -32,6 +40,8 @@ def test_against_counting_in_python(spark, expected, actual):
     uneven = [(*row, there[form], here[form]) for form, row in forms.items() if there[form] != here[form]]
     assert_rows(diff_counts(left, right), uneven)
     assert datasets_equal(left, right, multiset=True) == (there == here)
+    assert_rows(verify_copy(left, right), [(there == here, len(expected), len(actual))])
+    assert verify_copy(left, local_frame(spark, expected[::-1], COLUMNS)).first().is_equal
     assert_rows(distinct_rows(left), [forms[form] for form in there])
 
 
@@ -62,6 +72,7 @@ def test_what_counts_as_equal(spark, expected, actual, as_sets, exactly):
     left, right = spark.sql(f"SELECT {expected}"), spark.sql(f"SELECT {actual}")
     assert datasets_equal(left, right) == as_sets
     assert datasets_equal(left, right, multiset=True, microseconds=True) == exactly
+    assert verify_copy(left, right).first().is_equal == exactly
 
 
 def test_columns_of_unrelated_types_are_shown_as_text(spark):
@@ -83,3 +94,8 @@ def test_changed_columns_of_nested_and_repeated_rows(spark):
 def test_a_comparison_joins_nothing(spark):
     assert "Join" not in plan_of(compare(spark.range(5), spark.range(6)))
     assert "Join" not in plan_of(diff_keys(spark.range(5), spark.range(6), "id"))
+
+
+def test_verifying_a_copy_shuffles_no_rows_and_notices_values_that_changed_places(spark):
+    verdict = verify_copy(spark.range(2).selectExpr("id", "id AS n"), spark.range(2).selectExpr("id", "1 - id AS n"))
+    assert "hashpartitioning" not in plan_of(verdict) and not verdict.first().is_equal

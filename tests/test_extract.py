@@ -5,6 +5,7 @@ from pyspark import StorageLevel
 
 from docferry import RunContext, StageFailure, extract_stage, run_job
 from docferry.errors import InvalidDefinition, NoColumns, StreamingRefused, ViewTaken
+from docferry.jobs.extracting import scalars_as_written
 from tests.support import assert_rows, folder_of, plan_of
 
 DEFINITION = [
@@ -67,6 +68,13 @@ def test_options_reach_the_reader_as_text(spark, database):
     assert_rows(extract(spark, options).frame, [("2",), ("2.0",)])
 
 
+def test_scalars_stay_as_written_below_a_field_that_is_not_always_an_object(database):
+    nested = '{"doc_id": 1, "pid": 7, "cmdLine": {"storage": {"cacheGb": 2.0}}}'
+    json_collection(database, "reports", nested, '{"doc_id": 2, "pid": "007", "cmdLine": "none"}')
+    texts = scalars_as_written(database, "reports").select("doc_id", "pid", "cache_gb", "uptime_sec")
+    assert_rows(texts, [(1, "7", "2.0", None), (2, "007", None, None)])
+
+
 def test_a_sample_that_misses_everything_is_not_an_empty_collection(spark, database):
     options = {**json_collection(database, "tiny", '{"a":1}'), "samplingRatio": "0.000001"}
     assert_rows(extract(spark, options).frame, [(1,)])

@@ -1,16 +1,19 @@
-"""Busy keys take a way of their own, which must give the same rows."""
+"""Busy keys, and tables too large to broadcast, take ways of their own, which must give the same rows."""
 
 import pytest
 
 from docferry.jobs import reconciling, upserting
 from docferry.operators.skew import KeyFilter, busiest
 from docferry.scratch import Workspace
+from docferry.session import session_settings
 from tests.support import assert_matches_sql, assert_rows, plan_of
 
 
 @pytest.fixture(autouse=True)
-def few_rows_are_busy(monkeypatch):
+def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("docferry.operators.skew.BUSY_KEY_ROWS", 5)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 def test_no_more_keys_are_fetched_than_there_are_tasks(spark):
@@ -31,9 +34,12 @@ def test_busy_keys_are_settled_without_the_join(spark):
     [
         (reconciling.list_one_sided_rows, reconciling.ONE_SIDED_ROWS_SQL),
         (reconciling.repair_copy, reconciling.REPAIRS_PER_RECORD_SQL),
+        (upserting.insert_new_customers, upserting.CUSTOMERS_WITH_NEWCOMERS_SQL),
+        (upserting.merge_into_customers, upserting.MERGED_CUSTOMERS_SQL),
         (upserting.remove_orphaned_records, upserting.RECORDS_WITHOUT_ORPHANS_SQL),
+        (upserting.replace_customers, upserting.REPLACED_CUSTOMERS_SQL),
     ],
-    ids=["diff", "repair", "remove"],
+    ids=["diff", "repair", "insert", "merge", "remove", "replace"],
 )
 def test_jobs_with_busy_keys(spark, awkward_dir, job, sql):
     assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
