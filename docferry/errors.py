@@ -82,4 +82,4 @@ class NoSuchCollection(DocferryError):
 
 
 class ShapeConflict(DocferryError):
-    """New rows hold a field in a type that cannot be read together with the stored one."""
+    """New rows have a field type or a file format that cannot be read together with the stored ones."""

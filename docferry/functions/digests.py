@@ -1,6 +1,6 @@
 """Short stand-ins for rows, so that a comparison need not shuffle the rows themselves.
 
-Two rows get the same digest exactly when they would be the same JSON document with its fields sorted:
+Two rows get the same digest exactly when they would be the same JSON document with its columns sorted:
 
 * columns are matched by name, and a missing column is a null one;
 * integer width does not matter, NaN equals NaN, and 0.0 differs from -0.0;

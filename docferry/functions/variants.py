@@ -16,7 +16,10 @@ _SCALAR_KINDS = "map('ST', 'string', 'BI', 'integer', 'BO', 'boolean', 'DE', 'do
 
 
 def parse_document(text: Column) -> Column:
-    """The document in a text that is exactly one JSON object with distinct field names; otherwise null."""
+    """The document in a text that is exactly one JSON object with distinct field names; otherwise null.
+
+    Spark's parser also refuses more than 1,000 levels of nesting, and strings of over 20 million characters.
+    """
     # Spark's parser stops after the first value and ignores what follows. So the text is also put
     # in a list, ahead of its own hash: the hash comes second only if the text is one whole value.
     seal = F.xxhash64(text).cast("string")

@@ -6,7 +6,7 @@ import math
 from collections import Counter
 from posixpath import dirname
 
-from docferry.sources.folder import FILE, FolderCollection
+from docferry.sources.folder import FolderCollection
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -16,13 +16,14 @@ def compact_files(collection: FolderCollection, target_bytes: int = TARGET_FILE_
 
     No row changes. A larger file, or the only small one of its folder, is neither read nor rewritten, so
     the cost follows what was appended since the last compaction and not the size of the collection.
+    To compact JSON lines, open their collection in the format ``text``, which leaves each line as it is.
     """
     # One row per file, so never more than Spark has listed.
     small = dict(collection.file_sizes().where(f"bytes < {target_bytes // 2}").collect())
     per_folder = Counter(map(dirname, small))
     files = [name for name in small if per_folder[dirname(name)] > 1]
     if files:
-        rows = collection.read_located(files).drop(FILE)
+        rows = collection.read_to_rewrite(files)
         if not collection.shape().layout:
             rows = rows.coalesce(math.ceil(sum(map(small.get, files)) / target_bytes))
         collection.add(rows, replacing=files)

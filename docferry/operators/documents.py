@@ -153,4 +153,6 @@ def _with_fields(export: DataFrame, text_column: str, types: dict[str, str]) ->
         value = f"try_cast({_DOCUMENT} AS struct<{quoted(name)}: {column_type}>).{quoted(name)}"
         fields.append(f"if(is_variant_null({value}), NULL, {value})" if column_type == "variant" else value)
     readable = _parsed(export, text_column).where(f"{_DOCUMENT} IS NOT NULL")
-    return readable.selectExpr(*map(quoted, others), *fields).toDF(*others, *types)
+    # The names come from the documents, so a `${...}` in one must not be filled in.
+    with session_settings(export.sparkSession, {"spark.sql.variable.substitute": "false"}):
+        return readable.selectExpr(*map(quoted, others), *fields).toDF(*others, *types)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 from typing import Any
 
 import pyarrow as pa
@@ -131,7 +132,7 @@ def drift(export: DataFrame, text_column: str, period: str) -> DataFrame:
 
 
 class _PathCount:
-    """What one batch of documents holds at a path, and beneath it."""
+    """What one batch of documents holds at a path, and beneath it. Nothing recurses, so no depth is too great."""
 
     __slots__ = ("below", "documents", "kinds", "last_document")
 
@@ -140,26 +141,30 @@ class _PathCount:
         self.kinds = self.documents = 0
         self.last_document = -1
 
-    def add(self, value: Any, document_no: int) -> None:
-        if value is None:
-            return
-        if self.last_document != document_no:
-            self.last_document = document_no
-            self.documents += 1
-        kind = type(value)
-        self.kinds |= _KIND_BITS[kind]
-        if kind is dict:
-            for name, inner in value.items():
-                self.below[name].add(inner, document_no)
-        elif kind is list:
-            for inner in value:
-                self.below["[]"].add(inner, document_no)
-
-    def rows(self, path: list[bytes]) -> Iterator[dict[str, Any]]:
-        for name, inner in self.below.items():
-            inner_path = [*path, name.encode("utf-8", "replace")]
-            yield {"path": inner_path, "kinds": inner.kinds, "documents": inner.documents}
-            yield from inner.rows(inner_path)
+    def add(self, document: dict[str, Any], document_no: int) -> None:
+        containers = [(self.below, document.items())]
+        for counts, entries in containers:
+            for name, value in entries:
+                count = counts[name]
+                if value is None:
+                    continue
+                if count.last_document != document_no:
+                    count.last_document = document_no
+                    count.documents += 1
+                kind = type(value)
+                count.kinds |= _KIND_BITS[kind]
+                if kind is dict:
+                    containers.append((count.below, value.items()))
+                elif kind is list:
+                    containers.append((count.below, zip(repeat("[]"), value)))
+
+    def rows(self) -> Iterator[dict[str, Any]]:
+        queue = [([], self)]
+        for above, count in queue:
+            for name, inner in count.below.items():
+                path = [*above, name.encode("utf-8", "replace")]
+                queue.append((path, inner))
+                yield {"path": path, "kinds": inner.kinds, "documents": inner.documents}
 
 
 def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,4 +174,4 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for document_no, text in enumerate(batch.column(0).to_pylist()):
             if isinstance(document := decode_or_none(text, decoder), dict):
                 top.add(document, document_no)
-        yield pa.RecordBatch.from_pylist(list(top.rows([])), _PATH_COUNTS)
+        yield pa.RecordBatch.from_pylist(list(top.rows()), _PATH_COUNTS)

@@ -29,7 +29,7 @@ def sync_rows(collection: FolderCollection, source: DataFrame, key: str) -> Data
     wrongly_stored = faulty.members.where("actual_copies > 0").select(column(key).alias("_key"))
     files = files_in(places.join(wrongly_stored, column(key).eqNullSafe(F.col("_key")), "left_semi"))
 
-    truth, rewritten = with_digests(source, collection.read_located(files).drop(FILE))
+    truth, rewritten = with_digests(source, collection.read_to_rewrite(files))
     repaired = union_by_name([faulty.outside(rewritten), one_per_digest(faulty.inside(truth))])
     collection.add(repaired.drop(DIGEST), replacing=files)
     work.remove()

@@ -151,7 +151,7 @@ def _located(collection: FolderCollection, like: DataFrame) -> DataFrame:
 
 
 def _rows_in(collection: FolderCollection, files: Sequence[str], like: DataFrame) -> DataFrame:
-    return union_by_name([collection.read_located(files).drop(FILE), like.limit(0)])
+    return union_by_name([collection.read_to_rewrite(files), like.limit(0)])
 
 
 def _matches(collection: FolderCollection, changes: DataFrame, key: str, newer_by: Sequence[str] = ()) -> DataFrame:

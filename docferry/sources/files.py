@@ -50,6 +50,11 @@ class DataFiles:
         """Whether the columns that were written are the ones to read, so that none need be discovered."""
         return not (self.is_schemaless or self._decode_as or "mergeSchema" in self.options)
 
+    @property
+    def reads_losslessly(self) -> bool:
+        """Whether rows that are read and written again stay as they were. Inferred or chosen columns change them."""
+        return self.format in (*TYPED_FORMATS, "text") and not self._decode_as
+
     def discover(self, folder: str) -> DataFrame:
         """Scan with the columns that Spark finds in all files. Without any files there are no columns."""
         if self._decode_as:

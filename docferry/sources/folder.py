@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docferry.errors import CollectionExists, DocferryError
-from docferry.frames import local_frame, no_columns
+from docferry.errors import CollectionExists, DocferryError, ShapeConflict
+from docferry.frames import local_frame, no_columns, select_names
 from docferry.session import is_case_sensitive
 from docferry.sources.collection import SaveMode
 from docferry.sources.files import DataFiles
@@ -60,6 +60,12 @@ class FolderCollection:
         scan = self.files.scan(self.path, shape.file_schema, files and [unquote(name) for name in files])
         return shape.from_files(scan.selectExpr("*", _file_name(shape)))
 
+    def read_to_rewrite(self, files: Sequence[str]) -> DataFrame:
+        """The documents of files that ``add`` is to replace. Refused where reading them would alter them."""
+        if not self.files.reads_losslessly:
+            raise DocferryError(f"Rewriting files of {self.name} needs a typed format and no schema option.")
+        return self.read_located(files).drop(FILE)
+
     def file_sizes(self) -> DataFrame:
         """Each data ``FILE`` of a collection that exists, and its size in ``bytes``. No file is opened."""
         listing = self.files.listing(self.path).where("NOT startswith(_metadata.file_name, '_')")
@@ -74,7 +80,7 @@ class FolderCollection:
     def recorded_shape(self) -> Shape | None:
         """The shape that the last load noted, or None if this library has not written the collection."""
         text = self.storage.read_text(f"{self.path}/{SHAPE_FILE}")
-        return Shape.from_json(text) if text else None
+        return Shape.from_json(text, self.files.format) if text else None
 
     def write(
         self, rows: DataFrame, mode: SaveMode = SaveMode.OVERWRITE, partitioning: Partitioning = Partitioning()
@@ -108,12 +114,17 @@ class FolderCollection:
         if self.storage.is_file(self.path):
             raise DocferryError(f"Collection {self.name} is a single file, so nothing can be added to it.")
         recorded = self.recorded_shape()
-        shape = self._holding(recorded or self._adopted_shape(partitioning.layout), rows)
+        stored = recorded or self._adopted_shape(partitioning.layout)
+        if self.files.format == "csv" and stored.schema:
+            if set(rows.columns) != set(stored.schema.names):
+                raise ShapeConflict("CSV files are read by position, so added rows need exactly the stored columns.")
+            rows = select_names(rows, stored.schema.names)
+        shape = self._holding(stored, rows)
         leaving = [unquote(name) for name in replacing]
         with self.staged_write() as staged:
             records = self.files.write(shape.to_files(rows), staged.folder, shape.layout, partitioning)
             if shape != recorded:
-                self.storage.write_text(f"{staged.folder}/{SHAPE_FILE}", shape.to_json())
+                self.storage.write_text(f"{staged.folder}/{SHAPE_FILE}", shape.to_json(self.files.format))
                 leaving += [SHAPE_FILE] if recorded else []
             if shape != recorded or records != 0 or leaving:
                 staged.add(len(shape.layout), leaving)
@@ -126,7 +137,7 @@ class FolderCollection:
 
     def install(self, staged: StagedWrite, folder: str, shape: Shape, replace: bool) -> None:
         """Make a finished folder of a staged write the whole collection."""
-        self.storage.write_text(f"{folder}/{SHAPE_FILE}", shape.to_json())
+        self.storage.write_text(f"{folder}/{SHAPE_FILE}", shape.to_json(self.files.format))
         staged.install(folder, replace)
         self.spark.catalog.refreshByPath(self.path)
 

@@ -18,6 +18,9 @@ from docferry.frames import column, differ_only_by_case, select_names
 
 SHAPE_FILE = "_shape.json"
 
+# Any lines can be read and written as plain text.
+_INTERCHANGEABLE_FORMATS = ({"json", "text"}, {"csv", "text"})
+
 # Types that Spark's readers widen by themselves, each family from narrow to wide.
 _WIDENING = (
     (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()),
@@ -36,19 +39,27 @@ class Shape:
     layout: tuple[str, ...] = ()
 
     @classmethod
-    def from_json(cls, text: str) -> Shape:
+    def from_json(cls, text: str, file_format: str) -> Shape:
+        """The shape in the text of a shape file, for a reader or writer of the given format."""
         stored = json.loads(text)
+        formats = {stored["format"], file_format}
+        if len(formats) > 1 and formats not in _INTERCHANGEABLE_FORMATS:
+            raise ShapeConflict(f"The collection is stored as {stored['format']}, and not as {file_format}.")
         return cls(T.StructType.fromJson(stored["schema"]), tuple(stored["layout"]))
 
-    def to_json(self) -> str:
-        return json.dumps({"schema": self.schema.jsonValue(), "layout": self.layout})
+    def to_json(self, file_format: str) -> str:
+        """The text of the shape file."""
+        return json.dumps({"format": file_format, "schema": self.schema.jsonValue(), "layout": self.layout})
 
     def widened(self, incoming: T.StructType, case_sensitive: bool) -> Shape:
         """The shape that also holds rows of the incoming schema, if the session could still read that."""
         schema = _merge(self.schema, incoming, "")
-        if not case_sensitive and differ_only_by_case(schema.names):
+        if case_sensitive:
+            return Shape(schema, self.layout)
+        if differ_only_by_case(schema.names):
             raise ShapeConflict("Some columns differ only by case, which needs spark.sql.caseSensitive.")
-        return Shape(schema, self.layout)
+        spelling = {name.lower(): name for name in schema.names}
+        return Shape(schema, tuple(spelling.get(name.lower(), name) for name in self.layout))
 
     @property
     def file_schema(self) -> T.StructType:

@@ -46,6 +46,12 @@ def test_a_filter_on_a_text_layout_column_prunes_folders(spark, database):
     assert "= 2" in filters
 
 
+def test_a_layout_column_may_be_named_in_another_case(spark, database):
+    items = database.collection("items")
+    items.write(spark.sql("SELECT '' AS Key, 1 AS n"), partitioning=BY_KEY)
+    assert_rows(items.read(), [{"Key": "", "n": 1}])
+
+
 def test_an_empty_layout_keeps_its_columns(spark, database):
     items = database.collection("items")
     assert items.write(spark.range(0).selectExpr("id AS key", "id"), partitioning=BY_KEY) == 0
@@ -87,6 +93,25 @@ def test_an_append_that_would_make_the_collection_unreadable_is_refused(spark, d
     assert_rows(items.read(), [(1,)])
 
 
+def test_an_append_in_another_format_is_refused_and_an_overwrite_is_not(spark, database):
+    database.collection("items").write(spark.range(1))
+    as_json = database.collection("items", "json")
+    with pytest.raises(ShapeConflict, match="stored as parquet"):
+        as_json.write(spark.range(1, 2), SaveMode.APPEND)
+    assert_rows(database.read("items"), [(0,)])
+    as_json.write(spark.range(1, 2))
+    assert_rows(as_json.read(), [(1,)])
+
+
+def test_appended_csv_columns_keep_their_places(spark, database):
+    items = database.collection("items", "csv", header="true")
+    for query in ("SELECT 'a1' AS a, 'b1' AS b", "SELECT 'b2' AS b, 'a2' AS a"):
+        items.write(spark.sql(query), SaveMode.APPEND)
+    with pytest.raises(ShapeConflict):
+        items.write(spark.sql("SELECT 'b3' AS b"), SaveMode.APPEND)
+    assert_rows(items.read(), [{"a": "a1", "b": "b1"}, {"a": "a2", "b": "b2"}])
+
+
 def test_json_documents_may_conflict(spark, database):
     items = database.collection("items", "json")
     for query in ("SELECT 1 AS n", "SELECT 'one' AS n, true AS more"):
@@ -258,3 +283,14 @@ def test_compaction_works_folder_by_folder(spark, database):
     assert compact_files(items) == 6 and len(data_files(items)) == 4
     assert [name.split("/")[0] for name in first & data_files(items)] == ["key=alone"]
     assert_rows(items.read(), before)
+
+
+def test_json_lines_are_compacted_as_text_so_that_no_value_changes_its_kind(spark, database):
+    for query in ("SELECT 5 AS pid", "SELECT 'x' AS pid"):
+        database.collection("items", "json").write(spark.sql(query), SaveMode.APPEND)
+    with pytest.raises(DocferryError, match="needs a typed format"):
+        compact_files(database.collection("items", "json"))
+    lines = database.collection("items", "text")
+    assert compact_files(lines) == 2
+    assert_rows(lines.read(), [('{"pid":5}',), ('{"pid":"x"}',)])
+    assert database.collection("items", "json").read().columns == ["pid"]
