@@ -6,12 +6,13 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.frames import column, is_among, quoted, struct_of, union_by_name
 from docferry.operators.skew import BUSY_KEY_ROWS, busiest
+from docferry.plan_facts import use_all_cores
 from docferry.scratch import materialize
 from docferry.session import shuffle_partitions
 
@@ -45,26 +46,29 @@ def embed_children(
 ) -> DataFrame:
     """Give each parent the list of its children, sorted by ``fields``; an empty list if it has none.
 
-    ``parent_key`` must be unique. Children without a parent are dropped before any list is built.
-
-    A list is one value, which one task must hold. So a parent with more than ``max_children`` becomes several
-    documents, each with the children from one input split, and none is lost. For documents of an even size
-    in one overall order, use ``embed_in_buckets``.
+    Children without a parent are left out. A list is one value, which one task must hold. So a parent with more
+    than ``max_children`` becomes several documents, each with the children from one input split, and none is
+    lost. For documents of an even size in one overall order, use ``embed_in_buckets``.
     """
-    heads = parents.select(column(parent_key).alias("parent"), struct_of(parents.columns).alias("head"))
-    members = children.select(column(child_key).alias("parent"), struct_of(fields).alias("child"))
-    groups = []
-    if members.count() > max_children:
-        # At most one key per `max_children` rows. As a table of known size, it is broadcast while it is small.
-        crowded = materialize(members.groupBy("parent").count().where(f"count > {max_children}").select("parent"))
-        crowded_heads = materialize(heads.join(crowded, "parent", "left_semi"))
-        in_splits = members.withColumn("split", F.spark_partition_id())
-        groups.append(in_splits.join(crowded_heads, "parent").groupBy("parent", "split"))
-        heads, members = (rows.join(crowded, "parent", "left_anti") for rows in (heads, members))
-    groups.append(heads.join(members, "parent", "left").groupBy("parent"))
-
-    document = [F.first("head").alias("head"), F.sort_array(F.collect_list("child")).alias("children")]
-    return union_by_name(group.agg(*document) for group in groups).selectExpr("head.*", f"children AS {quoted(into)}")
+
+    def documents(heads: DataFrame, groups: GroupedData, join_type: str) -> DataFrame:
+        lists = groups.agg(F.sort_array(F.collect_list("_child")).alias("_children"))
+        joined = heads.join(lists, column(parent_key) == F.col("_parent"), join_type)
+        return joined.selectExpr(*map(quoted, parents.columns), f"coalesce(_children, array()) AS {quoted(into)}")
+
+    all_members = children.select(column(child_key).alias("_parent"), struct_of(fields).alias("_child"))
+    members = all_members.where("_parent IS NOT NULL")
+    if all_members.count() <= max_children:
+        return documents(parents, use_all_cores(members, "_parent").groupBy("_parent"), "left")
+
+    # At most one key per `max_children` rows. As tables of known size, these are broadcast while they are small.
+    crowded = materialize(members.groupBy("_parent").count().where(f"count > {max_children}").select("_parent"))
+    is_crowded = column(parent_key) == F.col("_parent")
+    crowded_parents = materialize(parents.join(crowded, is_crowded, "left_semi"))
+    other_parents = parents.join(crowded, is_crowded, "left_anti")
+    in_splits = members.withColumn("_split", F.spark_partition_id()).join(crowded, "_parent", "left_semi")
+    whole = documents(other_parents, members.join(crowded, "_parent", "left_anti").groupBy("_parent"), "left")
+    return whole.union(documents(crowded_parents, in_splits.groupBy("_parent", "_split"), "inner"))
 
 
 def embed_in_buckets(

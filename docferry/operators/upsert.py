@@ -99,18 +99,23 @@ def remove_documents(collection: FolderCollection, unwanted: DataFrame, key: str
     work = Workspace(collection.spark)
     ids = work.table(_with_id(unwanted, key).select(column(key)).distinct())
     places = _within_range(_located(collection, like=ids).select(column(key), FILE), ids, key)
-    sizes = places.groupBy(column(key)).agg(F.expr("count(*) AS _documents"))
-    counts = sizes.join(ids.withColumn("_unwanted", F.lit(True)), key, "left")
-    doomed = KeyFilter(counts, key, "_documents", "_unwanted IS NOT NULL", work)
-    files = files_in(doomed.inside(places))
-    records = collection.add(doomed.outside(_rows_in(collection, files, like=ids)), replacing=files)
-    return Upserted(_outcomes(ids, doomed.members, key), records, len(files), work)
+    # However many documents share an id, it meets the join once per file.
+    matches = work.table(places.distinct().join(ids, key, "left_semi"))
+    files = files_in(matches)
+    stored = _rows_in(collection, files, like=ids)
+    counts = _rows_per_id(stored, key).join(ids.withColumn("_unwanted", F.lit(True)), key, "left")
+    staying = KeyFilter(counts, key, "_rows", "_unwanted IS NOT NULL", work).outside(stored)
+    return Upserted(_outcomes(ids, matches, key), collection.add(staying, replacing=files), len(files), work)
 
 
 def _with_id(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(f"{quoted(key)} IS NOT NULL")
 
 
+def _rows_per_id(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(column(key)).agg(F.expr("count(*) AS _rows"))
+
+
 def _unseen(rows: DataFrame, stored: DataFrame, key: str, work: Workspace) -> DataFrame:
     """The rows whose id is not stored. If either side has few ids, the other one is not shuffled."""
     if key not in stored.columns:
@@ -119,7 +124,7 @@ def _unseen(rows: DataFrame, stored: DataFrame, key: str, work: Workspace) -> Da
     if fits_broadcast(known):
         return rows.join(known, key, "left_anti")
     # Spark can broadcast only the right side of an anti-join, so the feed's ids first pick the stored ones.
-    ids = work.table(_with_id(rows, key).groupBy(column(key)).agg(F.expr("count(*) AS _rows")))
+    ids = work.table(_rows_per_id(_with_id(rows, key), key))
     met = _within_range(known, ids, key).join(ids, key, "left_semi").distinct().withColumn("_known", F.lit(True))
     return KeyFilter(ids.join(met, key, "left"), key, "_rows", "_known IS NULL", work).inside(rows)
 

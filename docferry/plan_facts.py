@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 
+from docferry.session import ADVISORY_BYTES
+
 
 def input_file_count(frame: DataFrame) -> int:
     """The number of files behind a frame. ``len(frame.inputFiles())`` would fetch their names one by one."""
@@ -39,16 +41,24 @@ def partition_count(frame: DataFrame) -> int:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark would broadcast a frame in a join, going by the size of its files and the session's threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _estimated_bytes(frame) <= threshold
+
+
+def bytes_per_task(frame: DataFrame, at_least: int) -> int:
+    """The session's advisory size of a shuffle partition, or less if the frame would then leave cores idle."""
+    spark = frame.sparkSession
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    share = _estimated_bytes(frame) // spark.sparkContext.defaultParallelism
+    return min(as_bytes(spark.conf.get(ADVISORY_BYTES)), max(share, at_least))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of very few splits over the cores, ahead of costly per-row work.
+def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan of very few splits over the cores, evenly or by ``keys``, ahead of costly per-row work.
 
     A large input has splits enough, and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * partition_count(scan) < cores else scan
+    return scan.repartition(cores, *keys) if 2 * partition_count(scan) < cores else scan
 
 
 def observed(observation: Observation, patience_seconds: float) -> dict[str, Any]:
@@ -60,3 +70,8 @@ def observed(observation: Observation, patience_seconds: float) -> dict[str, Any
             return {}
         time.sleep(0.005)
     return observation.get if observation._jo.getRow().length() else {}
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    """From the size of the frame's files. The estimate is huge where Spark cannot tell."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

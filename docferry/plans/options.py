@@ -52,7 +52,7 @@ class OnMatch(enum.Enum):
 class ById:
     """The options that make an append match documents by id, so that it can safely be repeated.
 
-    * ``idField``: the column of the id. Without it, none of the others is the stage's own.
+    * ``idField``: the column of the id. Rows in which it is null are not loaded.
     * ``onMatch``: ``replace`` the stored document whole, which is the default; ``replaceOlder``, to do so
       only if it comes earlier by ``orderBy``; ``merge`` the non-null fields into it; ``keep`` it; or
       ``remove`` it. All but the last insert the documents whose id is new.

@@ -111,11 +111,8 @@ def deployment_faults(index: int, stage: Any) -> list[Fault]:
     """The faults of a stage that matter only once it is to run somewhere."""
     settings = given(stage)
     faults = list(_kind_faults(index, settings, _DEPLOYMENT_KINDS))
-    options = given(settings.get("options"))
-    if settings.get("type") == "Load" and "idField" in options:
-        faults += _kind_faults(index, {**options, "saveMode": None, **settings}, _BY_ID_KINDS)
-        if options.get("onMatch") == OnMatch.REPLACE_OLDER.value and not options.get("orderBy"):
-            faults.append(Fault(index, name_of(settings), "orderBy", "missing", "it tells which document is older"))
+    if settings.get("type") == "Load":
+        faults += _by_id_faults(index, settings)
     return faults
 
 
@@ -125,6 +122,7 @@ def given(stage: Any) -> dict[str, Any]:
 
 
 def name_of(settings: Mapping[str, Any]) -> str:
+    """What to call a stage in a fault."""
     return name if isinstance(name := settings.get("name"), str) else UNNAMED
 
 
@@ -133,6 +131,16 @@ def as_texts(entries: Mapping[str, Any]) -> dict[str, str]:
     return {key: value if isinstance(value, str) else json.dumps(value) for key, value in given(entries).items()}
 
 
+def _by_id_faults(index: int, settings: Mapping[str, Any]) -> Iterator[Fault]:
+    options = given(settings.get("options"))
+    if "idField" in options:
+        yield from _kind_faults(index, {**options, "saveMode": None, **settings}, _BY_ID_KINDS)
+    elif "onMatch" in options:
+        yield Fault(index, name_of(settings), "idField", "missing", "without it no document is matched")
+    if options.get("onMatch") == OnMatch.REPLACE_OLDER.value and not options.get("orderBy"):
+        yield Fault(index, name_of(settings), "orderBy", "missing", "it tells which document is older")
+
+
 def _kind_faults(index: int, settings: Mapping[str, Any], kinds: Kinds) -> Iterator[Fault]:
     for key, (expected, accepts) in kinds.items():
         if key in settings and not accepts(settings[key]):

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+ADVISORY_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 CASE_SENSITIVE = "spark.sql.caseSensitive"
 
 _DEFAULTS = {

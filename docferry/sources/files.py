@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docferry.frames import no_columns
-from docferry.session import CASE_SENSITIVE, session_settings
+from docferry.plan_facts import bytes_per_task
+from docferry.session import ADVISORY_BYTES, CASE_SENSITIVE, session_settings
 from docferry.sources.collection import RowCounter
 from docferry.sources.partitioning import Partitioning
 
@@ -23,6 +24,9 @@ _ANY_WRITE = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Writing a layout costs per folder as well as per byte, so even a small one is shared out among tasks.
 _SHUFFLED_LAYOUT = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
+# The rows of one layout key are never split into smaller shares than this merely to keep cores busy.
+_SMALLEST_SPLIT_BYTES = 8 * 2**20
+
 # A task that meets no more folders than this keeps a file open in each, and need not sort its rows.
 _UNSHUFFLED_LAYOUT = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
@@ -85,8 +89,10 @@ class DataFiles:
     def write(self, rows: DataFrame, folder: str, layout: tuple[str, ...], spread: Partitioning) -> int | None:
         """Fill a folder that does not exist yet, and return the number of rows written."""
         settings = dict(_ANY_WRITE)
-        if layout:
-            settings |= _SHUFFLED_LAYOUT if spread.shuffle else _UNSHUFFLED_LAYOUT
+        if layout and spread.shuffle:
+            settings |= {**_SHUFFLED_LAYOUT, ADVISORY_BYTES: str(bytes_per_task(rows, at_least=_SMALLEST_SPLIT_BYTES))}
+        elif layout:
+            settings |= _UNSHUFFLED_LAYOUT
         counter = RowCounter(spread.for_write(rows, layout))
         writer = counter.rows.write.format(self.format).options(**self.options)
         with session_settings(rows.sparkSession, settings):

@@ -61,6 +61,7 @@ def test_all_faults_are_reported_together_and_nothing_runs(spark, database, copy
     [
         ({"onMatch": "Replace"}, {}, ("onMatch", "invalid")),
         ({"onMatch": "replaceOlder"}, {}, ("orderBy", "missing")),
+        ({"onMatch": "merge", "idField": None}, {}, ("idField", "missing")),
         ({"orderBy": ["version"]}, {}, ("orderBy", "invalid")),
         ({}, {"saveMode": None}, ("saveMode", "invalid")),
         ({}, {"numPartitions": 2}, ("numPartitions", "invalid")),
