@@ -12,6 +12,7 @@ from docferry.functions.sums import join_sums, split_for_sum
 from docferry.functions.variants import field_of, string_of
 from docferry.jobs.shared import READABLE_REPORTS_SQL, source_and_target
 from docferry.operators.key_profile import profile_keys
+from docferry.operators.skew import busy_keys, look_up
 from docferry.operators.views import Derive, stack_views
 from docferry.plans.job import run_job
 from docferry.plans.settings import extract_stage, load_stage
@@ -84,26 +85,29 @@ def join_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = [
         extract_stage(reports, "reports"),
         extract_stage(source.options("customer_docs"), "customers"),
-        Derive("builds_per_segment", _count_per_segment_and_build, ("reports", "customers")),
+        extract_stage(source.options("startup_docs"), "report_export"),
+        Derive("builds_per_segment", _count_per_segment_and_build, ("reports", "customers", "report_export")),
     ]
     return run_job(spark, stages).frame
 
 
-def _count_per_segment_and_build(reports: DataFrame, customers: DataFrame) -> DataFrame:
-    # A server reports many times. Counting per server first spreads a busy customer over all tasks and
-    # shrinks the join's input; if one customer owns most servers too, Spark's skew join splits the rest.
-    per_server = reports.groupBy(
+def _count_per_segment_and_build(reports: DataFrame, customers: DataFrame, export: DataFrame) -> DataFrame:
+    # The raw export tells the busy customers without any document being parsed.
+    busy = busy_keys(export, "customer_id")
+    builds = reports.select(
+        "doc_id",
         "customer_id",
+        "stored_at",
         string_of(field_of(F.col("buildinfo"), "version")).alias("build_version"),
         string_of(F.col("hostname")).alias("host"),
-    ).agg(F.count("*").alias("documents"), F.max("stored_at").alias("stored_at"))
-    link = "CASE WHEN customer_id IS NULL THEN 'none' WHEN owner_id IS NULL THEN 'dangling' ELSE 'matched' END AS link"
-    owners = customers.selectExpr("customer_id AS owner_id", "segment")
+    )
+    owners = customers.selectExpr("customer_id", "segment", "true AS is_known")
+    link = "CASE WHEN is_known THEN 'matched' WHEN customer_id IS NULL THEN 'none' ELSE 'dangling' END AS link"
     return (
-        per_server.join(owners, F.expr("customer_id = owner_id"), "left")
+        look_up(builds, owners, "customer_id", busy, spread_by=F.col("doc_id"))
         .groupBy(F.expr(link), "segment", "build_version")
         .agg(
-            F.sum("documents").alias("documents"),
+            F.count("*").alias("documents"),
             F.countDistinct("customer_id").alias("customers"),
             F.countDistinct("host").alias("hosts"),
             F.max("stored_at").alias("last_stored_at"),

@@ -6,9 +6,10 @@ a row with very many copies, which compress to almost nothing. Here the busy key
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from docferry.frames import column, is_among, union_by_name
@@ -28,6 +29,26 @@ def busiest(counts: DataFrame, size: str, more_than: int) -> list[Row]:
     return counts.where(f"{size} > {more_than}").orderBy(F.desc(size)).take(tasks)
 
 
+def busy_keys(rows: DataFrame, key: str) -> list[Any]:
+    """The busy values of a column, from a scan of that column alone. Null may be one of them."""
+    counts = rows.groupBy(column(key)).agg(F.expr("count(*) AS _size"))
+    return [row[key] for row in busiest(counts, "_size", BUSY_KEY_ROWS)]
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, busy: Sequence[Any], spread_by: Column) -> DataFrame:
+    """Left-join rows to a table in which ``key`` is unique.
+
+    The rows of each ``busy`` key are spread over all tasks by the hash of ``spread_by``, such as their own id,
+    and the table's one row for that key is sent to each share.
+    """
+    if not busy:
+        return rows.join(table, key, "left")
+    shares = F.when(is_among(column(key), busy), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), shares))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
 class KeyFilter:
     """A set of keys, for picking or leaving out the rows that have them.
 

@@ -1,9 +1,10 @@
 """Busy keys, and tables too large to broadcast, take ways of their own, which must give the same rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from docferry.jobs import reconciling, upserting
-from docferry.operators.skew import KeyFilter, busiest
+from docferry.jobs import reconciling, reporting, upserting
+from docferry.operators.skew import KeyFilter, busiest, busy_keys, look_up
 from docferry.scratch import Workspace
 from docferry.session import session_settings
 from tests.support import assert_matches_sql, assert_rows, plan_of
@@ -29,6 +30,23 @@ def test_busy_keys_are_settled_without_the_join(spark):
     assert "Union" in plan_of(odd.inside(rows)) and "Union" in plan_of(odd.outside(rows))
 
 
+def test_a_lookup_spreads_busy_keys_and_matches_each_row_once(spark):
+    keys = [1] * 30 + [None] * 30 + [9] * 30 + [2, 8]
+    rows = spark.createDataFrame(list(enumerate(keys)), "n int, id bigint")
+    table, busy = spark.range(3).selectExpr("id", "-id AS found"), busy_keys(rows, "id")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = look_up(rows, table, "id", busy, spread_by=F.col("n"))
+        assert_rows(joined, [(key, n, -key if key in (1, 2) else None) for n, key in enumerate(keys)])
+        places = set(joined.selectExpr("id", "spark_partition_id()").collect())
+    assert set(busy) == {1, None, 9} and all(sum(key == place.id for place in places) > 2 for key in busy)
+
+
+def test_reports_of_busy_customers_are_counted_once(spark, sample_dir):
+    report = reporting.join_collections(spark, sample_dir)
+    assert "_salt" in plan_of(report)
+    assert_matches_sql(report, reporting.REPORTS_PER_SEGMENT_AND_BUILD_SQL, sample_dir)
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
