@@ -24,12 +24,18 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """The working tables of one operation, each in a new scratch folder."""
+    """The working tables of one operation, each in a new scratch folder. Leaving a ``with`` block removes them."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._tables: list[str] = []
 
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def table(self, frame: DataFrame) -> DataFrame:
         """Compute a frame once, as a table, and return a scan of that table.
 
