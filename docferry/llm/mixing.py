@@ -25,6 +25,9 @@ Weights = Mapping[Source, float]
 # Draws are first added up in 2**12 ranges, so that only the documents of one range per pattern need sorting.
 _RANGE_OF_DRAW = "shiftright(draw, 52)"
 
+# Where a long document would overshoot a pattern's share, so many of the next draws are tried in its place.
+_FILLERS_TRIED = 256
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -117,17 +120,29 @@ def _pattern_sizes(measured: DataFrame, max_patterns: int) -> dict[Pattern, int]
 def _draw_rules(measured: DataFrame, passes: DataFrame) -> DataFrame:
     """For each pattern, which documents make up the ``remainder`` of words that is left after its whole passes.
 
-    They are those with a draw below ``cutoff``, where the next would be too much, and the one with the draw
-    ``filler``, which comes closest to closing the gap.
+    They are those with a draw below ``cutoff``, where the next would be too much, and the ``fillers``: those of the
+    following draws that still fit.
     """
     ranged = measured.withColumn("range", F.expr(_RANGE_OF_DRAW))
     last_ranges = _first_too_many(ranged.join(F.broadcast(passes.where("remainder > 0")), "pattern"), "range")
     cutoffs = _first_too_many(ranged.join(F.broadcast(last_ranges), ["pattern", "range"]), "draw")
-    left_over = measured.join(F.broadcast(cutoffs.withColumnRenamed("draw", "cutoff")), "pattern").where("draw >= cutoff")
+    cutoffs = F.broadcast(cutoffs.withColumnRenamed("draw", "cutoff"))
+
+    left_over = measured.join(cutoffs, "pattern").where("draw = cutoff OR draw > cutoff AND size <= remainder")
     lots = left_over.groupBy("pattern", "cutoff", "remainder", "draw").agg(F.sum("size").alias("size"))
-    closest = "min(CASE WHEN size > 0 AND size < 2 * remainder THEN struct(abs(size - remainder), draw) END).draw"
-    fillers = lots.groupBy("pattern", "cutoff").agg(F.expr(closest).alias("filler"))
-    return materialize(passes.join(fillers, "pattern", "left"))
+    turn = F.row_number().over(Window.partitionBy("pattern").orderBy("draw"))
+    next_lots = lots.withColumn("turn", turn).where(f"turn <= {_FILLERS_TRIED}")
+    first_fit = """aggregate(
+        sort_array(collect_list(struct(draw, size))),
+        struct(remainder AS room, CAST(array() AS array<bigint>) AS draws),
+        (so_far, lot) -> if(
+            lot.size > so_far.room,
+            so_far,
+            struct(so_far.room - lot.size AS room, array_append(so_far.draws, lot.draw) AS draws)
+        )
+    ).draws AS fillers"""
+    filled = next_lots.groupBy("pattern", "cutoff", "remainder").agg(F.expr(first_fit))
+    return materialize(passes.join(filled.drop("remainder"), "pattern", "left"))
 
 
 def _first_too_many(rows: DataFrame, order: str) -> DataFrame:
@@ -139,5 +154,5 @@ def _first_too_many(rows: DataFrame, order: str) -> DataFrame:
 
 
 def _with_copies(lots: DataFrame, rules: DataFrame) -> DataFrame:
-    copies = F.expr("epochs + CASE WHEN draw < cutoff OR draw = filler THEN 1 ELSE 0 END")
+    copies = F.expr("epochs + CASE WHEN draw < cutoff OR array_contains(fillers, draw) THEN 1 ELSE 0 END")
     return lots.join(F.broadcast(rules), "pattern").withColumn("copies", copies)
