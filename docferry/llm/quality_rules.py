@@ -1,8 +1,11 @@
 """Keeping the documents that read like a trusted sample.
 
-Two multinomials over hashed words and word pairs are counted, one from trusted texts and one from the raw corpus.
-A document's score is the log of its likelihood under the first over that under the second, per n-gram. Prose scores
-near zero or above. Text made of what the raw corpus has and the trusted one lacks scores far below.
+Two multinomials over hashed n-grams are counted, one from trusted texts and one from the raw corpus. A document's
+score is the log of its likelihood under the first over that under the second, per n-gram. Prose scores near zero
+or above. Text made of what the raw corpus has and the trusted one lacks scores far below.
+
+The n-grams are the words, the pairs of words, and the last two bytes of each word. Those endings still tell when
+a word is too rare to have been counted before.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docferry.llm.signals import COUNT_COLUMNS, surface_counts
 from docferry.llm.tasks import Columns, fields_of, map_batches, text_chunks, text_function
-from docferry.llm.words import Words
+from docferry.llm.words import Words, scramble
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.15
+    min_log_ratio: float = -0.5
     buckets: int = 2**18
     pseudo_count: float = 4.0
 
@@ -65,7 +68,7 @@ def log_ratios(trusted_counts: np.ndarray, raw_counts: np.ndarray, pseudo_count:
 
 
 def count_ngrams(texts: DataFrame, buckets: int) -> np.ndarray:
-    """The number of words and word pairs in each bucket. Each task sends one sum per bucket, however much it reads."""
+    """The number of n-grams in each bucket. Each task sends one sum per bucket, however much it reads."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(buckets, np.int64)
@@ -81,10 +84,12 @@ def count_ngrams(texts: DataFrame, buckets: int) -> np.ndarray:
 
 
 def _bucketed(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the bucket of every word and word pair."""
+    """The text and the bucket of every n-gram."""
     firsts, pairs = words.ngrams(2)
-    hashes = np.concatenate([words.hashes, pairs])
-    return np.concatenate([np.arange(len(words.hashes)), firsts]), (hashes % np.uint64(buckets)).view(np.int64)
+    endings = np.ndarray(len(words.raw) - 1, "<u2", words.raw, strides=1)[words.ends - 2]
+    hashes = np.concatenate([words.hashes, pairs, scramble(endings)])
+    owners = np.concatenate([words.owners, words.owners[firsts], words.owners])
+    return owners, (hashes % np.uint64(buckets)).view(np.int64)
 
 
 def _verdict(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Column:
@@ -93,8 +98,8 @@ def _verdict(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Column
     def judge(texts: pa.Array) -> Columns:
         words = Words(texts)
         counts = surface_counts(words)
-        firsts, buckets = _bucketed(words, rules.buckets)
-        scores = words.per_text(firsts, weights[buckets]) / np.maximum(2 * words.counts - 1, 1)
+        owners, buckets = _bucketed(words, rules.buckets)
+        scores = np.bincount(owners, weights[buckets], len(texts)) / np.maximum(3 * words.counts - 1, 1)
         repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * words.counts
         failed = (words.counts < rules.min_words) | repetitive
         return {**counts, "base_failed": failed, "kept": ~failed & (scores >= rules.min_log_ratio), "log_ratio": scores}
