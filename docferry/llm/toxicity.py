@@ -1,13 +1,14 @@
 """Toxicity as the contest of two Kneser-Ney bigram models, one of toxic texts and one of ordinary texts.
 
-Most words are equally likely in both, and estimating them twice would only add noise. So only words whose use
-differs significantly get a symbol of their own. All others share one symbol, inside which their probabilities are
-common to both models and cancel out. Where a class has seen little of an expression, it backs off to its own
-continuation counts, and from there to those of both classes together.
+Most words are equally likely in both, and estimating them twice would only add noise. So a word gets a symbol of its
+own only if its use differs significantly, and otherwise that of its stem, if the stem's does. All others share one
+symbol, inside which their probabilities are common to both models and cancel out. Where a class has seen little of
+an expression, it backs off to its own continuation counts, and from there to those of both classes together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ from docferry.scratch import Workspace
 _CLASSES = ("ordinary", "toxic")
 
 # Counting adds up equal keys chunk by chunk, so larger chunks than usual hand fewer rows to Spark.
-_COUNTING_BYTES = 2**22
+_COUNTING_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -35,15 +36,15 @@ class Smoothing:
 
     Attributes:
         discount: What Kneser-Ney takes off every count and gives to the next lower order.
-        min_evidence: The G statistic that a word's document counts must reach for it to get its own symbol.
-        max_words: If more words reach it, those with the most evidence do.
+        stem_bytes: The length of the beginning of a word that counts as its stem.
+        max_words: If more words and stems differ between the classes, those with the most evidence get a symbol.
         max_bigrams: If there are more bigrams, the rarest are left to the backoff, which also gets their probability.
         typical_words: The log-likelihood ratio per word is weighed against the prior odds as if every text had so
             many words.
     """
 
     discount: float = 0.75
-    min_evidence: float = 15.0
+    stem_bytes: int = 6
     max_words: int = 100_000
     max_bigrams: int = 1_000_000
     typical_words: int = 100
@@ -54,8 +55,8 @@ class ToxicityModel:
     """Both models. Arrays of two rows have the ordinary class first.
 
     Attributes:
-        vocabulary: The sorted hashes of the words with their own symbol. The symbol after them stands for all other
-            words, and for the start of a text.
+        vocabulary: The sorted hashes of the words and stems with a symbol. The symbol after them stands for all
+            other words, and for the start of a text.
         bigrams: The sorted codes of the bigrams that were seen.
         direct: Their discounted probabilities, followed by zeros for any other bigram.
         backoff: For each symbol, the probability that is left to ``lower`` after it.
@@ -68,7 +69,7 @@ class ToxicityModel:
     backoff: np.ndarray
     lower: np.ndarray
     prior_log_odds: float
-    typical_words: int
+    smoothing: Smoothing
 
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
         """The probability of each bigram's second symbol after its first, in both classes."""
@@ -78,10 +79,10 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> Columns:
         words = _words(texts)
-        codes, places = np.unique(_bigram_codes(words, self.vocabulary), return_inverse=True)
+        codes, places = np.unique(_bigram_codes(words, self.vocabulary, self.smoothing), return_inverse=True)
         ordinary, toxic = np.log(self.probabilities(codes))
         per_word = np.bincount(words.owners, (toxic - ordinary)[places], len(texts)) / np.maximum(words.counts, 1)
-        return {"score": logistic(self.prior_log_odds + self.typical_words * per_word), "log_ratio": per_word}
+        return {"score": logistic(self.prior_log_odds + self.smoothing.typical_words * per_word), "log_ratio": per_word}
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()) -> ToxicityModel:
@@ -94,8 +95,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, smoothing: Smoothin
     with Workspace(docs.sparkSession) as work:
         examples = work.table(labelled_texts(docs, labels, work).select("text", "label").distinct())
         texts, toxic_texts = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-        vocabulary = _telling_words(work.table(_document_counts(examples)), smoothing)
-        counts = work.table(_bigram_counts(examples, vocabulary))
+        vocabulary = _telling_words(work.table(_word_counts(examples, smoothing)), smoothing)
+        counts = work.table(_bigram_counts(examples, vocabulary, smoothing))
         symbols = len(vocabulary) + 1
 
         totals = _per_symbol(counts, f"key div {symbols}", "sum({})", symbols)
@@ -115,7 +116,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, smoothing: Smoothin
         backoff=np.maximum(backoff, np.finfo(float).eps),
         lower=np.stack([_interpolated(row, shared, smoothing.discount) for row in continuations[:2]]),
         prior_log_odds=float(np.log((toxic_texts + 1) / (texts - toxic_texts + 1))),
-        typical_words=smoothing.typical_words,
+        smoothing=smoothing,
     )
 
 
@@ -132,54 +133,75 @@ def _words(texts: pa.Array) -> Words:
     return Words(texts, NOT_ALPHANUMERIC, lower=True)
 
 
-def _bigram_codes(words: Words, vocabulary: np.ndarray) -> np.ndarray:
+def _stems(words: Words, smoothing: Smoothing) -> np.ndarray:
+    return ~words.hash_spans(words.starts, np.minimum(words.ends, words.starts + smoothing.stem_bytes))
+
+
+def _bigram_codes(words: Words, vocabulary: np.ndarray, smoothing: Smoothing) -> np.ndarray:
     """For each word, the symbol before it and its own, as one number."""
     symbols = places_in(vocabulary, words.hashes)
+    symbols = np.where(symbols < len(vocabulary), symbols, places_in(vocabulary, _stems(words, smoothing)))
     previous = np.roll(symbols, 1)
     previous[words.firsts[:-1][words.counts > 0]] = len(vocabulary)
     return previous * (len(vocabulary) + 1) + symbols
 
 
-def _document_counts(examples: DataFrame) -> DataFrame:
-    """In how many texts of each class each word occurs."""
+def _word_counts(examples: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """How many independent uses each word and stem has in each class.
+
+    That is the number of its texts, or of the distinct words before it if those are fewer, as they are in a passage
+    that many texts repeat. Those words are counted by the bits that they set in a 64-bit mask, until it fills up.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches, _COUNTING_BYTES):
             words = _words(chunk["text"])
-            once = np.ones(len(words.hashes), bool)
-            once[equal_pairs(words.hashes, words.owners)[1]] = False
-            yield _tally(words.hashes[once], chunk["label"].to_numpy()[words.owners[once]])
-
-    return _summed(map_batches(examples, count, "key bigint, ordinary bigint, toxic bigint"))
-
-
-def _bigram_counts(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+            labels = chunk["label"].to_numpy()[words.owners]
+            bits = 1 << (np.roll(words.hashes, 1).view(np.int64) & 63)
+            for keys in (words.hashes, _stems(words, smoothing)):
+                once = np.ones(len(keys), bool)
+                once[equal_pairs(keys, words.owners)[1]] = False
+                distinct, cells = _cells(keys, labels)
+                masks = np.zeros(2 * len(distinct), np.int64)
+                np.bitwise_or.at(masks, cells, bits)
+                texts = np.bincount(cells[once], minlength=len(masks))
+                yield {"key": distinct, **_by_class(texts), **_by_class(masks, "_mask")}
+
+    columns = "key bigint, ordinary bigint, toxic bigint, ordinary_mask bigint, toxic_mask bigint"
+    uses = "least(sum({0}), 64 * ln(try_divide(64, 64 - bit_count(bit_or({0}_mask))))) AS {0}"
+    return map_batches(examples, count, columns).groupBy("key").agg(*(F.expr(uses.format(name)) for name in _CLASSES))
+
+
+def _bigram_counts(examples: DataFrame, vocabulary: np.ndarray, smoothing: Smoothing) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches, _COUNTING_BYTES):
             words = _words(chunk["text"])
-            yield _tally(_bigram_codes(words, vocabulary), chunk["label"].to_numpy()[words.owners])
+            labels = chunk["label"].to_numpy()[words.owners]
+            distinct, cells = _cells(_bigram_codes(words, vocabulary, smoothing), labels)
+            yield {"key": distinct, **_by_class(np.bincount(cells, minlength=2 * len(distinct)))}
 
-    return _summed(map_batches(examples, count, "key bigint, ordinary bigint, toxic bigint"))
+    partial = map_batches(examples, count, "key bigint, ordinary bigint, toxic bigint")
+    return partial.groupBy("key").agg(*(F.sum(name).alias(name) for name in _CLASSES))
 
 
-def _tally(keys: np.ndarray, labels: np.ndarray) -> Columns:
+def _cells(keys: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and each use's place in a table with a row per key and a column per class."""
     distinct, places = np.unique(keys, return_inverse=True)
-    counts = np.bincount(2 * places + labels, minlength=2 * len(distinct))
-    return {"key": distinct, "ordinary": counts[0::2], "toxic": counts[1::2]}
+    return distinct, 2 * places + labels
 
 
-def _summed(partial: DataFrame) -> DataFrame:
-    return partial.groupBy("key").agg(*(F.sum(name).alias(name) for name in _CLASSES))
+def _by_class(table: np.ndarray, suffix: str = "") -> Columns:
+    return {name + suffix: table[label::2] for label, name in enumerate(_CLASSES)}
 
 
 def _telling_words(counts: DataFrame, smoothing: Smoothing) -> np.ndarray:
-    """The words whose split between the classes is too far from that of all words to be chance."""
-    totals = counts.agg(*(F.sum(name).alias(name) for name in _CLASSES)).first()
+    """The keys whose G statistic pays for one more parameter, by the Bayesian information criterion."""
+    totals = counts.agg(*(F.sum(F.round(name).cast("bigint")).alias(name) for name in _CLASSES)).first()
     if not all(totals):
         return np.empty(0, np.uint64)
     expected = {name: F.expr("ordinary + toxic") * (totals[name] / sum(totals)) for name in _CLASSES}
     evidence = sum(2 * F.col(name) * F.log(F.greatest(name, F.lit(1)) / expected[name]) for name in _CLASSES)
-    telling = counts.where(evidence >= smoothing.min_evidence).orderBy(evidence.desc(), "key")
+    telling = counts.where(evidence >= math.log(sum(totals))).orderBy(evidence.desc(), "key")
     return np.sort(telling.limit(smoothing.max_words).toArrow()["key"].to_numpy().view(np.uint64))
 
 
