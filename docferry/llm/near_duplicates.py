@@ -4,15 +4,17 @@
 2. Each retained value has an inverted list of documents. Similar documents share most of their sketches, so each
    needs to stay only in the lists of its rarest values. That empties the lists of boilerplate.
 3. Members of a list overlap. An overlap is estimated from the sketch of the union, then verified on the full sets.
-4. Members are first compared with their list's most typical one, which joins a large group of copies in linear
-   time. Only members that are then still in different groups are compared with each other.
+   That happens in tiles of bounded size, which send on only the links that join two groups. No pairs are shuffled.
+4. Members first meet their list's leader, its most typical member, which joins a large group of copies in linear
+   time. Only members that are then still outside their list's largest group meet all the others.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,72 +24,15 @@ from pyspark.sql import functions as F
 from docferry.frames import local_frame
 from docferry.llm.components import connected_components
 from docferry.llm.corpus import document_key, sized, with_keys, without_keys
+from docferry.llm.similarity import Seat, Similarity
 from docferry.llm.tasks import Columns, fields_of, map_batches, text_chunks, text_function
-from docferry.llm.words import Words, list_array, scramble
+from docferry.llm.words import list_array
 from docferry.scratch import Workspace, materialize
 
-# A longer inverted list is cut into blocks of about so many members, which different tasks work on.
-_BLOCK_MEMBERS = 256
+# The probes of a tile have about so many shingles, and so have its targets.
+TILE_SHINGLES = 250_000
 
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked, and how widely the search for them casts.
-
-    Attributes:
-        shingle_words: A document's set is its distinct runs of so many words, split at ASCII white space, with A to Z
-            in lower case. A shorter document has its whole sequence of words as its only shingle.
-        percent: The least size of the intersection of two sets, in percent of their union.
-        sketch_size: The k of the sketches. A set that is no larger is its own sketch, and is judged exactly.
-        margin: Sketches rule out a pair only if they fall short by this many standard deviations. With the defaults
-            a pair exactly at the threshold is missed about once in 100,000 times, and a closer one far less often.
-    """
-
-    shingle_words: int = 5
-    percent: int = 75
-    sketch_size: int = 128
-    margin: float = 5.0
-
-    def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.sketch_size) < 1:
-            raise ValueError("percent must be 1 to 100, and shingle_words and sketch_size at least 1")
-
-    def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The sorted shingle hashes of each text."""
-        words = Words(texts, lower=True)
-        firsts, hashes = words.ngrams(self.shingle_words)
-        parts = np.split(hashes.view(np.int64), np.searchsorted(firsts, words.firsts[1:-1]))
-        for short in np.flatnonzero((words.counts > 0) & (words.counts < self.shingle_words)):
-            sequence = words.hashes[words.firsts[short] : words.firsts[short + 1]]
-            parts[short] = scramble(sequence + scramble(np.arange(len(sequence)))).sum(keepdims=True).view(np.int64)
-        return [_distinct(part) for part in parts]
-
-    def least_shared(self, size: Column, other_size: Column) -> Column:
-        """The fewest values that the sketches of two linked sets of these sizes can be expected to share."""
-        return self._least_drawn(self._least_overlap(size, other_size), F.greatest(size, other_size))
-
-    def least_shared_with_any(self, size: Column, smallest: Column, largest: Column) -> Column:
-        """The same for a partner of any size in a range. It rises and then falls with that size."""
-        lower = F.greatest(smallest, size * (self.percent / 100))
-        upper = F.least(largest, size / (self.percent / 100))
-        return F.least(self.least_shared(size, lower), self.least_shared(size, upper))
-
-    def passes_estimate(self, sketch: Column, size: Column, other_sketch: Column, other_size: Column) -> Column:
-        """Whether enough of the k smallest values of the union are in both sets."""
-        union = F.slice(F.sort_array(F.array_union(sketch, other_sketch)), 1, self.sketch_size)
-        in_both = F.size(F.array_intersect(union, F.array_intersect(sketch, other_sketch)))
-        overlap = self._least_overlap(size, other_size)
-        return in_both >= self._least_drawn(overlap, size + other_size - overlap)
-
-    def _least_overlap(self, size: Column, other_size: Column) -> Column:
-        return (size + other_size) * (self.percent / (100 + self.percent))
-
-    def _least_drawn(self, marked: Column, total: Column) -> Column:
-        """A lower bound for the marked values among k that are drawn without replacement."""
-        drawn = F.least(total, F.lit(self.sketch_size))
-        share = max(self.percent / 100, 0.5)
-        variance = drawn * share * (1 - share) * (total - drawn) / F.greatest(total - 1, F.lit(1))
-        return drawn * marked / F.greatest(total, F.lit(1)) - self.margin * F.sqrt(variance) - 1e-6
+_LINKS_PER_BATCH = 10_000
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -109,9 +54,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeats = dropped.where("repeats_kept")
     if repeats.isEmpty():
         return others
-    row = F.struct("*")
-    one_each = with_keys(docs, repeats).select(document_key().alias("key"), row.alias("document"))
-    chosen = one_each.groupBy("key").agg(F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document"))
+    repeated = with_keys(docs, repeats).select(document_key().alias("key"), F.struct("*").alias("document"))
+    chosen = repeated.groupBy("key").agg(F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document"))
     return others.union(chosen.select("document.*"))
 
 
@@ -126,17 +70,12 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         distinct = worded.join(sized(copies), "node", "left_anti")
 
         members = _inverted_lists(distinct, similarity, work)
-        roots = _join_groups(members, _Verifier(members, distinct, texts, similarity, work), similarity, work)
+        roots = _join_groups(members, _texts_of(members, sketches, texts, work), similarity, work)
         copy_roots = copies.join(sized(roots.toDF("first", "root")), "first", "left")
         roots = work.table(roots.union(copy_roots.selectExpr("node", "coalesce(root, first)")))
         return materialize(_named_groups(_with_roots(sketches.select("node", "key", "size"), roots), work))
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
-
-
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's set size, a 128-bit fingerprint of its set, and its sketch."""
 
@@ -165,42 +104,21 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity, work: Workspace
     commonest_first = Window.partitionBy("node").orderBy(F.desc("length"), "value")
     ranked = entries.join(sized(lengths), "value").withColumn("rest", F.row_number().over(commonest_first))
     size, rest = F.col("size"), F.col("rest")
-    rare = work.table(ranked.where(rest >= similarity.least_shared_with_any(size, F.lit(1), F.lit(math.inf))))
+    rare = work.table(ranked.where(rest >= similarity.least_shared(size, F.lit(1), F.lit(math.inf))))
 
-    spans = rare.groupBy("value").agg(F.min(size).alias("smallest"), F.max(size).alias("largest"), F.count("*").alias("n"))
+    spans = rare.groupBy("value").agg(*map(F.expr, ["min(size) AS smallest", "max(size) AS largest", "count(*) AS n"]))
     listed = rare.join(sized(work.table(spans.where("n > 1"))), "value")
-    viable = listed.where(rest >= similarity.least_shared_with_any(size, F.col("smallest"), F.col("largest")))
+    viable = listed.where(rest >= similarity.least_shared(size, F.col("smallest"), F.col("largest")))
     return work.table(viable.select("value", "node", "size", "rest"))
 
 
-class _Verifier:
-    """Holds the sketches and texts of the documents that are in some list, and turns overlaps into links."""
-
-    def __init__(self, members: DataFrame, sketches: DataFrame, texts: DataFrame, rule: Similarity, work: Workspace):
-        nodes = sized(work.table(members.select("node").distinct()))
-        self._rule = rule
-        self._sketches = work.table(sketches.join(nodes, "node").select("node", "key", "size", "sketch"))
-        wanted = texts.join(sized(self._sketches.select("node", "key")), "key")
-        self._texts = work.table(wanted.select("node", "text").dropDuplicates(["node"]))
-
-    def links(self, overlaps: DataFrame) -> DataFrame:
-        """Those pairs of ``node`` and ``other_node`` that are similar enough."""
-        rule = self._rule
-
-        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for chunk in text_chunks(batches):
-                pairs = list(zip(rule.sets(chunk["text"]), rule.sets(chunk["other_text"]), strict=True))
-                both = np.array([len(one) + len(other) for one, other in pairs])
-                union = np.array([len(_distinct(np.concatenate(pair))) for pair in pairs])
-                yield chunk.select(["node", "other_node"]).filter(100 * (both - union) >= rule.percent * union)
-
-        sketched = _on_both_sides(overlaps.select("node", "other_node").distinct(), self._sketches.drop("key"))
-        likely = sketched.where(rule.passes_estimate(*map(F.col, ["sketch", "size", "other_sketch", "other_size"])))
-        worded = _on_both_sides(likely.select("node", "other_node"), self._texts)
-        return map_batches(worded, verify, "node bigint, other_node bigint")
+def _texts_of(members: DataFrame, sketches: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """The second scan, which sets aside the texts of the documents that are in some list."""
+    wanted = work.table(sketches.select("node", "key").join(members.select("node").distinct(), "node"))
+    return work.table(texts.join(sized(wanted), "key").select("node", "text").dropDuplicates(["node"]))
 
 
-def _join_groups(members: DataFrame, verifier: _Verifier, similarity: Similarity, work: Workspace) -> DataFrame:
+def _join_groups(members: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """The root of every linked node. Leaders are tried for as long as that halves the comparisons that remain."""
     roots = local_frame(members.sparkSession, [], "node bigint, root bigint")
     remaining_before = math.inf
@@ -212,49 +130,54 @@ def _join_groups(members: DataFrame, verifier: _Verifier, similarity: Similarity
             return roots
         rooted = rooted.join(sized(lists), "value")
         by_leaders = 4 * entries < remaining <= remaining_before / 2
-        pairs = _with_leaders(rooted) if by_leaders else _across_groups(work.table(rooted.drop("leader")))
-        links = verifier.links(pairs.where(_may_link(similarity)))
-        roots = connected_components(links.union(roots), work)
+        tiles = _tiles(rooted, F.expr("node = leader" if by_leaders else "root != main_root"), texts, similarity, work)
+        roots = connected_components(work.table(_links(tiles, similarity)).union(roots), work)
         if not by_leaders:
             return roots
-        members = work.table(rooted.where("node != leader.node").select(members.columns))
+        members = work.table(rooted.where("node != leader").select(members.columns))
         remaining_before = remaining
 
 
 def _divided_lists(rooted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The lists that span several groups: their largest group, and the member with the least that is rarer."""
+    """The lists that span several groups, each with its largest group. The leader has the fewest rarer values."""
     rarer = 1 - F.col("rest") / F.least("size", F.lit(similarity.sketch_size))
-    member = F.struct(rarer.alias("rarer"), "node", "root", "size", "rest")
-    groups = rooted.groupBy("value", "root").agg(F.count("*").alias("n"), F.min(member).alias("leader"))
-    lists = groups.groupBy("value").agg(
-        F.expr("sum(n) AS length"),
-        F.expr("sum(n) - max(n) AS outsiders"),
-        F.expr("max_by(root, n) AS main_root"),
-        F.expr("min(leader) AS leader"),
-    )
-    return lists.where("outsiders > 0")
+    groups = rooted.groupBy("value", "root").agg(F.count("*").alias("n"), F.min(F.struct(rarer, "node")).alias("best"))
+    facts = ["sum(n) AS length", "sum(n) - max(n) AS outsiders", "max(struct(n, root)).root AS main_root"]
+    return groups.groupBy("value").agg(*map(F.expr, [*facts, "min(best).node AS leader"])).where("outsiders > 0")
 
 
-def _with_leaders(rooted: DataFrame) -> DataFrame:
-    return rooted.withColumns({f"other_{name}": F.col(f"leader.{name}") for name in ("node", "root", "size", "rest")})
+def _tiles(rooted: DataFrame, probes: Column, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """Pool the lists of each leader, since they have much the same members, and cut the pool into a grid of tiles.
 
+    Each member is a target in one column of the grid, and each of the ``probes`` is also a probe in one row.
+    """
+    pooled = work.table(rooted.groupBy("leader", "node", "root", "size").agg(F.bool_or(probes).alias("probes")))
+    weight = f"greatest(size, {similarity.sketch_size}) / {TILE_SHINGLES}"
+    grids = pooled.groupBy("leader").agg(
+        F.expr(f"ceil(sum(if(probes, {weight}, 0))) AS height"), F.expr(f"ceil(sum({weight})) AS width")
+    )
+    placed = pooled.join(sized(work.table(grids)), "leader").join(texts, "node")
+    placed = placed.selectExpr("*", "pmod(xxhash64(node), height) AS own_y", "pmod(xxhash64(node), width) AS own_x")
+    column = "transform(sequence(0, height - 1), y -> struct(y, own_x AS x))"
+    row = "transform(if(probes, sequence(0, width - 1), array()), x -> struct(own_y AS y, x))"
+    seated = placed.selectExpr("*", f"inline(array_union({column}, {row}))")
+    roles = ["probes AND y = own_y AS is_probe", "x = own_x AS is_target"]
+    return seated.selectExpr("array(leader, y, x) AS tile", "root", *roles, "text")
 
-def _across_groups(rooted: DataFrame) -> DataFrame:
-    """Send each member that is outside its list's largest group to every block of that list."""
-    blocks = F.ceil(F.col("length") / _BLOCK_MEMBERS)
-    outsiders = rooted.where("root != main_root").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    blocked = _as_other(rooted.withColumn("block", F.pmod(F.xxhash64("node"), blocks)))
-    met = outsiders.join(blocked, F.expr("value = other_value AND block = other_block"))
-    return met.where("other_root = main_root OR node < other_node")
 
+def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], Seat]]:
+        for chunk in text_chunks(batches):
+            tile, *facts = (chunk[name].to_pylist() for name in ("tile", "root", "is_probe", "is_target"))
+            yield from zip(tile, map(Seat, *facts, similarity.sets(chunk["text"])), strict=True)
 
-def _may_link(similarity: Similarity) -> Column:
-    size, other_size = F.col("size"), F.col("other_size")
-    return (
-        (F.col("root") != F.col("other_root"))
-        & (100 * F.least(size, other_size) >= similarity.percent * F.greatest(size, other_size))
-        & (F.least("rest", "other_rest") >= similarity.least_shared(size, other_size))
-    )
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        each_tile = ([seat for _, seat in seated] for _, seated in groupby(seats(batches), key=itemgetter(0)))
+        links = (link for tile in each_tile for link in similarity.links(tile))
+        while some := list(islice(links, _LINKS_PER_BATCH)):
+            yield dict(zip(("node", "root"), np.array(some).T, strict=True))
+
+    return map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), compare, "node bigint, root bigint")
 
 
 def _named_groups(rooted: DataFrame, work: Workspace) -> DataFrame:
@@ -272,12 +195,3 @@ def _named_groups(rooted: DataFrame, work: Workspace) -> DataFrame:
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(sized(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _as_other(frame: DataFrame) -> DataFrame:
-    return frame.toDF(*(f"other_{name}" for name in frame.columns))
-
-
-def _on_both_sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Look up both nodes of each pair. The other node comes last, since a leader is a hot key."""
-    return pairs.join(facts, "node").join(_as_other(facts), "other_node")
