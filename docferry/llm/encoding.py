@@ -9,22 +9,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from docferry.llm.words import WHITE_SPACE, Words, list_array, offsets_of, string_array
+from docferry.llm.words import WHITE_SPACE, Words, list_array, string_array
 
 # A worker remembers the ids of words up to this many bytes. The first words that it meets are mostly the common ones.
-_MEMORY_BYTES = 48 * 2**20
+_MEMORY_BYTES = 32 * 2**20
 
-_PIECES_PER_CALL = 128
-_CLOSING_MARKS = b".,;:!?"
+_WORDS_PER_CALL = 512
 
-_PROBES = ["It's  a\ttest,\r\nTEST. é ́x ΟΔΟΣ. 12.5?! a.b don't,'s", " lead", "trail \n", "…, x…. <a>.", ""]
+_PROBES = ["It's  a\ttest,\r\nTEST. é ́x ΟΔΟΣ. 12.5?! a.b don't,'s a≠b", " …, x…. c-d \n", ""]
 
 
 class Encoder:
     """Encodes whole texts, without the tokens that a tokenizer would put around them.
 
-    A tokenizer that marks word ends and drops white space encodes a word the same wherever it stands. With such a
-    one, each distinct word goes to the library once and its ids are reused, which is several times faster.
+    A tokenizer that marks word ends and drops white space encodes a word the same wherever it stands. If a few
+    probes bear that out, ``by_word`` is set: each distinct word then goes to the library once and its ids are reused,
+    which is several times faster.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -33,71 +33,62 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
-        self._divider = self._rarest_word()
-        probes = pa.array(_PROBES)
-        self.by_word = bool(self._divider) and self._by_word(probes).equals(self._one_by_one(_PROBES))
+
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._ends_word = np.array([bool(suffix and token and token.endswith(suffix)) for token in tokens])
+        # The text of a special token must reach the library in one piece.
+        reserved = set("".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values()))
+        self._marks = "".join(set(string.punctuation) - reserved).encode()
+        may_split = self._ends_word.any() and not any(map(str.isspace, reserved))
+        self.by_word = bool(may_split and self._by_word(pa.array(_PROBES)).equals(self._one_by_one(_PROBES)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Null is the empty text."""
         return self._by_word(texts) if self.by_word else self._one_by_one(texts.fill_null("").to_pylist())
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _one_by_one(self, texts: list[str]) -> pa.ListArray:
-        return pa.array([np.array(self._ids(text), np.int32) for text in texts], pa.list_(pa.int32()))
-
-    def _rarest_word(self) -> tuple[str, int] | None:
-        """The last word of the vocabulary that is a single token, and its id. None if word ends are not marked."""
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        if not suffix or set(added.encode()) & set(WHITE_SPACE + _CLOSING_MARKS):
-            return None
-        for token in reversed(range(self._tokenizer.get_vocab_size(with_added_tokens=False))):
-            word = (self._tokenizer.id_to_token(token) or "").removesuffix(suffix)
-            if word.isalpha() and self._ids(word) == [token]:
-                return word, token
-        return None
+        return pa.array([self._ids(text) for text in texts], pa.list_(pa.int32()))
 
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
-        pieces, firsts = _pieces(Words(texts))
+        pieces, firsts = self._pieces(Words(texts))
         coded = pieces.dictionary_encode()
         ids = self._recall(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
 
+    def _pieces(self, words: Words) -> tuple[pa.Array, np.ndarray]:
+        """The words, cut again where a punctuation mark follows a letter; and the number of pieces before each text."""
+        cuts = np.flatnonzero(words.marks(string.ascii_letters.encode())[:-1] & words.marks(self._marks)[1:]) + 1
+        starts, ends = (np.sort(np.concatenate([edges, cuts]), kind="stable") for edges in (words.starts, words.ends))
+        pieces = string_array(words.raw.translate(None, WHITE_SPACE), ends - starts)
+        return pieces, np.searchsorted(starts, words.bounds)
+
     def _recall(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of distinct pieces: from memory where they are known, else from the library."""
         places = pc.index_in(self._known, value_set=pieces)
         remembered = places.drop_null().to_numpy()
         is_new = np.ones(len(pieces), bool)
         is_new[remembered] = False
-        new = pieces.filter(is_new)
-        spelled = new.to_pylist()
-        calls = range(0, len(spelled), _PIECES_PER_CALL)
-        new_ids = [self._in_one_call(spelled[start : start + _PIECES_PER_CALL]) for start in calls]
+        is_plain = pc.utf8_is_alpha(pieces).to_numpy(zero_copy_only=False)
+        plain, mixed = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
+
+        calls = np.array_split(plain, len(plain) // _WORDS_PER_CALL + 1)
+        new_ids = [self._in_one_call(pieces.take(some).to_pylist()) for some in calls]
+        new_ids.append(self._one_by_one(pieces.take(mixed).to_pylist()))
         ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), *new_ids])
         if self._known.nbytes + self._known_ids.nbytes < _MEMORY_BYTES:
-            self._known = pa.concat_arrays([self._known, new])
+            self._known = pa.concat_arrays([self._known, pieces.take(plain), pieces.take(mixed)])
             self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+            pa.default_memory_pool().release_unused()
         order = np.empty(len(pieces), np.int64)
-        order[np.concatenate([remembered, np.flatnonzero(is_new)])] = np.arange(len(pieces))
+        order[np.concatenate([remembered, plain, mixed])] = np.arange(len(pieces))
         return ids.take(order)
 
-    def _in_one_call(self, pieces: list[str]) -> pa.ListArray:
-        """Encode pieces as one text with a rare word between them, unless one of them has that word's token."""
-        word, token = self._divider
-        ids = np.array(self._ids(f" {word} ".join([*pieces, ""])), np.int32)
-        dividers = np.flatnonzero(ids == token)
-        if len(dividers) != len(pieces):
-            return self._one_by_one(pieces)
-        return list_array(ids[ids != token], np.diff(dividers, prepend=-1) - 1)
-
-
-def _pieces(words: Words) -> tuple[pa.Array, np.ndarray]:
-    """The words, with a last punctuation mark after a letter cut off; and the number of pieces before each text."""
-    lengths = words.ends - words.starts
-    cut = words.marks(_CLOSING_MARKS)[words.ends - 1] & words.marks(string.ascii_letters.encode())[words.ends - 2]
-    before = offsets_of(cut + 1)
-    piece_lengths = np.ones(before[-1], np.int64)
-    piece_lengths[before[:-1]] = lengths - cut
-    return string_array(words.raw.translate(None, WHITE_SPACE), piece_lengths), before[words.firsts]
+    def _in_one_call(self, words: list[str]) -> pa.ListArray:
+        """Encode words of letters as one text, and cut the ids at the word ends, unless some word has several."""
+        ids = self._ids(" ".join(words))
+        ends = np.flatnonzero(self._ends_word[ids])
+        return list_array(ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._one_by_one(words)
