@@ -25,8 +25,8 @@ Weights = Mapping[Source, float]
 # Draws are first added up in 2**12 ranges, so that only the documents of one range per pattern need sorting.
 _RANGE_OF_DRAW = "shiftright(draw, 52)"
 
-# Where a long document would overshoot a pattern's share, so many of the next draws are tried in its place.
-_FILLERS_TRIED = 256
+# Where a long document stands at the end of a pattern's share, so many others are tried to make up the difference.
+_EXCEPTIONS_TRIED = 256
 
 
 @dataclass(frozen=True)
@@ -120,29 +120,30 @@ def _pattern_sizes(measured: DataFrame, max_patterns: int) -> dict[Pattern, int]
 def _draw_rules(measured: DataFrame, passes: DataFrame) -> DataFrame:
     """For each pattern, which documents make up the ``remainder`` of words that is left after its whole passes.
 
-    They are those with a draw below ``cutoff``, where the next would be too much, and the ``fillers``: those of the
-    following draws that still fit.
+    They are those with a draw up to ``cutoff``, which is just before or just after the first document that would be
+    too much. The difference is made up by a few ``exceptions``, from the side of the cutoff that has more draws.
     """
     ranged = measured.withColumn("range", F.expr(_RANGE_OF_DRAW))
     last_ranges = _first_too_many(ranged.join(F.broadcast(passes.where("remainder > 0")), "pattern"), "range")
-    cutoffs = _first_too_many(ranged.join(F.broadcast(last_ranges), ["pattern", "range"]), "draw")
-    cutoffs = F.broadcast(cutoffs.withColumnRenamed("draw", "cutoff"))
+    last_draws = _first_too_many(ranged.join(F.broadcast(last_ranges.drop("size")), ["pattern", "range"]), "draw")
+    sides = ["if(draw >= 0, draw, draw - 1) AS cutoff", "if(draw >= 0, size - remainder, remainder) AS difference"]
+    cutoffs = materialize(last_draws.selectExpr("pattern", *sides))
 
-    left_over = measured.join(cutoffs, "pattern").where("draw = cutoff OR draw > cutoff AND size <= remainder")
-    lots = left_over.groupBy("pattern", "cutoff", "remainder", "draw").agg(F.sum("size").alias("size"))
+    larger_side = measured.join(F.broadcast(cutoffs), "pattern").where("(cutoff >= 0) = (draw <= cutoff)")
+    lots = larger_side.groupBy("pattern", "difference", "draw").agg(F.sum("size").alias("size"))
     turn = F.row_number().over(Window.partitionBy("pattern").orderBy("draw"))
-    next_lots = lots.withColumn("turn", turn).where(f"turn <= {_FILLERS_TRIED}")
+    tried = lots.where("size BETWEEN 1 AND difference").withColumn("turn", turn).where(f"turn <= {_EXCEPTIONS_TRIED}")
     first_fit = """aggregate(
         sort_array(collect_list(struct(draw, size))),
-        struct(remainder AS room, CAST(array() AS array<bigint>) AS draws),
+        struct(difference AS room, CAST(array() AS array<bigint>) AS draws),
         (so_far, lot) -> if(
             lot.size > so_far.room,
             so_far,
             struct(so_far.room - lot.size AS room, array_append(so_far.draws, lot.draw) AS draws)
         )
-    ).draws AS fillers"""
-    filled = next_lots.groupBy("pattern", "cutoff", "remainder").agg(F.expr(first_fit))
-    return materialize(passes.join(filled.drop("remainder"), "pattern", "left"))
+    ).draws AS exceptions"""
+    exceptions = tried.groupBy("pattern", "difference").agg(F.expr(first_fit)).drop("difference")
+    return materialize(passes.join(cutoffs, "pattern", "left").join(exceptions, "pattern", "left"))
 
 
 def _first_too_many(rows: DataFrame, order: str) -> DataFrame:
@@ -150,9 +151,9 @@ def _first_too_many(rows: DataFrame, order: str) -> DataFrame:
     sums = rows.groupBy("pattern", "remainder", order).agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.partitionBy("pattern").orderBy(order)) - F.col("size")
     left = sums.withColumn("remainder", F.col("remainder") - before)
-    return left.where("remainder >= 0 AND remainder < size").select("pattern", order, "remainder")
+    return left.where("remainder >= 0 AND remainder < size")
 
 
 def _with_copies(lots: DataFrame, rules: DataFrame) -> DataFrame:
-    copies = F.expr("epochs + CASE WHEN draw < cutoff OR array_contains(fillers, draw) THEN 1 ELSE 0 END")
-    return lots.join(F.broadcast(rules), "pattern").withColumn("copies", copies)
+    is_drawn = "coalesce(draw <= cutoff, false) != coalesce(array_contains(exceptions, draw), false)"
+    return lots.join(F.broadcast(rules), "pattern").withColumn("copies", F.expr(f"epochs + int({is_drawn})"))
