@@ -73,7 +73,7 @@ class Page:
     def __init__(self, source: str):
         self.blocks: list[Block] = []
         self.content: list[Element] = []
-        self.root = self._current = Element("", None, 0, is_furniture=False, first=0)
+        self.root = self._current = self._holder = Element("", None, 0, is_furniture=False, first=0)
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -92,7 +92,10 @@ class Page:
         self._close(self.root.tag)
 
     def _add_text(self, source: str) -> None:
+        if self._current.parent and self._current.tag not in _BLOCKS:
+            return
         text = html.unescape(source)
+        self._holder = self._current
         self._pieces.append(text)
         self._after_break = self._after_break and not text.strip()
         if self._in_link:
@@ -109,14 +112,15 @@ class Page:
         elif tag in _BLOCKS:
             if self._current.tag == "p" or tag == self._current.tag and tag in _ENDED_BY_SIBLING:
                 self._close(self._current.tag)
+            self._end_block()
             self._enter(tag, *_described(attributes))
         elif tag not in _NEVER_CLOSED and not attributes.endswith("/"):
+            # An inline element matters only if it hides its text. It never ends the block around it.
             names, hidden = _described(attributes)
             if hidden or self._open[tag] or names & _FURNITURE_NAMES and not self._open["pre"]:
                 self._enter(tag, names, hidden)
 
     def _enter(self, tag: str, names: set[str], hidden: bool) -> None:
-        self._end_block()
         parent = self._current
         is_furniture = hidden or parent.is_furniture or tag in _FURNITURE or bool(names & _FURNITURE_NAMES)
         self._current = Element(tag, parent, parent.depth + 1, is_furniture, len(self.blocks))
@@ -132,9 +136,10 @@ class Page:
 
     def _close(self, tag: str) -> None:
         """End the innermost element of this name, and all that were left open inside it."""
-        self._end_block()
         while True:
             ended, self._current = self._current, self._current.parent
+            if ended is self._holder:
+                self._end_block()
             ended.stop = len(self.blocks)
             self._open[ended.tag] -= 1
             self._in_link = self._in_link and not ended.is_furniture and ended.tag != "li"
@@ -144,7 +149,7 @@ class Page:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._link_chars, self._current))
+                self.blocks.append(Block(text, self._link_chars, self._holder))
             self._pieces, self._link_chars, self._after_break = [], 0, False
 
 

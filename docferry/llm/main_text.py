@@ -127,22 +127,25 @@ def _inherited(
 ) -> bool:
     """The label of the nearer neighbour: the one that shares a deeper element with the block, or else its tag.
 
-    A heading belongs to what follows it. In a tie the block is good only inside an enclosed article.
+    A heading belongs to what follows it. In a tie the block is good only inside an enclosed article. Elsewhere, a good
+    neighbour counts only for the blocks of its own container.
     """
     element = blocks[number].element
     (_, before), (_, after) = sides
     if before == after or element.tag in HEADINGS and after:
         return after
 
-    def nearness(neighbour: int | None) -> tuple[int, bool]:
+    def nearness(neighbour: int | None, is_good: bool) -> tuple[int, bool]:
         if neighbour is None:
             return article.depth, False
         shared = element
         while not shared.first <= neighbour < shared.stop:
             shared = shared.parent
-        return shared.depth, blocks[neighbour].element.tag == element.tag
+        beside = blocks[neighbour].element
+        is_apart = is_good and not enclosed and shared.depth < beside.depth - 1
+        return -1 if is_apart else shared.depth, beside.tag == element.tag
 
-    near_before, near_after = (nearness(neighbour) for neighbour, _ in sides)
+    near_before, near_after = (nearness(*side) for side in sides)
     if near_before == near_after:
         return enclosed and not (element.tag in HEADINGS and sides[1][0] == number + 1)
     return before if near_before > near_after else after
