@@ -93,8 +93,8 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
             for width in np.unique(widths[widths > 0]).tolist():
                 chosen = np.flatnonzero(widths == width)
                 starts = ranges(words.firsts[chosen], (words.counts - lengths + 1)[chosen])
-                sizes = lengths[words.owners[starts]]
-                yield {"item_id": chunk["item_id"].take(words.owners[starts]), **_stretches(words, width, starts, sizes)}
+                owners = words.owners[starts]
+                yield {"item_id": chunk["item_id"].take(owners), **_stretches(words, width, starts, lengths[owners])}
 
     items = benchmark.selectExpr("CAST(item_id AS string) AS item_id", "text")
     each = map_batches(items, cut, "item_id string, words array<string>, shingles array<bigint>")

@@ -1,4 +1,7 @@
-"""The operators with their production settings, over a folder of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""The operators with their production settings.
+
+Each reads whole tables from a folder that holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet.
+"""
 
 from __future__ import annotations
 

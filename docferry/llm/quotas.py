@@ -43,7 +43,7 @@ def route_words(
             for pattern in open_patterns
             if network.push(pattern, _capacity(sizes[pattern], step + 1) - _capacity(sizes[pattern], step))
         ]
-    return {(pattern, source): words for source, flows in network.inflows.items() for pattern, words in (+flows).items()}
+    return {(pattern, source): words for source, sent in network.inflows.items() for pattern, words in (+sent).items()}
 
 
 def _capacity(size: int, steps: int) -> int:

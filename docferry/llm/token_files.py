@@ -92,8 +92,9 @@ def write_token_files(
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     valid = ordered.withColumn("text", F.make_valid_utf8("text"))
     rows = map_batches(valid, encode, "doc_id bigint, offset bigint, n_tokens bigint, ids array<int>")
+    writer = rows.withColumn("part", F.spark_partition_id()).write.options(**layout.writer_options())
     try:
-        rows.withColumn("part", F.spark_partition_id()).write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
+        writer.parquet(f"{folder}/tokens")
     finally:
         shared.destroy()
 
