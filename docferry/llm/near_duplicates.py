@@ -102,7 +102,7 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity, work: Workspace
     entries = sketches.select("node", "size", F.explode("sketch").alias("value"))
     lengths = work.table(entries.groupBy("value").agg(F.count("*").alias("length")).where("length > 1"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("length"), "value")
-    ranked = entries.join(sized(lengths), "value").withColumn("rest", F.row_number().over(commonest_first))
+    ranked = entries.join(lengths, "value").withColumn("rest", F.row_number().over(commonest_first))
     size, rest = F.col("size"), F.col("rest")
     rare = work.table(ranked.where(rest >= similarity.least_shared(size, F.lit(1), F.lit(math.inf))))
 
@@ -156,7 +156,7 @@ def _tiles(rooted: DataFrame, probes: Column, texts: DataFrame, similarity: Simi
     grids = pooled.groupBy("leader").agg(
         F.expr(f"ceil(sum(if(probes, {weight}, 0))) AS height"), F.expr(f"ceil(sum({weight})) AS width")
     )
-    placed = pooled.join(sized(work.table(grids)), "leader").join(texts, "node")
+    placed = texts.join(sized(work.table(pooled.join(sized(work.table(grids)), "leader"))), "node")
     placed = placed.selectExpr("*", "pmod(xxhash64(node), height) AS own_y", "pmod(xxhash64(node), width) AS own_x")
     column = "transform(sequence(0, height - 1), y -> struct(y, own_x AS x))"
     row = "transform(if(probes, sequence(0, width - 1), array()), x -> struct(own_y AS y, x))"
