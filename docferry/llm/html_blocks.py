@@ -5,11 +5,14 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 # Element names, by what the HTML standard makes of them.
 _NOT_SHOWN = "script style title textarea noscript template iframe svg".split()
-_FURNITURE = frozenset("nav header footer aside form dialog menu button select label".split())
+_FURNITURE = frozenset("nav header footer aside form dialog menu".split())
+_CONTROLS = frozenset("button select label".split())
 _ENDED_BY_SIBLING = frozenset("p li dt dd td th tr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _GROUPING = "address article blockquote caption center details div dl fieldset figcaption figure main ol pre section"
@@ -41,12 +44,16 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, and the blocks inside it: those numbered from ``first`` up to ``stop``."""
+    """An element, and the blocks inside it: those numbered from ``first`` up to ``stop``.
+
+    Its markup may say that it is furniture, such as a menu, advert or comment, or that it is the page's content.
+    """
 
     tag: str
     parent: Element | None
     depth: int
     is_furniture: bool
+    is_content: bool
     first: int
     stop: int = 0
 
@@ -68,12 +75,12 @@ class Block:
 
 
 class Page:
-    """The ``blocks`` of a page in order, its ``root``, and the elements that are marked as its ``content``."""
+    """The ``blocks`` of a page, and the ``elements`` below its ``root``, both in page order."""
 
     def __init__(self, source: str):
         self.blocks: list[Block] = []
-        self.content: list[Element] = []
-        self.root = self._current = self._holder = Element("", None, 0, is_furniture=False, first=0)
+        self.elements: list[Element] = []
+        self.root = self._current = self._holder = Element("", None, 0, False, False, first=0)
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -90,6 +97,22 @@ class Page:
                 self._start(markup["tag"].lower(), markup["attributes"])
         self._add_text(source[place:])
         self._close(self.root.tag)
+        self._spread_furniture()
+
+    def weigher(self, with_furniture: bool = False) -> Callable[[Element], float]:
+        """A function for an element's share of the page's text outside links."""
+        counted = ((with_furniture or not one.element.is_furniture, one) for one in self.blocks)
+        before = [0, *accumulate(counts * (len(block.text) - block.link_chars) for counts, block in counted)]
+        return lambda element: (before[element.stop] - before[element.first]) / max(before[-1], 1)
+
+    def _spread_furniture(self) -> None:
+        """What is inside furniture is furniture, but a wrapper around the headline and most of the text is none."""
+        share_of = self.weigher(with_furniture=True)
+        headlines = [0, *accumulate(block.element.tag == "h1" for block in self.blocks)]
+        for element in self.elements:
+            is_wrapper = headlines[element.first] < headlines[element.stop] and share_of(element) > 0.5
+            is_wrapper = is_wrapper and element.tag not in ("h1", "header")
+            element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
 
     def _add_text(self, source: str) -> None:
         if self._current.parent and self._current.tag not in _BLOCKS:
@@ -117,16 +140,16 @@ class Page:
         elif tag not in _NEVER_CLOSED and not attributes.endswith("/"):
             # An inline element matters only if it hides its text. It never ends the block around it.
             names, hidden = _described(attributes)
-            if hidden or self._open[tag] or names & _FURNITURE_NAMES and not self._open["pre"]:
+            if hidden or tag in _CONTROLS or self._open[tag] or names & _FURNITURE_NAMES and not self._open["pre"]:
                 self._enter(tag, names, hidden)
 
     def _enter(self, tag: str, names: set[str], hidden: bool) -> None:
         parent = self._current
-        is_furniture = hidden or parent.is_furniture or tag in _FURNITURE or bool(names & _FURNITURE_NAMES)
-        self._current = Element(tag, parent, parent.depth + 1, is_furniture, len(self.blocks))
+        is_furniture = hidden or tag not in _BLOCKS or tag in _FURNITURE or bool(names & _FURNITURE_NAMES)
+        is_content = tag in ("article", "main") or bool(names & _CONTENT_NAMES)
+        self._current = Element(tag, parent, parent.depth + 1, is_furniture, is_content, len(self.blocks))
+        self.elements.append(self._current)
         self._open[tag] += 1
-        if not is_furniture and (tag in ("article", "main") or names & _CONTENT_NAMES):
-            self.content.append(self._current)
 
     def _end(self, tag: str) -> None:
         if tag == "a":

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -87,20 +86,19 @@ def _article(page: Page) -> Element:
     That is an ``article`` element with the headline or a third of the page's text. Failing that, it is the smallest
     element with most of that text, among those that are named as content or lie around the headline.
     """
-    lengths = (0 if block.element.is_furniture else len(block.text) - block.link_chars for block in page.blocks)
-    before = [0, *accumulate(lengths)]
-
-    def weight(element: Element) -> int:
-        return before[element.stop] - before[element.first]
-
+    share_of = page.weigher()
+    content = [element for element in page.elements if element.is_content and not element.is_furniture]
     headlines = [block.element for block in page.blocks if block.element.tag == "h1"]
-    around_headline = min(headlines, key=lambda one: one.is_furniture).lineage()[1:] if headlines else []
-    articles = [one for one in around_headline if one.tag == "article" and not one.is_furniture]
-    articles = articles or [one for one in page.content if one.tag == "article" and 3 * weight(one) > before[-1]]
-    if articles:
-        return max(articles, key=weight)
-    holding_most = [one for one in around_headline if 2 * weight(one) > before[-1] and one is not page.root]
-    holding_most = holding_most or [one for one in page.content if 2 * weight(one) > before[-1] and one.tag != "p"]
+    headline = next((one for one in headlines if not one.is_furniture), headlines[-1] if headlines else page.root)
+    # A headline in a header may be the site's name, unless that header is itself part of the content.
+    around = [one for one in headline.lineage()[1:-1] if one.is_content or not headline.is_furniture]
+    around = [one for one in around if not one.is_furniture]
+
+    articles = [one for one in around if one.tag == "article"]
+    if articles := articles or [one for one in content if one.tag == "article" and share_of(one) > 1 / 3]:
+        return max(articles, key=share_of)
+    holding_most = [one for one in around if share_of(one) > 0.5]
+    holding_most = holding_most or [one for one in content if share_of(one) > 0.5 and one.tag != "p"]
     return max(holding_most, key=lambda element: element.depth, default=page.root)
 
 

@@ -30,6 +30,10 @@ LAYOUTS = {
     "inserts": "<article>"
     + ARTICLE.replace("<h2>", f"<div class='ad'>{OTHER}</div><p hidden>x</p><script>'</p>'</script><h2>")
     + f"<div><h3>More</h3>{MENU}</div><section id=comments><article>{OTHER}</article></section></article>",
+    "wrappers": f'<form><div class="layout sidebar-left"><nav>{OTHER}</nav><div>{ARTICLE}</div></div></form>',
+    "site name": f"<div><header><h1>Site</h1></header><div>Buy now</div><div id=content>{UNTITLED}</div></div>",
+    "own header": "<header><h1>Site</h1></header><div class=post><div class=post-header>"
+    + ARTICLE.replace("</h1>", "</h1><p>By somebody</div><div class=post-content>"),
     "teasers": f"<article><h2>Teaser</h2><p>More inside</article><div>{ARTICLE}</div>",
 }
 
@@ -44,7 +48,7 @@ def test_the_article_is_found_in(layout):
     ("markup", "text"),
     [
         ("<p> a &amp;\n\t&lt;b&gt; &#233;&#x1F4E6;&nbsp;&copy &am &amp;lt; ", "a & <b> é📦 © &am &lt;"),
-        ("<p>un<b>bro</b>ken<br>line<br> <BR/>next", "unbroken line\nnext"),
+        ("<p>un<b>bro</b><button>Like</button>ken<br>line<br> <BR/>next", "unbroken line\nnext"),
         ("<p title='a > b'>1 < 2 <!-- <p>no --> and <a href=x>so</a> on</i></div>", "1 < 2 and so on"),
         ("<header><h1>Title</h1><p>By somebody</header><p>Text<script>never closed", "Title\nText"),
         ("<p>Text<svg/> goes <span style='display: none'>not </span>on<img src='cut", "Text goes on"),
