@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,8 +16,8 @@ from docferry.plan_facts import use_all_cores
 from docferry.scratch import materialize
 from docferry.session import shuffle_partitions
 
-# So many small children take half a gigabyte, and Spark holds no value of more than two.
-MAX_CHILDREN = 10_000_000
+# Spark holds no single value of more bytes than this.
+_LARGEST_VALUE_BYTES = 2**31
 
 
 def flatten(documents: DataFrame, list_column: str, position: str) -> DataFrame:
@@ -36,39 +36,22 @@ def flatten(documents: DataFrame, list_column: str, position: str) -> DataFrame:
 
 
 def embed_children(
-    parents: DataFrame,
-    parent_key: str,
-    children: DataFrame,
-    child_key: str,
-    fields: Sequence[str],
-    into: str,
-    max_children: int = MAX_CHILDREN,
+    parents: DataFrame, parent_key: str, children: DataFrame, child_key: str, fields: Sequence[str], into: str
 ) -> DataFrame:
-    """Give each parent the list of its children, sorted by ``fields``; an empty list if it has none.
+    """Give each parent one list of all its children, sorted by ``fields``; an empty list if it has none.
 
-    Children without a parent are left out. A list is one value, which one task must hold. So a parent with more
-    than ``max_children`` becomes several documents, each with the children from one input split, and none is
-    lost. For documents of an even size in one overall order, use ``embed_in_buckets``.
+    The children are scanned and shuffled once, and those without a parent are dropped before any list is built.
+    A list is one value, so one that Spark cannot hold is an error. ``embed_in_buckets`` has no such limit.
     """
-
-    def documents(heads: DataFrame, groups: GroupedData, join_type: str) -> DataFrame:
-        lists = groups.agg(F.sort_array(F.collect_list("_child")).alias("_children"))
-        joined = heads.join(lists, column(parent_key) == F.col("_parent"), join_type)
-        return joined.selectExpr(*map(quoted, parents.columns), f"coalesce(_children, array()) AS {quoted(into)}")
-
-    all_members = children.select(column(child_key).alias("_parent"), struct_of(fields).alias("_child"))
-    members = all_members.where("_parent IS NOT NULL")
-    if all_members.count() <= max_children:
-        return documents(parents, use_all_cores(members, "_parent").groupBy("_parent"), "left")
-
-    # At most one key per `max_children` rows. As tables of known size, these are broadcast while they are small.
-    crowded = materialize(members.groupBy("_parent").count().where(f"count > {max_children}").select("_parent"))
-    is_crowded = column(parent_key) == F.col("_parent")
-    crowded_parents = materialize(parents.join(crowded, is_crowded, "left_semi"))
-    other_parents = parents.join(crowded, is_crowded, "left_anti")
-    in_splits = members.withColumn("_split", F.spark_partition_id()).join(crowded, "_parent", "left_semi")
-    whole = documents(other_parents, members.join(crowded, "_parent", "left_anti").groupBy("_parent"), "left")
-    return whole.union(documents(crowded_parents, in_splits.groupBy("_parent", "_split"), "inner"))
+    members = children.select(column(child_key).alias("_parent"), struct_of(fields).alias("_child"))
+    keys = parents.select(column(parent_key).alias("_parent"))
+    owned = use_all_cores(members.where("_parent IS NOT NULL"), "_parent").join(keys, "_parent", "left_semi")
+    least_bytes = F.count("*") * 8 * (len(fields) + 2)
+    complaint = F.concat(F.lit("Too many children for one document, use embed_in_buckets: "), F.expr("string(_parent)"))
+    whole_list = F.when(least_bytes < _LARGEST_VALUE_BYTES, F.sort_array(F.collect_list("_child")))
+    lists = owned.groupBy("_parent").agg(whole_list.otherwise(F.raise_error(complaint)).alias("_children"))
+    joined = parents.join(lists, column(parent_key) == F.col("_parent"), "left")
+    return joined.selectExpr(*map(quoted, parents.columns), f"coalesce(_children, array()) AS {quoted(into)}")
 
 
 def embed_in_buckets(
@@ -106,7 +89,9 @@ def _number_whole(records: DataFrame) -> DataFrame:
 
 def _number_in_slices(records: DataFrame, slices: int) -> DataFrame:
     """The same, as a position within a slice of about equally many ids plus the sizes of earlier slices."""
-    distinct = records.dropDuplicates(["owner", "id"]).withColumn("place", F.expr("nvl(double(id), double('-inf'))"))
+    # As a table, it is de-duplicated once, and the cuts and the sizes of the slices read only its ids.
+    placed = records.withColumn("place", F.expr("nvl(double(id), double('-inf'))"))
+    distinct = materialize(placed.dropDuplicates(["owner", "id"]))
     cuts = distinct.approxQuantile("place", [step / slices for step in range(1, slices + 1)], 0.1 / slices)
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     sliced = Bucketizer(splits=splits, inputCol="place", outputCol="slice_no").transform(distinct)

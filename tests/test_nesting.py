@@ -23,15 +23,24 @@ def test_a_child_of_only_nulls_is_still_embedded(spark):
     assert_rows(documents, [(0, [{"n": None}, {"n": 1}]), (1, [])])
 
 
-def test_a_parent_with_too_many_children_becomes_several_documents(spark):
+@pytest.mark.parametrize("splits", [1, 8])
+def test_a_busy_parent_is_one_document_however_its_children_are_stored(spark, splits):
     parents = local_frame(spark, [(1, -0.0), (2, None), (3, 1.0)], "id int, ratio double")
-    owner = "CASE WHEN id % 4 = 0 THEN 1 WHEN id IN (1, 39) THEN 2 WHEN id % 4 = 2 THEN 7 END AS owner"
-    children = spark.range(0, 40, 1, 2).selectExpr(owner, "-id AS n")
-    documents = embed_children(parents, "id", children, "owner", ["n"], into="list", max_children=5)
-    assert_rows(
-        documents.select("id", "ratio", "list.n"),
-        [(1, -0.0, [-16, -12, -8, -4, 0]), (1, -0.0, [-36, -32, -28, -24, -20]), (2, None, [-39, -1]), (3, 1.0, [])],
-    )
+    owner = "CASE WHEN id % 3 = 0 THEN 1 WHEN id IN (1, 38) THEN 2 WHEN id % 3 = 2 THEN 7 END AS owner"
+    children = spark.range(0, 30_000, 1, splits).selectExpr(owner, "-id AS n")
+    documents = embed_children(parents, "id", children, "owner", ["n"], into="list")
+    expected = [(1, -0.0, list(range(-29_997, 1, 3))), (2, None, [-38, -1]), (3, 1.0, [])]
+    assert_rows(documents.select("id", "ratio", "list.n"), expected)
+
+
+def test_children_are_scanned_once_and_orphans_make_no_list(spark, monkeypatch):
+    monkeypatch.setattr("docferry.operators.nesting._LARGEST_VALUE_BYTES", 1000)
+    children = spark.range(0, 500, 1, 8).selectExpr("least(id, 2) AS owner", "id AS n")
+    documents = embed_children(spark.range(2), "id", children, "owner", ["n"], into="list")
+    assert plan_of(documents).count("Range (0, 500") == 1
+    assert_rows(documents.select("id", "list.n"), [(0, [0]), (1, [1])])
+    with pytest.raises(Exception, match="use embed_in_buckets: 2"):
+        embed_children(spark.range(3), "id", children, "owner", ["n"], into="list").collect()
 
 
 @pytest.mark.parametrize("busy_owner_rows", [0, 50, 10_000], ids=["all busy", "some busy", "none busy"])
@@ -51,3 +60,8 @@ def test_buckets_do_not_depend_on_who_counts_as_busy(spark, busy_owner_rows):
 def test_ordinary_owners_take_one_shuffle(spark):
     sales = spark.range(100).selectExpr("id % 3 AS shop", "id")
     assert plan_of(embed_in_buckets(sales, "shop", "id", 7, "sales")).count(") Exchange") == 1
+
+
+def test_the_rows_of_a_busy_owner_are_read_from_one_working_table(spark):
+    sales = spark.range(100).selectExpr("least(id, 3) AS shop", "id")
+    assert plan_of(embed_in_buckets(sales, "shop", "id", 7, "sales", busy_owner_rows=10)).count("Range (0, 100") == 1
