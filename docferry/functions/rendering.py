@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -12,6 +13,9 @@ from pyspark.sql import types as T
 from docferry.frames import column, struct_of
 from docferry.functions.instants import utc_clock
 
+# The digits of a double are worked on as a whole number of this length.
+_DIGITS = 37
+
 
 def as_text(value: Column, data_type: T.DataType) -> Column:
     """Text that reads back to exactly the value, and that no session setting changes."""
@@ -45,9 +49,36 @@ def row_fingerprint(schema: T.StructType) -> Column:
 
 def _may_print_long(value: Column) -> Column:
     """Before version 19, Java prints some very large and very small doubles with needless digits."""
-    return ~F.abs(value).between(1e-7, 1e15) & (value != 0)
+    size = F.abs(value)
+    return ~size.between(1e-7, 1e15) & (size > 0) & (size < math.inf)
 
 
 def _fewest_digits(value: Column) -> Column:
-    """Print with the JSON library that Spark ships, which gives 2.0E23 and not 1.9999999999999998E23."""
-    return F.java_method(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), value, F.lit(True))
+    """Round to ever more digits until the text reads back, which gives 2.0E23 and not 1.9999999999999998E23."""
+    size = F.abs(value)
+
+    def shortest(number: Column) -> Column:
+        candidates = [F.bround(number.digits, count - _DIGITS) for count in range(2, 18)]
+        # A power of two has more room above it than below, so rounding up may read back where rounding off does not.
+        candidates.insert(-1, F.ceil(number.digits, 16 - _DIGITS))
+        scale = F.concat(F.lit("E"), (number.exponent - _DIGITS + 1).cast("string"))
+        texts = F.array(candidates).try_cast("array<string>")
+        text = F.get(F.filter(texts, lambda one: F.concat(one, scale).cast("double") == size), 0)
+        mantissa = F.regexp_replace(text, r"^(\d)(\d+?)0*$", "$1.$2")
+        return F.concat(mantissa, F.lit("E"), (number.exponent + F.length(text) - _DIGITS).cast("string"))
+
+    return F.concat(F.when(value < 0, "-").otherwise(""), F.transform(F.array(_decimal_form(size)), shortest)[0])
+
+
+def _decimal_form(size: Column) -> Column:
+    """The leading ``digits`` and the ``exponent``. Where Java gets the last digits wrong, they are computed."""
+    high, low = (part.cast("bigint").cast("decimal(19,0)") for part in (size / 2.0**62, size % 2.0**62))
+    whole = (high * 2**62 + low).try_cast("string")
+    printed = F.split(F.format_string("%.17e", size), "e")
+
+    def form(digits: Column, exponent: Column) -> Column:
+        padded = F.rpad(digits, _DIGITS, "0").cast(f"decimal({_DIGITS},0)")
+        return F.struct(padded.alias("digits"), exponent.cast("int").alias("exponent"))
+
+    exact = F.when(size.between(2.0**53, 1e36), form(whole, F.length(whole) - 1))
+    return exact.otherwise(form(F.replace(printed[0], F.lit(".")), printed[1]))

@@ -1,3 +1,4 @@
+import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -12,6 +13,8 @@ from docferry.definition import as_struct, define_fields, entries_for
 from docferry.errors import InvalidDefinition
 from docferry.frames import local_frame
 from docferry.functions.sums import join_sums, split_for_sum
+from docferry.jobs.converting import rows_to_json, stringify
+from docferry.jobs.reconciling import fingerprint_rows
 from docferry.operators.conversion import clean_rows, convert_columns, failed_rows, stringify_columns
 from docferry.session import session_settings
 from tests.brute_force import double_text
@@ -107,3 +110,23 @@ def test_a_flat_schema_can_be_declared(spark, sample_dir):
 def test_all_problems_of_a_definition_are_named():
     with pytest.raises(InvalidDefinition, match="field 1 has no name; field 3 has no known type"):
         define_fields([{"type": "long"}, {"name": "a", "type": "long"}, {"name": "b", "type": "int"}])
+
+
+def test_the_doubles_that_java_prints_worst_get_their_fewest_digits(spark):
+    draw = random.Random(1)
+    values = [2.0**power for power in range(-1022, 1024)] + [-(10 ** draw.uniform(15, 40)) for _ in range(20_000)]
+    values += [float(f"{digits}e{power}") for digits in (1, 2, 9.999999999999999) for power in range(-307, 308)]
+    frame = local_frame(spark, [(value,) for value in values], "x double").repartition(8)
+    assert_rows(stringify_columns(frame), [(double_text(value),) for value in values])
+
+
+@pytest.mark.parametrize(
+    ("job", "condition", "pushed"),
+    [
+        (stringify, "string_datum = 'a'", "EqualTo(string_datum,a)"),
+        (rows_to_json, "record_id = 5", "EqualTo(record_id,5)"),
+        (fingerprint_rows, "record_id = 5", "EqualTo(record_id,5)"),
+    ],
+)
+def test_a_filter_on_rendered_rows_reaches_the_files(spark, sample_dir, job, condition, pushed):
+    assert pushed in plan_of(job(spark, sample_dir).where(condition))
