@@ -6,13 +6,15 @@ a row with very many copies, which compress to almost nothing. Here the busy key
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from docferry.frames import column, is_among, union_by_name
+from docferry.frames import column, is_among, local_frame, union_by_name
 from docferry.scratch import Workspace
 from docferry.session import shuffle_partitions
 
@@ -29,24 +31,34 @@ def busiest(counts: DataFrame, size: str, more_than: int) -> list[Row]:
     return counts.where(f"{size} > {more_than}").orderBy(F.desc(size)).take(tasks)
 
 
-def busy_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The busy values of a column, from a scan of that column alone. Null may be one of them."""
+def busy_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+    """The values of a column, null included, with more rows than one task should get, and how many shares each makes.
+
+    A share is a task's part of all rows, so there are fewer shares in all than twice the number of tasks.
+    """
+    share = max(BUSY_KEY_ROWS, math.ceil(rows.count() / shuffle_partitions(rows.sparkSession)))
     counts = rows.groupBy(column(key)).agg(F.expr("count(*) AS _size"))
-    return [row[key] for row in busiest(counts, "_size", BUSY_KEY_ROWS)]
+    return {row[key]: math.ceil(row["_size"] / share) for row in busiest(counts, "_size", share)}
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, busy: Sequence[Any], spread_by: Column) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, busy: Mapping[Any, int], spread_by: Column) -> DataFrame:
     """Left-join rows to a table in which ``key`` is unique.
 
-    The rows of each ``busy`` key are spread over all tasks by the hash of ``spread_by``, such as their own id,
-    and the table's one row for that key is sent to each share.
+    The rows of each ``busy`` key are cut into its number of shares by the hash of ``spread_by``, such as their own
+    id, and the table's one row for that key is sent to each share.
     """
     if not busy:
         return rows.join(table, key, "left")
-    shares = F.when(is_among(column(key), busy), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), shares))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+    columns = StructType([StructField("_busy", rows.schema[key].dataType), StructField("_shares", IntegerType())])
+    listed = F.broadcast(local_frame(rows.sparkSession, busy.items(), columns))
+    shares = F.coalesce("_shares", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.join(listed, column(key).eqNullSafe(F.col("_busy")), "left")
+        return marked.withColumn("_salt", salt).drop("_busy", "_shares")
+
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted(rows, F.pmod(F.hash(spread_by), shares)).join(repeated, [key, "_salt"], "left").drop("_salt")
 
 
 class KeyFilter:

@@ -38,11 +38,17 @@ def test_a_lookup_spreads_busy_keys_and_matches_each_row_once(spark):
         joined = look_up(rows, table, "id", busy, spread_by=F.col("n"))
         assert_rows(joined, [(key, n, -key if key in (1, 2) else None) for n, key in enumerate(keys)])
         places = set(joined.selectExpr("id", "spark_partition_id()").collect())
-    assert set(busy) == {1, None, 9} and all(sum(key == place.id for place in places) > 2 for key in busy)
+    assert busy == {1: 3, None: 3, 9: 3} and all(sum(key == place.id for place in places) > 1 for key in busy)
+
+
+def test_a_key_is_salted_in_proportion_to_a_tasks_share(spark):
+    rows = spark.range(8000).selectExpr("CASE WHEN id < 3500 THEN -1 WHEN id < 5000 THEN -2 ELSE id % 30 END AS id")
+    assert busy_keys(rows, "id") == {-1: 4, -2: 2}
 
 
 def test_reports_of_busy_customers_are_counted_once(spark, sample_dir):
-    report = reporting.join_collections(spark, sample_dir)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        report = reporting.join_collections(spark, sample_dir)
     assert "_salt" in plan_of(report)
     assert_matches_sql(report, reporting.REPORTS_PER_SEGMENT_AND_BUILD_SQL, sample_dir)
 
