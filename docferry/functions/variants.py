@@ -9,33 +9,48 @@ from docferry.frames import quoted
 
 WHITE_SPACE = " \t\r\n"
 
+# A variant is built by recursion, and much deeper nesting would overflow the stack of a task.
+VARIANT_LEVELS = 1200
+
+# By default, Spark's JSON parser takes long numbers, long strings and deep nesting for broken syntax.
+_NO_LIMIT = str(2**31 - 1)
+GENEROUS_LIMITS = {"maxNumLen": _NO_LIMIT, "maxStringLen": _NO_LIMIT, "maxNestingDepth": _NO_LIMIT}
+
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_JSON = {**_STRICT_SYNTAX, **GENEROUS_LIMITS}
 
 # The JSON kind of a scalar, by the first two letters of the type that Spark gives it.
 _SCALAR_KINDS = "map('ST', 'string', 'BI', 'integer', 'BO', 'boolean', 'DE', 'double', 'DO', 'double')"
 
 
-def parse_document(text: Column) -> Column:
+def parse_document(text: Column, row_id: Column) -> Column:
     """The document in a text that is exactly one JSON object with distinct field names; otherwise null.
 
-    Spark's parser also refuses more than 1,000 levels of nesting, and strings of over 20 million characters.
+    A document that no variant can hold, since it has more than ``VARIANT_LEVELS`` levels or 128 MB, is not passed
+    off as broken. It is an error that names ``row_id``.
     """
-    # Spark's parser stops after the first value and ignores what follows. So the text is also put
-    # in a list, ahead of its own hash: the hash comes second only if the text is one whole value.
-    seal = F.xxhash64(text).cast("string")
-    is_whole = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "$[1]") == seal
-    return F.when(_opens_object(text) & is_whole, F.try_parse_json(text))
+    # Spark's parser stops after the first value and ignores what follows. So the text is put in a
+    # list, ahead of its own hash: the hash comes second only if the text is one whole value.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    values = F.from_json(sealed, "array<variant>", {**_ANY_JSON, "maxNestingDepth": str(VARIANT_LEVELS + 1)})
+    is_too_large = (F.length(text) > VARIANT_LEVELS) & _is_json(text, _ANY_JSON) & ~_is_json(text, _STRICT_SYNTAX)
+    complaint = F.concat_ws(" ", F.lit("A document is too deep or too large to be read:"), row_id.cast("string"))
+
+    def document_in(parsed: Column) -> Column:
+        whole = F.when(F.get(parsed, 1).try_cast("bigint") == seal, F.get(parsed, 0))
+        return whole.when(is_too_large, F.raise_error(complaint))
+
+    # As the argument of a lambda, the list is parsed once however often it is mentioned.
+    return F.when(_opens_object(text), F.transform(F.array(values), document_in)[0])
 
 
 def why_unreadable(text: Column) -> Column:
     """For a text that holds no document: ``empty``, ``not_object`` (other JSON) or ``malformed``."""
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    is_json = F.from_json(sealed, "seal bigint", _STRICT_SYNTAX)["seal"] == seal
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    as_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _ANY_JSON)
     return (
         F.when(text.isNull() | (F.btrim(text, F.lit(WHITE_SPACE)) == ""), "empty")
-        .when(~_opens_object(text) & is_json & is_one_value, "not_object")
+        .when(~_opens_object(text) & _is_json(text, _ANY_JSON) & (F.size(as_list) == 1), "not_object")
         .otherwise("malformed")
     )
 
@@ -101,3 +116,10 @@ def _only(value: Column, spark_type: str) -> Column:
 
 def _opens_object(text: Column) -> Column:
     return F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{")
+
+
+def _is_json(text: Column, options: dict[str, str]) -> Column:
+    """Whether the parser can skip over a text, which takes no recursion, and arrive at what follows it."""
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    return F.from_json(sealed, "seal bigint", options)["seal"].eqNullSafe(seal)

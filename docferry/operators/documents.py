@@ -16,7 +16,6 @@ from docferry.operators.quarantine import mark_rejections
 from docferry.plan_facts import use_all_cores
 from docferry.scratch import materialize
 from docferry.session import CASE_SENSITIVE, session_settings
-from docferry.sources.definitions import MAX_FIELDS
 
 # The column type of a field that has one kind in all documents. Every other field is a variant.
 _COLUMN_TYPES = {("boolean",): "boolean", ("double",): "double", ("integer",): "bigint", ("string",): "string"}
@@ -46,15 +45,10 @@ def expand_documents(export: DataFrame, text_column: str) -> tuple[DataFrame, in
     A field of one scalar kind gets that type. Objects, arrays and fields of several kinds are variants:
     no value is coerced, and free-form nested names cannot blow up the schema.
     """
-    found = (
-        field_kinds(export, text_column)
-        .groupBy("field_name")
-        .agg(F.collect_set("kind").alias("kinds"), F.sum("unreadable").alias("unreadable"))
-        .orderBy("field_name")
-        .take(MAX_FIELDS + 1)
-    )
-    if len(found) > MAX_FIELDS:
-        raise DocferryError(f"The documents have {MAX_FIELDS} top-level fields or more, too many for columns.")
+    totals = [F.collect_set("kind").alias("kinds"), F.sum("unreadable").alias("unreadable")]
+    # One row per column of the view.
+    found = field_kinds(export, text_column).groupBy("field_name").agg(*totals).collect()
+    found.sort(key=lambda row: row.field_name or "")
     types = {name: _COLUMN_TYPES.get(tuple(kinds), "variant") for name, kinds, _ in found if name is not None}
     return _with_fields(export, text_column, types), sum(row.unreadable for row in found)
 
@@ -141,7 +135,9 @@ def _text_below(value: Column, data_type: DataType, path: Sequence[str]) -> Colu
 
 
 def _parsed(export: DataFrame, text_column: str) -> DataFrame:
-    return computed_once(use_all_cores(export), _DOCUMENT, parse_document(column(text_column)))
+    """The export with its parsed documents. Its first other column names a row in errors."""
+    row_id = next((column(name) for name in export.columns if name != text_column), F.lit(None))
+    return computed_once(use_all_cores(export), _DOCUMENT, parse_document(column(text_column), row_id))
 
 
 def _with_fields(export: DataFrame, text_column: str, types: dict[str, str]) -> DataFrame:

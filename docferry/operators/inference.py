@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.frames import column
-from docferry.operators.documents import field_kinds
+from docferry.operators.documents import field_kinds, readable_rows
 from docferry.plan_facts import use_all_cores
 from docferry.scratch import materialize
-from docferry.strict_json import decode_or_none, strict_decoder
+from docferry.strict_json import decode_any_size, strict_decoder
 from docferry.workers import send_library_with_tasks
 
 _KIND_BITS = {int: 1, float: 2, bool: 4, dict: 8, list: 16, str: 32}
@@ -51,7 +51,11 @@ def merged_schema(export: DataFrame, text_column: str) -> DataFrame:
     counted = use_all_cores(export.select(column(text_column))).mapInArrow(
         _count_paths, "path array<string>, kinds int, documents bigint"
     )
-    paths = materialize(counted.groupBy("path").agg(*totals))
+    counts = materialize(counted.groupBy("path").agg(*totals))
+    if not counts.where("path IS NULL").isEmpty():
+        # Some text was too deep to walk. If it is a document, this raises the error that names its row.
+        readable_rows(export, text_column).count()
+    paths = counts.where("path IS NOT NULL")
     conflicts = paths.where(f"{_MERGED_TYPE} = 'string' AND bit_count(kinds) > 1").selectExpr("path AS ancestor")
     ancestors = paths.selectExpr("path", "explode(transform(path, (name, i) -> slice(path, 1, i))) AS ancestor")
     return (
@@ -172,6 +176,9 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         top = _PathCount()
         for document_no, text in enumerate(batch.column(0).to_pylist()):
-            if isinstance(document := decode_or_none(text, decoder), dict):
-                top.add(document, document_no)
+            try:
+                if isinstance(document := decode_any_size(text, decoder), dict):
+                    top.add(document, document_no)
+            except RecursionError:
+                yield pa.RecordBatch.from_pylist([{"path": None}], _PATH_COUNTS)
         yield pa.RecordBatch.from_pylist(list(top.rows()), _PATH_COUNTS)

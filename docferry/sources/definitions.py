@@ -12,9 +12,6 @@ from docferry.errors import InvalidDefinition
 from docferry.sources.storage import Storage
 from docferry.strict_json import decode_or_none
 
-# Spark cannot plan for more columns than this, so a longer list of fields is refused before it is fetched.
-MAX_FIELDS = 20_000
-
 SchemaFileReader = Callable[[SparkSession, str, Mapping[str, str]], str | None]
 
 
@@ -42,9 +39,7 @@ def definition_from_view(fields: DataFrame) -> Definition:
     if missing := {"field_name", "field_type"} - set(fields.columns):
         raise InvalidDefinition(f"the schema view lacks {', '.join(sorted(missing))}")
     ordered = fields.orderBy("field_no") if "field_no" in fields.columns else fields
-    rows = [row.asDict() for row in ordered.take(MAX_FIELDS + 1)]
-    if len(rows) > MAX_FIELDS:
-        raise InvalidDefinition(f"the schema view has more than {MAX_FIELDS} rows")
+    rows = [row.asDict() for row in ordered.collect()]
     return define_fields(
         [
             {

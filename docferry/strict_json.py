@@ -7,12 +7,12 @@ from typing import Any
 
 
 def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+    raise json.JSONDecodeError("Not a JSON value", constant, 0)
 
 
-def strict_decoder() -> json.JSONDecoder:
+def strict_decoder(**hooks: Any) -> json.JSONDecoder:
     """A decoder that refuses NaN and Infinity, which Python's accepts by default."""
-    return json.JSONDecoder(parse_constant=_refuse)
+    return json.JSONDecoder(parse_constant=_refuse, **hooks)
 
 
 class PlacedObject(dict):
@@ -39,9 +39,26 @@ def placing_decoder() -> json.JSONDecoder:
 
 def decode_or_none(text: str | None, decoder: json.JSONDecoder | None = None) -> Any:
     """The value of a JSON text, or None if there is no text or it is not exactly one JSON value."""
+    try:
+        return decode_any_size(text, decoder or strict_decoder())
+    except RecursionError:
+        return None
+
+
+def decode_any_size(text: str | None, decoder: json.JSONDecoder) -> Any:
+    """The same, but nesting that is too deep for Python raises ``RecursionError``, since the text may well be valid.
+
+    Python refuses to read integers of thousands of digits. Like any beyond 64 bits in Spark, they become floats.
+    """
     if text is None:
         return None
     try:
-        return (decoder or strict_decoder()).decode(text)
-    except (ValueError, RecursionError):
+        return decoder.decode(text)
+    except json.JSONDecodeError:
         return None
+    except ValueError:
+        return decode_any_size(text, strict_decoder(parse_int=_integer_or_float))
+
+
+def _integer_or_float(digits: str) -> int | float:
+    return int(digits) if len(digits) <= 20 else float(digits)
