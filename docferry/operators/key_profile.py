@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.frames import quoted
+from docferry.frames import local_frame, quoted, union_by_name
 
 # 2^15 registers give distinct counts with a standard error of 0.6%.
 _DISTINCT_SKETCH_BITS = 15
@@ -15,29 +15,46 @@ _DISTINCT_SKETCH_BITS = 15
 # With this many counters, the count of any value is off by less than 0.1% of all rows.
 _FREQUENT_VALUES_TRACKED = 3000
 
+# The sketches of all tasks are first merged into so many: about the square root of the tasks of a very large scan.
+_FIRST_MERGES = 512
+
 
 def profile_keys(frame: DataFrame, candidates: Sequence[str]) -> DataFrame:
     """Per column: exact ``records`` and ``null_records``, estimated ``distinct_values`` and ``top_records``.
 
     ``top_records`` is the number of rows of the most frequent value, so the least that the largest
     partition would hold. All columns share one scan, and each task sends only sketches of a fixed size.
+    These are merged in two levels, so that the last task gets a fixed number of them.
     """
-    names = map(quoted, candidates)
+    names, numbers = map(quoted, candidates), range(len(candidates))
     hashed = frame.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS v{n}" for n, name in enumerate(names)))
+    sketches = [
+        f"""struct(
+            count(v{number}) AS filled,
+            hll_sketch_agg(v{number}, {_DISTINCT_SKETCH_BITS}) AS distinct_values,
+            approx_top_k_accumulate(v{number}, {_FREQUENT_VALUES_TRACKED}) AS frequent
+        ) AS v{number}"""
+        for number in numbers
+    ]
+    # Spark fails to combine zero sketches. So one blank row is added, and the last merge is made by a constant key.
+    blank = local_frame(frame.sparkSession, [(None,)], "share int")
+    shares = union_by_name([hashed.withColumn("share", F.spark_partition_id() % _FIRST_MERGES), blank])
+    merged = shares.groupBy("share").agg(F.count("share").alias("records"), *map(F.expr, sketches))
     measures = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(f"count(v{number}) AS filled"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(v{number}, {_DISTINCT_SKETCH_BITS})) AS distinct_values"),
-            F.expr(f"approx_top_k(v{number}, 2, {_FREQUENT_VALUES_TRACKED}) AS frequent"),
+            F.expr(f"sum(v{number}.filled) AS filled"),
+            F.expr(f"hll_sketch_estimate(hll_union_agg(v{number}.distinct_values)) AS distinct_values"),
+            F.expr(f"approx_top_k_combine(v{number}.frequent, {_FREQUENT_VALUES_TRACKED}) AS frequent"),
         )
         for number, name in enumerate(candidates)
     ]
     # Null may be one of the two most frequent. If no value stands out, all are as rare as the mean.
-    most = "array_max(filter(frequent, v -> v.item IS NOT NULL).count)"
-    top_records = f"coalesce({most}, ceil(try_divide(filled, distinct_values)), 0) AS top_records"
+    most = "array_max(filter(approx_top_k_estimate(frequent, 2), v -> v.item IS NOT NULL).count)"
+    top_records = f"if(filled = 0, 0, coalesce({most}, ceil(filled / distinct_values))) AS top_records"
     return (
-        hashed.agg(F.count("*").alias("records"), F.array(measures).alias("measures"))
+        merged.groupBy(F.lit(True))
+        .agg(F.sum("records").alias("records"), F.array(measures).alias("measures"))
         .select("records", F.inline("measures"))
         .selectExpr("column_name", "records", "records - filled AS null_records", "distinct_values", top_records)
     )
