@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +22,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each setting that some block has changed: its original value under None, then that of each open block.
+_OVERRIDES: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_OVERRIDES_LOCK = threading.Lock()
+
 
 def build_session(
     app_name: str = "docferry", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,18 +37,37 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put back what was there."""
-    before = {key: old for key, new in settings.items() if (old := spark.conf.get(key, None)) != new}
+    """Apply SQL settings for the length of a block, then put back what was there.
+
+    Other threads of the session see them too. Where blocks overlap, in whatever order they end, the latest one that
+    is still open decides, and the last one to end restores the original value.
+    """
+    block, applied = object(), []
     try:
-        for key in before:
-            spark.conf.set(key, settings[key])
+        with _OVERRIDES_LOCK:
+            for key, value in settings.items():
+                layers = _OVERRIDES.setdefault((spark, key), {None: spark.conf.get(key, None)})
+                layers[block] = value
+                applied.append(key)
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, old in before.items():
-            if old is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, old)
+        with _OVERRIDES_LOCK:
+            for key in applied:
+                layers = _OVERRIDES[spark, key]
+                del layers[block]
+                *others, value = layers.values()
+                if not others:
+                    del _OVERRIDES[spark, key]
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def is_adaptive(spark: SparkSession) -> bool:
+    """Whether Spark sizes the partitions of a shuffle by what it has measured."""
+    return spark.conf.get("spark.sql.adaptive.enabled").lower() == "true"
 
 
 def is_case_sensitive(spark: SparkSession) -> bool:
