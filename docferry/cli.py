@@ -7,9 +7,10 @@ import inspect
 import json
 import sys
 from collections.abc import Sequence
+from datetime import timedelta
 from pathlib import Path
 
-from docferry.errors import InvalidJob, NoSuchCollection, StageFailure
+from docferry.errors import InvalidJob, NoConnector, NoSuchCollection, StageFailure, StageLabel
 from docferry.jobs.catalogue import JOBS, purpose_of
 from docferry.operators.compare import compare
 from docferry.plans.context import RunContext
@@ -25,14 +26,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     try:
         return given.command(given)
-    except (InvalidJob, NoSuchCollection) as invalid:
+    except (InvalidJob, NoConnector, NoSuchCollection) as invalid:
         print(invalid, file=sys.stderr)
         return SETTINGS_INVALID
     except StageFailure as failure:
-        print(json.dumps({"stage": failure.stage_name, "error": failure.message, **failure.detail}), file=sys.stderr)
+        print(json.dumps({**_named(failure.label), "error": failure.message, **failure.detail}), file=sys.stderr)
         return STAGE_FAILED
 
 
+def _named(label: StageLabel) -> dict[str, object]:
+    return {"stage": label.name, "index": label.index} | ({"id": label.id} if label.id else {})
+
+
 def _check(given: argparse.Namespace) -> int:
     check_job(given.settings)
     return SUCCEEDED
@@ -42,7 +47,7 @@ def _run(given: argparse.Namespace) -> int:
     spark = build_session()
     context = RunContext(given.environment, given.ignore_environments, immutable_views=given.immutable_views)
     for report in run_stages(spark, prepare_job(spark, given.settings, context), context):
-        print(json.dumps({"stage": report.name, "seconds": round(report.seconds, 3), **report.detail}), flush=True)
+        print(json.dumps({**_named(report.label), "seconds": round(report.seconds, 3), **report.detail}), flush=True)
     return SUCCEEDED
 
 
@@ -56,6 +61,12 @@ def _compare(given: argparse.Namespace) -> int:
     return SUCCEEDED if verdict.is_equal else DATASETS_DIFFER
 
 
+def _list_expired(given: argparse.Namespace) -> int:
+    for folder in FolderCollection(build_session(), given.collection).replaced_before(timedelta(days=given.days)):
+        print(folder)
+    return SUCCEEDED
+
+
 def _list_jobs(_: argparse.Namespace) -> int:
     width = max(map(len, JOBS))
     for name, job in JOBS.items():
@@ -105,6 +116,11 @@ def _parser() -> argparse.ArgumentParser:
     gate.add_argument("--format", default="parquet", choices=("parquet", "orc", "json"))
     gate.add_argument("--exact", action="store_true", help="also compare microseconds, and how often a row repeats")
 
+    expired = commands.add_parser("expired", help="list the folders of replaced files that are safe to delete")
+    expired.set_defaults(command=_list_expired)
+    expired.add_argument("collection", help="the folder of the collection")
+    expired.add_argument("--days", type=float, default=7, help="how long replaced files are kept (default: 7)")
+
     commands.add_parser("jobs", help="list the ready-made jobs and what each is for").set_defaults(command=_list_jobs)
 
     ready_made = commands.add_parser("job", help="run a ready-made job and show the first rows of its result")

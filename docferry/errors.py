@@ -38,20 +38,41 @@ class InvalidDefinition(DocferryError):
     """A schema definition is absent or unusable."""
 
 
+class StageLabel(NamedTuple):
+    """What tells a stage from the others of its job. ``index`` counts all listed stages from 0; names may repeat."""
+
+    index: int
+    type: str
+    name: str
+    id: str | None = None
+    description: str | None = None
+
+
 class StageFailure(DocferryError):
     """A stage failed while it ran.
 
-    ``detail`` holds the facts that the stage had gathered by then, and ``reason`` is the class of
-    the error that stopped it.
+    ``label`` says which one. ``detail`` holds the facts that it had gathered by then, never its options, and
+    ``reason`` is the class of the error that stopped it.
     """
 
-    def __init__(self, message: str, stage_name: str, detail: Mapping[str, Any], reason: type[Exception]):
+    def __init__(self, message: str, label: StageLabel, detail: Mapping[str, Any], reason: type[Exception]):
         super().__init__(message)
         self.message = message
-        self.stage_name = stage_name
+        self.label = label
         self.detail = dict(detail)
         self.reason = reason
 
+    @property
+    def stage_name(self) -> str:
+        return self.label.name
+
+
+class NoConnector(DocferryError):
+    """A collection lies in a database, and no connector is named that could reach it."""
+
+    def __init__(self) -> None:
+        super().__init__("No connector is named for this database: set spark.docferry.connection.format or 'format'.")
+
 
 class StreamingRefused(DocferryError):
     """A batch-only stage met a streaming run or a streaming view."""

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def quoted(name: str) -> str:
@@ -44,6 +44,32 @@ def differ_only_by_case(names: Sequence[str]) -> bool:
     return len({name.lower() for name in names}) < len(names)
 
 
+def needs_case(data_type: DataType) -> bool:
+    """Whether that is so for the fields of some struct, at any depth."""
+    if isinstance(data_type, StructType):
+        return differ_only_by_case(data_type.names) or any(needs_case(field.dataType) for field in data_type)
+    return isinstance(data_type, ArrayType) and needs_case(data_type.elementType)
+
+
+def conformed(frame: DataFrame, wanted: StructType) -> DataFrame:
+    """The wanted fields of a frame, at any depth, in the wanted types. What is absent or does not fit is null."""
+
+    def fitted(value: Column, actual: DataType | None, target: DataType) -> Column:
+        match actual, target:
+            case StructType(), StructType():
+                types = {field.name: field.dataType for field in actual}
+                fields = [fitted(value[f.name], types.get(f.name), f.dataType).alias(f.name) for f in target]
+                return F.when(value.isNotNull(), F.struct(fields))
+            case ArrayType(), ArrayType():
+                return F.transform(value, lambda element: fitted(element, actual.elementType, target.elementType))
+            case (None | StructType() | ArrayType(), _) | (_, StructType() | ArrayType()):
+                return F.lit(None).cast(target)
+        return value.try_cast(target)
+
+    types = {field.name: field.dataType for field in frame.schema}
+    return frame.select([fitted(column(f.name), types.get(f.name), f.dataType).alias(f.name) for f in wanted])
+
+
 def numbered(frame: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """The frame with its columns named by position, and the new name of each old one.
 

@@ -2,7 +2,7 @@
 
 The session names the connector and its options under ``spark.docferry.connection.``, for example ``format``,
 ``uri`` and ``database``. The extracts only read there, and the load makes a collection with a new name. A
-session without a connection has no database to talk to: Spark's Parquet source then takes the connector's place.
+session without a connection has no database to talk to, so these jobs then raise ``NoConnector``.
 """
 
 from __future__ import annotations
@@ -13,19 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docferry.plans.job import run_job
 from docferry.plans.settings import extract_stage, load_stage
-from docferry.scratch import scratch_folder
 from docferry.sources.database import Database, configured_connection
 
-# Under its full name, Spark's Parquet source is treated like any other connector.
-PARQUET_CONNECTOR = "org.apache.spark.sql.parquet"
-
 
 def new_connected_collection(spark: SparkSession, stem: str) -> dict[str, str]:
     """The stage options of a collection that does not exist yet, behind the session's connector."""
-    name = f"{stem}_{uuid.uuid4().hex[:12]}"
-    if connection := configured_connection(spark):
-        return {**connection, "collection": name}
-    return {"format": PARQUET_CONNECTOR, "path": f"{scratch_folder(spark)}/{name}"}
+    return {**configured_connection(spark), "collection": f"{stem}_{uuid.uuid4().hex[:12]}"}
 
 
 def load_through_connector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +37,7 @@ ALL_REPORTS_SQL = "SELECT * FROM startup_docs"
 
 def extract_through_connector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract all server reports through the connector."""
-    return run_job(spark, [extract_stage(_connected_reports(spark, data_dir), "connected_reports")]).frame
+    return run_job(spark, [extract_stage(_connected_reports(spark), "connected_reports")]).frame
 
 
 LAST_QUARTER_REPORTS_SQL = """
@@ -55,11 +48,9 @@ LAST_QUARTER_REPORTS_SQL = """
 def extract_filtered_at_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract only the owned reports since October, by a filter that the store evaluates as it reads."""
     wanted = "stored_at >= TIMESTAMP '2024-10-01 00:00:00Z' AND customer_id IS NOT NULL"
-    options = {**_connected_reports(spark, data_dir), "sourceFilter": wanted}
+    options = {**_connected_reports(spark), "sourceFilter": wanted}
     return run_job(spark, [extract_stage(options, "recent_reports")]).frame
 
 
-def _connected_reports(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    if connection := configured_connection(spark):
-        return {"collection": "startup_docs", **connection}
-    return {"format": PARQUET_CONNECTOR, "path": Database(spark, data_dir).collection("startup_docs").path}
+def _connected_reports(spark: SparkSession) -> dict[str, str]:
+    return {"collection": "startup_docs", **configured_connection(spark)}

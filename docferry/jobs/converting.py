@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docferry.definition import define_fields, entries_for
-from docferry.frames import union_by_name
-from docferry.functions.instants import utc_clock
+from docferry.frames import conformed, needs_case, union_by_name
 from docferry.functions.rendering import row_json
 from docferry.jobs.shared import extracted, source_and_target
 from docferry.operators.conversion import FAILED, RAW, convert_columns, mark_failed, stringify_columns
 from docferry.operators.extract import Extract
 from docferry.operators.quarantine import LoadWithQuarantine
+from docferry.operators.type_tags import resolve_type_tags
 from docferry.operators.views import Derive
 from docferry.plans.job import run_job
 from docferry.plans.settings import extract_stage, load_stage
+from docferry.scratch import materialize
+from docferry.session import CASE_SENSITIVE, session_settings
 from docferry.sources.database import Database
 
 _LENIENT = {"trim": True, "nullable": True, "nullableValues": ["", "null"]}
@@ -84,9 +87,34 @@ def store_with_type_tags(spark: SparkSession, data_dir: str, target_dir: str | N
     documents = target.options("tagged_records", format="json", typeTags="true", ignoreNullFields="false")
     if_empty = define_fields(entries_for(records.schema))
     stages = [load_stage("records", documents), Extract("extract tagged", documents, "tagged", definition=if_empty)]
-    # There is no tag for a date, so it comes back as the instant at which it starts in UTC.
-    as_date = utc_clock(F.col("date_datum").cast("timestamp")).cast("date")
-    return run_job(spark, stages).frame.withColumn("date_datum", as_date).select(records.columns)
+    return run_job(spark, stages).frame.select(records.columns)
+
+
+# What the payments are reported with, whichever of these fields an export turns out to have.
+_PAYMENT_FIELDS = """
+    doc_id bigint, _id string, paidAt timestamp, counter bigint, amount decimal(38,24), rate double, reading string,
+    reference string, receipt binary, note string,
+    items array<struct<
+        sku: string, quantity: bigint, price: decimal(38,2), shipping: struct<carrier: string, sent: timestamp>
+    >>
+"""
+
+
+def import_tagged_export(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Import the tagged export of payments as a typed collection, without a schema, and quarantine its bad rows."""
+    source, target = source_and_target(spark, data_dir, target_dir)
+    stages = [
+        extract_stage(source.options("tagged_docs"), "tagged_export"),
+        Derive("payments", lambda export: resolve_type_tags(export, "body"), ("tagged_export",)),
+        LoadWithQuarantine("payments", target.options("payments"), "quarantined_payments"),
+    ]
+    with session_settings(spark, {CASE_SENSITIVE: "true"}):
+        stored = run_job(spark, stages).frame
+        payments = conformed(stored, StructType.fromDDL(_PAYMENT_FIELDS))
+        # Spark can scan fields that differ only by case only while the session tells them apart.
+        payments = materialize(payments) if needs_case(stored.schema) else payments
+    renamed = payments.withColumnsRenamed({"_id": "object_id", "paidAt": "paid_at", "receipt": "receipt_hex"})
+    return renamed.withColumn("receipt_hex", F.lower(F.hex("receipt_hex")))
 
 
 _CONVERTED_LINES_SQL = r"""

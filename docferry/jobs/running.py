@@ -12,6 +12,7 @@ from docferry.frames import local_frame, union_by_name
 from docferry.jobs.shared import source_and_target
 from docferry.operators.compare import verify_copy
 from docferry.operators.validation import job_faults
+from docferry.plans.audit import report_run
 from docferry.plans.context import RunContext
 from docferry.plans.job import run_job
 from docferry.plans.settings import extract_stage, load_stage
@@ -125,3 +126,29 @@ def refuse_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
                 outcomes.append((run_mode, stage["type"], False, None, produced.count()))
     columns = "run_mode string, stage_type string, refused boolean, message string, records bigint"
     return local_frame(spark, outcomes, columns)
+
+
+STAGES_OF_THE_FAILED_COPY_SQL = """
+    SELECT stage_index, stage_type, 'copy' AS stage_name, stage_id, description, status,
+           CASE status WHEN 'succeeded' THEN records END AS records, 2 * records AS stored_after
+    FROM (SELECT count(*) AS records FROM typed_rows), (
+        VALUES (0, 'Extract', 'read', 'Read records', 'succeeded'), (1, 'Load', 'write', NULL, 'succeeded'),
+               (2, 'Load', NULL, 'Write again', 'succeeded'), (3, 'Load', 'guard', 'Only if new', 'failed'),
+               (4, 'Load', 'reset', NULL, 'not_run')
+    ) AS stages(stage_index, stage_type, stage_id, description, status)
+"""
+
+
+def report_failed_copy(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Report each of five stages of one name, in a job that ends when its fourth finds the target already there."""
+    source, target = source_and_target(spark, data_dir, target_dir)
+    copy = target.options("copied_records")
+    stages = [
+        extract_stage(source.options("typed_rows"), "records", id="read", description="Read records", persist=True),
+        load_stage("records", copy, id="write"),
+        load_stage("records", copy, description="Write again", saveMode="Append"),
+        load_stage("records", copy, id="guard", description="Only if new", saveMode="ErrorIfExists"),
+        load_stage("records", copy, id="reset", saveMode="Overwrite"),
+    ]
+    report = report_run(spark, [{**stage, "name": "copy"} for stage in stages]).drop("message")
+    return report.withColumn("stored_after", F.lit(target.read("copied_records").count()).cast("bigint"))

@@ -2,29 +2,45 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from posixpath import dirname
 
-from docferry.sources.folder import FolderCollection
+from docferry.frames import local_frame
+from docferry.sources.folder import FILE, FolderCollection
+from docferry.sources.partitioning import Partitioning
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
 def compact_files(collection: FolderCollection, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Merge the files below half the target size, in one all-or-nothing change, and return how many there were.
+    """Merge the files below half the target size, in one all-or-nothing change, and return how many were merged.
 
-    No row changes. A larger file, or the only small one of its folder, is neither read nor rewritten, so
-    the cost follows what was appended since the last compaction and not the size of the collection.
+    No row changes. The small files of each folder are packed into bins of the target size, and each bin gets one
+    writer. A larger file, or one that is alone in its bin, is neither read nor rewritten. So the cost follows what
+    was appended since the last compaction, and a second compaction finds nothing to do.
     To compact JSON lines, open their collection in the format ``text``, which leaves each line as it is.
     """
     # One row per file, so never more than Spark has listed.
-    small = dict(collection.file_sizes().where(f"bytes < {target_bytes // 2}").collect())
-    per_folder = Counter(map(dirname, small))
-    files = [name for name in small if per_folder[dirname(name)] > 1]
-    if files:
-        rows = collection.read_to_rewrite(files)
-        if not collection.shape().layout:
-            rows = rows.coalesce(math.ceil(sum(map(small.get, files)) / target_bytes))
-        collection.add(rows, replacing=files)
-    return len(files)
+    bins = _packed(collection.file_sizes().where(f"bytes < {target_bytes // 2}").collect(), target_bytes)
+    writers = {name: number for number, names in enumerate(bins) for name in names}
+    if writers:
+        assigned = local_frame(collection.spark, writers.items(), f"{FILE} string, _writer int")
+        rows = collection.read_to_rewrite(list(writers), located=True).join(assigned, FILE, "left")
+        merged = rows.repartitionById(len(bins), "_writer").drop(FILE, "_writer")
+        collection.add(merged, replacing=writers, partitioning=Partitioning(shuffle=False))
+    return len(writers)
+
+
+def _packed(sizes: Iterable[tuple[str, int]], target_bytes: int) -> list[list[str]]:
+    """Bins of two files or more, each from one folder. Only a folder's last bin can be less than half full."""
+    bins: dict[str, list[list[str]]] = defaultdict(list)
+    room: dict[str, int] = {}
+    for name, size in sorted(sizes):
+        folder = dirname(name)
+        if size > room.get(folder, -1):
+            bins[folder].append([])
+            room[folder] = target_bytes
+        bins[folder][-1].append(name)
+        room[folder] -= size
+    return [names for of_folder in bins.values() for names in of_folder if len(names) > 1]

@@ -14,12 +14,13 @@ from docferry.frames import differ_only_by_case, local_frame, quoted
 from docferry.operators.documents import document_fields, expand_documents
 from docferry.operators.metadata import label_columns
 from docferry.operators.type_tags import remove_type_tags
-from docferry.operators.views import publish, read_view
+from docferry.operators.views import note_origin, publish, read_view
 from docferry.plan_facts import input_file_count, partition_count
 from docferry.plans.context import RunContext
 from docferry.plans.options import ExtractOptions
 from docferry.session import CASE_SENSITIVE, session_settings
-from docferry.sources.database import open_collection
+from docferry.sources.collection import Collection
+from docferry.sources.database import open_collection, served_by
 from docferry.sources.definitions import definition_from_view
 from docferry.sources.partitioning import Partitioning
 
@@ -53,8 +54,15 @@ class Extract:
         declared = self.definition
         if self.schema_view is not None:
             declared = definition_from_view(read_view(spark, self.schema_view))
+        return self._extract(spark, declared, context, detail)
 
-        rows = self._read(spark, detail)
+    def _extract(
+        self, spark: SparkSession, declared: Definition, context: RunContext, detail: dict[str, Any]
+    ) -> DataFrame:
+        options = ExtractOptions.split(self.options)
+        source = open_collection(spark, options.for_collection)
+        detail.update(served_by(source))
+        rows = read_documents(source, options, detail)
         if not rows.columns:
             detail["records"] = 0
             if not declared:
@@ -63,7 +71,9 @@ class Extract:
             rows = local_frame(spark, [], as_struct(declared))
         # Spark can plan a scan of columns that differ only by case only while the session tells them apart.
         with session_settings(spark, {CASE_SENSITIVE: "true"} if differ_only_by_case(rows.columns) else {}):
-            return self._publish(self.partitioning.for_view(label_columns(rows, declared)), context, detail)
+            view = self._publish(self.partitioning.for_view(label_columns(rows, declared)), context, detail)
+            note_origin(view, self.output_view, source, lambda again: self._extract(again, declared, context, {}))
+        return view
 
     def _publish(self, rows: DataFrame, context: RunContext, detail: dict[str, Any]) -> DataFrame:
         spark = rows.sparkSession
@@ -76,17 +86,20 @@ class Extract:
             detail["records"] = read_view(spark, self.output_view).count()
         return read_view(spark, self.output_view)
 
-    def _read(self, spark: SparkSession, detail: dict[str, Any]) -> DataFrame:
-        options = ExtractOptions.split(self.options)
-        rows = open_collection(spark, options.for_collection).read()
-        if not rows.columns:
-            return rows
-        if options.type_tags:
-            rows = remove_type_tags(rows)
-        if options.source_filter:
-            rows = rows.where(options.source_filter)
-        if options.document_column and options.document_fields:
-            rows = document_fields(rows, options.document_column, options.document_fields)
-        elif options.document_column:
-            rows, detail["unreadable"] = expand_documents(rows, options.document_column)
+
+def read_documents(source: Collection, options: ExtractOptions, detail: dict[str, Any]) -> DataFrame:
+    """A collection's rows as the options of an extract shape them."""
+    rows = source.read()
+    if rows.columns and options.type_tags and not options.document_column:
+        rows = remove_type_tags(rows, "value")
+    if not rows.columns:
         return rows
+    if options.source_filter:
+        rows = rows.where(options.source_filter)
+    if options.document_column and options.type_tags:
+        rows = remove_type_tags(rows, options.document_column)
+    elif options.document_column and options.document_fields:
+        rows = document_fields(rows, options.document_column, options.document_fields)
+    elif options.document_column:
+        rows, detail["unreadable"] = expand_documents(rows, options.document_column)
+    return rows

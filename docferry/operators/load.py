@@ -9,15 +9,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from docferry.errors import StreamingRefused
-from docferry.frames import quoted
+from docferry.frames import column, quoted
 from docferry.operators import upsert
-from docferry.operators.type_tags import add_type_tags, remove_type_tags
-from docferry.operators.views import publish, read_view
+from docferry.operators.extract import read_documents
+from docferry.operators.type_tags import add_type_tags
+from docferry.operators.views import publish, read_view, renew_views
 from docferry.plan_facts import reads_from
 from docferry.plans.context import RunContext
-from docferry.plans.options import ById, LoadOptions, OnMatch
+from docferry.plans.options import ById, ExtractOptions, LoadOptions, OnMatch
+from docferry.scratch import materialize
 from docferry.sources.collection import SaveMode
-from docferry.sources.database import open_collection, open_folder, open_sibling
+from docferry.sources.database import open_collection, open_folder, open_sibling, served_by
 from docferry.sources.folder import FolderCollection
 from docferry.sources.partitioning import Partitioning
 
@@ -27,7 +29,9 @@ class Load:
     """Write ``input_view`` to a collection, and hand the same rows on to whatever follows.
 
     The view may read the very collection that it overwrites. Its files are gone afterwards, so the
-    view is then pointed at the new ones, which hold the same rows.
+    view is then pointed at the new ones, which hold the same rows. Before a load by id into its own source,
+    the view's rows are set aside as a working table instead. Other views that were extracted from a collection
+    whose files are replaced are extracted again, and cached again if they were.
 
     The stage itself reads the options of ``LoadOptions``, and hands all others to the collection.
     """
@@ -51,18 +55,27 @@ class Load:
         if context.is_streaming or (rows := read_view(spark, self.input_view)).isStreaming:
             raise StreamingRefused("Load")
         options = LoadOptions.split(self.options)
+        target = open_collection(spark, options.for_collection)
+        detail.update(served_by(target))
+        overwrites = self.save_mode is SaveMode.OVERWRITE
+        may_replace = (overwrites or options.by_id) and isinstance(target, FolderCollection)
+        replaces_own_source = may_replace and target.exists() and reads_from(rows, target.path)
         if options.by_id:
+            if replaces_own_source:
+                rows = self._as_input_view(materialize(rows))
             _load_by_id(rows, options.by_id, options.for_collection, context, detail)
-            return rows
+        else:
+            documents = add_type_tags(rows, but=self.partitioning.columns) if options.type_tags else rows
+            detail["records"] = target.write(documents, self.save_mode, self.partitioning)
+            if replaces_own_source:
+                stored = ExtractOptions.split(self.options)
+                rows = self._as_input_view(read_documents(open_collection(spark, stored.for_collection), stored, {}))
+        if may_replace and (overwrites or detail.get("rewrittenFiles")):
+            renew_views(target, but=self.input_view)
+        return rows
 
-        target = open_collection(spark, options.for_collection)
-        overwrites_folder = self.save_mode is SaveMode.OVERWRITE and isinstance(target, FolderCollection)
-        replaces_own_source = overwrites_folder and target.exists() and reads_from(rows, target.path)
-        documents = add_type_tags(rows, but=self.partitioning.columns) if options.type_tags else rows
-        detail["records"] = target.write(documents, self.save_mode, self.partitioning)
-        if replaces_own_source:
-            rows = remove_type_tags(target.read()) if options.type_tags else target.read()
-            rows.createOrReplaceTempView(quoted(self.input_view))
+    def _as_input_view(self, rows: DataFrame) -> DataFrame:
+        rows.createOrReplaceTempView(quoted(self.input_view))
         return rows
 
 
@@ -72,7 +85,7 @@ def _load_by_id(
     spark = rows.sparkSession
     if by_id.reject_collection:
         rejects = open_sibling(spark, address, by_id.reject_collection)
-        detail["rejected"] = upsert.set_aside_keyless(rows, by_id.key, rejects)
+        detail["rejected"] = upsert.set_aside(rows.where(column(by_id.key).isNull()), rejects)
     if by_id.on_match is OnMatch.KEEP:
         detail["records"] = upsert.insert_new(open_collection(spark, address), rows, by_id.key, by_id.order_by)
         return

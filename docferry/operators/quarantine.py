@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.errors import DocferryError, StreamingRefused
-from docferry.operators.views import read_view
+from docferry.operators.views import read_view, renew_views
 from docferry.plans.context import RunContext
 from docferry.session import is_case_sensitive
 from docferry.sources.collection import Collection
@@ -56,13 +56,13 @@ def write_sifted(marked: DataFrame, target: FolderCollection, quarantine: Collec
     routed = marked.withColumn(_IS_BAD, F.expr(f"{REJECTION} IS NOT NULL"))
     shape = Shape(StructType(), (_IS_BAD,)).widened(routed.schema, is_case_sensitive(target.spark))
     with target.staged_write() as staged:
-        total = target.files.write(shape.to_files(routed), staged.folder, shape.layout, Partitioning(shuffle=False))
+        total = target.files.write(routed, staged.folder, shape, Partitioning(shuffle=False))
         good, bad = f"{staged.folder}/{_IS_BAD}=false", f"{staged.folder}/{_IS_BAD}=true"
         for folder in (good, bad):
             target.storage.make_folder(folder)
         quarantined = quarantine.write(rejected(target.files.scan(bad, StructType([shape.schema[REJECTION]]))))
         columns = StructType([column for column in shape.schema if column.name not in (REJECTION, _IS_BAD)])
-        target.install(staged, good, Shape(columns), replace=target.exists())
+        target.install(staged, good, Shape(columns, (), shape.file_prefix), replace=target.exists())
     return None if None in (total, quarantined) else total - quarantined, quarantined
 
 
@@ -87,4 +87,5 @@ class LoadWithQuarantine:
         target = open_folder(spark, self.options)
         quarantine = open_sibling(spark, self.options, self.quarantine_collection)
         detail["records"], detail["quarantined"] = write_sifted(marked, target, quarantine)
+        renew_views(target)
         return target.read()

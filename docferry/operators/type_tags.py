@@ -2,57 +2,96 @@
 
 Plain JSON cannot tell a 32-bit integer from a 64-bit one, a decimal from a double or an instant from a string.
 Tagged JSON wraps such a value, as in ``{"$numberLong": "7"}``, so it comes back typed without any schema.
-Both directions are one projection, without a shuffle.
+
+Writing is one projection. Reading checks each document once and sets it aside with its values as plain text. Spark
+adds up what each field needs, and then converts every field to the narrowest type that holds all its values exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from docferry.frames import column, numbered
+from docferry.errors import DocferryError
+from docferry.frames import column, computed_once, quoted
+from docferry.functions.instants import utc_clock
 from docferry.functions.rendering import as_text
+from docferry.functions.variants import GENEROUS_LIMITS, WHITE_SPACE
+from docferry.operators.quarantine import REJECTION, accepted, rejected
+from docferry.plan_facts import use_all_cores
+from docferry.scratch import materialize
+from docferry.tagged_json import ELEMENT, BadTag, Kind, Needs, Path, needs_by_path, tagged_decoder
+from docferry.workers import send_library_with_tasks
 
-# The tags of numbers and the column type of each. A field that has several takes the type of the last.
-_NUMBER_TAGS = {
-    "$numberInt": "int",
-    "$numberLong": "bigint",
-    "$numberDecimal": "decimal(38,18)",
-    "$numberDouble": "double",
-}
-_OTHER_TAGS = ("$binary", "$date", "$oid")
+_NEEDS = ", ".join(f"{name}: bigint" for name in Needs._fields)
+_CHECKED = f"plain string, reason string, fields array<struct<path: string, {_NEEDS}>>"
 
-_MILLISECONDS_PER_DAY = 86_400_000
+_DECIMAL_DIGITS = 38
 
 
 def add_type_tags(rows: DataFrame, but: Collection[str] = ()) -> DataFrame:
-    """Wrap all numbers, instants and bytes, at any depth, in all columns ``but`` some.
+    """Wrap all numbers, dates, instants and bytes, at any depth, in all columns ``but`` some.
 
-    The tag of time is an instant to the millisecond. Dates and timestamps without zone are taken as UTC.
+    An instant is written in milliseconds, or as ISO text if it is finer. A timestamp without zone is taken as UTC.
     """
     wrapped = [column(f.name) if f.name in but else _wrapped(column(f.name), f.dataType) for f in rows.schema]
     return rows.select(wrapped).toDF(*rows.columns)
 
 
-def remove_type_tags(documents: DataFrame) -> DataFrame:
-    """Unwrap the tagged values in what Spark's JSON reader has found. A value that belies its tag is an error.
+def resolve_type_tags(export: DataFrame, text_column: str) -> DataFrame:
+    """Replace a column of tagged JSON, strict or relaxed, by the typed fields of its documents. Nothing is rounded.
 
-    Decimals are rounded to 18 places. A field that is tagged in only some documents stays JSON text.
+    Tagged and plain numbers count alike. A field whose values no single type holds exactly gives each as the text it
+    was written as. A row that is not exactly one JSON object, or has a tag whose content is no value of its type, is
+    marked for the quarantine, unchanged and with a ``reason``.
     """
-    rows, position = numbered(documents)
-    unwrapped = [_unwrapped(F.col(position[field.name]), field.dataType) for field in documents.schema]
-    return rows.select(unwrapped).toDF(*documents.columns)
+    others = [name for name in export.columns if name != text_column]
+    outcome = F.inline(F.array(_check(column(text_column))))
+    checked = use_all_cores(export).select(F.struct("*").alias("row"), outcome)
+    kept_text = F.when(F.isnotnull("reason"), F.col("row")[text_column])
+    table = materialize(checked.withColumn("row", F.col("row").withField(quoted(text_column), kept_text)))
+
+    totals = [F.bit_or("kinds"), *map(F.max, Needs._fields[1:])]
+    # One row per field of the result.
+    found = table.select(F.inline("fields")).groupBy("path").agg(*totals).collect()
+    fields = _fields_below((), _Tree({tuple(json.loads(path)): Needs(*needs) for path, *needs in found}))
+    if clashes := sorted(fields.keys() & {*others, REJECTION}):
+        raise DocferryError(f"Both the export and its documents have a field named {', '.join(clashes)}.")
+
+    rejection = F.when(F.isnotnull("reason"), F.col("row").withField("reason", F.col("reason")))
+    document = _struct_of(fields)
+    parsed = F.from_json("plain", document.as_written, GENEROUS_LIMITS).cast(document.by_position)
+    typed = [field.convert(F.col(f"document._{number}")) for number, field in enumerate(fields.values())]
+    carried, place = [F.col("row")[name] for name in others], export.columns.index(text_column)
+    rows = computed_once(table, "document", parsed).select(*carried[:place], *typed, *carried[place:], rejection)
+    return rows.toDF(*others[:place], *fields, *others[place:], REJECTION)
+
+
+def remove_type_tags(export: DataFrame, text_column: str) -> DataFrame:
+    """The same without a quarantine: blank lines are skipped, and any other row that it would get is an error."""
+    marked = resolve_type_tags(export, text_column)
+    if bad := rejected(marked).where("reason != 'empty'").first():
+        raise DocferryError(f"A tagged document cannot be read ({bad.reason}): {bad[text_column][:200]}")
+    return accepted(marked)
 
 
 def _wrapped(value: Column, data_type: T.DataType) -> Column:
     def under(tag: str, content: Column) -> Column:
         return F.when(value.isNotNull(), F.struct(content.alias(tag)))
 
-    def instant(milliseconds: Column) -> Column:
-        return under("$date", _wrapped(milliseconds, T.LongType()))
+    def instant(microseconds: Column) -> Column:
+        milliseconds = F.struct(F.call_function("div", microseconds, F.lit(1000)).cast("string").alias("$numberLong"))
+        iso = F.regexp_replace(utc_clock(F.timestamp_micros(microseconds)).cast("string"), " (.*)", "T$1Z")
+        either = F.when(microseconds % 1000 == 0, F.to_variant_object(milliseconds)).otherwise(iso.cast("variant"))
+        return under("$date", either)
 
     match data_type:
         case T.StructType():
@@ -71,11 +110,11 @@ def _wrapped(value: Column, data_type: T.DataType) -> Column:
         case T.FloatType() | T.DoubleType():
             return under("$numberDouble", as_text(value.cast("double"), T.DoubleType()))
         case T.TimestampType():
-            return instant(F.unix_millis(value))
+            return instant(F.unix_micros(value))
         case T.TimestampNTZType():
-            return instant(F.timestamp_diff("MILLISECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), value))
+            return instant(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), value))
         case T.DateType():
-            return instant(F.unix_date(value).cast("bigint") * _MILLISECONDS_PER_DAY)
+            return under("$date", value.cast("string"))
         case T.BinaryType():
             one_line = F.replace(F.base64(value), F.lit("\r\n"))
             return under("$binary", F.struct(one_line.alias("base64"), F.lit("00").alias("subType")))
@@ -83,48 +122,102 @@ def _wrapped(value: Column, data_type: T.DataType) -> Column:
             return value
 
 
-def _unwrapped(value: Column, data_type: T.DataType) -> Column:
-    if not _holds_tags(data_type):
-        return value
-    if isinstance(data_type, T.ArrayType):
-        return F.transform(value, lambda element: _unwrapped(element, data_type.elementType))
-    if not _is_wrapper(data_type):
-        fields = [_unwrapped(value.getField(field.name), field.dataType).alias(field.name) for field in data_type]
-        return F.when(value.isNotNull(), F.struct(fields))
+def _check(text: Column) -> Column:
+    """Each text without its tags, or the reason against it. The first row of a batch also has the batch's needs."""
+    send_library_with_tasks()
+    spark_type = T.StructType.fromDDL(_CHECKED)
+    arrow_type = to_arrow_type(spark_type)
+
+    def check(texts: pa.Array) -> pa.Array:
+        decoder, seen, outcomes = tagged_decoder(), set(), []
+        for one in texts.to_pylist():
+            document, reason = _decoded(one or "", decoder)
+            seen.update(() if reason else needs_by_path(document))
+            outcomes.append({"reason": reason} if reason else {"plain": json.dumps(document)})
+        for first in outcomes[:1]:
+            first["fields"] = [(json.dumps(path), *needs) for path, needs in seen]
+        return pa.array(outcomes, arrow_type)
 
-    content = F.coalesce(*map(value.getField, data_type.names))
-    is_nested = isinstance(data_type[0].dataType, T.StructType)
-    match data_type.names:
-        case ["$oid"]:
-            return content
-        case ["$binary"]:
-            return F.unbase64(content.getField("base64") if is_nested else content)
-        case ["$date"]:
-            return _instant(content.getField("$numberLong") if is_nested else content.cast("string"))
-        case tags:
-            *_, widest = (column_type for tag, column_type in _NUMBER_TAGS.items() if tag in tags)
-            return _checked(content, content.try_cast(widest), widest)
+    return F.arrow_udf(check, spark_type)(text)
 
 
-def _instant(text: Column) -> Column:
-    """From milliseconds or ISO text. Where documents differ, the reader has left tagged milliseconds as JSON."""
-    digits = F.when(text.startswith("{"), F.get_json_object(text, "$['$numberLong']")).otherwise(text)
-    is_iso = F.substring(text, 5, 1) == "-"
-    instant = F.when(is_iso, text.try_cast("timestamp")).otherwise(F.timestamp_millis(digits.try_cast("bigint")))
-    return _checked(text, instant, "timestamp")
+def _decoded(text: str, decoder: json.JSONDecoder) -> tuple[dict | None, str | None]:
+    try:
+        document = decoder.decode(text)
+    except BadTag as bad:
+        return None, f"bad {bad}"
+    except json.JSONDecodeError:
+        return None, "malformed" if text.strip(WHITE_SPACE) else "empty"
+    except RecursionError:
+        return None, "too_deep"
+    return (document, None) if isinstance(document, dict) else (None, "not_object")
 
 
-def _checked(content: Column, converted: Column, type_name: str) -> Column:
-    complaint = F.concat(F.lit(f"A tagged value is no {type_name}: "), content.cast("string"))
-    return F.when(content.isNotNull(), F.coalesce(converted, F.raise_error(complaint)))
+class _Tree:
+    """The needs of every path, and the names that each path has below it."""
 
+    def __init__(self, needs: Mapping[Path, Needs]):
+        self.needs = defaultdict(Needs, needs)
+        self.names: dict[Path, list[str]] = defaultdict(list)
+        for path in needs:
+            if path and path[-1] is not ELEMENT:
+                self.names[path[:-1]].append(path[-1])
 
-def _is_wrapper(struct: T.StructType) -> bool:
-    names = set(struct.names)
-    return bool(names) and (names <= _NUMBER_TAGS.keys() or any(names == {tag} for tag in _OTHER_TAGS))
 
+class _Field(NamedTuple):
+    """How a field is parsed, with text for every scalar, and how it is then converted.
+
+    The conversion takes nested fields ``by_position``, since most sessions cannot tell ``Name`` from ``name``.
+    """
 
-def _holds_tags(data_type: T.DataType) -> bool:
-    if isinstance(data_type, T.StructType):
-        return _is_wrapper(data_type) or any(_holds_tags(field.dataType) for field in data_type)
-    return isinstance(data_type, T.ArrayType) and _holds_tags(data_type.elementType)
+    as_written: T.DataType
+    by_position: T.DataType
+    convert: Callable[[Column], Column]
+
+
+def _fields_below(path: Path, tree: _Tree) -> dict[str, _Field]:
+    return {name: _field_at((*path, name), tree) for name in sorted(tree.names[path])}
+
+
+def _field_at(path: Path, tree: _Tree) -> _Field:
+    needs = tree.needs[path]
+    if needs.kinds == Kind.OBJECT and tree.names[path]:
+        return _struct_of(_fields_below(path, tree))
+    if needs.kinds == Kind.ARRAY:
+        as_written, by_position, convert = _field_at((*path, ELEMENT), tree)
+        return _Field(T.ArrayType(as_written), T.ArrayType(by_position), lambda values: F.transform(values, convert))
+    return _Field(T.StringType(), T.StringType(), lambda text: _scalar(text, needs))
+
+
+def _struct_of(fields: Mapping[str, _Field]) -> _Field:
+    numbered = {f"_{number}": named for number, named in enumerate(fields.items())}
+
+    def convert(value: Column) -> Column:
+        converted = [field.convert(value[position]).alias(name) for position, (name, field) in numbered.items()]
+        return F.when(value.isNotNull(), F.struct(converted))
+
+    return _Field(
+        T.StructType([T.StructField(name, field.as_written) for name, field in fields.items()]),
+        T.StructType([T.StructField(position, field.by_position) for position, (_, field) in numbered.items()]),
+        convert,
+    )
+
+
+def _scalar(text: Column, needs: Needs) -> Column:
+    def only(*kinds: Kind) -> bool:
+        return 0 < needs.kinds == needs.kinds & sum(kinds)
+
+    spare_digits = _DECIMAL_DIGITS - needs.whole_digits
+    if only(Kind.INT, Kind.LONG):
+        return text.cast("int" if only(Kind.INT) else "bigint")
+    if only(Kind.INT, Kind.LONG, Kind.DECIMAL) and needs.places <= spare_digits:
+        # Spark takes the exponent of a zero like 0E+40 for an overflow.
+        number = F.regexp_replace(text, "^[-+0.]+[eE].*", "0")
+        return number.cast(T.DecimalType(_DECIMAL_DIGITS, min(needs.written_places, spare_digits)))
+    if only(Kind.INT, Kind.LONG, Kind.DECIMAL, Kind.DOUBLE) and not needs.beyond_double:
+        return text.cast("double")
+    if only(Kind.INSTANT):
+        return F.coalesce(F.timestamp_millis(text.try_cast("bigint")), text.try_cast("timestamp"))
+    if only(Kind.BINARY):
+        return F.unbase64(text)
+    return text.cast({Kind.BOOLEAN: "boolean", Kind.DATE: "date"}.get(needs.kinds, "string"))

@@ -2,12 +2,13 @@
 
 A feed is first reduced to one row per id, by an aggregation that combines inside each task, so a very busy
 id costs no more than any other. The stored ids are then scanned to find the files that hold these ids, and
-only those files are rewritten, in one all-or-nothing change. Every load here can safely be repeated.
+only those files are rewritten, in one all-or-nothing change. They are written in order of the id, each file with a
+range of its own, so that the next narrow feed again touches only a few. Every load here can safely be repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from docferry.plan_facts import fits_broadcast
 from docferry.scratch import Workspace
 from docferry.sources.collection import Collection, SaveMode
 from docferry.sources.folder import FILE, FolderCollection, files_in
+from docferry.sources.partitioning import Partitioning
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,12 @@ class Upserted:
     workspace: Workspace
 
 
-def set_aside_keyless(updates: DataFrame, key: str, rejects: Collection) -> int | None:
-    """Keep the rows that have no id, which every load here leaves out. Each distinct row is kept once."""
-    keyless, known = with_digests(updates.where(column(key).isNull()), rejects.read(), microseconds=True)
-    return rejects.write(one_per_digest(keyless).join(known, DIGEST, "left_anti").drop(DIGEST), SaveMode.APPEND)
+def set_aside(unusable: DataFrame, rejects: Collection) -> int | None:
+    """Keep rows that cannot be loaded, such as those without an id. Each distinct row is kept once."""
+    if unusable.isEmpty():
+        return 0
+    arriving, known = with_digests(unusable, rejects.read(), microseconds=True)
+    return rejects.write(one_per_digest(arriving).join(known, DIGEST, "left_anti").drop(DIGEST), SaveMode.APPEND)
 
 
 def insert_new(collection: Collection, rows: DataFrame, key: str, order_by: Sequence[str] = ()) -> int | None:
@@ -56,20 +60,31 @@ def insert_new(collection: Collection, rows: DataFrame, key: str, order_by: Sequ
 
 
 def replace_documents(
-    collection: FolderCollection, updates: DataFrame, key: str, order_by: Sequence[str] = (), only_newer: bool = False
+    collection: FolderCollection,
+    updates: DataFrame,
+    key: str,
+    order_by: Sequence[str] = (),
+    only_newer: bool = False,
+    removal_mark: str | None = None,
 ) -> Upserted:
     """Store each id's last update, by ``order_by`` with nulls first, in the place of its whole document.
 
-    With ``only_newer``, a stored document stays unless that update comes after it in the same order.
+    With ``only_newer``, a stored document stays unless that update comes after it in the same order. An update
+    that has a value in the column ``removal_mark`` takes the document out, and that column is not stored.
     """
     work = Workspace(collection.spark)
     winners = work.table(_one_per_key(updates, key, "max_by", order_by))
+    if removal_mark and not collection.exists():
+        collection.write(winners.drop(removal_mark).limit(0))
     matches = work.table(_matches(collection, winners, key, order_by if only_newer else ()))
     beaten = matches.where("_beaten")
     files = files_in(beaten)
     carried = _rows_in(collection, files, like=winners).join(beaten, key, "left_anti")
     arriving = winners.join(matches.where("NOT _beaten"), key, "left_anti") if only_newer else winners
-    records = collection.add(union_by_name([carried, arriving]), replacing=files)
+    rows = union_by_name([carried, arriving])
+    if removal_mark:
+        rows = rows.where(column(removal_mark).isNull()).drop(removal_mark)
+    records = collection.add(rows, replacing=files, partitioning=Partitioning(ordered_by=(key,)))
     return Upserted(_outcomes(winners, matches, key), records, len(files), work)
 
 
@@ -90,7 +105,8 @@ def merge_documents(
         .withColumns({name: F.expr(f"coalesce(_patch.{quoted(name)}, {quoted(name)})") for name in fields})
         .drop("_patch")
     )
-    records = collection.add(union_by_name([patched, patches.join(matches, key, "left_anti")]), replacing=files)
+    rows = union_by_name([patched, patches.join(matches, key, "left_anti")])
+    records = collection.add(rows, replacing=files, partitioning=Partitioning(ordered_by=(key,)))
     return Upserted(_outcomes(patches, matches, key), records, len(files), work)
 
 
@@ -98,14 +114,34 @@ def remove_documents(collection: FolderCollection, unwanted: DataFrame, key: str
     """Take out every document whose ``key`` is among those of ``unwanted``. The key need not be unique."""
     work = Workspace(collection.spark)
     ids = work.table(_with_id(unwanted, key).select(column(key)).distinct())
+    return rewrite_documents(collection, ids, key, None, work)
+
+
+def rewrite_documents(
+    collection: FolderCollection,
+    ids: DataFrame,
+    key: str,
+    change: Callable[[DataFrame], DataFrame] | None,
+    work: Workspace,
+    then_by: Sequence[str] = (),
+) -> Upserted:
+    """Replace all documents of some distinct ids by what ``change`` makes of them, or without one by nothing.
+
+    The documents of one id are written in the order of ``then_by``, which lets those of a busy id span several files.
+    """
     places = _within_range(_located(collection, like=ids).select(column(key), FILE), ids, key)
     # However many documents share an id, it meets the join once per file.
     matches = work.table(places.distinct().join(ids, key, "left_semi"))
     files = files_in(matches)
     stored = _rows_in(collection, files, like=ids)
-    counts = _rows_per_id(stored, key).join(ids.withColumn("_unwanted", F.lit(True)), key, "left")
-    staying = KeyFilter(counts, key, "_rows", "_unwanted IS NOT NULL", work).outside(stored)
-    return Upserted(_outcomes(ids, matches, key), collection.add(staying, replacing=files), len(files), work)
+    counts = _rows_per_id(stored, key).join(ids.withColumn("_listed", F.lit(True)), key, "left")
+    listed = KeyFilter(counts, key, "_rows", "_listed IS NOT NULL", work)
+    if change:
+        rows = work.table(union_by_name([listed.outside(stored), change(listed.inside(stored))]))
+        records = collection.add(rows, replacing=files, partitioning=Partitioning(ordered_by=(key, *then_by)))
+    else:
+        records = collection.add(listed.outside(stored), replacing=files)
+    return Upserted(_outcomes(ids, matches, key), records, len(files), work)
 
 
 def _with_id(rows: DataFrame, key: str) -> DataFrame:

@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.errors import ViewTaken
+from docferry.errors import DocferryError, ViewTaken
 from docferry.frames import quoted, union_by_name
 from docferry.plans.context import RunContext
+from docferry.sources.collection import Collection
+from docferry.sources.folder import FolderCollection
+
+_log = logging.getLogger("docferry")
+
+
+class _Origin(NamedTuple):
+    """Where a view was extracted from. ``plan_hash`` tells whether its name still stands for that extract."""
+
+    folder: str
+    plan_hash: int
+    extract_again: Callable[[SparkSession], object]
+
+
+_ORIGINS: WeakKeyDictionary[SparkSession, dict[str, _Origin]] = WeakKeyDictionary()
 
 
 def publish(frame: DataFrame, view: str, context: RunContext) -> None:
@@ -38,6 +55,28 @@ def read_view(spark: SparkSession, view: str) -> DataFrame:
         return spark.table(view)
 
 
+def note_origin(rows: DataFrame, view: str, source: Collection, again: Callable[[SparkSession], object]) -> None:
+    """Remember the folder behind a view, whose files and columns the view has fixed as they are now."""
+    if isinstance(source, FolderCollection):
+        _ORIGINS.setdefault(rows.sparkSession, {})[view] = _Origin(source.path, rows.semanticHash(), again)
+
+
+def renew_views(collection: FolderCollection, but: str | None = None) -> None:
+    """After a collection's files were replaced, drop the views that were extracted from it and extract them again.
+
+    A view whose settings no longer fit the collection stays dropped, so that nothing of the old content is served.
+    """
+    spark, origins = collection.spark, _ORIGINS.get(collection.spark, {})
+    for view in [view for view, origin in origins.items() if origin.folder == collection.path and view != but]:
+        origin = origins.pop(view)
+        if spark.catalog.tableExists(quoted(view)) and read_view(spark, view).semanticHash() == origin.plan_hash:
+            spark.catalog.dropTempView(view)
+            try:
+                origin.extract_again(spark)
+            except (AnalysisException, DocferryError) as error:
+                _log.warning("View %s no longer fits its collection, and was dropped: %s", view, type(error).__name__)
+
+
 @dataclass(frozen=True)
 class Derive:
     """Ordinary Spark code between two stages: publish what ``build`` makes of the input views."""

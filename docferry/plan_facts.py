@@ -18,6 +18,13 @@ def input_file_count(frame: DataFrame) -> int:
     return len(frame._jdf.inputFiles())
 
 
+def input_files(frame: DataFrame) -> list[str]:
+    """The URIs of the files behind a frame, fetched as one text."""
+    names = frame._jdf.inputFiles()
+    listed = getattr(frame.sparkSession._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(names)
+    return [name for name in listed.mkString("\0").split("\0") if name]
+
+
 def reads_from(frame: DataFrame, folder: str) -> bool:
     """Whether a frame reads files below a folder. ``inputFiles()`` does not see past a cache."""
     as_list = getattr(frame.sparkSession._jvm, "scala.jdk.javaapi.CollectionConverters").asJava

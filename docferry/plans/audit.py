@@ -7,14 +7,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.errors import NoColumns, StageFailure
+from docferry.errors import NoColumns, NoConnector, StageFailure
 from docferry.frames import column, local_frame, union_by_name
 from docferry.operators.load import Load
 from docferry.operators.metadata import security_level
 from docferry.plans.context import RunContext
 from docferry.plans.job import JobSettings, StageReport, prepare_job, run_job, run_stages
 from docferry.plans.options import LoadOptions
-from docferry.plans.settings import extract_stage
+from docferry.plans.settings import extract_stage, load_stage
 from docferry.sources.database import Database, open_collection
 
 
@@ -51,8 +51,8 @@ def stage_columns(spark: SparkSession, reports: Iterable[StageReport]) -> DataFr
 
 def audit_loads(spark: SparkSession, settings: JobSettings, context: RunContext = RunContext()) -> DataFrame:
     """Run a job, and set what each load reports beside the rows that its collection has ``stored_after`` it."""
-    stages, rows = prepare_job(spark, settings, context), []
-    for stage, report in zip(stages, run_stages(spark, stages, context), strict=True):
+    steps, rows = prepare_job(spark, settings, context), []
+    for (_, stage), report in zip(steps, run_stages(spark, steps, context), strict=True):
         if isinstance(stage, Load):
             detail, stored = report.detail, open_collection(spark, LoadOptions.split(stage.options).for_collection)
             facts = (detail["inputView"], detail["saveMode"], ",".join(detail["partitionBy"]), detail["records"])
@@ -61,6 +61,44 @@ def audit_loads(spark: SparkSession, settings: JobSettings, context: RunContext
     return local_frame(spark, rows, f"{columns}, records bigint, stored_after bigint")
 
 
+def report_run(spark: SparkSession, settings: JobSettings, context: RunContext = RunContext()) -> DataFrame:
+    """Run a job as far as it goes, and return one row per stage instead of raising its failure.
+
+    A stage's ``status`` is ``succeeded``, with the ``records`` that it counted; ``failed``, with a ``message``; or
+    ``not_run``.
+    """
+    steps, outcomes = prepare_job(spark, settings, context), {}
+    try:
+        for report in run_stages(spark, steps, context):
+            outcomes[report.label] = ("succeeded", report.detail.get("records"), None)
+    except StageFailure as failure:
+        outcomes[failure.label] = ("failed", None, failure.message)
+    rows = [(*label, *outcomes.get(label, ("not_run", None, None))) for label, _ in steps]
+    labels = "stage_index int, stage_type string, stage_name string, stage_id string, description string"
+    return local_frame(spark, rows, f"{labels}, status string, records bigint, message string")
+
+
+def probe_address(spark: SparkSession, view: str, options: Mapping[str, str]) -> DataFrame:
+    """Load a view into a new collection and extract it again, to learn where an address leads.
+
+    Returns, per ``stage_type``, whether it was ``refused`` for want of a connector, or else what it was ``served_by``
+    (``folder`` or ``connector``) and its ``records``. Any other failure is raised.
+    """
+    outcomes = []
+    for stage in (load_stage(view, options, saveMode="Append"), extract_stage(options, f"probed_{view}")):
+        try:
+            (report,) = run_job(spark, [stage]).stages
+        except StageFailure as failure:
+            if failure.reason is not NoConnector:
+                raise
+            outcomes.append((stage["type"], True, None, None))
+        else:
+            served_by = "connector" if "connector" in report.detail else "folder"
+            records = report.detail["records"] if "records" in report.detail else report.frame.count()
+            outcomes.append((stage["type"], False, served_by, records))
+    return local_frame(spark, outcomes, "stage_type string, refused boolean, served_by string, records bigint")
+
+
 def collection_sizes(database: Database, id_columns: Mapping[str, str], **measures: str) -> DataFrame:
     """Per ``collection_name``: ``records``, ``distinct_ids``, ``column_count`` and the named SQL aggregates."""
 

@@ -6,14 +6,14 @@ import logging
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any, Protocol, runtime_checkable
+from typing import Any, NamedTuple, Protocol, runtime_checkable
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from docferry.definition import Definition, parse_definition
-from docferry.errors import Fault, InvalidDefinition, InvalidJob, StageFailure
+from docferry.errors import Fault, InvalidDefinition, InvalidJob, StageFailure, StageLabel
 from docferry.operators.extract import Extract
 from docferry.operators.load import Load
 from docferry.plans import settings as rules
@@ -42,15 +42,26 @@ class Stage(Protocol):
 JobSettings = str | Mapping[str, Any] | Sequence[Mapping[str, Any] | Stage]
 
 
+class Step(NamedTuple):
+    """A stage at its place in a job."""
+
+    label: StageLabel
+    stage: Stage
+
+
 @dataclass(frozen=True)
 class StageReport:
     """What one stage did: the facts of its run, which never include its options, its rows and its duration."""
 
-    name: str
+    label: StageLabel
     detail: Mapping[str, Any]
     frame: DataFrame
     seconds: float
 
+    @property
+    def name(self) -> str:
+        return self.label.name
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -82,24 +93,26 @@ def check_job(settings: JobSettings) -> None:
         raise InvalidJob(faults)
 
 
-def prepare_job(spark: SparkSession, settings: JobSettings, context: RunContext = RunContext()) -> list[Stage]:
+def prepare_job(spark: SparkSession, settings: JobSettings, context: RunContext = RunContext()) -> list[Step]:
     """Check a job and fetch its schema files. Returns the stages that are meant for this run."""
-    stages, faults = [], []
+    steps, faults = [], []
     for index, entry in enumerate(_entries(settings)):
         try:
-            stages.append(entry if isinstance(entry, Stage) else _prepare_stage(spark, index, entry, context))
+            stage = entry if isinstance(entry, Stage) else _prepare_stage(spark, index, entry, context)
         except InvalidJob as invalid:
             faults += invalid.faults
+            continue
+        if stage is not None:
+            notes = rules.as_texts({key: rules.given(entry).get(key) for key in ("id", "description")})
+            steps.append(Step(StageLabel(index, type(stage).__name__, stage.name, **notes), stage))
     if faults:
         raise InvalidJob(faults)
-    return [stage for stage in stages if stage is not None]
+    return steps
 
 
-def run_stages(
-    spark: SparkSession, stages: Sequence[Stage], context: RunContext = RunContext()
-) -> Iterator[StageReport]:
+def run_stages(spark: SparkSession, steps: Sequence[Step], context: RunContext = RunContext()) -> Iterator[StageReport]:
     """Run prepared stages one by one, for callers that want to act after each."""
-    for stage in stages:
+    for label, stage in steps:
         detail, started = stage.detail(), time.monotonic()
         try:
             frame = stage.run(spark, context, detail)
@@ -107,9 +120,9 @@ def run_stages(
             message = without_secrets(str(error), getattr(stage, "options", {}))
             # A cause that spells out a password would bring it back in the traceback.
             cause = error if message == str(error) else None
-            raise StageFailure(message, stage.name, detail, type(error)) from cause
-        report = StageReport(stage.name, detail, frame, time.monotonic() - started)
-        _log.info("Stage %r finished in %.1f s: %s", report.name, report.seconds, detail)
+            raise StageFailure(message, label, detail, type(error)) from cause
+        report = StageReport(label, detail, frame, time.monotonic() - started)
+        _log.info("Stage %d (%s) finished in %.1f s: %s", label.index, label.name, report.seconds, detail)
         yield report
 
 

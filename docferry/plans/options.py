@@ -17,7 +17,8 @@ class ExtractOptions:
       fields take its place, and rows without a document are left out.
     * ``documentFields``: the wanted ones of those fields, joined by commas. It saves the pass over all
       documents that would find them.
-    * ``typeTags``: if ``true``, JSON values like ``{"$numberLong": "7"}`` get the type that they name.
+    * ``typeTags``: if ``true``, JSON values like ``{"$numberLong": "7"}`` get the type that they name. The
+      documents are those of ``documentColumn``, or else the lines of a collection in the format ``json``.
     """
 
     source_filter: str | None
@@ -29,11 +30,14 @@ class ExtractOptions:
     @classmethod
     def split(cls, options: Mapping[str, str]) -> ExtractOptions:
         rest = dict(options)
+        type_tags = _is_true(rest.pop("typeTags", ""))
+        if type_tags and "documentColumn" not in rest and rest.get("format", "").lower() == "json":
+            rest["format"] = "text"
         return cls(
             source_filter=rest.pop("sourceFilter", None),
             document_column=rest.pop("documentColumn", None),
             document_fields=_names(rest.pop("documentFields", "")),
-            type_tags=_is_true(rest.pop("typeTags", "")),
+            type_tags=type_tags,
             for_collection=rest,
         )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import enum
+import logging
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from docferry.plan_facts import observed
 from docferry.sources.partitioning import Partitioning
 
+_log = logging.getLogger("docferry")
+
 
 class SaveMode(enum.Enum):
     """What a load does when its collection exists. The values are spelled as in job settings."""
@@ -48,4 +51,7 @@ class RowCounter:
 
     def total(self, patience_seconds: float) -> int | None:
         """The count, or None if it does not arrive. A sink that bypasses the plan never reports one."""
-        return observed(self._observation, patience_seconds).get("records")
+        records = observed(self._observation, patience_seconds).get("records")
+        if records is None:
+            _log.warning("A write did not report its number of rows within %s seconds.", patience_seconds)
+        return records

@@ -19,17 +19,17 @@ class ConnectorCollection:
 
     def __init__(self, spark: SparkSession, connector: str, options: Mapping[str, str]):
         self._spark = spark
-        self._connector = connector
+        self.connector = connector
         self._options = dict(options)
 
     def read(self) -> DataFrame:
-        return self._spark.read.format(self._connector).options(**self._options).load()
+        return self._spark.read.format(self.connector).options(**self._options).load()
 
     def write(
         self, rows: DataFrame, mode: SaveMode = SaveMode.OVERWRITE, partitioning: Partitioning = Partitioning()
     ) -> int | None:
         counter = RowCounter(partitioning.for_write(rows, partitioning.layout))
-        writer = counter.rows.write.format(self._connector).mode(mode.spark_name).options(**self._options)
+        writer = counter.rows.write.format(self.connector).mode(mode.spark_name).options(**self._options)
         if partitioning.layout:
             writer = writer.partitionBy(*partitioning.layout)
         writer.save()

@@ -6,13 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docferry.errors import DocferryError, NoSuchCollection
+from docferry.errors import DocferryError, NoConnector, NoSuchCollection
 from docferry.scratch import scratch_folder
 from docferry.sources.collection import Collection
 from docferry.sources.connector import ConnectorCollection
 from docferry.sources.files import SCHEMALESS_FORMATS, TYPED_FORMATS
 from docferry.sources.folder import FolderCollection
-from docferry.sources.storage import Storage
+from docferry.sources.storage import Storage, is_folder_address
 
 _ADDRESS = ("uri", "database", "collection")
 
@@ -23,13 +23,19 @@ CONNECTION_PREFIX = "spark.docferry.connection."
 def open_collection(spark: SparkSession, options: Mapping[str, str]) -> Collection:
     """Open the collection that a stage's options name.
 
-    With a file ``format`` (Parquet by default) it is the folder ``<uri>/<database>/<collection>``, or the
-    one at ``path``. Any other format is the name of a connector.
+    If ``uri`` is a folder, that is ``<uri>/<database>/<collection>``, or else the one at ``path``, in a file ``format``
+    that is Parquet by default. Any other format is the name of a connector. A ``uri`` that no file system serves is
+    the address of a database: without a format it goes to the session's connector, and is refused if there is none.
     """
+    is_database = not is_folder_address(spark, options.get("path") or options.get("uri", ""), options)
+    if is_database and "format" not in options:
+        options = _with_connection(spark, options)
     source = options.get("format", "parquet")
     rest = {key: value for key, value in options.items() if key != "format"}
     if source.lower() not in TYPED_FORMATS + SCHEMALESS_FORMATS:
         return ConnectorCollection(spark, source, rest)
+    if is_database:
+        raise NoConnector()
     if path := rest.pop("path", None):
         return FolderCollection(spark, path, source.lower(), rest)
     if missing := [key for key in _ADDRESS if not rest.get(key)]:
@@ -58,9 +64,25 @@ def open_sibling(spark: SparkSession, options: Mapping[str, str], name: str) ->
 
 
 def configured_connection(spark: SparkSession) -> dict[str, str]:
-    """The options that the session holds under ``spark.docferry.connection.``, such as ``format``."""
+    """The options that the session holds under ``spark.docferry.connection.``, which must include ``format``."""
     settings = spark.conf.getAll.items()
-    return {key.removeprefix(CONNECTION_PREFIX): value for key, value in settings if key.startswith(CONNECTION_PREFIX)}
+    found = {key.removeprefix(CONNECTION_PREFIX): value for key, value in settings if key.startswith(CONNECTION_PREFIX)}
+    if not found.get("format"):
+        raise NoConnector()
+    return found
+
+
+def _with_connection(spark: SparkSession, options: Mapping[str, str]) -> dict[str, str]:
+    """A stage's options on top of the session's. Those may be credentials, so they never go to another address."""
+    connection = configured_connection(spark)
+    if connection.get("uri") not in (None, options.get("uri")):
+        connection = {"format": connection["format"]}
+    return {**connection, **options}
+
+
+def served_by(collection: Collection) -> dict[str, str]:
+    """For a stage's detail: the ``connector`` that a collection is reached through, if it is no folder."""
+    return {"connector": collection.connector} if isinstance(collection, ConnectorCollection) else {}
 
 
 class Database:

@@ -5,15 +5,18 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docferry.frames import no_columns
+from docferry.functions.variants import GENEROUS_LIMITS
 from docferry.plan_facts import bytes_per_task
 from docferry.session import ADVISORY_BYTES, CASE_SENSITIVE, session_settings
 from docferry.sources.collection import RowCounter
 from docferry.sources.partitioning import Partitioning
+from docferry.sources.shape import Shape
 
 TYPED_FORMATS = ("parquet", "orc")
 SCHEMALESS_FORMATS = ("json", "csv", "text")
@@ -42,7 +45,7 @@ class DataFiles:
     def __init__(self, spark: SparkSession, file_format: str, options: Mapping[str, str]):
         self._spark = spark
         self.format = file_format
-        self.options = {"timeZone": "UTC", **options}
+        self.options = {"timeZone": "UTC", **(GENEROUS_LIMITS if file_format == "json" else {}), **options}
         self._decode_as = self.options.pop("schema", None)
 
     @property
@@ -81,20 +84,31 @@ class DataFiles:
             return self._load([folder], schema)
         return self._load([f"{folder}/{name}" for name in only], schema, basePath=folder)
 
+    def schemas_of(self, paths: Sequence[str]) -> list[StructType]:
+        """The columns in the footers of some files. Spark merges them in tasks, but only as far as types are equal."""
+        try:
+            return [self._load(paths, None, mergeSchema="true").schema] if paths else []
+        except Py4JJavaError as error:
+            if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+                raise
+            return self.schemas_of(paths[: len(paths) // 2]) + self.schemas_of(paths[len(paths) // 2 :])
+
     def listing(self, folder: str) -> DataFrame:
         """One row per file below a folder, as Spark's ``binaryFile`` source describes it."""
         reader = self._spark.read.format("binaryFile").options(**self.options)
         return reader.option("recursiveFileLookup", "true").load(literal_path(folder))
 
-    def write(self, rows: DataFrame, folder: str, layout: tuple[str, ...], spread: Partitioning) -> int | None:
+    def write(self, rows: DataFrame, folder: str, shape: Shape, spread: Partitioning) -> int | None:
         """Fill a folder that does not exist yet, and return the number of rows written."""
-        settings = dict(_ANY_WRITE)
+        settings, layout = dict(_ANY_WRITE), shape.layout
+        rows = shape.to_files(rows)
         if layout and spread.shuffle:
             settings |= {**_SHUFFLED_LAYOUT, ADVISORY_BYTES: str(bytes_per_task(rows, at_least=_SMALLEST_SPLIT_BYTES))}
         elif layout:
             settings |= _UNSHUFFLED_LAYOUT
         counter = RowCounter(spread.for_write(rows, layout))
         writer = counter.rows.write.format(self.format).options(**self.options)
+        writer = writer.option("mapreduce.output.basename", shape.file_prefix)
         with session_settings(rows.sparkSession, settings):
             writer.save(folder, partitionBy=list(layout) or None)
         return counter.total(patience_seconds=120)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
+import time
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +14,14 @@ from pyspark.sql.types import StructType
 
 from docferry.errors import CollectionExists, DocferryError, ShapeConflict
 from docferry.frames import local_frame, no_columns, select_names
+from docferry.plan_facts import input_files
 from docferry.session import is_case_sensitive
 from docferry.sources.collection import SaveMode
 from docferry.sources.files import DataFiles
 from docferry.sources.partitioning import Partitioning
 from docferry.sources.shape import SHAPE_FILE, Shape
 from docferry.sources.staging import Journal, StagedWrite
-from docferry.sources.storage import Storage
+from docferry.sources.storage import Storage, unshared
 
 # The extra column of ``FolderCollection.read_located``: a file's path below the collection, as in a URI.
 FILE = "_file"
@@ -31,7 +35,7 @@ class FolderCollection:
     ):
         self.spark = spark
         self.storage = Storage(spark, path, options)
-        self.files = DataFiles(spark, file_format, options or {})
+        self.files = DataFiles(spark, file_format, unshared(spark, path, options or {}))
         self.path = self.storage.qualify(path)
         self.name = self.path.rpartition("/")[2]
         if not self.storage.exists(self.path) and self.storage.exists(f"{self.path}.{file_format}"):
@@ -49,22 +53,26 @@ class FolderCollection:
         recorded = self.recorded_shape()
         if recorded is None or (self.files.is_schemaless and not recorded.layout):
             return self.files.discover(self.path)
-        shape = self._current(recorded)
-        return shape.from_files(self.files.scan(self.path, shape.file_schema))
+        shape, scan = self._scanned(recorded)
+        return shape.from_files(scan)
 
     def read_located(self, files: Sequence[str] | None = None) -> DataFrame:
         """The documents of all files, or of the given ones, each with its file's name in ``FILE``."""
-        shape = self.shape()
         if files is not None and not files:
-            return local_frame(self.spark, [], shape.schema).withColumn(FILE, F.lit(None).cast("string"))
-        scan = self.files.scan(self.path, shape.file_schema, files and [unquote(name) for name in files])
+            return local_frame(self.spark, [], self.shape().schema).withColumn(FILE, F.lit(None).cast("string"))
+        only = files and [unquote(name) for name in files]
+        if recorded := self.recorded_shape():
+            shape, scan = self._scanned(recorded, only)
+        else:
+            shape = self.shape()
+            scan = self.files.scan(self.path, shape.file_schema, only)
         return shape.from_files(scan.selectExpr("*", _file_name(shape)))
 
-    def read_to_rewrite(self, files: Sequence[str]) -> DataFrame:
+    def read_to_rewrite(self, files: Sequence[str], located: bool = False) -> DataFrame:
         """The documents of files that ``add`` is to replace. Refused where reading them would alter them."""
         if not self.files.reads_losslessly:
             raise DocferryError(f"Rewriting files of {self.name} needs a typed format and no schema option.")
-        return self.read_located(files).drop(FILE)
+        return self.read_located(files) if located else self.read_located(files).drop(FILE)
 
     def file_sizes(self) -> DataFrame:
         """Each data ``FILE`` of a collection that exists, and its size in ``bytes``. No file is opened."""
@@ -74,7 +82,7 @@ class FolderCollection:
     def shape(self) -> Shape:
         """The columns and layout of a collection that exists, even if another tool wrote it."""
         if recorded := self.recorded_shape():
-            return self._current(recorded)
+            return self._scanned(recorded)[0]
         return Shape(self.files.discover(self.path).schema, self._found_layout())
 
     def recorded_shape(self) -> Shape | None:
@@ -87,8 +95,8 @@ class FolderCollection:
     ) -> int | None:
         """Store rows and return their number. A write that fails leaves the collection as it was.
 
-        Cached views of the collection are emptied, so none serves old rows. Like any view, they keep
-        the columns and layout that they were extracted with: extract again after changing those.
+        Cached frames of the collection are emptied, so none serves old rows. They keep the columns and layout
+        that they were read with, which is why the load stage also publishes the collection's views again.
         """
         exists = self.exists()
         if exists and mode is SaveMode.ERROR_IF_EXISTS:
@@ -99,7 +107,7 @@ class FolderCollection:
             return self.add(rows, partitioning=partitioning)
         shape = self._holding(Shape(StructType(), partitioning.layout), rows)
         with self.staged_write() as staged:
-            records = self.files.write(shape.to_files(rows), staged.folder, shape.layout, partitioning)
+            records = self.files.write(rows, staged.folder, shape, partitioning)
             self.install(staged, staged.folder, shape, replace=exists)
         return records
 
@@ -122,7 +130,7 @@ class FolderCollection:
         shape = self._holding(stored, rows)
         leaving = [unquote(name) for name in replacing]
         with self.staged_write() as staged:
-            records = self.files.write(shape.to_files(rows), staged.folder, shape.layout, partitioning)
+            records = self.files.write(rows, staged.folder, shape, partitioning)
             if shape != recorded:
                 self.storage.write_text(f"{staged.folder}/{SHAPE_FILE}", shape.to_json(self.files.format))
                 leaving += [SHAPE_FILE] if recorded else []
@@ -131,6 +139,10 @@ class FolderCollection:
                 self.spark.catalog.refreshByPath(self.path)
         return records
 
+    def replaced_before(self, age: timedelta) -> list[str]:
+        """The folders of files that writes replaced longer ago than this. No reader or recovery needs them."""
+        return Journal(self.storage, self.path).replaced_before(time.time() - age.total_seconds())
+
     def staged_write(self) -> StagedWrite:
         """A place to write files that are to join the collection."""
         return StagedWrite(self.storage, self.path)
@@ -144,20 +156,30 @@ class FolderCollection:
     def _holding(self, shape: Shape, rows: DataFrame) -> Shape:
         """The shape after adding rows. Schemaless documents need agree only on their layout columns."""
         if self.files.is_schemaless:
-            shape = Shape(StructType([field for field in shape.schema if field.name in shape.layout]), shape.layout)
+            keys = StructType([field for field in shape.schema if field.name in shape.layout])
+            shape = dataclasses.replace(shape, schema=keys)
         return shape.widened(rows.schema, is_case_sensitive(self.spark))
 
     def _adopted_shape(self, wanted_layout: tuple[str, ...]) -> Shape:
         found = self.shape()
         return found if found.schema else Shape(found.schema, wanted_layout)
 
-    def _current(self, recorded: Shape) -> Shape:
-        """The recorded shape, with the columns that the documents have where only they can tell."""
-        if self.files.reads_as_written:
-            return recorded
-        found = self.files.discover(self.path).schema
-        fields = [recorded.schema[field.name] if field.name in recorded.layout else field for field in found]
-        return Shape(StructType(fields), recorded.layout)
+    def _scanned(self, recorded: Shape, only: Sequence[str] | None = None) -> tuple[Shape, DataFrame]:
+        """The shape that the files have now, and a scan of all or ``only`` some of them.
+
+        Typed files that another tool has added bring the columns in their footers. Schemaless documents have the
+        columns that are found in them.
+        """
+        if not self.files.reads_as_written:
+            found = self.files.discover(self.path).schema
+            fields = [recorded.schema[field.name] if field.name in recorded.layout else field for field in found]
+            shape = dataclasses.replace(recorded, schema=StructType(fields))
+            return shape, self.files.scan(self.path, shape.file_schema, only)
+        shape, scan = recorded, self.files.scan(self.path, recorded.file_schema)
+        foreign = [uri for uri in input_files(scan) if not uri.rpartition("/")[2].startswith(recorded.file_prefix)]
+        for schema in self.files.schemas_of([unquote(uri) for uri in foreign]):
+            shape = shape.widened(schema, case_sensitive=True)
+        return shape, scan if shape == recorded and not only else self.files.scan(self.path, shape.file_schema, only)
 
     def _found_layout(self) -> tuple[str, ...]:
         layout, folder = [], self.path

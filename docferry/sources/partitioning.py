@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from docferry.frames import column
+from docferry.session import is_adaptive
 
 
 @dataclass(frozen=True)
@@ -22,12 +23,14 @@ class Partitioning:
     yes       yes       by key into ``count``           none
     ========= ========= =============================== ==================
 
-    Turn ``shuffle`` off to write folders from rows that are already together by key.
+    Turn ``shuffle`` off to write folders from rows that are already together by key. With ``ordered_by``, a
+    write gives each file one range of those columns, so that later changes to a range touch few files.
     """
 
     count: int | None = None
     columns: tuple[str, ...] = ()
     shuffle: bool = True
+    ordered_by: tuple[str, ...] = ()
 
     @property
     def layout(self) -> tuple[str, ...]:
@@ -45,8 +48,15 @@ class Partitioning:
         """Spread rows over the writers of a collection that has the given layout.
 
         A folder per key keeps a key's rows together whichever task writes them. So they are
-        rebalanced: an ordinary key gets one file, and a hot one is split over many writers.
+        rebalanced: an ordinary key gets one file, and a hot one is split over many writers. Only adaptive
+        execution can split a key; without it, every key gets one file.
         """
-        if layout and self.count is None:
-            return rows.hint("rebalance", *map(column, layout)) if self.shuffle else rows
-        return self.for_view(rows)
+        keys = [column(name) for name in layout]
+        if self.ordered_by:
+            keys += map(column, self.ordered_by)
+            return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        if not layout or self.count is not None:
+            return self.for_view(rows)
+        if not self.shuffle:
+            return rows
+        return rows.hint("rebalance", *keys) if is_adaptive(rows.sparkSession) else rows.repartition(*keys)

@@ -6,8 +6,9 @@ merge schemas, and it preserves what folder names lose: the types and positions
 
 from __future__ import annotations
 
+import dataclasses
 import json
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,16 @@ _WIDENING = (
 _NULL_LOOKALIKE = r"\A((?:__HIVE_DEFAULT_PARTITION__)?~*)"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Shape:
-    """A collection's columns, and those of them that name its sub-folders."""
+    """A collection's columns, and those of them that name its sub-folders.
+
+    It vouches only for the files whose names start with ``file_prefix``. Any other was put there by another tool.
+    """
 
     schema: T.StructType
     layout: tuple[str, ...] = ()
+    file_prefix: str = dataclasses.field(default_factory=lambda: f"part-{uuid.uuid4().hex[:8]}")
 
     @classmethod
     def from_json(cls, text: str, file_format: str) -> Shape:
@@ -45,21 +50,23 @@ class Shape:
         formats = {stored["format"], file_format}
         if len(formats) > 1 and formats not in _INTERCHANGEABLE_FORMATS:
             raise ShapeConflict(f"The collection is stored as {stored['format']}, and not as {file_format}.")
-        return cls(T.StructType.fromJson(stored["schema"]), tuple(stored["layout"]))
+        shape = cls(T.StructType.fromJson(stored["schema"]), tuple(stored["layout"]))
+        return dataclasses.replace(shape, file_prefix=stored.get("filePrefix", "part-noted"))
 
     def to_json(self, file_format: str) -> str:
         """The text of the shape file."""
-        return json.dumps({"format": file_format, "schema": self.schema.jsonValue(), "layout": self.layout})
+        files = {"format": file_format, "filePrefix": self.file_prefix}
+        return json.dumps({**files, "schema": self.schema.jsonValue(), "layout": self.layout})
 
     def widened(self, incoming: T.StructType, case_sensitive: bool) -> Shape:
         """The shape that also holds rows of the incoming schema, if the session could still read that."""
         schema = _merge(self.schema, incoming, "")
         if case_sensitive:
-            return Shape(schema, self.layout)
+            return Shape(schema, self.layout, self.file_prefix)
         if differ_only_by_case(schema.names):
             raise ShapeConflict("Some columns differ only by case, which needs spark.sql.caseSensitive.")
         spelling = {name.lower(): name for name in schema.names}
-        return Shape(schema, tuple(spelling.get(name.lower(), name) for name in self.layout))
+        return Shape(schema, tuple(spelling.get(name.lower(), name) for name in self.layout), self.file_prefix)
 
     @property
     def file_schema(self) -> T.StructType:

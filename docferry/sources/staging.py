@@ -6,7 +6,7 @@ into place. The moves are listed in a journal first: if one fails they are undon
 application dies between two of them, whoever opens the collection next completes them.
 
 Stored files are never deleted. What a write replaces is kept in ``<database>/_writes/<collection>``,
-next to the journal that says where it came from.
+next to the journal that says where it came from. ``Journal.replaced_before`` lists what is safe to expire.
 """
 
 from __future__ import annotations
@@ -100,6 +100,13 @@ class Journal:
         """A fresh path, ordered by time, after which the files of one write are named."""
         return f"{self._folder}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
+    def replaced_before(self, instant: float) -> list[str]:
+        """The folders of replaced files that belong to writes which were finished, and begun before an instant."""
+        names = set(self._storage.names(self._folder))
+        stems = [name.removesuffix(".replaced") for name in sorted(names) if name.endswith(".replaced")]
+        finished = [f"{self._folder}/{stem}" for stem in stems if f"{stem}.done.json" in names]
+        return [f"{stem}.replaced" for stem in finished if self._storage.modified_at(f"{stem}.done.json") < instant]
+
     def carry_out(self, swap: Swap) -> None:
         """Make all of the moves or none, once no other writer is making any."""
         draft = f"{swap.stem}.json"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
@@ -20,15 +21,46 @@ _PYTHON_ERRORS = {"FileNotFoundException": FileNotFoundError, "FileAlreadyExists
 Move = tuple[str, str]
 
 
+def scheme_of(uri: str) -> str | None:
+    """What stands before the first colon of an address. A plain path has none."""
+    found = re.match(r"([a-z][a-z0-9+.-]+):", uri, re.IGNORECASE)
+    return found[1].lower() if found else None
+
+
+def is_folder_address(spark: SparkSession, uri: str, options: Mapping[str, str]) -> bool:
+    """Whether a file system serves an address. Hadoop can fetch a file by HTTP, but cannot list a folder there."""
+    scheme = scheme_of(uri)
+    if scheme in (None, "file") or f"fs.{scheme}.impl" in options:
+        return True
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    if configuration.get(f"fs.{scheme}.impl"):
+        return True
+    with suppress(OSError), _as_os_errors():
+        getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getFileSystemClass(scheme, configuration)
+        return scheme not in ("http", "https")
+    return False
+
+
+def unshared(spark: SparkSession, uri: str, options: Mapping[str, str]) -> dict[str, str]:
+    """The options, and if they configure a file system, one more that keeps it out of Hadoop's cache.
+
+    A cached file system would go on serving everyone with the credentials that it was first opened with.
+    """
+    if not any(key.startswith(FILE_SYSTEM_PREFIX) for key in options):
+        return dict(options)
+    scheme = scheme_of(uri) or scheme_of(spark._jsc.hadoopConfiguration().get("fs.defaultFS"))
+    return {f"fs.{scheme}.impl.disable.cache": "true", **options}
+
+
 class Storage:
     """The file system of one URI. It handles names and small texts; Spark reads and writes the rows.
 
-    Those of ``options`` that configure a file system apply on top of the session's settings.
+    Those of ``options`` that configure a file system apply on top of the session's settings, for this object only.
     """
 
     def __init__(self, spark: SparkSession, uri: str, options: Mapping[str, str] | None = None):
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        for key, value in (options or {}).items():
+        for key, value in unshared(spark, uri, options or {}).items():
             if key.startswith(FILE_SYSTEM_PREFIX):
                 configuration.set(key, value)
         self._jvm = spark._jvm

@@ -2,7 +2,7 @@ import os
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -294,3 +294,29 @@ def test_json_lines_are_compacted_as_text_so_that_no_value_changes_its_kind(spar
     assert compact_files(lines) == 2
     assert_rows(lines.read(), [('{"pid":5}',), ('{"pid":"x"}',)])
     assert database.collection("items", "json").read().columns == ["pid"]
+
+
+def test_a_second_compaction_of_a_layout_finds_nothing_to_do(spark, database):
+    items = database.collection("items")
+    rows = spark.range(0, 60_000, 1, 16).selectExpr("least(id % 10, 2) AS key", "id", "sha2(string(id), 256) AS text")
+    items.write(rows, partitioning=Partitioning(columns=("key",), shuffle=False))
+    assert [compact_files(items, target_bytes=2**20) > 0 for _ in range(2)] == [True, False]
+    assert len(data_files(items)) <= 7 and items.file_sizes().where("bytes > 1.1 * pow(2, 20)").isEmpty()
+    assert_rows(items.read(), rows_of(rows))
+
+
+def test_files_of_other_tools_may_differ_in_width(spark, database):
+    items = database.collection("items")
+    items.write(spark.sql("SELECT 1 AS id"))
+    for query in ("SELECT 2 AS id, 1 AS n", "SELECT 3 AS id, 5000000000 AS n"):
+        spark.sql(query).write.mode("append").parquet(items.path)
+    assert_rows(items.read(), [(1, None), (2, 1), (3, 5_000_000_000)])
+
+
+def test_replaced_files_are_listed_once_they_are_old_enough(spark, database):
+    items = database.collection("items")
+    for size in (1, 2, 3):
+        items.write(spark.range(size))
+    assert items.replaced_before(timedelta(hours=1)) == []
+    expired = items.replaced_before(timedelta(seconds=-1))
+    assert [spark.read.parquet(folder).count() for folder in expired] in ([1, 2], [2, 1]) and items.read().count() == 3

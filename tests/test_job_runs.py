@@ -84,6 +84,10 @@ def test_authentication_reaches_the_file_system_for_one_stage_only(spark, databa
     assert items.count() == 3 and items.schema["id"].metadata == {"private": True}
     assert access.keys().isdisjoint(spark.conf.getAll)
 
+    assert faults_of(spark, [stage]) == [(0, "schemaURI", "invalid")]
+    with pytest.raises(StageFailure):
+        run_job(spark, [extract_stage(options, "items")])
+
 
 def test_authentication_that_would_have_no_effect_is_a_fault(spark):
     assert prepare_job(spark, [extract_stage({}, "v", authentication={"method": "none"})])
@@ -119,7 +123,7 @@ def test_a_schema_file_is_checked_although_a_view_wins(spark, uri):
 def test_stages_are_chosen_by_environment(spark, context, names):
     lists = {"anywhere": None, "testing": ["production", "test"], "nowhere": []}
     stages = [load_stage("v", {}, name=name, environments=environments) for name, environments in lists.items()]
-    assert [stage.name for stage in prepare_job(spark, stages, context)] == names
+    assert [step.label.name for step in prepare_job(spark, stages, context)] == names
 
 
 def test_a_skipped_stage_is_checked_and_fetches_nothing(spark):
@@ -134,12 +138,22 @@ def test_a_failure_stops_the_job(spark, database, copy_job):
     assert failure.value.stage_name == "first" and not database.collection("copy").exists()
 
 
+def test_stages_of_one_name_are_told_apart_by_index_and_id(spark, database):
+    spark.range(1).createOrReplaceTempView("items")
+    stage = load_stage("items", database.options("items"), name="copy", saveMode="ErrorIfExists")
+    stages = [{**stage, "environments": []}, {**stage, "id": 7}, {**stage, "id": "guard", "description": "Only if new"}]
+    assert [step.label for step in prepare_job(spark, stages)][0] == (1, "Load", "copy", "7", None)
+    with pytest.raises(StageFailure) as failure:
+        run_job(spark, stages)
+    assert failure.value.label == (2, "Load", "copy", "guard", "Only if new")
+
+
 def test_a_failure_shows_no_password(spark, database):
     # The password is made up for the test. As the name of a codec, it ends up in Spark's own message.
     password = "made-up-" + "password"
     options = database.options("items", compression=password, password=password)
     spark.range(1).createOrReplaceTempView("items")
-    (stage,) = prepare_job(spark, [load_stage("items", options)])
+    ((_, stage),) = prepare_job(spark, [load_stage("items", options)])
     with pytest.raises(StageFailure, match=r"\*\*\*") as failure:
         run_job(spark, [stage])
     assert password not in "".join([*traceback.format_exception(failure.value), str(failure.value.detail), repr(stage)])

@@ -110,6 +110,8 @@ def test_an_overwrite_leaves_no_column_or_folder(spark, database):
     load(spark.range(4).selectExpr("id", "id % 2 AS side"), options, partitionBy=["side"])
     run_job(spark, [extract_stage(options, "reader", persist=True)])
     load(spark.range(10, 12), options)
+    assert_rows(spark.table("reader"), [{"id": 10}, {"id": 11}])
+    assert spark.catalog.isCached("reader")
     assert_rows(run_job(spark, [extract_stage(options, "reader", persist=True)]).frame, [{"id": 10}, {"id": 11}])
     assert not [path for path in folder_of(database.collection("items")).iterdir() if path.is_dir()]
 
@@ -140,6 +142,23 @@ def test_a_hot_layout_key_is_shared_among_writers(spark, database):
     assert sum(name.startswith("day=-1/") for name in data_files(database.collection("items"))) >= 4
 
 
+def test_a_layout_gets_one_file_per_key_without_adaptive_execution(spark, database):
+    frame = spark.range(0, 400, 1, 8).selectExpr("id % 5 AS day", "id")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        load(frame, database.options("items"), partitionBy=["day"])
+    assert len(data_files(database.collection("items"))) == 5
+
+
+def test_an_overwrite_drops_a_view_that_no_longer_fits_and_leaves_one_that_was_taken_over(spark, database):
+    options = database.options("items")
+    load(spark.range(4).selectExpr("id", "id % 2 AS side"), options)
+    run_job(spark, [extract_stage(options, "by_side", partitionBy=["side"]), extract_stage(options, "reused")])
+    spark.sql("SELECT 'mine' AS owner").createOrReplaceTempView("reused")
+    load(spark.range(10, 12), options)
+    assert not spark.catalog.tableExists("by_side")
+    assert_rows(spark.table("reused"), [("mine",)])
+
+
 def test_options_reach_the_writer(spark, database):
     load(spark.range(1), database.options("items", compression="gzip"))
     assert all(name.endswith(".gz.parquet") for name in data_files(database.collection("items")))

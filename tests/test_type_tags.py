@@ -1,11 +1,18 @@
+import base64
 import json
-from datetime import UTC, datetime
+import re
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
-from docferry import extract_stage, load_stage, run_job
-from tests.support import assert_rows, folder_of, plan_of, rows_of
+from docferry import StageFailure, extract_stage, load_stage, run_job
+from docferry.frames import local_frame
+from docferry.jobs.converting import import_tagged_export
+from docferry.operators.quarantine import accepted, rejected
+from docferry.operators.type_tags import resolve_type_tags
+from tests.support import assert_rows, folder_of, plan_of, rows_of, table_rows
 
 
 def extract(database, *documents):
@@ -30,7 +37,7 @@ def test_values_are_written_with_their_tags(database):
         "b": {"$numberLong": "2"},
         "c": {"$numberDecimal": "0.50"},
         "d": {"$numberDouble": "1.0E7"},
-        "e": {"$date": {"$numberLong": "-86400000"}},
+        "e": {"$date": "1969-12-31"},
         "f": {"$binary": {"base64": "AP8=", "subType": "00"}},
     }
 
@@ -49,11 +56,11 @@ def test_nested_values_come_back_with_their_types(spark, database):
 def test_a_field_with_several_tags_takes_the_widest_type(database):
     documents = extract(
         database,
-        {"_id": {"$oid": "0a1b"}, "n": {"$numberInt": "1"}, "x": {"$numberLong": "2"}},
-        {"_id": {"$oid": "0a1c"}, "n": {"$numberLong": str(2**63 - 1)}, "x": {"$numberDecimal": "1E-3"}},
+        {"_id": {"$oid": "0a1b" * 6}, "n": {"$numberInt": "1"}, "x": {"$numberLong": "2"}},
+        {"_id": {"$oid": "0a1c" * 6}, "n": {"$numberLong": str(2**63 - 1)}, "x": {"$numberDecimal": "1E-3"}},
     )
-    assert documents.dtypes == [("_id", "string"), ("n", "bigint"), ("x", "decimal(38,18)")]
-    assert_rows(documents, [("0a1b", 1, Decimal(2)), ("0a1c", 2**63 - 1, Decimal("0.001"))])
+    assert documents.dtypes == [("_id", "string"), ("n", "bigint"), ("x", "decimal(38,3)")]
+    assert_rows(documents, [("0a1b" * 6, 1, Decimal(2)), ("0a1c" * 6, 2**63 - 1, Decimal("0.001"))])
 
 
 def test_instants_may_come_in_any_of_their_forms(database):
@@ -63,13 +70,116 @@ def test_instants_may_come_in_any_of_their_forms(database):
     assert_rows(documents, [(None,), *((datetime(*parts, tzinfo=UTC),) for parts in instants)])
 
 
-def test_what_is_not_always_a_tag_is_left_as_it_is(database):
+def test_tagged_and_plain_numbers_count_alike_and_a_tag_has_one_field(database):
     documents = extract(database, {"a": {"$numberInt": "1"}, "b": {"$date": 5, "more": 1}}, {"a": 2})
-    assert_rows(documents, [('{"$numberInt": "1"}', {"$date": 5, "more": 1}), ("2", None)])
+    assert_rows(documents, [(1, {"$date": 5, "more": 1}), (2, None)])
 
 
 def test_a_value_that_belies_its_tag_is_not_silently_lost(database):
     # Made up for the test: a number that is too large for its tag.
-    documents = extract(database, {"n": {"$numberInt": "3000000000"}})
-    with pytest.raises(Exception, match="no int: 3000000000"):
-        documents.collect()
+    with pytest.raises(StageFailure, match=r"bad \$numberInt.*3000000000"):
+        extract(database, {"n": {"$numberInt": "3000000000"}})
+
+
+def test_decimals_dates_and_microseconds_come_back_exactly(spark, database):
+    query = """
+        SELECT CAST(0.123456789012345678901234 AS decimal(38,24)) AS a, 123456789012345678901234567890 AS b,
+               DATE '1969-12-31' AS c,
+               array(TIMESTAMP '1969-12-31 23:59:59.999999Z', TIMESTAMP '2024-03-10 02:30:00.5Z') AS d
+    """
+    back = load(database, query)
+    assert [kind for _, kind in back.dtypes] == ["decimal(38,24)", "decimal(38,0)", "date", "array<timestamp>"]
+    assert_rows(back, rows_of(spark.sql(query)))
+
+
+def resolved(spark, *bodies):
+    return resolve_type_tags(local_frame(spark, enumerate(bodies), "id int, body string"), "body")
+
+
+def test_a_field_that_no_type_holds_exactly_keeps_each_value_as_written(spark):
+    pairs = {
+        "beyond_double": ("1.50", '{"$numberLong": "9007199254740993"}'),
+        "long_decimal": ('{"$numberDecimal": "1E+30"}', '{"$numberDecimal": "1E-30"}'),
+        "mixed": ('"{\\"$numberInt\\": \\"1\\"}"', "1e3"),
+        "padded_decimal": ('{"$numberDecimal": "0E+50"}', f'{{"$numberDecimal": "12.5{"0" * 40}"}}'),
+        "within_double": ('{"$numberDouble": "-Infinity"}', "9007199254740992"),
+    }
+    bodies = ["{" + ",".join(f'"{name}": {pair[side]}' for name, pair in pairs.items()) + "}" for side in (0, 1)]
+    expected = [
+        (0, "1.50", "1E+30", '{"$numberInt": "1"}', Decimal(0), float("-inf")),
+        (1, "9007199254740993", "1E-30", "1e3", Decimal("12.5"), 2.0**53),
+    ]
+    assert_rows(accepted(resolved(spark, *bodies)), expected)
+
+
+def test_bad_rows_are_quarantined_unchanged_and_do_not_shape_the_types(spark):
+    # Made up for the test: broken texts, and tags with contents that they cannot have.
+    reasons = {
+        None: "empty",
+        '{"n": "x"} {}': "malformed",
+        '{"n": NaN}': "malformed",
+        '{"$numberInt": "1"}': "not_object",
+        '{"n": "x", "deep": [[{"$date": "2024-02-30T00:00:00Z"}]]}': "bad $date",
+        '{"n": {"$date": "2024-02-03T00:00:00"}}': "bad $date",
+        '{"n": {"$oid": "5f3a"}}': "bad $oid",
+        '{"n": {"$numberLong": 5}}': "bad $numberLong",
+        '{"n": {"$numberDecimal": "NaN"}}': "bad $numberDecimal",
+        '{"n": {"$binary": {"base64": "?*!"}}}': "bad $binary",
+    }
+    marked = resolved(spark, '{"n": 1, "none": null, "empty": []}', "{}", *reasons)
+    assert_rows(rejected(marked).drop("id"), reasons.items())
+    assert_rows(accepted(marked), [(0, [], 1, None), (1, None, None, None)])
+
+
+def test_fields_that_differ_only_by_case_are_imported_apart(spark, database, tmp_path):
+    body = '{"note": "a", "Note": 1, "items": [{"SKU": 2, "sku": "b"}, null]}'
+    database.collection("tagged_docs").write(local_frame(spark, [(1, body)], "doc_id bigint, body string"))
+    payments = import_tagged_export(spark, database.folder, str(tmp_path / "target"))
+    assert_rows(payments.select("note", "items.sku", "amount"), [("a", ["b", None], None)])
+
+
+def plain_payment(doc_id, body):
+    """A row of the import in plain Python. Raises an error for a text that belongs in the quarantine."""
+
+    def instant(text):
+        is_count = re.fullmatch(r"-?\d+", text)
+        epoch = datetime(1970, 1, 1, tzinfo=UTC)
+        return epoch + timedelta(milliseconds=int(text)) if is_count else datetime.fromisoformat(text)
+
+    def untagged(fields):
+        checks = {"$numberInt": np.int32, "$numberLong": np.int64, "$numberDecimal": Decimal, "$numberDouble": float}
+        match list(fields.items()):
+            case [("$oid", text)]:
+                return re.fullmatch("[0-9a-f]{24}", text)[0]
+            case [("$binary", content)]:
+                return base64.b64decode(content["base64"], validate=True).hex()
+            case [("$date", text)]:
+                return instant(text)
+            case [(tag, text)] if tag in checks:
+                checks[tag](text)
+                return text
+        return fields
+
+    def typed(value, kind):
+        if value is None or kind is None:
+            return value
+        if isinstance(kind, dict):
+            return {name: typed(value.get(name), inner) for name, inner in kind.items()}
+        return [typed(element, kind[0]) for element in value] if isinstance(kind, list) else kind(value)
+
+    item = {"sku": None, "quantity": int, "price": Decimal, "shipping": {"carrier": None, "sent": None}}
+    kinds = {"_id": None, "paidAt": None, "counter": int, "amount": Decimal, "rate": float}
+    kinds |= {"reading": None, "reference": None, "receipt": None, "note": None, "items": [item]}
+    return doc_id, *typed(json.loads(body, object_hook=untagged, parse_int=str, parse_float=str), kinds).values()
+
+
+def test_the_sample_export_is_imported_like_plain_python_does(spark, sample_dir, database):
+    loaded, quarantined = [], []
+    for row in table_rows(sample_dir, "tagged_docs"):
+        try:
+            loaded.append(plain_payment(**row))
+        except (ArithmeticError, AttributeError, TypeError, ValueError):
+            quarantined.append(row)
+    assert_rows(import_tagged_export(spark, sample_dir, database.folder), loaded)
+    assert_rows(database.read("quarantined_payments").drop("reason"), quarantined)
+    assert len(loaded) > len(quarantined) > 0
