@@ -18,6 +18,7 @@ from docferry.jobs import (
     reshaping,
     running,
     schemaless,
+    tracking,
     upserting,
 )
 
@@ -28,6 +29,7 @@ _TOPICS = (
     declared_schemas,
     loading,
     upserting,
+    tracking,
     connected,
     running,
     schemaless,

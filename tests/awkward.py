@@ -116,6 +116,7 @@ def write_awkward_database(folder):
         "orders": _orders(draw),
         "lineitem": _order_lines(draw),
         "customer": _accounts(draw),
+        "customer_deletions": _deletions(draw),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -181,6 +182,18 @@ def _updates(draw):
     return _with_repeats(draw, updates)
 
 
+def _deletions(draw):
+    deletions = _drawn(
+        draw,
+        "deletion_id",
+        40,
+        customer_id=(LONG, [None, None, *range(15, 65), *[25] * 5]),
+        deleted_at=(INSTANT, INSTANTS[1:6]),
+        arrived_at=(INSTANT, INSTANTS[1:]),
+    )
+    return _with_repeats(draw, deletions)
+
+
 def _records(draw):
     dates = [None, date(1970, 1, 1), *(date(2024, 3, day) for day in (1, 2, 31)), date(2024, 4, 1)]
     records = _drawn(

@@ -3,7 +3,6 @@
 import pytest
 
 from docferry.jobs import (
-    connected,
     converting,
     extracting,
     loading,
@@ -13,16 +12,14 @@ from docferry.jobs import (
     running,
     schemaless,
     shared,
+    tracking,
     upserting,
 )
 from tests.support import assert_matches_sql
 
 ON_ANY_ROWS = [
-    (connected.extract_filtered_at_source, connected.LAST_QUARTER_REPORTS_SQL),
-    (connected.extract_through_connector, connected.ALL_REPORTS_SQL),
-    (connected.load_through_connector, loading.ALL_CUSTOMERS_SQL),
     (converting.store_as_json_and_restore, converting.RECORDS_TO_THE_MILLISECOND_SQL),
-    (converting.store_with_type_tags, converting.RECORDS_TO_THE_MILLISECOND_SQL),
+    (converting.store_with_type_tags, shared.ALL_RECORDS_SQL),
     (extracting.extract_and_cache, extracting.REPORTS_PER_MONTH_SQL),
     (extracting.extract_collection, extracting.ALL_ORDER_LINES_SQL),
     (extracting.extract_inferred, extracting.CUSTOMERS_AS_INFERRED_SQL),
@@ -45,7 +42,10 @@ ON_ANY_ROWS = [
     (reshaping.flatten_contacts, reshaping.FLAT_CONTACTS_SQL),
     (running.copy_database, running.VERIFIED_COPIES_SQL),
     (running.refuse_streaming, running.STREAMING_REFUSALS_SQL),
+    (running.report_failed_copy, running.STAGES_OF_THE_FAILED_COPY_SQL),
     (running.run_by_environment, running.WRITTEN_PER_ENVIRONMENT_SQL),
+    (tracking.apply_change_feed, tracking.SURVIVING_CUSTOMERS_SQL),
+    (tracking.load_version_history, tracking.CUSTOMER_VERSIONS_SQL),
     (upserting.insert_new_customers, upserting.CUSTOMERS_WITH_NEWCOMERS_SQL),
     (upserting.merge_into_customers, upserting.MERGED_CUSTOMERS_SQL),
     (upserting.remove_orphaned_records, upserting.RECORDS_WITHOUT_ORPHANS_SQL),
