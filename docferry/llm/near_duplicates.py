@@ -158,9 +158,9 @@ def _tiles(rooted: DataFrame, probes: Column, texts: DataFrame, similarity: Simi
     )
     placed = texts.join(sized(work.table(pooled.join(sized(work.table(grids)), "leader"))), "node")
     placed = placed.selectExpr("*", "pmod(xxhash64(node), height) AS own_y", "pmod(xxhash64(node), width) AS own_x")
-    column = "transform(sequence(0, height - 1), y -> struct(y, own_x AS x))"
-    row = "transform(if(probes, sequence(0, width - 1), array()), x -> struct(own_y AS y, x))"
-    seated = placed.selectExpr("*", f"inline(array_union({column}, {row}))")
+    steps = placed.withColumn("step", F.expr("explode(sequence(-height, if(probes, width, 0) - 1))"))
+    places = ["if(step < 0, height + step, own_y) AS y", "if(step < 0, own_x, step) AS x"]
+    seated = steps.where("step != own_x").selectExpr("*", *places)
     roles = ["probes AND y = own_y AS is_probe", "x = own_x AS is_target"]
     return seated.selectExpr("array(leader, y, x) AS tile", "root", *roles, "text")
 
