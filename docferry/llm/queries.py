@@ -1,11 +1,13 @@
 """The operators with their production settings.
 
 Each reads whole tables from a folder that holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet.
+Where SQL can state a result, it stands beside the query in DuckDB's dialect, and the tests hold the query against it.
 """
 
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Sequence
 from itertools import cycle, pairwise
@@ -34,6 +36,9 @@ SHARDS = 40
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+_LOWER_TEXT_SQL = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_PLAIN_WORDS_SQL = rf"regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{source_dir}/{name}.parquet"))
@@ -54,11 +59,59 @@ def mix_by_source(docs: DataFrame) -> Mix:
     return mix_sources(docs, F.array("source"), weights)
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+    WITH RECURSIVE
+    split AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+    shingles AS (
+        SELECT DISTINCT doc_id,
+               unnest(list_transform(range(1, greatest(len(words) - 3, 2)), lambda i: words[i:i + 4])) AS shingle
+        FROM split WHERE len(words) > 0
+    ),
+    sets AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS (
+        SELECT one.doc_id AS one_id, other.doc_id AS other_id FROM sets AS one JOIN sets AS other USING (shingle)
+        GROUP BY one.doc_id, other.doc_id, one.size, other.size
+        HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))
+    ),
+    reached(doc_id, other_id) AS (
+        SELECT doc_id, doc_id FROM documents
+        UNION SELECT doc_id, links.other_id FROM reached JOIN links ON one_id = reached.other_id
+    )
+    SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(other_id) AS component_id,
+           doc_id = min(other_id) AS kept, count(*) AS group_size
+    FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sets) USING (doc_id)
+    GROUP BY doc_id
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return group_near_duplicates(read_table(spark, source_dir, "documents"))
 
 
+BENCHMARK_CONTAMINATION_SQL = f"""
+    WITH
+    texts AS (SELECT doc_id, {_PLAIN_WORDS_SQL} AS words FROM documents),
+    items AS (SELECT item_id, {_PLAIN_WORDS_SQL} AS words FROM benchmark),
+    windows AS (
+        SELECT item_id::VARCHAR AS item,
+               unnest(list_transform(range(1, greatest(len(words) - 11, 2)), lambda i: words[i:i + 12])) AS run
+        FROM items WHERE len(words) > 0
+    ),
+    runs AS (
+        SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS place,
+               unnest(list_transform(range(1, len(words) - width + 2), lambda i: words[i:i + width - 1])) AS run
+        FROM texts, (SELECT DISTINCT len(run) AS width FROM windows)
+    ),
+    hits AS (SELECT doc_id, item, unnest(range(place, place + len(run))) AS word FROM runs JOIN windows USING (run))
+    SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+           n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
+    GROUP BY doc_id, n_words
+"""
+
+
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document are benchmark passages, and a digest of the items that they come from."""
     found = find_contamination(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))

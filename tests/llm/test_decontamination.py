@@ -1,14 +1,13 @@
-import hashlib
 import random
 
 import pytest
 
 from docferry.frames import local_frame
 from docferry.llm.decontamination import Overlap, drop_contaminated, find_contamination
-from docferry.llm.queries import benchmark_contamination
+from docferry.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 from tests.llm import brute_force
 from tests.llm.support import CLASHING, ODD_ROWS, documents, numbered, prose, with_clashing_columns, words
-from tests.support import assert_rows, table_rows
+from tests.support import assert_matches_sql, assert_rows
 
 
 def benchmark(spark, items):
@@ -16,14 +15,9 @@ def benchmark(spark, items):
 
 
 def test_the_sample(spark, sample_dir):
-    docs = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
-    items = [tuple(row.values()) for row in table_rows(sample_dir, "benchmark")]
-    expected = [
-        (*counts, len(names), hashlib.sha256(",".join(names).encode()).hexdigest(), contaminated)
-        for *counts, names, contaminated in brute_force.contamination(docs, items)
-    ]
-    assert_rows(benchmark_contamination(spark, sample_dir), expected)
-    assert any(row[-1] for row in expected)
+    found = benchmark_contamination(spark, sample_dir)
+    assert_matches_sql(found, BENCHMARK_CONTAMINATION_SQL, sample_dir)
+    assert not found.where("contaminated").isEmpty()
 
 
 def test_odd_documents_and_odd_items(spark):

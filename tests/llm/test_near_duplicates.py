@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from docferry.frames import local_frame
 from docferry.llm.components import connected_components
 from docferry.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from docferry.llm.queries import near_duplicate_groups
+from docferry.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from docferry.llm.similarity import Seat, Similarity
 from docferry.scratch import Workspace
 from docferry.session import session_settings
 from tests.llm import brute_force
 from tests.llm.support import CLASHING, ODD_TEXTS, documents, edited, numbered, prose, with_clashing_columns
-from tests.support import assert_rows, table_rows
+from tests.support import assert_matches_sql, assert_rows
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -29,8 +29,7 @@ def unique_words(name, count):
 
 
 def test_the_sample(spark, sample_dir):
-    docs = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
-    assert_rows(near_duplicate_groups(spark, sample_dir).drop("group_size"), brute_force.near_duplicate_groups(docs))
+    assert_matches_sql(near_duplicate_groups(spark, sample_dir), NEAR_DUPLICATE_GROUPS_SQL, sample_dir)
 
 
 def test_odd_texts_chains_and_pairs_on_either_side_of_the_threshold(spark):
