@@ -1,7 +1,7 @@
 """Toxicity as the contest of two Kneser-Ney bigram models, one of toxic texts and one of ordinary texts.
 
 Most words are equally likely in both, and estimating them twice would only add noise. So a word gets a symbol of its
-own only if its use differs significantly, and otherwise that of its stem, if the stem's does. All others share one
+own only if its use clearly differs, and otherwise that of its stem, if the stem's does. All others share one
 symbol, inside which their probabilities are common to both models and cancel out. Where a class has seen little of
 an expression, it backs off to its own continuation counts, and from there to those of both classes together.
 """
@@ -37,6 +37,7 @@ class Smoothing:
     Attributes:
         discount: What Kneser-Ney takes off every count and gives to the next lower order.
         stem_bytes: The length of the beginning of a word that counts as its stem.
+        min_ratio: To get a symbol, a word or stem must be so many times as frequent in one class as in the other.
         max_words: If more words and stems differ between the classes, those with the most evidence get a symbol.
         max_bigrams: If there are more bigrams, the rarest are left to the backoff, which also gets their probability.
         typical_words: The log-likelihood ratio per word is weighed against the prior odds as if every text had so
@@ -45,6 +46,7 @@ class Smoothing:
 
     discount: float = 0.75
     stem_bytes: int = 6
+    min_ratio: float = 8.0
     max_words: int = 100_000
     max_bigrams: int = 1_000_000
     typical_words: int = 100
@@ -195,13 +197,15 @@ def _by_class(table: np.ndarray, suffix: str = "") -> Columns:
 
 
 def _telling_words(counts: DataFrame, smoothing: Smoothing) -> np.ndarray:
-    """The keys whose G statistic pays for one more parameter, by the Bayesian information criterion."""
+    """The lopsided keys whose G statistic pays for one more parameter, by the Bayesian information criterion."""
     totals = counts.agg(*(F.sum(F.round(name).cast("bigint")).alias(name) for name in _CLASSES)).first()
     if not all(totals):
         return np.empty(0, np.uint64)
     expected = {name: F.expr("ordinary + toxic") * (totals[name] / sum(totals)) for name in _CLASSES}
     evidence = sum(2 * F.col(name) * F.log(F.greatest(name, F.lit(1)) / expected[name]) for name in _CLASSES)
-    telling = counts.where(evidence >= math.log(sum(totals))).orderBy(evidence.desc(), "key")
+    rates = [F.col(name) / totals[name] for name in _CLASSES]
+    is_lopsided = F.greatest(*rates) >= smoothing.min_ratio * F.least(*rates)
+    telling = counts.where(is_lopsided & (evidence >= math.log(sum(totals)))).orderBy(evidence.desc(), "key")
     return np.sort(telling.limit(smoothing.max_words).toArrow()["key"].to_numpy().view(np.uint64))
 
 
