@@ -1,5 +1,6 @@
 """Preparing a corpus of texts for training a language model.
 
 The operators take *documents*: any frame with an integer ``doc_id`` and a string ``text``. They read no other
-column unless they say so, and so no other column can clash with one of theirs.
+column unless they say so, and so no other column can clash with one of theirs. Most scan their input more
+than once, so write a frame that is costly or random as a table first.
 """

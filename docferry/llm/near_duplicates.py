@@ -5,14 +5,17 @@
    needs to stay only in the lists of its rarest values. That empties the lists of boilerplate.
 3. Members of a list overlap. An overlap is estimated from the sketch of the union, then verified on the full sets.
    That happens in tiles of bounded size, which send on only the links that join two groups. No pairs are shuffled.
-4. Members first meet their list's leader, its most typical member, which joins a large group of copies in linear
-   time. Only members that are then still outside their list's largest group meet all the others.
+4. Long lists would take a square number of tiles, so they are thinned first. Their members meet only a leader, which
+   joins a large group of copies in linear time. What is then still long, such as a template with different texts
+   filled in, is listed again by full sets, whose bounds are exact. The rest is compared in full.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -91,7 +94,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         }
 
     columns = "size bigint, fingerprint struct<sum: bigint, parity: bigint>, sketch array<bigint>"
-    return texts.select("key", fields_of(text_function(sketch, columns)("text")))
+    return texts.select("*", fields_of(text_function(sketch, columns)("text"))).drop("text")
 
 
 def _inverted_lists(sketches: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
@@ -119,48 +122,64 @@ def _texts_of(members: DataFrame, sketches: DataFrame, texts: DataFrame, work: W
 
 
 def _join_groups(members: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """The root of every linked node. Leaders are tried for as long as that halves the comparisons that remain."""
+    """The root of every linked node. Long lists are thinned for as long as that halves the work that remains."""
     roots = local_frame(members.sparkSession, [], "node bigint, root bigint")
-    remaining_before = math.inf
+    listed_by, remaining_before = similarity, math.inf
     while True:
-        rooted = _with_roots(members, roots)
-        lists = work.table(_divided_lists(rooted, similarity))
-        remaining, entries = lists.selectExpr("sum(double(outsiders) * length)", "sum(length)").first()
+        rooted = _with_roots(members, roots).withColumn("weight", F.greatest("size", F.lit(similarity.sketch_size)))
+        lists = work.table(_divided_lists(rooted, listed_by))
+        remaining, one_pass = lists.selectExpr("sum(double(outside) * total)", "sum(double(total))").first()
         if not remaining:
             return roots
         rooted = rooted.join(sized(lists), "value")
-        by_leaders = 4 * entries < remaining <= remaining_before / 2
-        tiles = _tiles(rooted, F.expr("node = leader" if by_leaders else "root != main_root"), texts, similarity, work)
+        are_long = remaining > one_pass * TILE_SHINGLES / 8
+
+        if are_long and listed_by is similarity and remaining_before < math.inf:
+            listed_by, remaining_before = replace(similarity, sketch_size=sys.maxsize), math.inf
+            undecided = texts.join(rooted.select("node").distinct(), "node")
+            members = _inverted_lists(work.table(_sketches(undecided, listed_by)), listed_by, work)
+            continue
+
+        by_leaders = are_long and remaining <= remaining_before / 2
+        tiles = _tiles(rooted, F.expr("node = leader" if by_leaders else "root != main_root"), texts, work)
         roots = connected_components(work.table(_links(tiles, similarity)).union(roots), work)
         if not by_leaders:
             return roots
-        members = work.table(rooted.where("node != leader").select(members.columns))
-        remaining_before = remaining
+        members, remaining_before = work.table(rooted.where("node != leader").select(members.columns)), remaining
 
 
-def _divided_lists(rooted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The lists that span several groups, each with its largest group. The leader has the fewest rarer values."""
-    rarer = 1 - F.col("rest") / F.least("size", F.lit(similarity.sketch_size))
-    groups = rooted.groupBy("value", "root").agg(F.count("*").alias("n"), F.min(F.struct(rarer, "node")).alias("best"))
-    facts = ["sum(n) AS length", "sum(n) - max(n) AS outsiders", "max(struct(n, root)).root AS main_root"]
-    return groups.groupBy("value").agg(*map(F.expr, [*facts, "min(best).node AS leader"])).where("outsiders > 0")
+def _divided_lists(rooted: DataFrame, listed_by: Similarity) -> DataFrame:
+    """The lists that span several groups: their ``total`` weight, their largest group, and the weight ``outside`` it.
 
+    The ``leader`` is the most typical member: the one with the smallest share of rarer values.
+    """
+    rarer = 1 - F.col("rest") / F.least("size", F.lit(listed_by.sketch_size))
+    best = F.min(F.struct(rarer, "node")).alias("best")
+    groups = rooted.groupBy("value", "root").agg(F.sum("weight").alias("weight"), best)
+    lists = groups.groupBy("value").agg(
+        F.expr("sum(weight) AS total"),
+        F.expr("sum(weight) - max(weight) AS outside"),
+        F.expr("max(struct(weight, root)).root AS main_root"),
+        F.expr("min(best).node AS leader"),
+    )
+    return lists.where("outside > 0")
 
-def _tiles(rooted: DataFrame, probes: Column, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+
+def _tiles(rooted: DataFrame, probes: Column, texts: DataFrame, work: Workspace) -> DataFrame:
     """Pool the lists of each leader, since they have much the same members, and cut the pool into a grid of tiles.
 
     Each member is a target in one column of the grid, and each of the ``probes`` is also a probe in one row.
     """
-    pooled = work.table(rooted.groupBy("leader", "node", "root", "size").agg(F.bool_or(probes).alias("probes")))
-    weight = f"greatest(size, {similarity.sketch_size}) / {TILE_SHINGLES}"
-    grids = pooled.groupBy("leader").agg(
-        F.expr(f"ceil(sum(if(probes, {weight}, 0))) AS height"), F.expr(f"ceil(sum({weight})) AS width")
-    )
-    placed = texts.join(sized(work.table(pooled.join(sized(work.table(grids)), "leader"))), "node")
-    placed = placed.selectExpr("*", "pmod(xxhash64(node), height) AS own_y", "pmod(xxhash64(node), width) AS own_x")
+    pooled = work.table(rooted.groupBy("leader", "node", "root", "weight").agg(F.bool_or(probes).alias("probes")))
+    height = F.expr(f"ceil(sum(if(probes, weight, 0)) / {TILE_SHINGLES}) AS height")
+    grids = work.table(pooled.groupBy("leader").agg(height, F.expr(f"ceil(sum(weight) / {TILE_SHINGLES}) AS width")))
+    own_cell = ["pmod(xxhash64(node), height) AS own_y", "pmod(xxhash64(node), width) AS own_x"]
+    placed = texts.join(sized(work.table(pooled.join(sized(grids), "leader").selectExpr("*", *own_cell))), "node")
+
+    # Negative steps walk down the member's column, and the others along its row.
     steps = placed.withColumn("step", F.expr("explode(sequence(-height, if(probes, width, 0) - 1))"))
-    places = ["if(step < 0, height + step, own_y) AS y", "if(step < 0, own_x, step) AS x"]
-    seated = steps.where("step != own_x").selectExpr("*", *places)
+    cell = ["if(step < 0, height + step, own_y) AS y", "if(step < 0, own_x, step) AS x"]
+    seated = steps.where("step != own_x").selectExpr("*", *cell)
     roles = ["probes AND y = own_y AS is_probe", "x = own_x AS is_target"]
     return seated.selectExpr("array(leader, y, x) AS tile", "root", *roles, "text")
 

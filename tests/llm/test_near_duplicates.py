@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docferry.frames import local_frame
+from docferry.llm import near_duplicates
 from docferry.llm.components import connected_components
 from docferry.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from docferry.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
@@ -44,7 +45,7 @@ def test_odd_texts_chains_and_pairs_on_either_side_of_the_threshold(spark):
 
 
 def test_a_large_group_its_stragglers_and_a_common_passage_over_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr("docferry.llm.near_duplicates.TILE_SHINGLES", 5000)
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 5000)
     monkeypatch.setattr("docferry.llm.corpus.BROADCAST_ROWS", -1)
     original, passage = prose(150, "original"), prose(100, "passage")
     texts = [edited(original, 1 + seed % 6, seed) for seed in range(300)] + [edited(original, 2, 7)] * 100
@@ -53,6 +54,16 @@ def test_a_large_group_its_stragglers_and_a_common_passage_over_many_tiles(spark
         assert_like_brute_force(spark, texts)
 
 
+def test_texts_that_only_share_a_template_are_not_all_compared(spark, monkeypatch):
+    seats, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 5000)
+    monkeypatch.setattr(near_duplicates, "_links", lambda rows, rule: seats.append(rows.count()) or links(rows, rule))
+    texts = [f"{prose(400, 'template')} {prose(85, seed)}" for seed in range(400)]
+    groups = group_near_duplicates(numbered(spark, [*texts, edited(texts[5], 3, 0)]))
+    assert_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(400, 5)])
+    assert len(texts) < sum(seats) < 4 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(spark):
     first, second, third = (prose(80, seed) for seed in range(3))
     rows = [(None, first), (7, first), (7, first), (9, edited(first, 1, 0)), (9, second), (None, third), (None, third)]
