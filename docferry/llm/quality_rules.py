@@ -32,8 +32,8 @@ class QualityRules:
         max_repeat_percent: So does one with more of its words in repeated runs of three.
         min_log_ratio: Any other document is kept if its score is at least this.
         buckets: The number of classes that n-grams are hashed into, which fixes the size of the model.
-        pseudo_count: Added to each bucket of the trusted counts, and in proportion to the raw counts. It keeps an
-            n-gram from weighing much against a text merely because a small trusted sample has not met it.
+        pseudo_count: Added to each bucket of the smaller sample, and in proportion to the larger. It keeps an n-gram
+            from weighing much against a text merely because a small sample has met it once, or not at all.
     """
 
     min_words: int = 50
@@ -63,8 +63,9 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, rules: QualityRules =
 
 def log_ratios(trusted_counts: np.ndarray, raw_counts: np.ndarray, pseudo_count: float) -> np.ndarray:
     """For each bucket, the log of its smoothed probability in trusted text over that in raw text."""
-    expected = raw_counts * (trusted_counts.sum() / max(raw_counts.sum(), 1))
-    return np.log((trusted_counts + pseudo_count) / (expected + pseudo_count))
+    smaller = min(trusted_counts.sum(), raw_counts.sum())
+    trusted, raw = (counts * (smaller / max(counts.sum(), 1)) for counts in (trusted_counts, raw_counts))
+    return np.log((trusted + pseudo_count) / (raw + pseudo_count))
 
 
 def count_ngrams(texts: DataFrame, buckets: int) -> np.ndarray:

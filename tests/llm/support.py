@@ -1,6 +1,8 @@
 """Small corpora for the tests. Every text here is made up."""
 
+import os
 import random
+from pathlib import Path
 
 from docferry.frames import local_frame
 
@@ -13,6 +15,11 @@ _STOP_WORDS = "the of and to a in is that it for".split()
 _SYLLABLES = "ba ce di fo gu ha ke li mo nu pa re si to vu".split()
 
 
+def sample_at(scale):
+    """The sample tables at a larger scale, for what has to learn from them."""
+    return str(Path(os.environ["TEST_DATA_DIR"], f"sf{scale}"))
+
+
 def words(count, seed):
     """Words that look like prose: a third are stop words, and the rest have one to three syllables."""
     draw = random.Random(seed)

@@ -12,7 +12,7 @@ from docferry.llm.mixing import mix_sources
 from docferry.llm.queries import mix_by_source, mix_shares
 from docferry.llm.quotas import capped_targets, route_words
 from tests.llm import brute_force
-from tests.llm.support import CLASHING, ODD_ROWS, documents, with_clashing_columns
+from tests.llm.support import CLASHING, ODD_ROWS, documents, sample_at, with_clashing_columns
 from tests.support import assert_rows, plan_of, rows_of, table_rows
 
 
@@ -59,8 +59,8 @@ def test_shared_documents_go_to_the_source_that_would_have_to_repeat_more(spark)
         mix_sources(docs, F.col("sources"), {}, max_patterns=4)
 
 
-def test_the_sample(spark, sample_dir):
-    larger = sample_dir.replace("sf0.001", "sf0.01")
+def test_the_sample(spark):
+    larger = sample_at(0.01)
     docs, sizes, taken = table_rows(larger, "documents"), Counter(), Counter()
     for row in docs:
         sizes[row["source"]] += len(brute_force.spaced_words(row["text"]))

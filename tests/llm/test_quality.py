@@ -12,7 +12,7 @@ from docferry.llm.quality_classifier import describe_quality_model, score_qualit
 from docferry.llm.quality_rules import QualityRules, drop_low_quality, judge_quality
 from docferry.llm.queries import quality_scores, quality_verdicts, read_table
 from tests.llm import brute_force
-from tests.llm.support import CLASHING, ODD_ROWS, documents, numbered, prose, with_clashing_columns, words
+from tests.llm.support import CLASHING, ODD_ROWS, documents, numbered, prose, sample_at, with_clashing_columns, words
 from tests.support import assert_rows, plan_of, rows_of
 
 # Made up for the tests: prose, and every fifth text corrupted in one of three ways.
@@ -33,6 +33,11 @@ def test_the_rules_keep_prose_that_the_trusted_sample_has_not_seen(spark):
     assert_rows(kept, [(number, text, *["mine"] * len(CLASHING)) for number, text in enumerate(TEXTS) if number % 5])
 
 
+def test_a_few_documents_are_kept_beside_a_far_larger_trusted_sample(spark):
+    trusted = numbered(spark, [prose(5000, f"trusted {seed}") for seed in range(20)])
+    assert drop_low_quality(numbered(spark, TEXTS[1:3]), trusted).count() == 2
+
+
 def test_the_score_is_the_log_likelihood_ratio_per_ngram(spark):
     def ngrams(text):
         found = text.split()
@@ -54,8 +59,8 @@ def test_without_trusted_words_the_base_rules_decide_on_odd_rows(spark):
     assert judge_quality(documents(spark, []), docs).isEmpty()
 
 
-def test_both_agree_with_the_labels_of_the_sample(spark, sample_dir):
-    larger = sample_dir.replace("sf0.001", "sf0.01")
+def test_both_agree_with_the_labels_of_the_sample(spark):
+    larger = sample_at(0.01)
     labels = read_table(spark, larger, "labels")
     verdicts = quality_verdicts(spark, larger).where("NOT base_failed").join(labels, "doc_id")
     assert verdicts.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.98

@@ -6,7 +6,7 @@ import pytest
 from docferry.frames import local_frame
 from docferry.llm.queries import read_table, toxicity_scores
 from docferry.llm.toxicity import Smoothing, score_toxicity, train_toxicity_model
-from tests.llm.support import ODD_ROWS, documents, edited, numbered, prose, with_clashing_columns, words
+from tests.llm.support import ODD_ROWS, documents, edited, numbered, prose, sample_at, with_clashing_columns, words
 from tests.support import assert_rows, rows_of
 
 # Made up for the tests: nonsense words that stand for insults.
@@ -61,8 +61,8 @@ def test_without_both_classes_every_text_gets_the_prior(spark, texts, labels, sc
     assert [row["score"] for row in rows_of(scores)] == pytest.approx([score] * 2)
 
 
-def test_held_out_documents_of_the_sample(spark, sample_dir):
-    larger = sample_dir.replace("sf0.001", "sf0.1")
+def test_held_out_documents_of_the_sample(spark):
+    larger = sample_at(0.1)
     held_out = toxicity_scores(spark, larger).where("held_out").join(read_table(spark, larger, "labels"), "doc_id")
     caught, marked, flagged = held_out.selectExpr("sum(toxic * predicted)", "sum(toxic)", "sum(predicted)").first()
     assert caught > 0.9 * marked and caught > 0.95 * flagged
