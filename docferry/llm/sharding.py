@@ -135,8 +135,9 @@ def shard_documents(
     records = docs.select(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"), size.alias("size"), document)
     with Workspace(docs.sparkSession) as work:
         measured = work.table(records.drop("document"))
-        slot_map = _current_map(measured, store.latest() or SlotMap.blank(slots), shards, tolerance)
-        if slot_map.version not in store.versions():
+        previous = store.latest() or SlotMap.blank(slots)
+        slot_map = _current_map(measured, previous, shards, tolerance)
+        if slot_map != previous:
             store.add(slot_map)
         rows = _placed(measured, slot_map).groupBy("shard", "stripe").agg(F.count("*").alias("rows"))
         before = F.sum("rows").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("rows")
