@@ -110,7 +110,7 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity, work: Workspace
     rare = work.table(ranked.where(rest >= similarity.least_shared(size, F.lit(1), F.lit(math.inf))))
 
     spans = rare.groupBy("value").agg(*map(F.expr, ["min(size) AS smallest", "max(size) AS largest", "count(*) AS n"]))
-    listed = rare.join(sized(work.table(spans.where("n > 1"))), "value")
+    listed = rare.join(work.table(spans.where("n > 1")), "value")
     viable = listed.where(rest >= similarity.least_shared(size, F.col("smallest"), F.col("largest")))
     return work.table(viable.select("value", "node", "size", "rest"))
 
@@ -131,7 +131,7 @@ def _join_groups(members: DataFrame, texts: DataFrame, similarity: Similarity, w
         remaining, one_pass = lists.selectExpr("sum(double(outside) * total)", "sum(double(total))").first()
         if not remaining:
             return roots
-        rooted = rooted.join(sized(lists), "value")
+        rooted = rooted.join(lists, "value")
         are_long = remaining > one_pass * TILE_SHINGLES / 8
 
         if are_long and listed_by is similarity and remaining_before < math.inf:
@@ -174,7 +174,7 @@ def _tiles(rooted: DataFrame, probes: Column, texts: DataFrame, work: Workspace)
     height = F.expr(f"ceil(sum(if(probes, weight, 0)) / {TILE_SHINGLES}) AS height")
     grids = work.table(pooled.groupBy("leader").agg(height, F.expr(f"ceil(sum(weight) / {TILE_SHINGLES}) AS width")))
     own_cell = ["pmod(xxhash64(node), height) AS own_y", "pmod(xxhash64(node), width) AS own_x"]
-    placed = texts.join(sized(work.table(pooled.join(sized(grids), "leader").selectExpr("*", *own_cell))), "node")
+    placed = texts.join(sized(work.table(pooled.join(grids, "leader").selectExpr("*", *own_cell))), "node")
 
     # Negative steps walk down the member's column, and the others along its row.
     steps = placed.withColumn("step", F.expr("explode(sequence(-height, if(probes, width, 0) - 1))"))
