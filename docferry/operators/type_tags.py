@@ -36,6 +36,9 @@ _CHECKED = f"plain string, reason string, fields array<struct<path: string, {_NE
 
 _DECIMAL_DIGITS = 38
 
+# Spark plans nested types by recursion. What lies deeper than this stays JSON text, with every value as it was written.
+_TYPED_LEVELS = 32
+
 
 def add_type_tags(rows: DataFrame, but: Collection[str] = ()) -> DataFrame:
     """Wrap all numbers, dates, instants and bytes, at any depth, in all columns ``but`` some.
@@ -181,9 +184,9 @@ def _fields_below(path: Path, tree: _Tree) -> dict[str, _Field]:
 
 def _field_at(path: Path, tree: _Tree) -> _Field:
     needs = tree.needs[path]
-    if needs.kinds == Kind.OBJECT and tree.names[path]:
+    if needs.kinds == Kind.OBJECT and tree.names[path] and len(path) < _TYPED_LEVELS:
         return _struct_of(_fields_below(path, tree))
-    if needs.kinds == Kind.ARRAY:
+    if needs.kinds == Kind.ARRAY and len(path) < _TYPED_LEVELS:
         as_written, by_position, convert = _field_at((*path, ELEMENT), tree)
         return _Field(T.ArrayType(as_written), T.ArrayType(by_position), lambda values: F.transform(values, convert))
     return _Field(T.StringType(), T.StringType(), lambda text: _scalar(text, needs))

@@ -131,6 +131,11 @@ def test_bad_rows_are_quarantined_unchanged_and_do_not_shape_the_types(spark):
     assert_rows(accepted(marked), [(0, [], 1, None), (1, None, None, None)])
 
 
+def test_one_very_deep_document_does_not_stop_an_import(spark):
+    documents = accepted(resolved(spark, '{"a":' * 500 + '{"$numberLong": "7"}' + "}" * 500))
+    assert_rows(documents.select(".".join("a" * 32)), [('{"a":' * 468 + '"7"' + "}" * 468,)])
+
+
 def test_fields_that_differ_only_by_case_are_imported_apart(spark, database, tmp_path):
     body = '{"note": "a", "Note": 1, "items": [{"SKU": 2, "sku": "b"}, null]}'
     database.collection("tagged_docs").write(local_frame(spark, [(1, body)], "doc_id bigint, body string"))
