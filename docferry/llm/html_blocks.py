@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 # Element names, by what the HTML standard makes of them.
@@ -57,6 +58,10 @@ class Element:
     first: int
     stop: int = 0
 
+    def encloses(self, other: Element) -> bool:
+        """Whether this element has all the blocks of another."""
+        return self.first <= other.first and other.stop <= self.stop
+
     def lineage(self) -> list[Element]:
         """This element and those around it, innermost first."""
         found = [self]
@@ -105,6 +110,15 @@ class Page:
         before = [0, *accumulate(counts * (len(block.text) - block.link_chars) for counts, block in counted)]
         return lambda element: (before[element.stop] - before[element.first]) / max(before[-1], 1)
 
+    @cached_property
+    def fullest_container(self) -> Element:
+        """The element whose own children have the most text outside links and furniture."""
+        characters: Counter[Element] = Counter()
+        for block in self.blocks:
+            if not block.element.is_furniture:
+                characters[block.element.parent or self.root] += len(block.text) - block.link_chars
+        return max(characters, key=characters.get, default=self.root)
+
     def _spread_furniture(self) -> None:
         """What is inside furniture is furniture, but a wrapper around the headline and most of the text is none."""
         share_of = self.weigher(with_furniture=True)

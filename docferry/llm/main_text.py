@@ -84,7 +84,7 @@ def _article(page: Page) -> Element:
     """The narrowest element that is known to enclose the article, or else the root.
 
     That is an ``article`` element with the headline or a third of the page's text. Failing that, it is the smallest
-    element with most of that text, among those that are named as content or lie around the headline.
+    element around the headline and the fullest run of paragraphs, or one that is named as content and has most text.
     """
     share_of = page.weigher()
     content = [element for element in page.elements if element.is_content and not element.is_furniture]
@@ -97,9 +97,9 @@ def _article(page: Page) -> Element:
     articles = [one for one in around if one.tag == "article"]
     if articles := articles or [one for one in content if one.tag == "article" and share_of(one) > 1 / 3]:
         return max(articles, key=share_of)
-    holding_most = [one for one in around if share_of(one) > 0.5]
-    holding_most = holding_most or [one for one in content if share_of(one) > 0.5 and one.tag != "p"]
-    return max(holding_most, key=lambda element: element.depth, default=page.root)
+    holding = [one for one in around if share_of(one) > 0.5 or one.encloses(page.fullest_container)]
+    holding = holding or [one for one in content if share_of(one) > 0.5 and one.tag != "p"]
+    return max(holding, key=lambda element: element.depth, default=page.root)
 
 
 def _second_pass(

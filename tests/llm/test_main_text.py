@@ -25,6 +25,7 @@ LAYOUTS = {
     "names": f'<div id="cookieBanner">{OTHER}</div><div class="page has-sidebar"><div class="post-body">{UNTITLED}'
     f'</div><div class="user_comments">{OTHER * 9}</div><div role=complementary>{OTHER}</div></div>',
     "headline": f"<div>{MENU}</div><div><div>Buy now</div><div>{ARTICLE}</div><div>{OTHER}</div></div><div>©</div>",
+    "long debate": f"<div><div>{ARTICLE}</div><div>{f'<div>{OTHER}</div>' * 20}</div></div>",
     "no hints": f"<div>Welcome</div>{MENU}<div>{UNTITLED}</div><div>Buy now</div>{MENU}<div>© Somebody</div>",
     "table": f"<table><tr><td>{MENU}<td>{UNTITLED}<td>Buy now</table>",
     "inserts": "<article>"
