@@ -122,7 +122,11 @@ def _texts_of(members: DataFrame, sketches: DataFrame, texts: DataFrame, work: W
 
 
 def _join_groups(members: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """The root of every linked node. Long lists are thinned for as long as that halves the work that remains."""
+    """The root of every linked node.
+
+    Lists are long if, on average, the members outside their largest group overfill a tile. They are then thinned for
+    as long as that halves the work that remains.
+    """
     roots = local_frame(members.sparkSession, [], "node bigint, root bigint")
     listed_by, remaining_before = similarity, math.inf
     while True:
@@ -132,7 +136,7 @@ def _join_groups(members: DataFrame, texts: DataFrame, similarity: Similarity, w
         if not remaining:
             return roots
         rooted = rooted.join(lists, "value")
-        are_long = remaining > one_pass * TILE_SHINGLES / 8
+        are_long = remaining > one_pass * TILE_SHINGLES
 
         if are_long and listed_by is similarity and remaining_before < math.inf:
             listed_by, remaining_before = replace(similarity, sketch_size=sys.maxsize), math.inf
