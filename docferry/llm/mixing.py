@@ -25,7 +25,7 @@ Weights = Mapping[Source, float]
 # Draws are first added up in 2**12 ranges, so that only the documents of one range per pattern need sorting.
 _RANGE_OF_DRAW = "shiftright(draw, 52)"
 
-# Where a long document stands at the end of a pattern's share, so many others are tried to make up the difference.
+# Where a long document stands at the end of a pattern's share, about so many others may make up the difference.
 _EXCEPTIONS_TRIED = 256
 
 
@@ -78,7 +78,8 @@ def mix_sources(
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
     measured = materialize(docs.select("doc_id", size.alias("size"), *lots))
 
-    pattern_sizes = _pattern_sizes(measured, max_patterns)
+    patterns = _patterns(measured, max_patterns)
+    pattern_sizes = {members: words for members, words, _ in patterns}
     source_sizes: Counter[Source] = Counter()
     for members, words in pattern_sizes.items():
         source_sizes.update(dict.fromkeys(members, words))
@@ -92,8 +93,9 @@ def mix_sources(
     for (members, name), words in flows.items():
         given[members] += words
         routed[name] += words
-    passes = [(members, *divmod(given[members], max(words, 1))) for members, words in pattern_sizes.items()]
-    rules = _draw_rules(measured, local_frame(spark, passes, "pattern array<string>, epochs int, remainder bigint"))
+    passes = [(members, rows, *divmod(given[members], max(words, 1))) for members, words, rows in patterns]
+    columns = "pattern array<string>, rows bigint, epochs int, remainder bigint"
+    rules = _draw_rules(measured, local_frame(spark, passes, columns))
 
     counted = _with_copies(docs.select(F.struct("*").alias("document"), *lots), rules)
     summary = [(name, source_sizes[name], targets[name], routed[name]) for name in names]
@@ -109,30 +111,30 @@ def _null_last(source: Source) -> tuple[bool, str]:
     return source is None, source or ""
 
 
-def _pattern_sizes(measured: DataFrame, max_patterns: int) -> dict[Pattern, int]:
-    found = measured.groupBy("pattern").agg(F.sum("size")).limit(max_patterns + 1).collect()
+def _patterns(measured: DataFrame, max_patterns: int) -> list[tuple[Pattern, int, int]]:
+    """Each pattern with its words and its documents, in a fixed order."""
+    found = measured.groupBy("pattern").agg(F.sum("size"), F.count("*")).limit(max_patterns + 1).collect()
     if len(found) > max_patterns:
         raise DocferryError(f"More than {max_patterns} distinct lists of sources: group them, or raise max_patterns.")
     found.sort(key=lambda row: [_null_last(source) for source in row.pattern])
-    return {tuple(members): words for members, words in found}
+    return [(tuple(members), words, rows) for members, words, rows in found]
 
 
 def _draw_rules(measured: DataFrame, passes: DataFrame) -> DataFrame:
     """For each pattern, which documents make up the ``remainder`` of words that is left after its whole passes.
 
     They are those with a draw up to ``cutoff``, which is just before or just after the first document that would be
-    too much. The difference is made up by a few ``exceptions``, from the side of the cutoff that has more draws.
+    too much. The difference is made up by a few ``exceptions`` near the cutoff, on the side that has more draws.
     """
     ranged = measured.withColumn("range", F.expr(_RANGE_OF_DRAW))
     last_ranges = _first_too_many(ranged.join(F.broadcast(passes.where("remainder > 0")), "pattern"), "range")
     last_draws = _first_too_many(ranged.join(F.broadcast(last_ranges.drop("size")), ["pattern", "range"]), "draw")
     sides = ["if(draw >= 0, draw, draw - 1) AS cutoff", "if(draw >= 0, size - remainder, remainder) AS difference"]
-    cutoffs = materialize(last_draws.selectExpr("pattern", *sides))
+    cutoffs = materialize(passes.drop("remainder").join(last_draws.selectExpr("pattern", *sides), "pattern", "left"))
 
-    larger_side = measured.join(F.broadcast(cutoffs), "pattern").where("(cutoff >= 0) = (draw <= cutoff)")
-    lots = larger_side.groupBy("pattern", "difference", "draw").agg(F.sum("size").alias("size"))
-    turn = F.row_number().over(Window.partitionBy("pattern").orderBy("draw"))
-    tried = lots.where("size BETWEEN 1 AND difference").withColumn("turn", turn).where(f"turn <= {_EXCEPTIONS_TRIED}")
+    is_near = f"abs(double(draw) - double(cutoff)) <= pow(2, 64) * {_EXCEPTIONS_TRIED} / rows"
+    near = measured.join(F.broadcast(cutoffs), "pattern").where(f"{is_near} AND (cutoff >= 0) = (draw <= cutoff)")
+    tried = near.groupBy("pattern", "difference", "draw").agg(F.sum("size").alias("size")).where("size > 0")
     first_fit = """aggregate(
         sort_array(collect_list(struct(draw, size))),
         struct(difference AS room, CAST(array() AS array<bigint>) AS draws),
@@ -143,7 +145,7 @@ def _draw_rules(measured: DataFrame, passes: DataFrame) -> DataFrame:
         )
     ).draws AS exceptions"""
     exceptions = tried.groupBy("pattern", "difference").agg(F.expr(first_fit)).drop("difference")
-    return materialize(passes.join(cutoffs, "pattern", "left").join(exceptions, "pattern", "left"))
+    return materialize(cutoffs.join(exceptions, "pattern", "left"))
 
 
 def _first_too_many(rows: DataFrame, order: str) -> DataFrame:
