@@ -1,9 +1,13 @@
 """Toxicity as the contest of two Kneser-Ney bigram models, one of toxic texts and one of ordinary texts.
 
-Most words are equally likely in both, and estimating them twice would only add noise. So a word gets a symbol of its
-own only if its use clearly differs, and otherwise that of its stem, if the stem's does. All others share one
-symbol, inside which their probabilities are common to both models and cancel out. Where a class has seen little of
-an expression, it backs off to its own continuation counts, and from there to those of both classes together.
+Most words are equally likely in both, and estimating them twice would only add noise. So a symbol goes only to a word
+or a stem that is clearly more common in toxic texts, and a word takes the one with the most evidence: the rare
+inflections of an insult thus pool their counts. All other words share one symbol, inside which their probabilities are
+common to both models and cancel out. Where a class has seen little of an expression, it backs off to its own
+continuation counts, and from there to those of both classes together.
+
+The shared symbol stands for ever different words. Each use after it therefore counts as a new continuation, and what
+follows it is predicted by the continuation counts alone.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from docferry.llm.additive_model import logistic
 from docferry.llm.corpus import labelled_texts
 from docferry.llm.signals import equal_pairs
 from docferry.llm.tasks import Columns, fields_of, map_batches, text_chunks, text_function
-from docferry.llm.words import NOT_ALPHANUMERIC, Words, places_in
+from docferry.llm.words import LOW_BYTES, NOT_ALPHANUMERIC, Words, places_in
 from docferry.scratch import Workspace
 
 _CLASSES = ("ordinary", "toxic")
@@ -36,36 +40,68 @@ class Smoothing:
 
     Attributes:
         discount: What Kneser-Ney takes off every count and gives to the next lower order.
-        stem_bytes: The length of the beginning of a word that counts as its stem.
-        min_ratio: To get a symbol, a word or stem must be so many times as frequent in one class as in the other.
-        max_words: If more words and stems differ between the classes, those with the most evidence get a symbol.
+        shortest_stem: The stems of a word are its beginnings, from so many bytes up to eight.
+        min_ratio: To get a symbol, a word or stem must be so many times as frequent in toxic texts as in others.
+        max_words: If more words and stems qualify, those with the most evidence get a symbol.
         max_bigrams: If there are more bigrams, the rarest are left to the backoff, which also gets their probability.
         typical_words: The log-likelihood ratio per word is weighed against the prior odds as if every text had so
             many words.
     """
 
     discount: float = 0.75
-    stem_bytes: int = 6
+    shortest_stem: int = 4
     min_ratio: float = 8.0
     max_words: int = 100_000
     max_bigrams: int = 1_000_000
     typical_words: int = 100
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.shortest_stem <= 8:
+            raise ValueError("shortest_stem must be 1 to 8")
+
+    @property
+    def stem_masks(self) -> np.ndarray:
+        """What to keep of a word's ``Words.heads`` for each of its stems, shortest first."""
+        return LOW_BYTES[self.shortest_stem :]
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The words and stems that have a symbol. The symbol after theirs stands for all others, and for a text's start.
+
+    Attributes:
+        keys: The hashes of the words and the bytes of the stems, sorted.
+        symbols: The symbol of each key, and then the shared one. More evidence gives a lower number.
+    """
+
+    keys: np.ndarray
+    symbols: np.ndarray
+    stem_masks: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def bigram_codes(self, words: Words) -> np.ndarray:
+        """For each word, the symbol before it and its own, as one number."""
+        forms = [words.hashes, *(words.heads & mask for mask in self.stem_masks)]
+        symbols = np.minimum.reduce([self.symbols[places_in(self.keys, form)] for form in forms])
+        previous = np.roll(symbols, 1)
+        previous[words.firsts[:-1][words.counts > 0]] = len(self)
+        return previous * (len(self) + 1) + symbols
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Both models. Arrays of two rows have the ordinary class first.
 
     Attributes:
-        vocabulary: The sorted hashes of the words and stems with a symbol. The symbol after them stands for all
-            other words, and for the start of a text.
         bigrams: The sorted codes of the bigrams that were seen.
         direct: Their discounted probabilities, followed by zeros for any other bigram.
         backoff: For each symbol, the probability that is left to ``lower`` after it.
         lower: The continuation probability of each symbol.
     """
 
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
     bigrams: np.ndarray
     direct: np.ndarray
     backoff: np.ndarray
@@ -81,7 +117,7 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> Columns:
         words = _words(texts)
-        codes, places = np.unique(_bigram_codes(words, self.vocabulary, self.smoothing), return_inverse=True)
+        codes, places = np.unique(self.vocabulary.bigram_codes(words), return_inverse=True)
         ordinary, toxic = np.log(self.probabilities(codes))
         per_word = np.bincount(words.owners, (toxic - ordinary)[places], len(texts)) / np.maximum(words.counts, 1)
         return {"score": logistic(self.prior_log_odds + self.smoothing.typical_words * per_word), "log_ratio": per_word}
@@ -97,26 +133,29 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, smoothing: Smoothin
     with Workspace(docs.sparkSession) as work:
         examples = work.table(labelled_texts(docs, labels, work).select("text", "label").distinct())
         texts, toxic_texts = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-        vocabulary = _telling_words(work.table(_word_counts(examples, smoothing)), smoothing)
-        counts = work.table(_bigram_counts(examples, vocabulary, smoothing))
+        vocabulary = _vocabulary(work.table(_word_counts(examples)), smoothing)
+        counts = work.table(_bigram_counts(examples, vocabulary))
         symbols = len(vocabulary) + 1
 
         totals = _per_symbol(counts, f"key div {symbols}", "sum({})", symbols)
-        continuations = _per_symbol(counts, f"key % {symbols}", "count_if({} > 0)", symbols)
-        commonest = counts.orderBy(F.expr("ordinary + toxic").desc(), "key").limit(smoothing.max_bigrams)
+        after_shared = f"key div {symbols} = {len(vocabulary)}"
+        predecessors = _per_symbol(counts, f"key % {symbols}", "count_if({} > 0)", symbols).sum(axis=0)
+        continuations = _per_symbol(counts, f"key % {symbols}", f"sum(if({after_shared}, {{0}}, sign({{0}})))", symbols)
+        specific = counts.where(f"NOT {after_shared}")
+        commonest = specific.orderBy(F.expr("ordinary + toxic").desc(), "key").limit(smoothing.max_bigrams)
         seen = commonest.toArrow().sort_by("key")
 
     bigrams = seen["key"].to_numpy()
     discounted = np.maximum(np.stack([seen[name].to_numpy() for name in _CLASSES]) - smoothing.discount, 0)
-    direct = discounted / np.maximum(totals[:2, bigrams // symbols], 1)
+    direct = discounted / np.maximum(totals[:, bigrams // symbols], 1)
     backoff = 1 - np.stack([np.bincount(bigrams // symbols, row, symbols) for row in direct])
-    shared = _interpolated(continuations[2], np.full(symbols, 1 / symbols), smoothing.discount)
+    shared = _interpolated(predecessors, np.full(symbols, 1 / symbols), smoothing.discount)
     return ToxicityModel(
         vocabulary=vocabulary,
         bigrams=bigrams,
         direct=np.pad(direct, ((0, 0), (0, 1))),
         backoff=np.maximum(backoff, np.finfo(float).eps),
-        lower=np.stack([_interpolated(row, shared, smoothing.discount) for row in continuations[:2]]),
+        lower=np.stack([_interpolated(row, shared, smoothing.discount) for row in continuations]),
         prior_log_odds=float(np.log((toxic_texts + 1) / (texts - toxic_texts + 1))),
         smoothing=smoothing,
     )
@@ -135,21 +174,8 @@ def _words(texts: pa.Array) -> Words:
     return Words(texts, NOT_ALPHANUMERIC, lower=True)
 
 
-def _stems(words: Words, smoothing: Smoothing) -> np.ndarray:
-    return ~words.hash_spans(words.starts, np.minimum(words.ends, words.starts + smoothing.stem_bytes))
-
-
-def _bigram_codes(words: Words, vocabulary: np.ndarray, smoothing: Smoothing) -> np.ndarray:
-    """For each word, the symbol before it and its own, as one number."""
-    symbols = places_in(vocabulary, words.hashes)
-    symbols = np.where(symbols < len(vocabulary), symbols, places_in(vocabulary, _stems(words, smoothing)))
-    previous = np.roll(symbols, 1)
-    previous[words.firsts[:-1][words.counts > 0]] = len(vocabulary)
-    return previous * (len(vocabulary) + 1) + symbols
-
-
-def _word_counts(examples: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """How many independent uses each word and stem has in each class.
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """Each word's hash as ``key``, its ``head``, and how many independent uses it has in each class.
 
     That is the number of its texts, or of the distinct words before it if those are fewer, as they are in a passage
     that many texts repeat. Those words are counted by the bits that they set in a 64-bit mask, until it fills up.
@@ -158,28 +184,34 @@ def _word_counts(examples: DataFrame, smoothing: Smoothing) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches, _COUNTING_BYTES):
             words = _words(chunk["text"])
-            labels = chunk["label"].to_numpy()[words.owners]
-            bits = 1 << (np.roll(words.hashes, 1).view(np.int64) & 63)
-            for keys in (words.hashes, _stems(words, smoothing)):
-                once = np.ones(len(keys), bool)
-                once[equal_pairs(keys, words.owners)[1]] = False
-                distinct, cells = _cells(keys, labels)
-                masks = np.zeros(2 * len(distinct), np.int64)
-                np.bitwise_or.at(masks, cells, bits)
-                texts = np.bincount(cells[once], minlength=len(masks))
-                yield {"key": distinct, **_by_class(texts), **_by_class(masks, "_mask")}
-
-    columns = "key bigint, ordinary bigint, toxic bigint, ordinary_mask bigint, toxic_mask bigint"
-    uses = "least(sum({0}), 64 * ln(try_divide(64, 64 - bit_count(bit_or({0}_mask))))) AS {0}"
-    return map_batches(examples, count, columns).groupBy("key").agg(*(F.expr(uses.format(name)) for name in _CLASSES))
-
-
-def _bigram_counts(examples: DataFrame, vocabulary: np.ndarray, smoothing: Smoothing) -> DataFrame:
+            once = np.ones(len(words.hashes), bool)
+            once[equal_pairs(words.hashes, words.owners)[1]] = False
+            distinct, cells = _cells(words.hashes, chunk["label"].to_numpy()[words.owners])
+            heads = np.empty_like(distinct)
+            heads[cells // 2] = words.heads
+            masks = np.zeros(2 * len(distinct), np.int64)
+            np.bitwise_or.at(masks, cells, 1 << (np.roll(words.hashes, 1).view(np.int64) & 63))
+            texts = np.bincount(cells[once], minlength=len(masks))
+            yield {"key": distinct, "head": heads, **_by_class(texts), **_by_class(masks, "_mask")}
+
+    columns = "key bigint, head bigint, ordinary bigint, toxic bigint, ordinary_mask bigint, toxic_mask bigint"
+    uses = "bigint(round(least(sum({0}), 64 * ln(try_divide(64, 64 - bit_count(bit_or({0}_mask))))))) AS {0}"
+    per_word = map_batches(examples, count, columns).groupBy("key", "head")
+    return per_word.agg(*(F.expr(uses.format(name)) for name in _CLASSES))
+
+
+def _stem_counts(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The uses of each stem, which are those of its words together, and a digest of these ``members``."""
+    stems = F.array_distinct(F.array(*(F.col("head").bitwiseAND(int(mask)) for mask in smoothing.stem_masks.view("q"))))
+    stemmed = counts.select(F.explode(stems).alias("key"), F.col("key").alias("word"), *_CLASSES)
+    return stemmed.groupBy("key").agg(*(F.sum(name).alias(name) for name in _CLASSES), F.expr("bit_xor(word) members"))
+
+
+def _bigram_counts(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches, _COUNTING_BYTES):
             words = _words(chunk["text"])
-            labels = chunk["label"].to_numpy()[words.owners]
-            distinct, cells = _cells(_bigram_codes(words, vocabulary, smoothing), labels)
+            distinct, cells = _cells(vocabulary.bigram_codes(words), chunk["label"].to_numpy()[words.owners])
             yield {"key": distinct, **_by_class(np.bincount(cells, minlength=2 * len(distinct)))}
 
     partial = map_batches(examples, count, "key bigint, ordinary bigint, toxic bigint")
@@ -196,22 +228,34 @@ def _by_class(table: np.ndarray, suffix: str = "") -> Columns:
     return {name + suffix: table[label::2] for label, name in enumerate(_CLASSES)}
 
 
-def _telling_words(counts: DataFrame, smoothing: Smoothing) -> np.ndarray:
-    """The lopsided keys whose G statistic pays for one more parameter, by the Bayesian information criterion."""
-    totals = counts.agg(*(F.sum(F.round(name).cast("bigint")).alias(name) for name in _CLASSES)).first()
+def _vocabulary(counts: DataFrame, smoothing: Smoothing) -> Vocabulary:
+    keys = _telling_keys(counts, smoothing)
+    order = np.argsort(keys)
+    return Vocabulary(keys[order], np.append(order, len(keys)), smoothing.stem_masks)
+
+
+def _telling_keys(counts: DataFrame, smoothing: Smoothing) -> np.ndarray:
+    """The lopsided words and stems whose G statistic pays for a parameter, by the Bayesian information criterion.
+
+    The most evidence comes first. Of keys that stand for the same words, only the longest stem is given.
+    """
+    totals = counts.agg(*(F.sum(name).alias(name) for name in _CLASSES)).first()
     if not all(totals):
         return np.empty(0, np.uint64)
     expected = {name: F.expr("ordinary + toxic") * (totals[name] / sum(totals)) for name in _CLASSES}
     evidence = sum(2 * F.col(name) * F.log(F.greatest(name, F.lit(1)) / expected[name]) for name in _CLASSES)
-    rates = [F.col(name) / totals[name] for name in _CLASSES]
-    is_lopsided = F.greatest(*rates) >= smoothing.min_ratio * F.least(*rates)
-    telling = counts.where(is_lopsided & (evidence >= math.log(sum(totals)))).orderBy(evidence.desc(), "key")
-    return np.sort(telling.limit(smoothing.max_words).toArrow()["key"].to_numpy().view(np.uint64))
+    is_lopsided = F.col("toxic") / totals.toxic >= smoothing.min_ratio * F.col("ordinary") / totals.ordinary
+
+    words = counts.selectExpr("key", *_CLASSES, "key AS members", "0 AS stem_bits")
+    stems = _stem_counts(counts, smoothing).withColumn("stem_bits", F.length(F.bin("key")))
+    telling = words.unionByName(stems).where(is_lopsided & (evidence >= math.log(sum(totals))))
+    distinct = telling.groupBy("members", *_CLASSES).agg(F.max_by("key", "stem_bits").alias("key"))
+    return distinct.orderBy(evidence.desc(), "key").limit(smoothing.max_words).toArrow()["key"].to_numpy().view("Q")
 
 
 def _per_symbol(counts: DataFrame, symbol: str, aggregate: str, symbols: int) -> np.ndarray:
-    """An aggregate of the bigram counts for each symbol: of the ordinary class, the toxic class, and both."""
-    columns = [F.expr(aggregate.format(name)) for name in (*_CLASSES, "ordinary + toxic")]
+    """An aggregate of the bigram counts for each symbol, in a row per class."""
+    columns = [F.expr(aggregate.format(name)) for name in _CLASSES]
     found = counts.groupBy(F.expr(symbol)).agg(*columns).toArrow()
     dense = np.zeros((len(columns), symbols))
     dense[:, found[0].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
@@ -219,6 +263,9 @@ def _per_symbol(counts: DataFrame, symbol: str, aggregate: str, symbols: int) ->
 
 
 def _interpolated(counts: np.ndarray, lower: np.ndarray, discount: float) -> np.ndarray:
-    """Discounted shares of the counts, with what was taken off them spread by a distribution of lower order."""
-    direct = np.maximum(counts - discount, 0) / max(counts.sum(), 1)
+    """Discounted shares of the counts. A lower order spreads what was taken off them, and one use per symbol.
+
+    Those added uses keep a symbol that a class has never met from deciding a whole text by itself.
+    """
+    direct = np.maximum(counts - discount, 0) / (counts.sum() + len(counts))
     return direct + (1 - direct.sum()) * lower

@@ -6,6 +6,7 @@ Words and n-grams are known by 64-bit hashes, so no Python object is made for an
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 # The increment and the two multipliers of the SplitMix64 generator.
 _STEP, _FIRST, _SECOND = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
-_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# The masks that keep none to all eight bytes of a number.
+LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -77,29 +79,35 @@ class Words:
         self.firsts = np.searchsorted(self.starts, self.bounds)
         self.counts = np.diff(self.firsts)
         self.owners = np.repeat(np.arange(len(column)), self.counts)
-        self._hashes: np.ndarray | None = None
 
     def marks(self, wanted: bytes) -> np.ndarray:
         """Whether each byte of ``raw`` is one of those wanted."""
         return np.frombuffer(self.raw.translate(bytes(code in wanted for code in range(256))), bool)
 
-    @property
+    @cached_property
     def hashes(self) -> np.ndarray:
         """The hash of each word."""
-        if self._hashes is None:
-            self._hashes = self.hash_spans(self.starts, self.ends)
-        return self._hashes
+        return self.hash_spans(self.starts, self.ends)
+
+    @cached_property
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each word as a little-endian number. Those that it lacks are zero."""
+        return self._eights[self.starts] & LOW_BYTES[np.minimum(self.ends - self.starts, 8)]
+
+    @property
+    def _eights(self) -> np.ndarray:
+        return np.ndarray(len(self.raw) - 7, "<u8", self.raw, strides=1)
 
     def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash all bytes of each span of ``raw``, eight at a time."""
-        eights = np.ndarray(len(self.raw) - 7, "<u8", self.raw, strides=1)
+        eights = self._eights
         lengths = ends - starts
-        hashes = scramble((eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _FIRST)
+        hashes = scramble((eights[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _FIRST)
         longer = np.flatnonzero(lengths > 8)
         pieces = (lengths[longer] - 1) // 8
         steps = ranges(1, pieces)
         places = np.repeat(starts[longer], pieces) + 8 * steps
-        values = eights[places] & _LOW_BYTES[np.minimum(np.repeat(ends[longer], pieces) - places, 8)]
+        values = eights[places] & LOW_BYTES[np.minimum(np.repeat(ends[longer], pieces) - places, 8)]
         hashes[longer] += np.add.reduceat(scramble(values + steps.view(np.uint64) * _SECOND), offsets_of(pieces)[:-1])
         return hashes
 

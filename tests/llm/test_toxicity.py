@@ -40,6 +40,19 @@ def test_unseen_texts_are_told_apart_at_any_length(spark, model):
     assert_rows(scores.selectExpr("doc_id", "score >= 0.5"), enumerate(cases.values()))
 
 
+def test_insults_in_a_row_weigh_more_than_one_alone(spark, model):
+    texts = [f"{prose(60, 1)} {run}" for run in ("snarf", "snarf snarf", "snarf snarf zonk blörg", "snarf zonk " * 200)]
+    judged = rows_of(score_toxicity(numbered(spark, texts), model).orderBy("doc_id"))
+    assert all(row["score"] >= 0.5 for row in judged) and np.all(np.diff([row["log_ratio"] for row in judged]) > 0)
+
+
+def test_inflections_that_are_each_met_once_are_learnt_by_their_stem(spark):
+    texts = [f"{prose(100, seed)} zork{seed}" if seed < 20 else prose(100, seed) for seed in range(160)]
+    model = trained(spark, texts, [int(seed < 20) for seed in range(160)])
+    scores = score_toxicity(numbered(spark, [f"{prose(30, 'new')} {word}" for word in ("zorkish", "zorro")]), model)
+    assert_rows(scores.selectExpr("doc_id", "score >= 0.5"), [(0, True), (1, False)])
+
+
 @pytest.mark.parametrize("max_bigrams", [1000, 5])
 def test_both_models_are_distributions_after_every_symbol(spark, max_bigrams):
     model = trained(spark, TEXTS, LABELS, Smoothing(max_bigrams=max_bigrams))
