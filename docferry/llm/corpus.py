@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.scratch import Workspace
+from docferry.scratch import Workspace, materialize
 
 # So many rows of a few numbers each make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# A Bloom filter has at most so many blocks of eight 64-bit words, 32 MB in all. Up to 16 million keys, it lets one in
+# 800 other rows through. A fuller one lets more through to the exact join, and loses nothing.
+FILTER_BLOCKS = 500_000
+_KEYS_PER_BLOCK = 32
+
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated. In a struct, null equals null."""
@@ -24,26 +32,59 @@ def sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def join_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """The inner join of wide rows with a stored table of a few numbers per row. ``key`` has one type in both.
+
+    Small facts are broadcast. Of larger ones a Bloom filter is, so that rows without a match stay out of the shuffle.
+    """
+    if (count := facts.count()) <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts), key)
+    return _screened(rows, facts, key, count)[0].join(facts, key)
+
+
 def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose key is in the ``key`` column of a stored table."""
-    return _filter_by_key(docs, keys, "left_semi")
+    """The documents whose ``document_key`` is in the column ``key``, with all their columns."""
+    return join_facts(_packed(docs), materialize(keys.select("key").distinct()), "key").select("document.*")
 
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """All other documents."""
-    return _filter_by_key(docs, keys, "left_anti")
+    """All other documents. ``keys`` is a stored table, and as in ``join_facts``, only likely matches are shuffled."""
+    packed, keys = _packed(docs), keys.select("key")
+    if (count := keys.count()) <= BROADCAST_ROWS:
+        return packed.join(F.broadcast(keys), "key", "left_anti").select("document.*")
+    marked = materialize(keys.distinct().withColumn("is_listed", F.lit(True)))
+    likely, cleared = _screened(packed, marked, "key", count)
+    # Spark would move an anti join ahead of the filter, and so shuffle every text. It leaves an outer join in place.
+    unlisted = likely.join(marked, "key", "left").where("is_listed IS NULL")
+    return cleared.select("document.*").union(unlisted.select("document.*"))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the documents that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
+def binary_labels(labels: DataFrame) -> DataFrame:
+    """One row per id that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
 
     Other labels and null ids count for nothing. An id that is marked both ways counts as 1.
     """
-    marks = labels.selectExpr("doc_id", "CAST(label AS int) AS label").where("doc_id IS NOT NULL AND label IN (0, 1)")
-    one_each = work.table(marks.groupBy("doc_id").agg(F.max("label").alias("label")))
-    return docs.select("doc_id", "text").join(sized(one_each), "doc_id")
+    marks = labels.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(label AS int) AS label")
+    return marks.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def _filter_by_key(docs: DataFrame, keys: DataFrame, join_type: str) -> DataFrame:
-    packed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
-    return packed.join(sized(keys.select("key")), "key", join_type).select("document.*")
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of the documents that are in a stored table of ``binary_labels``."""
+    return join_facts(docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text"), labels, "doc_id")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("key"), F.struct("*").alias("document"))
+
+
+def _screened(rows: DataFrame, facts: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among ``count`` facts, and those whose key is certainly not.
+
+    The filter is a table with a row per block. A key picks one block, and sets one bit in each of its words.
+    """
+    block = F.pmod(F.xxhash64(key), F.lit(min(count // _KEYS_PER_BLOCK + 1, FILTER_BLOCKS))).alias("block")
+    bits = {f"word{n}": F.expr(f"shiftleft(1L, int(shiftright(xxhash64(1, {key}), {6 * n}) & 63))") for n in range(8)}
+    blocks = materialize(facts.groupBy(block).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items())))
+    passes = reduce(and_, (F.zeroifnull(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+    probed = rows.select("*", block).join(F.broadcast(blocks), "block", "left")
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)

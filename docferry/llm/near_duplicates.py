@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from docferry.frames import local_frame
 from docferry.llm.components import connected_components
-from docferry.llm.corpus import document_key, sized, with_keys, without_keys
+from docferry.llm.corpus import document_key, join_facts, sized, with_keys, without_keys
 from docferry.llm.similarity import Seat, Similarity
 from docferry.llm.tasks import Columns, fields_of, map_batches, text_chunks, text_function
 from docferry.llm.words import list_array
@@ -118,7 +118,7 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity, work: Workspace
 def _texts_of(members: DataFrame, sketches: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """The second scan, which sets aside the texts of the documents that are in some list."""
     wanted = work.table(sketches.select("node", "key").join(members.select("node").distinct(), "node"))
-    return work.table(texts.join(sized(wanted), "key").select("node", "text").dropDuplicates(["node"]))
+    return work.table(join_facts(texts, wanted, "key").select("node", "text").dropDuplicates(["node"]))
 
 
 def _join_groups(members: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:

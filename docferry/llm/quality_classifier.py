@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docferry.frames import local_frame
 from docferry.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
-from docferry.llm.corpus import labelled_texts
+from docferry.llm.corpus import binary_labels, labelled_texts
 from docferry.llm.signals import count_bytes, equal_pairs, surface_counts
 from docferry.llm.stop_words import STOP_WORDS
 from docferry.llm.tasks import Columns, fields_of, text_function
@@ -68,18 +68,17 @@ def train_quality_model(
 ) -> AdditiveModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``label``) marks as good (1) or bad (0).
 
-    Features are computed in Spark. The tables are fitted on those of at most ``max_rows`` documents, which are chosen
-    by a hash of their id, so that reruns agree. Null labels and null ids are not learnt from. Without any labelled
-    document, the model scores every text 0.5.
+    The tables are fitted on at most ``max_rows`` documents. These are chosen by a hash of their id, so that reruns
+    agree, and before any text is read. Their features are computed in Spark. Null labels and null ids are not learnt
+    from. Without any labelled document, the model scores every text 0.5.
     """
     with Workspace(docs.sparkSession) as work:
         describe = text_function(features_of, ", ".join(f"{name} double" for name in FEATURES))
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
-        labelled = labelled_texts(docs, labels, work)
-        examples = work.table(labelled.select(draw.alias("draw"), "label", fields_of(describe("text"))))
-        # Thinning first keeps every task from sending its own ``max_rows`` rows to the final choice.
-        thinned = examples.where(F.col("draw") < 2 * max_rows / max(examples.count(), 1))
-        sample = thinned.orderBy(*examples.columns).limit(max_rows).toArrow()
+        present = work.table(binary_labels(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+        drawn = labelled_texts(docs, present.where(draw < 2 * max_rows / max(present.count(), 1)))
+        examples = work.table(drawn.select(draw.alias("draw"), "label", fields_of(describe("text"))))
+        sample = examples.orderBy(*examples.columns).limit(max_rows).toArrow()
     rows = np.column_stack([sample[name].to_numpy() for name in FEATURES])
     return fit_additive_model(rows, sample["label"].to_numpy(), boosting)
 

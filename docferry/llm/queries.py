@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.llm.corpus import sized
+from docferry.llm.corpus import binary_labels, labelled_texts
 from docferry.llm.decontamination import find_contamination
 from docferry.llm.licenses import scan_licenses
 from docferry.llm.main_text import extract_main_text
@@ -29,7 +29,7 @@ from docferry.llm.quotas import Source
 from docferry.llm.sharding import SlotMapStore, shard_documents
 from docferry.llm.token_files import read_token_files, write_token_files
 from docferry.llm.toxicity import score_toxicity, train_toxicity_model
-from docferry.scratch import scratch_folder
+from docferry.scratch import materialize, scratch_folder
 from docferry.sources.files import literal_path
 
 SHARDS = 40
@@ -46,8 +46,8 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def trusted_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The texts of the documents that are labelled as good."""
-    good = read_table(spark, source_dir, "labels").where("quality = 1").select("doc_id")
-    return read_table(spark, source_dir, "documents").join(sized(good), "doc_id", "left_semi").select("text")
+    good = materialize(binary_labels(_labels(spark, source_dir, "quality").where("label = 1")))
+    return labelled_texts(read_table(spark, source_dir, "documents"), good).select("text")
 
 
 def mix_by_source(docs: DataFrame) -> Mix:

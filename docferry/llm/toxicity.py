@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.llm.additive_model import logistic
-from docferry.llm.corpus import labelled_texts
+from docferry.llm.corpus import binary_labels, labelled_texts
 from docferry.llm.signals import equal_pairs
 from docferry.llm.tasks import Columns, fields_of, map_batches, text_chunks, text_function
 from docferry.llm.words import LOW_BYTES, NOT_ALPHANUMERIC, Words, places_in
@@ -131,7 +131,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, smoothing: Smoothin
     every text gets the same score: the share of toxic texts, with one of each class added.
     """
     with Workspace(docs.sparkSession) as work:
-        examples = work.table(labelled_texts(docs, labels, work).select("text", "label").distinct())
+        labelled = labelled_texts(docs, work.table(binary_labels(labels)))
+        examples = work.table(labelled.select("text", "label").distinct())
         texts, toxic_texts = examples.selectExpr("count(*)", "count_if(label = 1)").first()
         vocabulary = _vocabulary(work.table(_word_counts(examples)), smoothing)
         counts = work.table(_bigram_counts(examples, vocabulary))
