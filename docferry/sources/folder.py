@@ -26,6 +26,8 @@ from docferry.sources.storage import Storage, unshared
 # The extra column of ``FolderCollection.read_located``: a file's path below the collection, as in a URI.
 FILE = "_file"
 
+_READ_ATTEMPTS = 10
+
 
 class FolderCollection:
     """A collection at ``path``, or at ``path`` plus the format's extension. The options go to ``DataFiles``."""
@@ -47,14 +49,22 @@ class FolderCollection:
         return self.storage.exists(self.path)
 
     def read(self) -> DataFrame:
-        """All documents. A collection that is missing or has no fields gives a frame without columns."""
-        if not self.exists():
-            return no_columns(self.spark)
-        recorded = self.recorded_shape()
-        if recorded is None or (self.files.is_schemaless and not recorded.layout):
-            return self.files.discover(self.path)
-        shape, scan = self._scanned(recorded)
-        return shape.from_files(scan)
+        """All documents. A collection that is missing or has no fields gives a frame without columns.
+
+        If a writer moves files while they are being listed, they are listed again, so no write is ever seen in part.
+        """
+        journal = Journal(self.storage, self.path)
+        for _ in range(_READ_ATTEMPTS):
+            earlier = journal.records()
+            try:
+                rows = self._read_as_found()
+            except Exception:
+                if not any(swap.outgoing for swap in journal.swaps_since(earlier)):
+                    raise
+            else:
+                if not any(swap.spoils(map(unquote, input_files(rows))) for swap in journal.swaps_since(earlier)):
+                    return rows
+        raise DocferryError(f"Collection {self.name} was changed during each of {_READ_ATTEMPTS} attempts to read it.")
 
     def read_located(self, files: Sequence[str] | None = None) -> DataFrame:
         """The documents of all files, or of the given ones, each with its file's name in ``FILE``."""
@@ -153,6 +163,15 @@ class FolderCollection:
         staged.install(folder, replace)
         self.spark.catalog.refreshByPath(self.path)
 
+    def _read_as_found(self) -> DataFrame:
+        if not self.storage.exists(self.path):
+            return no_columns(self.spark)
+        recorded = self.recorded_shape()
+        if recorded is None or (self.files.is_schemaless and not recorded.layout):
+            return self.files.discover(self.path)
+        shape, scan = self._scanned(recorded)
+        return shape.from_files(scan)
+
     def _holding(self, shape: Shape, rows: DataFrame) -> Shape:
         """The shape after adding rows. Schemaless documents need agree only on their layout columns."""
         if self.files.is_schemaless:

@@ -12,11 +12,13 @@ next to the journal that says where it came from. ``Journal.replaced_before`` li
 from __future__ import annotations
 
 import json
+import re
 import threading
 import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
+from itertools import accumulate
 from typing import NamedTuple
 
 from docferry.sources.storage import Move, Storage
@@ -40,6 +42,14 @@ class Swap(NamedTuple):
 
         return Swap(new + self.stem.removeprefix(old), each(self.outgoing), each(self.incoming))
 
+    def spoils(self, listed_files: Iterable[str]) -> bool:
+        """Whether a listing made during these moves is unsafe. One with all or none of a mere addition is safe."""
+        if self.outgoing:
+            return True
+        steps = (_without_scheme(file).split("/") for file in listed_files)
+        listed = {path for names in steps for path in accumulate(names, "{}/{}".format)}
+        return len({_without_scheme(target) in listed for _, target in self.incoming}) > 1
+
 
 class StagedWrite:
     """One change to a collection: write to ``folder``, then call ``install`` or ``add``.
@@ -107,6 +117,15 @@ class Journal:
         finished = [f"{self._folder}/{stem}" for stem in stems if f"{stem}.done.json" in names]
         return [f"{stem}.replaced" for stem in finished if self._storage.modified_at(f"{stem}.done.json") < instant]
 
+    def records(self) -> set[str]:
+        """The names of the records that finished and undone writes have left, once no write is under way."""
+        self.settle()
+        return {name for name in self._storage.names(self._folder) if name.endswith((".done.json", ".undone.json"))}
+
+    def swaps_since(self, earlier: set[str]) -> list[Swap]:
+        """The moves of all writes that have touched the collection since it had the ``earlier`` records."""
+        return [self._parsed(self._storage.read_text(f"{self._folder}/{name}")) for name in self.records() - earlier]
+
     def carry_out(self, swap: Swap) -> None:
         """Make all of the moves or none, once no other writer is making any."""
         draft = f"{swap.stem}.json"
@@ -121,7 +140,7 @@ class Journal:
     def settle(self) -> None:
         """Wait for a writer that is moving files, or complete the moves of one that has died."""
         while (text := self._storage.read_text(self._path)) is not None:
-            swap = Swap(**json.loads(text)).rebased("", self._base)
+            swap = self._parsed(text)
             if not self._take_over(swap):
                 time.sleep(0.2)
                 continue
@@ -129,6 +148,9 @@ class Journal:
             incoming = [move for move in swap.incoming if self._storage.exists(move[0])]
             self._finish(swap, Swap(swap.stem, outgoing, incoming))
 
+    def _parsed(self, text: str) -> Swap:
+        return Swap(**json.loads(text)).rebased("", self._base)
+
     def _finish(self, swap: Swap, remaining: Swap) -> None:
         with self._giving_signs(swap):
             try:
@@ -181,3 +203,8 @@ class Journal:
         finally:
             finished.set()
             signalling.join()
+
+
+def _without_scheme(uri: str) -> str:
+    """Spark and Hadoop spell the beginning of the same address differently."""
+    return re.sub(r"^[\w+.-]+:(//[^/]*)?", "", uri)

@@ -11,6 +11,7 @@ from docferry import Database, DocferryError, Partitioning, SaveMode, open_colle
 from docferry.errors import ShapeConflict
 from docferry.operators.compaction import compact_files
 from docferry.plan_facts import reads_from
+from docferry.sources.files import DataFiles
 from docferry.sources.folder import FILE, files_in
 from docferry.sources.storage import Storage
 from tests.support import assert_rows, data_files, folder_of, plan_of, rows_of
@@ -250,6 +251,59 @@ def test_a_reader_waits_for_a_slow_writer_and_does_not_take_it_for_dead(spark, d
         assert writing.result() == 2
 
 
+@pytest.mark.parametrize(
+    ("change", "moves_made", "kept"), [("append", 1, range(2)), ("rewrite", 1, []), ("overwrite", 0, [])]
+)
+def test_a_write_that_begins_just_before_the_listing_is_not_seen_in_part(
+    spark, database, monkeypatch, change, moves_made, kept
+):
+    items, reader = database.collection("my items"), database.collection("my items")
+    items.write(spark.range(0, 2, 1, 2))
+    write = {"append": items.add, "rewrite": lambda rows: rewrite_files(items, rows), "overwrite": items.write}[change]
+    move, scan, arrivals, writes = Storage.move, reader.files.scan, [], []
+    half_done, listed = threading.Event(), threading.Event()
+
+    def pausing_move(storage, source, target):
+        if target.startswith(items.path):
+            if len(arrivals) == moves_made:
+                half_done.set()
+                assert listed.wait(60)
+            arrivals.append(target)
+        move(storage, source, target)
+
+    def overtaken_scan(*arguments):
+        if not writes:
+            writes.append(pool.submit(write, spark.range(10, 13, 1, 3)))
+            assert half_done.wait(60)
+        try:
+            return scan(*arguments)
+        finally:
+            listed.set()
+
+    monkeypatch.setattr(Storage, "move", pausing_move)
+    monkeypatch.setattr(reader.files, "scan", overtaken_scan)
+    with ThreadPoolExecutor(1) as pool:
+        assert_rows(reader.read(), [(number,) for number in (*kept, 10, 11, 12)])
+        writes[0].result()
+
+
+def test_steady_appends_hold_no_reader_up_and_steady_overwrites_are_reported(spark, database, monkeypatch):
+    items, reader = database.collection("items", "json"), database.collection("items", "json")
+    items.write(spark.range(2))
+
+    def slow_discovery(folder):
+        found = DataFiles.discover(reader.files, folder)
+        items.write(spark.range(10, 12), mode)
+        return found
+
+    monkeypatch.setattr(reader.files, "discover", slow_discovery)
+    mode = SaveMode.APPEND
+    assert_rows(reader.read(), [(0,), (1,)])
+    mode = SaveMode.OVERWRITE
+    with pytest.raises(DocferryError, match="changed during each"):
+        reader.read()
+
+
 @pytest.mark.parametrize("failing_move", [None, 20, 60])
 def test_many_files_are_swapped_all_or_not_at_all(spark, database, monkeypatch, failing_move):
     items = database.collection("items")
