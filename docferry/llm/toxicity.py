@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.llm.additive_model import logistic
-from docferry.llm.corpus import binary_labels, labelled_texts
+from docferry.llm.corpus import binary_labels, document_key, join_facts, sized
 from docferry.llm.signals import equal_pairs
 from docferry.llm.tasks import Columns, fields_of, map_batches, text_chunks, text_function
 from docferry.llm.words import LOW_BYTES, NOT_ALPHANUMERIC, Words, places_in
@@ -131,8 +131,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, smoothing: Smoothin
     every text gets the same score: the share of toxic texts, with one of each class added.
     """
     with Workspace(docs.sparkSession) as work:
-        labelled = labelled_texts(docs, work.table(binary_labels(labels)))
-        examples = work.table(labelled.select("text", "label").distinct())
+        examples = work.table(_distinct_examples(docs, labels, work))
         texts, toxic_texts = examples.selectExpr("count(*)", "count_if(label = 1)").first()
         vocabulary = _vocabulary(work.table(_word_counts(examples)), smoothing)
         counts = work.table(_bigram_counts(examples, vocabulary))
@@ -171,6 +170,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", fields_of(text_function(model.judge, "score double, log_ratio double")("text")))
 
 
+def _distinct_examples(docs: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
+    """Each labelled ``text`` once per ``label``. Copies are weeded out by hash, so no text is shuffled twice."""
+    texts = docs.select(document_key().alias("key"), "text").select("key.*", "text")
+    marked = texts.drop("text").join(sized(work.table(binary_labels(labels))), "doc_id")
+    firsts = marked.groupBy(F.col("text_hash").alias("wanted"), "label").agg(F.min("doc_id").alias("doc_id"))
+    chosen = join_facts(texts, work.table(firsts), "doc_id").where("text_hash = wanted")
+    return chosen.dropDuplicates(["doc_id", "text_hash"]).select("text", "label")
+
+
 def _words(texts: pa.Array) -> Words:
     return Words(texts, NOT_ALPHANUMERIC, lower=True)
 
