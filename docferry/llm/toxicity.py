@@ -44,8 +44,8 @@ class Smoothing:
         min_ratio: To get a symbol, a word or stem must be so many times as frequent in toxic texts as in others.
         max_words: If more words and stems qualify, those with the most evidence get a symbol.
         max_bigrams: If there are more bigrams, the rarest are left to the backoff, which also gets their probability.
-        typical_words: The log-likelihood ratio per word is weighed against the prior odds as if every text had so
-            many words.
+        typical_words: The weight of the log-likelihood ratio per word against the prior odds. For a text of more
+            words it grows with their square root, as the certainty of any mean does.
     """
 
     discount: float = 0.75
@@ -120,7 +120,8 @@ class ToxicityModel:
         codes, places = np.unique(self.vocabulary.bigram_codes(words), return_inverse=True)
         ordinary, toxic = np.log(self.probabilities(codes))
         per_word = np.bincount(words.owners, (toxic - ordinary)[places], len(texts)) / np.maximum(words.counts, 1)
-        return {"score": logistic(self.prior_log_odds + self.smoothing.typical_words * per_word), "log_ratio": per_word}
+        weight = np.sqrt(self.smoothing.typical_words * np.maximum(words.counts, self.smoothing.typical_words))
+        return {"score": logistic(self.prior_log_odds + weight * per_word), "log_ratio": per_word}
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()) -> ToxicityModel:

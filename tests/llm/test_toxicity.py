@@ -46,6 +46,12 @@ def test_insults_in_a_row_weigh_more_than_one_alone(spark, model):
     assert all(row["score"] >= 0.5 for row in judged) and np.all(np.diff([row["log_ratio"] for row in judged]) > 0)
 
 
+def test_the_prior_does_not_overrule_a_long_text_with_few_insults(spark, model):
+    thinly_toxic = " ".join(f"{prose(120, seed)} snarf" for seed in range(10))
+    [row] = rows_of(score_toxicity(numbered(spark, [thinly_toxic]), model))
+    assert 0 < row["log_ratio"] < -model.prior_log_odds / model.smoothing.typical_words and row["score"] >= 0.5
+
+
 def test_inflections_that_are_each_met_once_are_learnt_by_their_stem(spark):
     texts = [f"{prose(100, seed)} zork{seed}" if seed < 20 else prose(100, seed) for seed in range(160)]
     model = trained(spark, texts, [int(seed < 20) for seed in range(160)])
