@@ -19,6 +19,9 @@ GENEROUS_LIMITS = {"maxNumLen": _NO_LIMIT, "maxStringLen": _NO_LIMIT, "maxNestin
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ANY_JSON = {**_STRICT_SYNTAX, **GENEROUS_LIMITS}
 
+# Whatever precedes the next JSON string, and that string if it is well formed.
+_NEXT_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+
 # The JSON kind of a scalar, by the first two letters of the type that Spark gives it.
 _SCALAR_KINDS = "map('ST', 'string', 'BI', 'integer', 'BO', 'boolean', 'DE', 'double', 'DO', 'double')"
 
@@ -26,15 +29,16 @@ _SCALAR_KINDS = "map('ST', 'string', 'BI', 'integer', 'BO', 'boolean', 'DE', 'do
 def parse_document(text: Column, row_id: Column) -> Column:
     """The document in a text that is exactly one JSON object with distinct field names; otherwise null.
 
-    A document that no variant can hold, since it has more than ``VARIANT_LEVELS`` levels or 128 MB, is not passed
-    off as broken. It is an error that names ``row_id``.
+    A document that cannot become a variant, since it has more than ``VARIANT_LEVELS`` levels, 128 MB, or 50,000
+    characters in a field's name, is not passed off as broken. It is an error that names ``row_id``.
     """
     # Spark's parser stops after the first value and ignores what follows. So the text is put in a
     # list, ahead of its own hash: the hash comes second only if the text is one whole value.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     values = F.from_json(sealed, "array<variant>", {**_ANY_JSON, "maxNestingDepth": str(VARIANT_LEVELS + 1)})
-    is_too_large = (F.length(text) > VARIANT_LEVELS) & _is_json(text, _ANY_JSON) & ~_is_json(text, _STRICT_SYNTAX)
+    skeleton = F.regexp_replace(text, _NEXT_STRING, '$1""')
+    is_too_large = (F.length(text) > VARIANT_LEVELS) & _is_json(skeleton, _ANY_JSON) & ~_is_json(text, _STRICT_SYNTAX)
     complaint = F.concat_ws(" ", F.lit("A document is too deep or too large to be read:"), row_id.cast("string"))
 
     def document_in(parsed: Column) -> Column:
