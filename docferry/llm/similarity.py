@@ -84,11 +84,14 @@ class Similarity:
 
         # Each value's rank in the probe's set, from 1; and 0 for all other values.
         ranks = np.zeros(len(values) + 1, np.int32)
+        waiting = is_target.copy()
         for probe in np.flatnonzero(is_probe):
             size, own = sizes[probe], codes[starts[probe] : starts[probe] + sizes[probe]]
-            is_target[probe] = False
+            waiting[probe] = False
+            # Earlier probes have met this one only if it is a target too.
+            unmet = waiting if is_target[probe] else is_target
             alike = 100 * np.minimum(sizes, size) >= self.percent * np.maximum(sizes, size)
-            others = np.flatnonzero(is_target & alike & (groups != groups[probe]))
+            others = np.flatnonzero(unmet & alike & (groups != groups[probe]))
             if not len(others):
                 continue
             ranks[own] = np.arange(1, size + 1)

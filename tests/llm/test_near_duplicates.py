@@ -85,6 +85,14 @@ def test_components_of_long_paths_and_a_star_around_a_large_node(spark, monkeypa
     assert_rows(roots, [(node, 0) for node in range(1, 200)] + [(node, 500) for node in [*range(501, 700), 999]])
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_probes_of_one_row_meet_in_whatever_order_their_tiles_seat_them(order):
+    shingles = np.arange(100), np.arange(1, 101)
+    for home, guest in ((0, 1), (1, 0)):
+        tile = [Seat(home, True, True, shingles[home]), Seat(guest, True, False, shingles[guest])]
+        assert list(Similarity().links(tile[::order])) == [(guest, home)]
+
+
 def test_the_estimate_lets_pairs_at_the_threshold_through():
     draw = np.random.default_rng(0)
     for _ in range(2000):
