@@ -1,13 +1,12 @@
 """Toxicity as the contest of two Kneser-Ney bigram models, one of toxic texts and one of ordinary texts.
 
-Most words are equally likely in both, and estimating them twice would only add noise. So a symbol goes only to a word
-or a stem that is clearly more common in toxic texts, and a word takes the one with the most evidence: the rare
-inflections of an insult thus pool their counts. All other words share one symbol, inside which their probabilities are
-common to both models and cancel out. Where a class has seen little of an expression, it backs off to its own
-continuation counts, and from there to those of both classes together.
-
-The shared symbol stands for ever different words. Each use after it therefore counts as a new continuation, and what
-follows it is predicted by the continuation counts alone.
+Every word and every bigram of the labelled texts is counted in both classes, and stays in the models. Most are equally
+likely in both, and estimating them twice would only add noise. So at each order a class's own estimate is interpolated
+with that of both classes together, by the probability that the classes really differ there. A bigram backs off to its
+word's continuation counts, and a word to its stems, where the rare inflections of an insult pool their counts.
+
+A log-probability is a sum of terms: one for the bigram, one for its first word as a context, and one each for its
+second word and that word's stems. The terms are a table in the shared folder, and texts are scored by joining it.
 """
 
 from __future__ import annotations
@@ -15,160 +14,146 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.llm.additive_model import logistic
-from docferry.llm.corpus import binary_labels, document_key, join_facts, sized
+from docferry.llm.corpus import BROADCAST_ROWS, binary_labels, document_key, join_facts, sized
 from docferry.llm.signals import equal_pairs
 from docferry.llm.tasks import Columns, fields_of, map_batches, text_chunks, text_function
-from docferry.llm.words import LOW_BYTES, NOT_ALPHANUMERIC, Words, places_in
-from docferry.scratch import Workspace
+from docferry.llm.words import LOW_BYTES, NOT_ALPHANUMERIC, Words, list_array, places_in, scramble
+from docferry.scratch import Workspace, materialize
 
 _CLASSES = ("ordinary", "toxic")
 
 # Counting adds up equal keys chunk by chunk, so larger chunks than usual hand fewer rows to Spark.
 _COUNTING_BYTES = 2**21
 
+# Texts are near copies if they agree in so many of their smallest bigram hashes.
+_SKETCH_SIZE = 4
+
+# Terms are whole multiples of this, so that their sum is the same in any order.
+TERM_UNIT = 2.0**-28
+
 
 @dataclass(frozen=True)
 class Smoothing:
-    """How the models are estimated. Counts always cover all labelled texts; the two limits bound the model's size.
+    """How the models are estimated.
 
     Attributes:
         discount: What Kneser-Ney takes off every count and gives to the next lower order.
         shortest_stem: The stems of a word are its beginnings, from so many bytes up to eight.
-        min_ratio: To get a symbol, a word or stem must be so many times as frequent in toxic texts as in others.
-        max_words: If more words and stems qualify, those with the most evidence get a symbol.
-        max_bigrams: If there are more bigrams, the rarest are left to the backoff, which also gets their probability.
         typical_words: The weight of the log-likelihood ratio per word against the prior odds. For a text of more
             words it grows with their square root, as the certainty of any mean does.
     """
 
     discount: float = 0.75
     shortest_stem: int = 4
-    min_ratio: float = 8.0
-    max_words: int = 100_000
-    max_bigrams: int = 1_000_000
     typical_words: int = 100
 
     def __post_init__(self) -> None:
-        if not 1 <= self.shortest_stem <= 8:
-            raise ValueError("shortest_stem must be 1 to 8")
+        if not 1 <= self.shortest_stem <= 8 or self.discount <= 0:
+            raise ValueError("shortest_stem must be 1 to 8, and discount above 0")
 
     @property
     def stem_masks(self) -> np.ndarray:
-        """What to keep of a word's ``Words.heads`` for each of its stems, shortest first."""
-        return LOW_BYTES[self.shortest_stem :]
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The words and stems that have a symbol. The symbol after theirs stands for all others, and for a text's start.
-
-    Attributes:
-        keys: The hashes of the words and the bytes of the stems, sorted.
-        symbols: The symbol of each key, and then the shared one. More evidence gives a lower number.
-    """
-
-    keys: np.ndarray
-    symbols: np.ndarray
-    stem_masks: np.ndarray
-
-    def __len__(self) -> int:
-        return len(self.keys)
-
-    def bigram_codes(self, words: Words) -> np.ndarray:
-        """For each word, the symbol before it and its own, as one number."""
-        forms = [words.hashes, *(words.heads & mask for mask in self.stem_masks)]
-        symbols = np.minimum.reduce([self.symbols[places_in(self.keys, form)] for form in forms])
-        previous = np.roll(symbols, 1)
-        previous[words.firsts[:-1][words.counts > 0]] = len(self)
-        return previous * (len(self) + 1) + symbols
+        """What to keep of a word's ``Words.heads`` for each of its stems, from the empty one that all words have."""
+        return LOW_BYTES[[0, *range(self.shortest_stem, 9)]]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both models. Arrays of two rows have the ordinary class first.
+    """Both models.
 
     Attributes:
-        bigrams: The sorted codes of the bigrams that were seen.
-        direct: Their discounted probabilities, followed by zeros for any other bigram.
-        backoff: For each symbol, the probability that is left to ``lower`` after it.
-        lower: The continuation probability of each symbol.
+        terms: A stored table with a row for each bigram, context, word and stem: its ``key``, its ``uses``, and what
+            it adds to the ``ordinary`` and to the ``toxic`` log-probability, in ``TERM_UNIT``. Other keys add nothing.
     """
 
-    vocabulary: Vocabulary
-    bigrams: np.ndarray
-    direct: np.ndarray
-    backoff: np.ndarray
-    lower: np.ndarray
+    terms: DataFrame
     prior_log_odds: float
     smoothing: Smoothing
 
-    def probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """The probability of each bigram's second symbol after its first, in both classes."""
-        previous, symbol = np.divmod(codes, len(self.vocabulary) + 1)
-        seen = places_in(self.bigrams.view(np.uint64), codes.view(np.uint64))
-        return self.direct[:, seen] + self.backoff[:, previous] * self.lower[:, symbol]
-
-    def judge(self, texts: pa.Array) -> Columns:
-        words = _words(texts)
-        codes, places = np.unique(self.vocabulary.bigram_codes(words), return_inverse=True)
-        ordinary, toxic = np.log(self.probabilities(codes))
-        per_word = np.bincount(words.owners, (toxic - ordinary)[places], len(texts)) / np.maximum(words.counts, 1)
-        weight = np.sqrt(self.smoothing.typical_words * np.maximum(words.counts, self.smoothing.typical_words))
-        return {"score": logistic(self.prior_log_odds + weight * per_word), "log_ratio": per_word}
-
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()) -> ToxicityModel:
     """Count, in Spark, all documents that ``labels`` (``doc_id``, ``label``) marks as toxic (1) or ordinary (0).
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. Copies of a text
-    with the same label count once. Null labels and null ids are not learnt from. Unless both classes have words,
-    every text gets the same score: the share of toxic texts, with one of each class added.
+    with the same label count once, and near copies share the weight of one text. Null labels and null ids are not
+    learnt from. Unless both classes have words, every text gets the same score: the share of toxic texts, with one of
+    each class added.
     """
     with Workspace(docs.sparkSession) as work:
-        examples = work.table(_distinct_examples(docs, labels, work))
-        texts, toxic_texts = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-        vocabulary = _vocabulary(work.table(_word_counts(examples)), smoothing)
-        counts = work.table(_bigram_counts(examples, vocabulary))
-        symbols = len(vocabulary) + 1
-
-        totals = _per_symbol(counts, f"key div {symbols}", "sum({})", symbols)
-        after_shared = f"key div {symbols} = {len(vocabulary)}"
-        predecessors = _per_symbol(counts, f"key % {symbols}", "count_if({} > 0)", symbols).sum(axis=0)
-        continuations = _per_symbol(counts, f"key % {symbols}", f"sum(if({after_shared}, {{0}}, sign({{0}})))", symbols)
-        specific = counts.where(f"NOT {after_shared}")
-        commonest = specific.orderBy(F.expr("ordinary + toxic").desc(), "key").limit(smoothing.max_bigrams)
-        seen = commonest.toArrow().sort_by("key")
-
-    bigrams = seen["key"].to_numpy()
-    discounted = np.maximum(np.stack([seen[name].to_numpy() for name in _CLASSES]) - smoothing.discount, 0)
-    direct = discounted / np.maximum(totals[:, bigrams // symbols], 1)
-    backoff = 1 - np.stack([np.bincount(bigrams // symbols, row, symbols) for row in direct])
-    shared = _interpolated(predecessors, np.full(symbols, 1 / symbols), smoothing.discount)
-    return ToxicityModel(
-        vocabulary=vocabulary,
-        bigrams=bigrams,
-        direct=np.pad(direct, ((0, 0), (0, 1))),
-        backoff=np.maximum(backoff, np.finfo(float).eps),
-        lower=np.stack([_interpolated(row, shared, smoothing.discount) for row in continuations]),
-        prior_log_odds=float(np.log((toxic_texts + 1) / (texts - toxic_texts + 1))),
-        smoothing=smoothing,
-    )
+        examples = _weighted(_distinct_examples(docs, labels, work), work)
+        facts = ["count(*)", "count_if(label = 1)", "count(DISTINCT label) FILTER (WHERE words > 0)"]
+        texts, toxic_texts, classes = examples.selectExpr(*facts).first()
+        if classes == len(_CLASSES):
+            counts = work.table(_bigram_counts(examples))
+            symbols = _lower_order(_word_counts(examples, counts, work), smoothing, work)
+            steps = symbols.selectExpr("key", "uses", *_both("ln({0}_lower / {0}_parent) AS {0}"))
+            terms = _higher_order(counts, symbols, smoothing.discount, work).union(steps)
+        else:
+            terms = docs.sparkSession.range(0).selectExpr("id AS key", "0 AS uses", *_both("0 AS {0}"))
+        units = _both(f"bigint(rint({{0}} / {TERM_UNIT})) AS {{0}}")
+        terms = materialize(terms.selectExpr("key", "float(uses) AS uses", *units))
+    return ToxicityModel(terms, math.log((toxic_texts + 1) / (texts - toxic_texts + 1)), smoothing)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row per document: ``doc_id``, ``score`` from 0 to 1, and the ``log_ratio`` per word. Nothing is shuffled.
+    """One row per document: ``doc_id``, ``score`` from 0 to 1, and the ``log_ratio`` per word. No text is shuffled.
+
+    The commonest terms are sent to every task, which keeps hot keys out of the join that finds all the others.
 
     Only the text counts, whole and at any length. One that is null or has no words gets the prior probability.
     Ids may be null or repeated, and equal texts get equal scores. No documents give no rows.
     """
-    return docs.select("doc_id", fields_of(text_function(model.judge, "score double, log_ratio double")("text")))
+    common, others = _split_terms(model.terms)
+    common = common.take(np.argsort(common["key"].to_numpy().view("Q")))
+    known, known_gains = common["key"].to_numpy().view("Q"), np.append(common["gain"].to_numpy(), 0)
+    stem_masks, typical = model.smoothing.stem_masks, model.smoothing.typical_words
+
+    def look_up(texts: pa.Array) -> Columns:
+        words = _words(texts)
+        keys, rows = term_keys(words, stem_masks)
+        distinct, cells = np.unique(keys, return_inverse=True)
+        places = places_in(known, distinct)[cells].reshape(keys.shape)
+        is_rare = ((places == len(known)) & (keys != 0))[rows]
+        gain = np.zeros(len(texts), np.int64)
+        np.add.at(gain, words.owners, known_gains[places].sum(axis=1)[rows])
+        rare = list_array(keys[rows][is_rare], words.per_text(np.nonzero(is_rare)[0]))
+        return {"words": words.counts, "gain": gain, "rare": rare}
+
+    found = fields_of(text_function(look_up, "words bigint, gain bigint, rare array<bigint>")("text"))
+    with Workspace(docs.sparkSession) as work:
+        texts = work.table(docs.select("doc_id", found).withColumn("row", F.monotonically_increasing_id()))
+        joined = texts.select("row", F.explode("rare").alias("key")).join(others, "key")
+        rest = work.table(joined.groupBy("row").agg(F.sum("gain").alias("rest")))
+        per_word = "(gain + coalesce(rest, 0)) / greatest(words, 1)"
+        ratios = texts.join(sized(rest), "row", "left").withColumn("log_ratio", F.expr(per_word) * TERM_UNIT)
+        odds = model.prior_log_odds + F.expr(f"sqrt({typical} * greatest(words, {typical})) * log_ratio")
+        return materialize(ratios.select("doc_id", _logistic(odds).alias("score"), "log_ratio"))
+
+
+def term_keys(words: Words, stem_masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row with the keys of each distinct bigram's terms, filled up with zeros, and the row of each word."""
+    previous, bigrams = _bigrams(words)
+    distinct, uses, rows = _distinct(bigrams)
+    stems = scramble(words.heads[uses, None] & stem_masks)
+    stems[:, 1:][stems[:, 1:] == stems[:, :-1]] = 0
+    return np.column_stack([distinct, ~previous[uses], words.hashes[uses], stems]), rows
+
+
+def _split_terms(terms: DataFrame) -> tuple[pa.Table, DataFrame]:
+    """What each key adds to the log ratio: for the commonest that are counted to fit a broadcast, and for the rest."""
+    gains = terms.selectExpr("key", "toxic - ordinary AS gain", "floor(4 * log2(1 + uses)) AS level")
+    levels = sorted(gains.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(count for _, count in levels)
+    too_many = next((level for (level, _), total in zip(levels, totals, strict=True) if total > BROADCAST_ROWS), -1)
+    is_common = F.col("level") > too_many
+    return gains.where(is_common).drop("level").toArrow(), gains.where(~is_common).drop("level")
 
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
@@ -184,98 +169,178 @@ def _words(texts: pa.Array) -> Words:
     return Words(texts, NOT_ALPHANUMERIC, lower=True)
 
 
-def _word_counts(examples: DataFrame) -> DataFrame:
-    """Each word's hash as ``key``, its ``head``, and how many independent uses it has in each class.
-
-    That is the number of its texts, or of the distinct words before it if those are fewer, as they are in a passage
-    that many texts repeat. Those words are counted by the bits that they set in a 64-bit mask, until it fills up.
-    """
+def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the word before each word, which is 1 at a text's start, and the key of the two together."""
+    previous = np.roll(words.hashes, 1)
+    previous[words.firsts[:-1][words.counts > 0]] = 1
+    return previous, ((previous << np.uint64(1)) | (previous >> np.uint64(63))) ^ words.hashes
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in text_chunks(batches, _COUNTING_BYTES):
-            words = _words(chunk["text"])
-            once = np.ones(len(words.hashes), bool)
-            once[equal_pairs(words.hashes, words.owners)[1]] = False
-            distinct, cells = _cells(words.hashes, chunk["label"].to_numpy()[words.owners])
-            heads = np.empty_like(distinct)
-            heads[cells // 2] = words.heads
-            masks = np.zeros(2 * len(distinct), np.int64)
-            np.bitwise_or.at(masks, cells, 1 << (np.roll(words.hashes, 1).view(np.int64) & 63))
-            texts = np.bincount(cells[once], minlength=len(masks))
-            yield {"key": distinct, "head": heads, **_by_class(texts), **_by_class(masks, "_mask")}
-
-    columns = "key bigint, head bigint, ordinary bigint, toxic bigint, ordinary_mask bigint, toxic_mask bigint"
-    uses = "bigint(round(least(sum({0}), 64 * ln(try_divide(64, 64 - bit_count(bit_or({0}_mask))))))) AS {0}"
-    per_word = map_batches(examples, count, columns).groupBy("key", "head")
-    return per_word.agg(*(F.expr(uses.format(name)) for name in _CLASSES))
-
-
-def _stem_counts(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """The uses of each stem, which are those of its words together, and a digest of these ``members``."""
-    stems = F.array_distinct(F.array(*(F.col("head").bitwiseAND(int(mask)) for mask in smoothing.stem_masks.view("q"))))
-    stemmed = counts.select(F.explode(stems).alias("key"), F.col("key").alias("word"), *_CLASSES)
-    return stemmed.groupBy("key").agg(*(F.sum(name).alias(name) for name in _CLASSES), F.expr("bit_xor(word) members"))
-
-
-def _bigram_counts(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in text_chunks(batches, _COUNTING_BYTES):
-            words = _words(chunk["text"])
-            distinct, cells = _cells(vocabulary.bigram_codes(words), chunk["label"].to_numpy()[words.owners])
-            yield {"key": distinct, **_by_class(np.bincount(cells, minlength=2 * len(distinct)))}
 
-    partial = map_batches(examples, count, "key bigint, ordinary bigint, toxic bigint")
-    return partial.groupBy("key").agg(*(F.sum(name).alias(name) for name in _CLASSES))
+def _bigram_key() -> Column:
+    """The key that ``_bigrams`` gives."""
+    return F.expr("(shiftleft(previous, 1) | shiftrightunsigned(previous, 63)) ^ word")
 
 
-def _cells(keys: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and each use's place in a table with a row per key and a column per class."""
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, one use of each, and each use's place among them."""
     distinct, places = np.unique(keys, return_inverse=True)
-    return distinct, 2 * places + labels
+    uses = np.empty(len(distinct), np.int64)
+    uses[places] = np.arange(len(keys))
+    return distinct, uses, places
+
+
+def _weighted(examples: DataFrame, work: Workspace) -> DataFrame:
+    """Add each text's number of ``words`` and its ``weight``, which it shares with its near copies."""
+
+    def sketch(texts: pa.Array) -> Columns:
+        words = _words(texts)
+        each_text = np.split(scramble(_bigrams(words)[1]), words.firsts[1:-1])
+        return {"words": words.counts, "family": np.array([np.unique(one)[:_SKETCH_SIZE].sum() for one in each_text])}
+
+    sketched = work.table(examples.select("*", fields_of(text_function(sketch, "words bigint, family bigint")("text"))))
+    families = work.table(sketched.groupBy("family", "label").agg(F.count("*").alias("copies")).where("copies > 1"))
+    joined = sketched.join(sized(families), ["family", "label"], "left")
+    return joined.selectExpr("text", "label", "words", "1 / coalesce(copies, 1) AS weight")
+
+
+def _tally(keys: np.ndarray, words: Words, chunk: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
+    """One use of each distinct key, and in each class the weight of its uses and of the texts that have it."""
+    distinct, uses, places = _distinct(keys)
+    cells, weights = 2 * places + chunk["label"].to_numpy()[words.owners], chunk["weight"].to_numpy()[words.owners]
+    counts = _by_class(np.bincount(cells, weights, 2 * len(distinct)))
+    weights[equal_pairs(keys, words.owners)[1]] = 0
+    return uses, {**counts, **_by_class(np.bincount(cells, weights, 2 * len(distinct)), "_texts")}
 
 
 def _by_class(table: np.ndarray, suffix: str = "") -> Columns:
     return {name + suffix: table[label::2] for label, name in enumerate(_CLASSES)}
 
 
-def _vocabulary(counts: DataFrame, smoothing: Smoothing) -> Vocabulary:
-    keys = _telling_keys(counts, smoothing)
-    order = np.argsort(keys)
-    return Vocabulary(keys[order], np.append(order, len(keys)), smoothing.stem_masks)
+def _both(*templates: str) -> list[str]:
+    """Each piece of SQL once per class, whose name stands for ``{0}``."""
+    return [template.format(name) for template in templates for name in _CLASSES]
+
+
+def _sums(*templates: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in _both(*templates)]
+
+
+def _bigram_counts(examples: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in text_chunks(batches, _COUNTING_BYTES):
+            words = _words(chunk["text"])
+            previous, bigrams = _bigrams(words)
+            uses, counts = _tally(bigrams, words, chunk)
+            yield {"previous": previous[uses], "word": words.hashes[uses], **counts}
+
+    columns = ", ".join(["previous bigint, word bigint", *_both("{0} double", "{0}_texts double")])
+    partial = map_batches(examples, count, columns).repartition("previous", "word")
+    return partial.groupBy("previous", "word").agg(*_sums("{0}", "{0}_texts"))
+
+
+def _word_counts(examples: DataFrame, counts: DataFrame, work: Workspace) -> DataFrame:
+    """Each word's ``head``, its continuations in each class, and how many of them can be from different texts.
+
+    The classes share a bigram's one continuation by their uses of it, or the smaller class would seem to have more.
+    A bigram that weighs less than one use, as an edit in a near copy does, gives only that much.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in text_chunks(batches, _COUNTING_BYTES):
+            words = _words(chunk["text"])
+            uses, tallied = _tally(words.hashes, words, chunk)
+            yield {"word": words.hashes[uses], "head": words.heads[uses], **tallied}
+
+    partial = map_batches(examples, count, ", ".join(["word bigint, head bigint", *_both("{0}_texts double")]))
+    texts = partial.groupBy("word").agg(F.min("head").alias("head"), *_sums("{0}_texts"))
+    shares = counts.groupBy("word").agg(*map(F.expr, _both("sum({0} / greatest(ordinary + toxic, 1)) AS {0}")))
+    columns = _both("{0}", "least({0}, {0}_texts) AS {0}_texts")
+    return work.table(texts.join(shares, "word").selectExpr("word", "head", *columns))
 
 
-def _telling_keys(counts: DataFrame, smoothing: Smoothing) -> np.ndarray:
-    """The lopsided words and stems whose G statistic pays for a parameter, by the Bayesian information criterion.
+def _lower_order(words: DataFrame, smoothing: Smoothing, work: Workspace) -> DataFrame:
+    """Each word's and stem's continuation probability in each class, and that of the next shorter stem.
 
-    The most evidence comes first. Of keys that stand for the same words, only the longest stem is given.
+    As a symbol, a stem stands for the unseen words that begin with it and with no longer stem. The discount of
+    each word is spread evenly over that word and its stems.
     """
-    totals = counts.agg(*(F.sum(name).alias(name) for name in _CLASSES)).first()
-    if not all(totals):
-        return np.empty(0, np.uint64)
-    expected = {name: F.expr("ordinary + toxic") * (totals[name] / sum(totals)) for name in _CLASSES}
-    evidence = sum(2 * F.col(name) * F.log(F.greatest(name, F.lit(1)) / expected[name]) for name in _CLASSES)
-    is_lopsided = F.col("toxic") / totals.toxic >= smoothing.min_ratio * F.col("ordinary") / totals.ordinary
 
-    words = counts.selectExpr("key", *_CLASSES, "key AS members", "0 AS stem_bits")
-    stems = _stem_counts(counts, smoothing).withColumn("stem_bits", F.length(F.bin("key")))
-    telling = words.unionByName(stems).where(is_lopsided & (evidence >= math.log(sum(totals))))
-    distinct = telling.groupBy("members", *_CLASSES).agg(F.max_by("key", "stem_bits").alias("key"))
-    return distinct.orderBy(evidence.desc(), "key").limit(smoothing.max_words).toArrow()["key"].to_numpy().view("Q")
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            stems = scramble(batch["head"].to_numpy().view("Q")[:, None] & smoothing.stem_masks)
+            keys = np.column_stack([stems, batch["word"].to_numpy().view("Q")])
+            path = list_array(keys.ravel(), np.full(len(keys), keys.shape[1]))
+            yield {"path": path, **{name: batch[name] for name in counted}}
+
+    counted = _both("{0}", "{0}_texts")
+    totals = words.agg(*_sums("{0}", "{0}_texts")).first()
+    continuations, texts = totals.ordinary + totals.toxic, totals.ordinary_texts + totals.toxic_texts
+    whole = map_batches(words, paths, ", ".join(["path array<bigint>", *(f"{name} double" for name in counted)]))
+    beginnings = "explode(transform(array_distinct(path), (key, n) -> slice(array_distinct(path), 1, n + 1))) AS path"
+    spare = f"least(ordinary + toxic, {smoothing.discount}D) / size(array_distinct(path)) / {continuations}D AS spare"
+    nodes = whole.selectExpr("*", spare).selectExpr(beginnings, "spare", *counted).groupBy("path")
+    nodes = nodes.agg(F.sum("spare").alias("spare"), *_sums("{0}", "{0}_texts"))
+
+    # One added use keeps a word that a class has never met from deciding a whole text by itself.
+    lifts = [f"({name} + 1) / (ordinary + toxic + 2) * {continuations / totals[name]}D AS {name}" for name in _CLASSES]
+    trust = _trust(F.lit(totals.ordinary_texts), F.lit(totals.toxic_texts), texts)
+    own = F.struct(F.size("path"), trust.alias("trust"), "spare", *map(F.expr, lifts)).alias("own")
+    nodes = work.table(nodes.select("path", own, *map(F.expr, ["element_at(path, -1) key", "ordinary + toxic uses"])))
+
+    # The empty stem is on every path and favours no class, so it stays out of the join.
+    links = nodes.selectExpr("key AS symbol", "explode(slice(path, 2, size(path))) AS key")
+    chains = links.join(nodes.select("key", "own"), "key").groupBy(F.col("symbol").alias("key"))
+    chained = nodes.join(chains.agg(F.expr("sort_array(collect_list(own)) AS chain")), "key", "left")
+    mixed = "coalesce(aggregate({}, 1D, (lift, own) -> own.trust * own.{{0}} + (1 - own.trust) * lift), 1D)"
+    lifted = _both(mixed.format("chain") + " {0}_lift", mixed.format("slice(chain, 1, size(chain) - 1)") + " {0}_above")
+    direct = f"if(word IS NULL, 0, greatest(uses - {smoothing.discount}, 0)) / {continuations}D AS direct"
+    marked = chained.join(words.selectExpr("word AS key", "word"), "key", "left")
+    kinds = ["size(path) = 1 AS is_empty", "word IS NOT NULL AS is_word"]
+    spares = ["own.spare", "get(chain, size(chain) - 2).spare AS spare_above"]
+    symbols = work.table(marked.selectExpr("key", "uses", *kinds, direct, *spares, *lifted))
+
+    sums = ["sum(spare) FILTER (WHERE is_empty) AS stemless", *_both("sum((direct + spare) * {0}_lift) AS {0}_mass")]
+    masses = symbols.selectExpr(*sums).first().asDict()
+    columns = _both(
+        "{0}_lift / {0}_mass AS {0}_lift",
+        "(direct + spare) * {0}_lift / {0}_mass AS {0}_lower",
+        "if(is_empty, 1, coalesce(spare_above, stemless) * {0}_above / {0}_mass) AS {0}_parent",
+    )
+    return symbols.withColumns({name: F.lit(mass) for name, mass in masses.items()}).selectExpr("key", "uses", *columns)
+
 
+def _higher_order(counts: DataFrame, symbols: DataFrame, discount: float, work: Workspace) -> DataFrame:
+    """The terms of the contexts, which are their backoff weights, and what each bigram adds to its backoff."""
+    taken_off = F.expr(f"sum(least(ordinary + toxic, {discount}D)) / sum(ordinary + toxic) AS backoff")
+    contexts = work.table(counts.groupBy("previous").agg(taken_off, *map(F.expr, _both("sum({0}) AS {0}_total"))))
+    uses = contexts.selectExpr("sum(ordinary_total + toxic_total)").first()[0]
+    lower = symbols.where("is_word").selectExpr("key AS word", *_both("{0}_lift", "{0}_lower"))
+    joined = counts.join(sized(contexts), "previous").join(sized(lower), "word")
 
-def _per_symbol(counts: DataFrame, symbol: str, aggregate: str, symbols: int) -> np.ndarray:
-    """An aggregate of the bigram counts for each symbol, in a row per class."""
-    columns = [F.expr(aggregate.format(name)) for name in _CLASSES]
-    found = counts.groupBy(F.expr(symbol)).agg(*columns).toArrow()
-    dense = np.zeros((len(columns), symbols))
-    dense[:, found[0].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    return dense
+    own = f"coalesce(try_divide(greatest({{0}} - {discount}D, 0), {{0}}_total), 0)"
+    shared = f"greatest(ordinary + toxic - {discount}D, 0) / (ordinary_total + toxic_total) * {{0}}_lift"
+    trusted = joined.withColumn("trust", _trust(*map(F.expr, _both("{0}_total * {0}_lift")), uses))
+    direct = trusted.selectExpr("*", *_both(f"trust * {own} + (1 - trust) * {shared} AS {{0}}_direct"))
+    added = _both("float({0}_direct) AS {0}_direct", "float(log1p({0}_direct / backoff / {0}_lower)) AS {0}")
+    keyed = direct.withColumn("key", _bigram_key())
+    bigrams = work.table(keyed.selectExpr("previous", "key", "ordinary + toxic AS uses", *added))
 
+    masses = contexts.join(bigrams.groupBy("previous").agg(*_sums("{0}_direct")), "previous")
+    weights = _both("ln(backoff / (backoff + {0}_direct)) AS {0}")
+    backoffs = masses.selectExpr("~previous AS key", "ordinary_total + toxic_total AS uses", *weights)
+    return backoffs.union(bigrams.select("key", "uses", *_CLASSES))
 
-def _interpolated(counts: np.ndarray, lower: np.ndarray, discount: float) -> np.ndarray:
-    """Discounted shares of the counts. A lower order spreads what was taken off them, and one use per symbol.
 
-    Those added uses keep a symbol that a class has never met from deciding a whole text by itself.
+def _trust(ordinary: Column, toxic: Column, observations: float) -> Column:
+    """The probability that a key's texts do not fall to the classes in the given proportion.
+
+    It follows from their G statistic by the Bayesian information criterion.
     """
-    direct = np.maximum(counts - discount, 0) / (counts.sum() + len(counts))
-    return direct + (1 - direct.sum()) * lower
+    scale = F.expr("ordinary_texts + toxic_texts") / (ordinary + toxic)
+    cells = zip(map(F.col, _both("{0}_texts")), (ordinary, toxic), strict=True)
+    evidence = sum(2 * seen * F.zeroifnull(F.log(F.try_divide(seen, scale * share))) for seen, share in cells)
+    return _logistic((evidence - math.log(observations)) / 2)
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

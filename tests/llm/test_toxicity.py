@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from docferry.frames import local_frame
+from docferry.llm import toxicity
 from docferry.llm.queries import read_table, toxicity_scores
 from docferry.llm.toxicity import Smoothing, score_toxicity, train_toxicity_model
+from docferry.llm.words import Words
 from tests.llm.support import ODD_ROWS, documents, edited, numbered, prose, sample_at, with_clashing_columns, words
 from tests.support import assert_rows, rows_of
 
@@ -59,12 +61,36 @@ def test_inflections_that_are_each_met_once_are_learnt_by_their_stem(spark):
     assert_rows(scores.selectExpr("doc_id", "score >= 0.5"), [(0, True), (1, False)])
 
 
-@pytest.mark.parametrize("max_bigrams", [1000, 5])
-def test_both_models_are_distributions_after_every_symbol(spark, max_bigrams):
-    model = trained(spark, TEXTS, LABELS, Smoothing(max_bigrams=max_bigrams))
-    symbols = len(model.vocabulary) + 1
-    chances = model.probabilities(np.arange(symbols**2)).reshape(2, symbols, symbols)
-    assert symbols > len(INSULTS) and chances.min() > 0 and np.allclose(chances.sum(axis=2), 1)
+def test_both_models_are_distributions_after_every_symbol(spark):
+    known = "a to the snarf snarfs snarling zonk".split()
+    texts = [" ".join(random.Random(seed).choices(known[: 7 if seed < 10 else 3], k=30)) for seed in range(40)]
+    model = trained(spark, texts, [int(seed < 10) for seed in range(40)])
+    terms = {row["key"]: (row["ordinary"], row["toxic"]) for row in rows_of(model.terms)}
+    for previous in ["", "unseen", *known]:
+        pairs = Words([f"{previous} {word}" for word in known])
+        keys, rows = toxicity.term_keys(pairs, model.smoothing.stem_masks)
+        seen = [tuple(row[row != 0].tolist()) for row in keys.view("q")[rows[pairs.firsts[1:] - 1]]]
+        unseen = {(context, *stems[: n + 1]) for _, context, _, *stems in seen for n in range(len(stems))}
+        sums = [np.sum([terms.get(key, (0, 0)) for key in symbol], axis=0) for symbol in [*seen, *unseen]]
+        chances = np.exp(np.array(sums) * toxicity.TERM_UNIT)
+        assert chances.min() > 0 and np.allclose(chances.sum(axis=0), 1)
+
+
+def test_phrases_of_ordinary_words_and_words_that_are_only_somewhat_commoner_count(spark):
+    # Made up for the test: two phrases that stand for abuse, and a word that a third of the ordinary texts have too.
+    def text(seed):
+        if seed < 150:
+            parts = ["go eat gravel", "you are a dorf", "meh"]
+        else:
+            parts = ["gravel", "eat", "go", "you are a", "meh" * (seed % 3 == 0)]
+        return " ".join(f"{prose(60 // len(parts), f'{seed} {part}')} {part}" for part in parts)
+
+    model = trained(spark, map(text, range(600)), [int(seed < 150) for seed in range(600)])
+    endings = ["go eat gravel", "you are a dorf", "gravel eat go", "meh", "ba"]
+    scores = score_toxicity(numbered(spark, [f"{prose(40, 'new')} {ending}" for ending in endings]), model)
+    phrase, fixed, reordered, commoner, plain = rows_of(scores.orderBy("doc_id"))
+    assert min(phrase["score"], fixed["score"]) >= 0.5 > max(reordered["score"], plain["score"])
+    assert 41 * (commoner["log_ratio"] - plain["log_ratio"]) > np.log(2)
 
 
 def test_odd_rows_get_scores_and_texts_without_words_the_prior(spark, model):
