@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pytest
@@ -93,6 +94,24 @@ def test_phrases_of_ordinary_words_and_words_that_are_only_somewhat_commoner_cou
     assert 41 * (commoner["log_ratio"] - plain["log_ratio"]) > np.log(2)
 
 
+def test_no_word_or_bigram_of_a_large_vocabulary_is_left_out(spark):
+    draw = random.Random(0)
+    vocabulary = ["".join(draw.choices(string.ascii_lowercase, k=12)) for _ in range(220_000)]
+    insults, others = vocabulary[::2], vocabulary[1::2]
+    texts = [" ".join(draw.sample(some, len(some))) for some in [insults, others] * 12]
+    model = trained(spark, texts, [1, 0] * 12)
+    assert score_toxicity(numbered(spark, insults), model).where("score >= 0.5").count() == len(insults)
+    assert model.terms.count() > 24 * len(insults)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 200])
+def test_scores_are_the_same_however_many_terms_are_joined(spark, model, monkeypatch, broadcast_rows):
+    docs = documents(spark, [*ODD_ROWS, (7, toxic(200, "new"))])
+    expected = rows_of(score_toxicity(docs, model))
+    monkeypatch.setattr(toxicity, "BROADCAST_ROWS", broadcast_rows)
+    assert_rows(score_toxicity(docs, model), expected)
+
+
 def test_odd_rows_get_scores_and_texts_without_words_the_prior(spark, model):
     scores = rows_of(score_toxicity(with_clashing_columns(documents(spark, ODD_ROWS)), model))
     assert len(scores) == len(ODD_ROWS) and all(0 <= row["score"] < 0.5 for row in scores)
