@@ -9,24 +9,28 @@ corpus shuffles no text.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.errors import DocferryError
 from docferry.frames import local_frame
+from docferry.llm.corpus import sized
 from docferry.llm.quotas import Pattern, Source, capped_targets, route_words
-from docferry.scratch import materialize
+from docferry.llm.tasks import Columns, map_batches
+from docferry.scratch import Workspace, materialize
 
 Weights = Mapping[Source, float]
 
 # Draws are first added up in 2**12 ranges, so that only the documents of one range per pattern need sorting.
 _RANGE_OF_DRAW = "shiftright(draw, 52)"
 
-# Where a long document stands at the end of a pattern's share, about so many others may make up the difference.
-_EXCEPTIONS_TRIED = 256
+# The search for documents that close a gap starts with about so many draws, and widens by a factor until it has all.
+_FIRST_REACH = 256
+_WIDENING = 32
 
 
 @dataclass(frozen=True)
@@ -97,12 +101,12 @@ def mix_sources(
     columns = "pattern array<string>, rows bigint, epochs int, remainder bigint"
     rules = _draw_rules(measured, local_frame(spark, passes, columns))
 
-    counted = _with_copies(docs.select(F.struct("*").alias("document"), *lots), rules)
+    counted = _with_copies(docs.select(F.struct("*").alias("document"), *lots), *rules)
     summary = [(name, source_sizes[name], targets[name], routed[name]) for name in names]
     return Mix(
         sources=local_frame(spark, summary, "source string, source_size bigint, target double, routed bigint"),
         flows=flows,
-        choices=_with_copies(measured, rules).select("doc_id", "pattern", "size", "copies"),
+        choices=_with_copies(measured, *rules).select("doc_id", "pattern", "size", "copies"),
         documents=counted.select("document", F.explode(F.array_repeat(F.lit(0), "copies"))).select("document.*"),
     )
 
@@ -120,32 +124,64 @@ def _patterns(measured: DataFrame, max_patterns: int) -> list[tuple[Pattern, int
     return [(tuple(members), words, rows) for members, words, rows in found]
 
 
-def _draw_rules(measured: DataFrame, passes: DataFrame) -> DataFrame:
+def _draw_rules(measured: DataFrame, passes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For each pattern, which documents make up the ``remainder`` of words that is left after its whole passes.
 
-    They are those with a draw up to ``cutoff``, which is just before or just after the first document that would be
-    too much. The difference is made up by a few ``exceptions`` near the cutoff, on the side that has more draws.
+    They are those with a draw up to ``cutoff``, but for the exceptions in the second table. The first document that
+    would be too much is either left, and later ones are added, or taken, and earlier ones are left out. The side that
+    ends nearer to the remainder wins, or else the one that starts nearer.
     """
     ranged = measured.withColumn("range", F.expr(_RANGE_OF_DRAW))
     last_ranges = _first_too_many(ranged.join(F.broadcast(passes.where("remainder > 0")), "pattern"), "range")
     last_draws = _first_too_many(ranged.join(F.broadcast(last_ranges.drop("size")), ["pattern", "range"]), "draw")
-    sides = ["if(draw >= 0, draw, draw - 1) AS cutoff", "if(draw >= 0, size - remainder, remainder) AS difference"]
-    cutoffs = materialize(passes.drop("remainder").join(last_draws.selectExpr("pattern", *sides), "pattern", "left"))
-
-    is_near = f"abs(double(draw) - double(cutoff)) <= pow(2, 64) * {_EXCEPTIONS_TRIED} / rows"
-    near = measured.join(F.broadcast(cutoffs), "pattern").where(f"{is_near} AND (cutoff >= 0) = (draw <= cutoff)")
-    tried = near.groupBy("pattern", "difference", "draw").agg(F.sum("size").alias("size")).where("size > 0")
-    first_fit = """aggregate(
-        sort_array(collect_list(struct(draw, size))),
-        struct(difference AS room, CAST(array() AS array<bigint>) AS draws),
-        (so_far, lot) -> if(
-            lot.size > so_far.room,
-            so_far,
-            struct(so_far.room - lot.size AS room, array_append(so_far.draws, lot.draw) AS draws)
-        )
-    ).draws AS exceptions"""
-    exceptions = tried.groupBy("pattern", "difference").agg(F.expr(first_fit)).drop("difference")
-    return materialize(cutoffs.join(exceptions, "pattern", "left"))
+    both = "stack(2, true, remainder, false, size - remainder) AS (adds, difference)"
+    sides = last_draws.selectExpr("pattern", "draw AS edge", both).join(passes.select("pattern", "rows"), "pattern")
+    with Workspace(measured.sparkSession) as work:
+        sides = work.table(sides.withColumn("side", F.monotonically_increasing_id()))
+        gaps, fillers = _fill_gaps(measured, sides, work)
+        best = gaps.groupBy("pattern").agg(F.expr("min(struct(room, difference, adds, edge, side)) AS best"))
+        chosen = best.selectExpr("pattern", "best.side", "best.edge - int(best.adds) AS cutoff")
+        cutoffs = materialize(passes.select("pattern", "epochs").join(chosen, "pattern", "left"))
+        exceptions = materialize(fillers.join(F.broadcast(cutoffs), "side").select("pattern", "draw"))
+    return cutoffs.drop("side"), sized(exceptions.withColumn("is_exception", F.lit(True)))
+
+
+def _fill_gaps(measured: DataFrame, sides: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The sides with the ``room`` that stays of their ``difference``, and the draws that fill the rest of it.
+
+    The search goes outwards from the ``edge`` until a side of the pattern has no room or all draws have been seen.
+    Each step sorts only the documents that still fit.
+    """
+    gaps = sides.withColumn("room", F.col("difference"))
+    fillers = local_frame(measured.sparkSession, [], "side bigint, draw bigint, size bigint")
+    distance = "abs(double(draw) - double(edge)) / pow(2, 64) * rows"
+    searched, reach = -1, _FIRST_REACH
+    while True:
+        unsettled = gaps.where(f"rows > {searched}").join(gaps.where("room = 0").select("pattern"), "pattern", "anti")
+        if unsettled.isEmpty():
+            return gaps, fillers
+        beside = measured.join(F.broadcast(unsettled), "pattern").where("if(adds, draw > edge, draw < edge)")
+        near = beside.where(f"size BETWEEN 1 AND room AND {distance} > {searched} AND {distance} <= {reach}")
+        found = work.table(_first_fit(near.groupBy("side", "adds", "room", "draw").agg(F.sum("size").alias("size"))))
+        filled = gaps.join(found.groupBy("side").agg(F.sum("size").alias("filled")), "side", "left")
+        gaps = work.table(filled.withColumn("room", F.expr("room - coalesce(filled, 0)")).drop("filled"))
+        fillers, searched, reach = fillers.union(found), reach, reach * _WIDENING
+
+
+def _first_fit(lots: DataFrame) -> DataFrame:
+    """On each side, nearest first, every lot that fits into what those before it have left of the ``room``."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        used: Counter[int] = Counter()
+        for batch in batches:
+            fits = []
+            for side, room, size in zip(*(batch[name].to_pylist() for name in ("side", "room", "size")), strict=True):
+                fits.append(used[side] + size <= room)
+                used[side] += size * fits[-1]
+            yield batch.filter(pa.array(fits, pa.bool_()))
+
+    nearest_first = lots.repartition("side").sortWithinPartitions("side", F.expr("if(adds, draw, ~draw)"))
+    return map_batches(nearest_first, fit, "side bigint, draw bigint, size bigint")
 
 
 def _first_too_many(rows: DataFrame, order: str) -> DataFrame:
@@ -156,6 +192,7 @@ def _first_too_many(rows: DataFrame, order: str) -> DataFrame:
     return left.where("remainder >= 0 AND remainder < size")
 
 
-def _with_copies(lots: DataFrame, rules: DataFrame) -> DataFrame:
-    is_drawn = "coalesce(draw <= cutoff, false) != coalesce(array_contains(exceptions, draw), false)"
-    return lots.join(F.broadcast(rules), "pattern").withColumn("copies", F.expr(f"epochs + int({is_drawn})"))
+def _with_copies(lots: DataFrame, cutoffs: DataFrame, exceptions: DataFrame) -> DataFrame:
+    is_drawn = "coalesce(draw <= cutoff, false) != coalesce(is_exception, false)"
+    ruled = lots.join(F.broadcast(cutoffs), "pattern").join(exceptions, ["pattern", "draw"], "left")
+    return ruled.withColumn("copies", F.expr(f"epochs + int({is_drawn})"))

@@ -59,6 +59,16 @@ def test_shared_documents_go_to_the_source_that_would_have_to_repeat_more(spark)
         mix_sources(docs, F.col("sources"), {}, max_patterns=4)
 
 
+@pytest.mark.parametrize("wanted", [14_000, 21_000])
+def test_short_documents_close_the_gap_at_a_very_long_one(spark, wanted):
+    sizes = [20_000, *[10] * 1500]
+    rows = [(number, "a " * size, [source]) for number, (source, size) in enumerate(product("abcd", sizes))]
+    docs = local_frame(spark, rows, "doc_id bigint, text string, sources array<string>")
+    mix = mix_sources(docs, F.col("sources"), dict.fromkeys("abcd", 1), total_words=4 * wanted)
+    taken = mix.choices.groupBy("pattern").agg(F.expr("sum(size * copies)"))
+    assert_rows(taken, [([source], wanted) for source in "abcd"])
+
+
 def test_the_sample(spark):
     larger = sample_at(0.01)
     docs, sizes, taken = table_rows(larger, "documents"), Counter(), Counter()
