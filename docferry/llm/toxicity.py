@@ -7,31 +7,54 @@ word's continuation counts, and a word to its stems, where the rare inflections
 
 A log-probability is a sum of terms: one for the bigram, one for its first word as a context, and one each for its
 second word and that word's stems. The terms are a table in the shared folder, and texts are scored by joining it.
+
+The hashes of a text's bigrams are larger than the text. So large inputs are counted and scored in a few passes, each
+for a share of the keys, and what a pass has shuffled is released before the next. Every key is in exactly one pass.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docferry.llm.buckets import Unfinished, bucket_count, find, indexed, packed, sum_by_owner, unpacked
 from docferry.llm.corpus import BROADCAST_ROWS, binary_labels, document_key, join_facts, sized
-from docferry.llm.signals import equal_pairs
 from docferry.llm.tasks import Columns, fields_of, map_batches, text_chunks, text_function
-from docferry.llm.words import LOW_BYTES, NOT_ALPHANUMERIC, Words, list_array, places_in, scramble
+from docferry.llm.words import LOW_BYTES, NOT_ALPHANUMERIC, Words, offsets_of, ranges, scramble
 from docferry.scratch import Workspace, materialize
+from docferry.session import session_settings
 
 _CLASSES = ("ordinary", "toxic")
 
+# What stands for the word before a text's first.
+_START = np.uint64(1)
+
 # Counting adds up equal keys chunk by chunk, so larger chunks than usual hand fewer rows to Spark.
 _COUNTING_BYTES = 2**21
 
+# A task that merges bigram counts gets those of about so many words.
+_WORDS_PER_BUCKET = 2**20
+
+# From so many words on, bigrams are worked on in several passes. Each reads the input again, so there are only a few.
+_ONE_PASS_WORDS = 2**23
+_COUNTING_PASSES = 2
+_JOINING_PASSES = 2 * _COUNTING_PASSES
+
+# By default, shuffle files stay until the driver happens to collect its garbage.
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 # Texts are near copies if they agree in so many of their smallest bigram hashes.
 _SKETCH_SIZE = 4
 
@@ -71,6 +94,7 @@ class ToxicityModel:
     Attributes:
         terms: A stored table with a row for each bigram, context, word and stem: its ``key``, its ``uses``, and what
             it adds to the ``ordinary`` and to the ``toxic`` log-probability, in ``TERM_UNIT``. Other keys add nothing.
+            ``ngram`` is the order of a term: 1 for words and stems, 2 for bigrams and contexts.
     """
 
     terms: DataFrame
@@ -86,20 +110,31 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, smoothing: Smoothin
     learnt from. Unless both classes have words, every text gets the same score: the share of toxic texts, with one of
     each class added.
     """
-    with Workspace(docs.sparkSession) as work:
-        examples = _weighted(_distinct_examples(docs, labels, work), work)
-        facts = ["count(*)", "count_if(label = 1)", "count(DISTINCT label) FILTER (WHERE words > 0)"]
-        texts, toxic_texts, classes = examples.selectExpr(*facts).first()
-        if classes == len(_CLASSES):
-            counts = work.table(_bigram_counts(examples))
-            symbols = _lower_order(_word_counts(examples, counts, work), smoothing, work)
-            steps = symbols.selectExpr("key", "uses", *_both("ln({0}_lower / {0}_parent) AS {0}"))
-            terms = _higher_order(counts, symbols, smoothing.discount, work).union(steps)
-        else:
-            terms = docs.sparkSession.range(0).selectExpr("id AS key", "0 AS uses", *_both("0 AS {0}"))
-        units = _both(f"bigint(rint({{0}} / {TERM_UNIT})) AS {{0}}")
-        terms = materialize(terms.selectExpr("key", "float(uses) AS uses", *units))
-    return ToxicityModel(terms, math.log((toxic_texts + 1) / (texts - toxic_texts + 1)), smoothing)
+    spark = docs.sparkSession
+    with session_settings(spark, _SPARING_DISK), Workspace(spark) as work:
+        with Workspace(spark) as reading:
+            examples = _weighted(_distinct_examples(docs, labels, reading), reading)
+            facts = ["count(*)", "count_if(label = 1)", "count(DISTINCT label) FILTER (WHERE words > 0)", "sum(words)"]
+            texts, toxic_texts, classes, words, uses = examples.selectExpr(*facts, "sum(words * weight)").first()
+            prior = math.log((toxic_texts + 1) / (texts - toxic_texts + 1))
+            if classes < len(_CLASSES):
+                nothing = spark.range(0).selectExpr("id AS key", "0 AS uses", *_both("0 AS {0}"))
+                return ToxicityModel(_stored(nothing, 1), prior, smoothing)
+            passes, joins = (_COUNTING_PASSES, _JOINING_PASSES) if words > _ONE_PASS_WORDS else (1, 1)
+            vocabulary = work.table(_vocabulary(examples, words))
+            counts = [work.table(_bigram_counts(examples, words, turn, passes)) for turn in range(passes)]
+        with Workspace(spark) as lowering:
+            symbols = _lower_order(lowering.table(_word_counts(vocabulary, _union(counts))), smoothing, lowering)
+            steps = symbols.selectExpr("key", "uses", *_both("ln(share * {0}_lift / {0}_parent) AS {0}"))
+            terms = [_stored(steps, 1)]
+            lower = work.table(symbols.where("is_word").selectExpr("key AS word", "share", *_both("{0}_lift")))
+        work.release(vocabulary)
+        for turn, counted in enumerate(counts):
+            for join in range(turn, joins, passes):
+                some = counted.where(f"pmod(previous, {joins}) = {join}")
+                terms.append(_higher_order(some, lower, smoothing.discount, uses))
+            work.release(counted)
+    return ToxicityModel(_union(terms), prior, smoothing)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,29 +145,34 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text counts, whole and at any length. One that is null or has no words gets the prior probability.
     Ids may be null or repeated, and equal texts get equal scores. No documents give no rows.
     """
-    common, others = _split_terms(model.terms)
-    common = common.take(np.argsort(common["key"].to_numpy().view("Q")))
-    known, known_gains = common["key"].to_numpy().view("Q"), np.append(common["gain"].to_numpy(), 0)
+    spark = docs.sparkSession
     stem_masks, typical = model.smoothing.stem_masks, model.smoothing.typical_words
 
-    def look_up(texts: pa.Array) -> Columns:
-        words = _words(texts)
-        keys, rows = term_keys(words, stem_masks)
-        distinct, cells = np.unique(keys, return_inverse=True)
-        places = places_in(known, distinct)[cells].reshape(keys.shape)
-        is_rare = ((places == len(known)) & (keys != 0))[rows]
-        gain = np.zeros(len(texts), np.int64)
-        np.add.at(gain, words.owners, known_gains[places].sum(axis=1)[rows])
-        rare = list_array(keys[rows][is_rare], words.per_text(np.nonzero(is_rare)[0]))
-        return {"words": words.counts, "gain": gain, "rare": rare}
-
-    found = fields_of(text_function(look_up, "words bigint, gain bigint, rare array<bigint>")("text"))
-    with Workspace(docs.sparkSession) as work:
-        texts = work.table(docs.select("doc_id", found).withColumn("row", F.monotonically_increasing_id()))
-        joined = texts.select("row", F.explode("rare").alias("key")).join(others, "key")
-        rest = work.table(joined.groupBy("row").agg(F.sum("gain").alias("rest")))
-        per_word = "(gain + coalesce(rest, 0)) / greatest(words, 1)"
-        ratios = texts.join(sized(rest), "row", "left").withColumn("log_ratio", F.expr(per_word) * TERM_UNIT)
+    def word_sums(texts: pa.Array) -> Unfinished:
+        return _word_sums(_words(texts), stem_masks, shipped.value)
+
+    def bigram_sums(turn: int, passes: int, texts: pa.Array) -> Unfinished:
+        return _bigram_sums(_words(texts), turn, passes, shipped.value)
+
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("owner"))
+    length = fields_of(text_function(lambda texts: {"words": _words(texts).counts}, "words bigint")("text"))
+    with session_settings(spark, _SPARING_DISK), Workspace(spark) as work:
+        common, others = _split_terms(model.terms)
+        shipped = spark.sparkContext.broadcast(indexed(common["key"].to_numpy(), common["value"].to_numpy()))
+        texts = work.table(hashed.select("doc_id", "owner", length))
+        size = (texts.agg(F.sum("words")).first()[0] or 0) + model.terms.count()
+        passes = _JOINING_PASSES if size > _ONE_PASS_WORDS else 1
+        totals = [work.table(sum_by_owner(hashed, word_sums, others.where("ngram = 1"), size // passes))]
+        for turn in range(passes):
+            some = others.where(f"ngram = 2 AND pmod(key, {passes}) = {turn}")
+            totals.append(work.table(sum_by_owner(hashed, partial(bigram_sums, turn, passes), some, size // passes)))
+
+        # Copies of a text have one owner, to which each of them has added the same.
+        parts = _union(totals).selectExpr("*", "0 AS copies").union(texts.selectExpr("owner", "0", "1"))
+        gains = work.table(parts.groupBy("owner").agg(F.expr("sum(total) div sum(copies) AS gain")))
+        shipped.destroy()
+        per_word = "gain / greatest(words, 1)"
+        ratios = texts.join(sized(gains), "owner").withColumn("log_ratio", F.expr(per_word) * TERM_UNIT)
         odds = model.prior_log_odds + F.expr(f"sqrt({typical} * greatest(words, {typical})) * log_ratio")
         return materialize(ratios.select("doc_id", _logistic(odds).alias("score"), "log_ratio"))
 
@@ -141,19 +181,78 @@ def term_keys(words: Words, stem_masks: np.ndarray) -> tuple[np.ndarray, np.ndar
     """A row with the keys of each distinct bigram's terms, filled up with zeros, and the row of each word."""
     previous, bigrams = _bigrams(words)
     distinct, uses, rows = _distinct(bigrams)
-    stems = scramble(words.heads[uses, None] & stem_masks)
-    stems[:, 1:][stems[:, 1:] == stems[:, :-1]] = 0
+    stems = _stems(words.heads[uses], stem_masks)
     return np.column_stack([distinct, ~previous[uses], words.hashes[uses], stems]), rows
 
 
+def _stems(heads: np.ndarray, stem_masks: np.ndarray) -> np.ndarray:
+    """A row with the keys of each word's stems, and zeros for those that it is too short to have."""
+    stems = scramble(heads[:, None] & stem_masks)
+    stems[:, 1:][stems[:, 1:] == stems[:, :-1]] = 0
+    return stems
+
+
+def _word_sums(words: Words, stem_masks: np.ndarray, common: pd.Series) -> Unfinished:
+    """Begin each text's sum over its ``term_keys`` of the first order. Each distinct word is looked up once."""
+    distinct, uses, rows = _distinct(words.hashes)
+    grid = np.column_stack([distinct, _stems(words.heads[uses], stem_masks)])
+    cells = np.flatnonzero(grid != 0)
+    keys, holders = grid.ravel()[cells], cells // grid.shape[1]
+    gains, rare = find(common, keys)
+    sums = _added_up(_added_up(gains, holders, len(grid))[rows], words.owners, len(words.counts))
+    sizes = np.bincount(holders[rare], minlength=len(grid))
+    users = np.flatnonzero((sizes > 0)[rows])
+    starts, sizes = offsets_of(sizes)[rows[users]], sizes[rows[users]]
+    return sums, keys[rare[ranges(starts, sizes)]], np.repeat(words.owners[users], sizes)
+
+
+def _bigram_sums(words: Words, turn: int, passes: int, common: pd.Series) -> Unfinished:
+    """Begin each text's sum over those of its ``term_keys`` of the second order that belong to one pass."""
+    previous, bigrams = _bigrams(words)
+    keys = np.column_stack([bigrams, ~previous]).ravel()
+    chosen = np.flatnonzero(_in_pass(keys, turn, passes))
+    keys, owners = keys[chosen], words.owners[chosen // 2]
+    gains, rare = find(common, keys)
+    return _added_up(gains, owners, len(words.counts)), keys[rare], owners[rare]
+
+
+def _added_up(gains: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """The exact sum for each of ``count`` groups, whose numbers come in ascending order."""
+    return np.diff(offsets_of(gains)[offsets_of(np.bincount(groups, minlength=count))])
+
+
+def _in_pass(keys: np.ndarray, turn: int, passes: int) -> np.ndarray:
+    """Whether Spark's ``pmod(key, passes)`` is ``turn``. NumPy divides much faster than it takes remainders."""
+    signed = keys.view("q")
+    return signed - signed // passes * passes == turn
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)
+
+
+def _in_units(terms: DataFrame) -> DataFrame:
+    return terms.selectExpr("key", "float(uses) AS uses", *_both(f"bigint(rint({{0}} / {TERM_UNIT})) AS {{0}}"))
+
+
+def _stored(terms: DataFrame, order: int) -> DataFrame:
+    return materialize(_in_units(terms)).withColumn("ngram", F.lit(order))
+
+
+def _stored_bigrams(terms: DataFrame) -> DataFrame:
+    """Their terms are floats, which take less room than the whole numbers that they are read as."""
+    return _in_units(materialize(terms.select("key", "uses", *_CLASSES))).withColumn("ngram", F.lit(2))
+
+
 def _split_terms(terms: DataFrame) -> tuple[pa.Table, DataFrame]:
     """What each key adds to the log ratio: for the commonest that are counted to fit a broadcast, and for the rest."""
-    gains = terms.selectExpr("key", "toxic - ordinary AS gain", "floor(4 * log2(1 + uses)) AS level")
-    levels = sorted(gains.groupBy("level").count().collect(), reverse=True)
+    gains = terms.selectExpr("key", "toxic - ordinary AS value", "ngram", "uses")
+    spread = terms.groupBy("uses").count().groupBy(F.expr("floor(4 * log2(1 + uses))").alias("level"))
+    levels = sorted(spread.agg(F.max("uses"), F.sum("count")).drop("level").collect(), reverse=True)
     totals = accumulate(count for _, count in levels)
-    too_many = next((level for (level, _), total in zip(levels, totals, strict=True) if total > BROADCAST_ROWS), -1)
-    is_common = F.col("level") > too_many
-    return gains.where(is_common).drop("level").toArrow(), gains.where(~is_common).drop("level")
+    too_few = next((uses for (uses, _), total in zip(levels, totals, strict=True) if total > BROADCAST_ROWS), -1)
+    is_common = F.col("uses") > too_few
+    return gains.where(is_common).select("key", "value").toArrow(), gains.where(~is_common).drop("uses")
 
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
@@ -170,20 +269,24 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the word before each word, which is 1 at a text's start, and the key of the two together."""
+    """The hash of the word before each word, or ``_START``, and the key of the two together."""
     previous = np.roll(words.hashes, 1)
-    previous[words.firsts[:-1][words.counts > 0]] = 1
-    return previous, ((previous << np.uint64(1)) | (previous >> np.uint64(63))) ^ words.hashes
+    previous[words.firsts[:-1][words.counts > 0]] = _START
+    return previous, _paired(previous, words.hashes)
+
+
+def _paired(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return ((previous << np.uint64(1)) | (previous >> np.uint64(63))) ^ word
 
 
 def _bigram_key() -> Column:
-    """The key that ``_bigrams`` gives."""
+    """The key that ``_paired`` gives."""
     return F.expr("(shiftleft(previous, 1) | shiftrightunsigned(previous, 63)) ^ word")
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, one use of each, and each use's place among them."""
-    distinct, places = np.unique(keys, return_inverse=True)
+    places, distinct = pd.factorize(keys)
     uses = np.empty(len(distinct), np.int64)
     uses[places] = np.arange(len(keys))
     return distinct, uses, places
@@ -195,7 +298,8 @@ def _weighted(examples: DataFrame, work: Workspace) -> DataFrame:
     def sketch(texts: pa.Array) -> Columns:
         words = _words(texts)
         each_text = np.split(scramble(_bigrams(words)[1]), words.firsts[1:-1])
-        return {"words": words.counts, "family": np.array([np.unique(one)[:_SKETCH_SIZE].sum() for one in each_text])}
+        families = [pd.unique(np.sort(one))[:_SKETCH_SIZE].sum() for one in each_text]
+        return {"words": words.counts, "family": np.array(families)}
 
     sketched = work.table(examples.select("*", fields_of(text_function(sketch, "words bigint, family bigint")("text"))))
     families = work.table(sketched.groupBy("family", "label").agg(F.count("*").alias("copies")).where("copies > 1"))
@@ -203,13 +307,17 @@ def _weighted(examples: DataFrame, work: Workspace) -> DataFrame:
     return joined.selectExpr("text", "label", "words", "1 / coalesce(copies, 1) AS weight")
 
 
-def _tally(keys: np.ndarray, words: Words, chunk: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
+def _tally(keys: np.ndarray, owners: np.ndarray, chunk: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
     """One use of each distinct key, and in each class the weight of its uses and of the texts that have it."""
     distinct, uses, places = _distinct(keys)
-    cells, weights = 2 * places + chunk["label"].to_numpy()[words.owners], chunk["weight"].to_numpy()[words.owners]
-    counts = _by_class(np.bincount(cells, weights, 2 * len(distinct)))
-    weights[equal_pairs(keys, words.owners)[1]] = 0
-    return uses, {**counts, **_by_class(np.bincount(cells, weights, 2 * len(distinct)), "_texts")}
+    labels, weights = chunk["label"].to_numpy(), chunk["weight"].to_numpy()
+
+    def weighed(places: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        return np.bincount(2 * places + labels[texts], weights[texts], 2 * len(distinct))
+
+    meetings = np.sort(places << 32 | owners)
+    once = meetings[np.diff(meetings, prepend=-1) > 0]
+    return uses, {**_by_class(weighed(places, owners)), **_by_class(weighed(once >> 32, once & 0xFFFFFFFF), "_texts")}
 
 
 def _by_class(table: np.ndarray, suffix: str = "") -> Columns:
@@ -225,110 +333,143 @@ def _sums(*templates: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in _both(*templates)]
 
 
-def _bigram_counts(examples: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in text_chunks(batches, _COUNTING_BYTES):
-            words = _words(chunk["text"])
-            previous, bigrams = _bigrams(words)
-            uses, counts = _tally(bigrams, words, chunk)
-            yield {"previous": previous[uses], "word": words.hashes[uses], **counts}
+def _merged(
+    examples: DataFrame, count: Callable[[pa.RecordBatch], Columns], ids: list[str], counted: list[str], words: int
+) -> DataFrame:
+    """The sums of what ``count`` gives for each chunk, by two hashed ``ids``. Both pick the task, so no word is hot."""
+    buckets = bucket_count(examples.sparkSession, words, _WORDS_PER_BUCKET)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for made in map(count, text_chunks(batches, _COUNTING_BYTES)):
+            yield packed(_paired(*(made[name] for name in ids)), buckets, {name: made[name] for name in ids + counted})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        bucket = list(batches)
+        keys = {name: unpacked(bucket, name, np.uint64) for name in ids}
+        _, uses, places = _distinct(_paired(*keys.values()))
+        uses = uses[np.argsort(keys[ids[0]][uses])]
+        sums = {name: np.bincount(places, unpacked(bucket, name, np.float64))[places[uses]] for name in counted}
+        yield {**{name: keys[name][uses] for name in ids}, **sums}
+
+    dealt = map_batches(examples, deal, ", ".join(["bucket int", *(f"{name} binary" for name in ids + counted)]))
+    columns = ", ".join([*(f"{name} bigint" for name in ids), *(f"{name} double" for name in counted)])
+    return map_batches(dealt.repartitionById(buckets, "bucket"), merge, columns)
+
+
+def _bigram_counts(examples: DataFrame, all_words: int, turn: int, passes: int) -> DataFrame:
+    """The counts of the bigrams whose first word belongs to one pass."""
+
+    def count(chunk: pa.RecordBatch) -> Columns:
+        words = _words(chunk["text"])
+        previous, bigrams = _bigrams(words)
+        chosen = np.flatnonzero(_in_pass(previous, turn, passes))
+        uses, counts = _tally(bigrams[chosen], words.owners[chosen], chunk)
+        return {"previous": previous[chosen[uses]], "word": words.hashes[chosen[uses]], **counts}
 
-    columns = ", ".join(["previous bigint, word bigint", *_both("{0} double", "{0}_texts double")])
-    partial = map_batches(examples, count, columns).repartition("previous", "word")
-    return partial.groupBy("previous", "word").agg(*_sums("{0}", "{0}_texts"))
+    return _merged(examples, count, ["previous", "word"], _both("{0}", "{0}_texts"), all_words // passes)
 
 
-def _word_counts(examples: DataFrame, counts: DataFrame, work: Workspace) -> DataFrame:
+def _vocabulary(examples: DataFrame, all_words: int) -> DataFrame:
+    """Each word's ``head``, and in each class the weight of the texts that have it."""
+
+    def count(chunk: pa.RecordBatch) -> Columns:
+        words = _words(chunk["text"])
+        uses, counts = _tally(words.hashes, words.owners, chunk)
+        return {"word": words.hashes[uses], "head": words.heads[uses], **counts}
+
+    return _merged(examples, count, ["word", "head"], _both("{0}_texts"), all_words)
+
+
+def _word_counts(vocabulary: DataFrame, counts: DataFrame) -> DataFrame:
     """Each word's ``head``, its continuations in each class, and how many of them can be from different texts.
 
     The classes share a bigram's one continuation by their uses of it, or the smaller class would seem to have more.
     A bigram that weighs less than one use, as an edit in a near copy does, gives only that much.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in text_chunks(batches, _COUNTING_BYTES):
-            words = _words(chunk["text"])
-            uses, tallied = _tally(words.hashes, words, chunk)
-            yield {"word": words.hashes[uses], "head": words.heads[uses], **tallied}
-
-    partial = map_batches(examples, count, ", ".join(["word bigint, head bigint", *_both("{0}_texts double")]))
-    texts = partial.groupBy("word").agg(F.min("head").alias("head"), *_sums("{0}_texts"))
     shares = counts.groupBy("word").agg(*map(F.expr, _both("sum({0} / greatest(ordinary + toxic, 1)) AS {0}")))
     columns = _both("{0}", "least({0}, {0}_texts) AS {0}_texts")
-    return work.table(texts.join(shares, "word").selectExpr("word", "head", *columns))
+    return vocabulary.join(shares, "word").selectExpr("word", "head", *columns)
 
 
 def _lower_order(words: DataFrame, smoothing: Smoothing, work: Workspace) -> DataFrame:
     """Each word's and stem's continuation probability in each class, and that of the next shorter stem.
 
-    As a symbol, a stem stands for the unseen words that begin with it and with no longer stem. The discount of
-    each word is spread evenly over that word and its stems.
+    The former is its ``share`` times the class's lift. As a symbol, a stem stands for the unseen words that begin with
+    it and with no longer stem. The discount of each word is spread evenly over that word and its stems.
     """
+    counted, stem_masks, discount = _both("{0}", "{0}_texts"), smoothing.stem_masks, smoothing.discount
+    totals = words.agg(*_sums("{0}", "{0}_texts")).first()
+    continuations, texts = totals.ordinary + totals.toxic, totals.ordinary_texts + totals.toxic_texts
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            stems = scramble(batch["head"].to_numpy().view("Q")[:, None] & smoothing.stem_masks)
-            keys = np.column_stack([stems, batch["word"].to_numpy().view("Q")])
-            path = list_array(keys.ravel(), np.full(len(keys), keys.shape[1]))
-            yield {"path": path, **{name: batch[name] for name in counted}}
-
-    counted = _both("{0}", "{0}_texts")
-    totals = words.agg(*_sums("{0}", "{0}_texts")).first()
-    continuations, texts = totals.ordinary + totals.toxic, totals.ordinary_texts + totals.toxic_texts
-    whole = map_batches(words, paths, ", ".join(["path array<bigint>", *(f"{name} double" for name in counted)]))
-    beginnings = "explode(transform(array_distinct(path), (key, n) -> slice(array_distinct(path), 1, n + 1))) AS path"
-    spare = f"least(ordinary + toxic, {smoothing.discount}D) / size(array_distinct(path)) / {continuations}D AS spare"
-    nodes = whole.selectExpr("*", spare).selectExpr(beginnings, "spare", *counted).groupBy("path")
-    nodes = nodes.agg(F.sum("spare").alias("spare"), *_sums("{0}", "{0}_texts"))
+            heads, hashes = (batch[name].to_numpy().view("Q") for name in ("head", "word"))
+            grid = np.column_stack([_stems(heads, stem_masks), hashes])
+            keys, sizes = grid[grid != 0], (grid != 0).sum(axis=1)
+            depths, lengths = ranges(0, sizes), np.repeat(sizes, sizes)
+            counts = {name: np.repeat(batch[name].to_numpy(), sizes) for name in counted}
+            spare = np.minimum(counts["ordinary"] + counts["toxic"], discount) / lengths / continuations
+            links = {"key": keys, "parent": np.roll(keys, 1) * (depths > 0), "depth": depths}
+            yield {**links, "is_word": depths == lengths - 1, "spare": spare, **counts}
+
+    place = "key bigint, parent bigint, depth int, is_word boolean, spare double"
+    nodes = map_batches(words, paths, ", ".join([place, *(f"{name} double" for name in counted)]))
+    nodes = nodes.groupBy("key", "parent", "depth", "is_word")
+    nodes = work.table(nodes.agg(F.sum("spare").alias("spare"), *_sums("{0}", "{0}_texts")))
+    stemless, deepest = nodes.selectExpr("sum(spare) FILTER (WHERE depth = 0)", "max(depth)").first()
 
     # One added use keeps a word that a class has never met from deciding a whole text by itself.
-    lifts = [f"({name} + 1) / (ordinary + toxic + 2) * {continuations / totals[name]}D AS {name}" for name in _CLASSES]
+    own = {name: f"({name} + 1) / (ordinary + toxic + 2) * {continuations / totals[name]}D" for name in _CLASSES}
+    lifts = [f"trust * ({own[name]}) + (1 - trust) * {name}_above AS {name}_lift" for name in _CLASSES]
     trust = _trust(F.lit(totals.ordinary_texts), F.lit(totals.toxic_texts), texts)
-    own = F.struct(F.size("path"), trust.alias("trust"), "spare", *map(F.expr, lifts)).alias("own")
-    nodes = work.table(nodes.select("path", own, *map(F.expr, ["element_at(path, -1) key", "ordinary + toxic uses"])))
-
-    # The empty stem is on every path and favours no class, so it stays out of the join.
-    links = nodes.selectExpr("key AS symbol", "explode(slice(path, 2, size(path))) AS key")
-    chains = links.join(nodes.select("key", "own"), "key").groupBy(F.col("symbol").alias("key"))
-    chained = nodes.join(chains.agg(F.expr("sort_array(collect_list(own)) AS chain")), "key", "left")
-    mixed = "coalesce(aggregate({}, 1D, (lift, own) -> own.trust * own.{{0}} + (1 - own.trust) * lift), 1D)"
-    lifted = _both(mixed.format("chain") + " {0}_lift", mixed.format("slice(chain, 1, size(chain) - 1)") + " {0}_above")
-    direct = f"if(word IS NULL, 0, greatest(uses - {smoothing.discount}, 0)) / {continuations}D AS direct"
-    marked = chained.join(words.selectExpr("word AS key", "word"), "key", "left")
-    kinds = ["size(path) = 1 AS is_empty", "word IS NOT NULL AS is_word"]
-    spares = ["own.spare", "get(chain, size(chain) - 2).spare AS spare_above"]
-    symbols = work.table(marked.selectExpr("key", "uses", *kinds, direct, *spares, *lifted))
-
-    sums = ["sum(spare) FILTER (WHERE is_empty) AS stemless", *_both("sum((direct + spare) * {0}_lift) AS {0}_mass")]
-    masses = symbols.selectExpr(*sums).first().asDict()
-    columns = _both(
-        "{0}_lift / {0}_mass AS {0}_lift",
-        "(direct + spare) * {0}_lift / {0}_mass AS {0}_lower",
-        "if(is_empty, 1, coalesce(spare_above, stemless) * {0}_above / {0}_mass) AS {0}_parent",
-    )
-    return symbols.withColumns({name: F.lit(mass) for name, mass in masses.items()}).selectExpr("key", "uses", *columns)
-
-
-def _higher_order(counts: DataFrame, symbols: DataFrame, discount: float, work: Workspace) -> DataFrame:
-    """The terms of the contexts, which are their backoff weights, and what each bigram adds to its backoff."""
-    taken_off = F.expr(f"sum(least(ordinary + toxic, {discount}D)) / sum(ordinary + toxic) AS backoff")
-    contexts = work.table(counts.groupBy("previous").agg(taken_off, *map(F.expr, _both("sum({0}) AS {0}_total"))))
-    uses = contexts.selectExpr("sum(ordinary_total + toxic_total)").first()[0]
-    lower = symbols.where("is_word").selectExpr("key AS word", *_both("{0}_lift", "{0}_lower"))
-    joined = counts.join(sized(contexts), "previous").join(sized(lower), "word")
-
-    own = f"coalesce(try_divide(greatest({{0}} - {discount}D, 0), {{0}}_total), 0)"
-    shared = f"greatest(ordinary + toxic - {discount}D, 0) / (ordinary_total + toxic_total) * {{0}}_lift"
-    trusted = joined.withColumn("trust", _trust(*map(F.expr, _both("{0}_total * {0}_lift")), uses))
-    direct = trusted.selectExpr("*", *_both(f"trust * {own} + (1 - trust) * {shared} AS {{0}}_direct"))
-    added = _both("float({0}_direct) AS {0}_direct", "float(log1p({0}_direct / backoff / {0}_lower)) AS {0}")
-    keyed = direct.withColumn("key", _bigram_key())
-    bigrams = work.table(keyed.selectExpr("previous", "key", "ordinary + toxic AS uses", *added))
-
-    masses = contexts.join(bigrams.groupBy("previous").agg(*_sums("{0}_direct")), "previous")
-    weights = _both("ln(backoff / (backoff + {0}_direct)) AS {0}")
-    backoffs = masses.selectExpr("~previous AS key", "ordinary_total + toxic_total AS uses", *weights)
-    return backoffs.union(bigrams.select("key", "uses", *_CLASSES))
+    share = f"if(is_word, greatest(ordinary + toxic - {discount}D, 0), 0) / {continuations}D + spare AS share"
+    kept = ["key", "depth", "is_word", "ordinary + toxic AS uses", "spare", share, *lifts]
+    kept += _both("spare_above * {0}_above AS {0}_parent")
+
+    # The empty stem is on every path and favours no class, so it stays out of the joins.
+    trusted = nodes.withColumn("trust", F.when(F.col("depth") > 0, trust).otherwise(0))
+    shortest = trusted.where("depth <= 1").selectExpr("*", f"{stemless}D AS spare_above", *_both("1D AS {0}_above"))
+    levels = [work.table(shortest.selectExpr(*kept))]
+    for depth in range(2, deepest + 1):
+        stems = levels[-1].where("NOT is_word")
+        above = stems.selectExpr("key AS parent", "spare AS spare_above", *_both("{0}_lift AS {0}_above"))
+        levels.append(work.table(trusted.where(F.col("depth") == depth).join(above, "parent").selectExpr(*kept)))
+    work.release(nodes)
+
+    symbols = _union(levels)
+    masses = symbols.selectExpr(*_both("sum(share * {0}_lift) AS {0}_mass")).first().asDict()
+    columns = _both("{0}_lift / {0}_mass AS {0}_lift", "if(depth = 0, 1, {0}_parent / {0}_mass) AS {0}_parent")
+    weighed = symbols.withColumns({name: F.lit(mass) for name, mass in masses.items()})
+    return weighed.selectExpr("key", "uses", "is_word", "share", *columns)
+
+
+def _higher_order(counts: DataFrame, lower: DataFrame, discount: float, all_uses: float) -> DataFrame:
+    """The stored terms of some contexts, which are their backoff weights, and what each bigram adds to its backoff.
+
+    ``counts`` has all bigrams of those contexts.
+    """
+    with Workspace(counts.sparkSession) as work:
+        taken_off = F.expr(f"sum(least(ordinary + toxic, {discount}D)) / sum(ordinary + toxic) AS backoff")
+        contexts = work.table(counts.groupBy("previous").agg(taken_off, *map(F.expr, _both("sum({0}) AS {0}_total"))))
+        joined = counts.join(_hashed(lower), "word").join(_hashed(contexts), "previous")
+
+        own = f"coalesce(try_divide(greatest({{0}} - {discount}D, 0), {{0}}_total), 0)"
+        shared = f"greatest(ordinary + toxic - {discount}D, 0) / (ordinary_total + toxic_total) * {{0}}_lift"
+        trusted = joined.withColumn("trust", _trust(*map(F.expr, _both("{0}_total * {0}_lift")), all_uses))
+        direct = trusted.selectExpr("*", *_both(f"trust * {own} + (1 - trust) * {shared} AS {{0}}_direct"))
+        added = _both("float({0}_direct) AS {0}_direct", "float(log1p({0}_direct / backoff / share / {0}_lift)) AS {0}")
+        keyed = direct.withColumn("key", _bigram_key())
+        bigrams = work.table(keyed.selectExpr("previous", "key", "float(ordinary + toxic) AS uses", *added))
+
+        masses = contexts.join(bigrams.groupBy("previous").agg(*_sums("{0}_direct")), "previous")
+        weights = _both("ln(backoff / (backoff + {0}_direct)) AS {0}")
+        backoffs = masses.selectExpr("~previous AS key", "ordinary_total + toxic_total AS uses", *weights)
+        return _stored(backoffs, 2).union(_stored_bigrams(bigrams))
+
+
+def _hashed(table: DataFrame) -> DataFrame:
+    """A stored table with a row per word, marked for a join that sorts none of the far more numerous bigrams."""
+    return table.hint("broadcast" if table.count() <= BROADCAST_ROWS else "shuffle_hash")
 
 
 def _trust(ordinary: Column, toxic: Column, observations: float) -> Column:

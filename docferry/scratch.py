@@ -29,6 +29,7 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._tables: list[str] = []
+        self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Workspace:
         return self
@@ -45,7 +46,15 @@ class Workspace:
         path = scratch_folder(self._spark)
         frame.write.parquet(path)
         self._tables.append(path)
-        return self._spark.read.schema(frame.schema).parquet(literal_path(path))
+        scan = self._spark.read.schema(frame.schema).parquet(literal_path(path))
+        self._paths[scan] = path
+        return scan
+
+    def release(self, table: DataFrame) -> None:
+        """Delete one table that was made here, ahead of the others."""
+        path = self._paths.pop(table)
+        self._tables.remove(path)
+        Storage(self._spark, path).remove(path)
 
     def remove(self) -> None:
         """Delete the tables that were made here. Frames that scan them stop working."""

@@ -1,5 +1,6 @@
 import random
 import string
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,7 +9,8 @@ from docferry.frames import local_frame
 from docferry.llm import toxicity
 from docferry.llm.queries import read_table, toxicity_scores
 from docferry.llm.toxicity import Smoothing, score_toxicity, train_toxicity_model
-from docferry.llm.words import Words
+from docferry.llm.words import NOT_ALPHANUMERIC, Words
+from docferry.session import session_settings
 from tests.llm.support import ODD_ROWS, documents, edited, numbered, prose, sample_at, with_clashing_columns, words
 from tests.support import assert_rows, rows_of
 
@@ -112,6 +114,31 @@ def test_scores_are_the_same_however_many_terms_are_joined(spark, model, monkeyp
     assert_rows(score_toxicity(docs, model), expected)
 
 
+def test_several_passes_lose_no_term_and_leave_no_shuffle_files(spark, model, monkeypatch):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr(toxicity, "_ONE_PASS_WORDS", 0, raising=False)
+    monkeypatch.setattr(toxicity, "BROADCAST_ROWS", 200)
+    texts = [toxic(200, "new"), *[TEXTS[0]] * 4, prose(300, "new"), "snarfing", ""]
+    earlier = shuffle_files()
+    in_passes = trained(spark, TEXTS, LABELS)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4096"}):
+        scores = score_toxicity(numbered(spark, texts), in_passes)
+    assert shuffle_files() <= earlier
+
+    terms, again = (one.terms.toPandas().set_index("key").sort_index() for one in (model, in_passes))
+    assert terms.index.equals(again.index)
+    assert np.allclose(terms[["ordinary", "toxic"]], again[["ordinary", "toxic"]], rtol=1e-6, atol=100)
+    parsed = Words(texts, NOT_ALPHANUMERIC, lower=True)
+    keys, rows = toxicity.term_keys(parsed, model.smoothing.stem_masks)
+    gains = (again["toxic"] - again["ordinary"]).reindex(keys.view("q").ravel(), fill_value=0).to_numpy()
+    sums = np.bincount(parsed.owners, gains.reshape(keys.shape).sum(axis=1)[rows], len(texts))
+    expected = sums / np.maximum(parsed.counts, 1) * toxicity.TERM_UNIT
+    assert_rows(scores.select("doc_id", "log_ratio"), enumerate(expected.tolist()))
+
+
 def test_odd_rows_get_scores_and_texts_without_words_the_prior(spark, model):
     scores = rows_of(score_toxicity(with_clashing_columns(documents(spark, ODD_ROWS)), model))
     assert len(scores) == len(ODD_ROWS) and all(0 <= row["score"] < 0.5 for row in scores)
